@@ -1,10 +1,24 @@
-"""Conversions between Arrow columns and NumPy arrays, for code that runs inside tasks."""
+"""Functions over whole Arrow batches, and the conversions to and from NumPy that they need."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+
+def batch_function(function: Callable[..., pa.Array], returns: DataType) -> Callable[..., Column]:
+    """A column function that Spark evaluates once per row, an Arrow batch at a time.
+
+    It is declared nondeterministic although it isn't: otherwise every filter on its result, even one that Spark
+    only infers, would be pushed down as a second evaluation.
+    """
+    return F.arrow_udf(function, returns).asNondeterministic()
 
 
 def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from feedsift.functions.arrays import code_points
+from feedsift.functions.arrays import batch_function, code_points
 
 # Short queries get a wider band than the configured tolerance: (up to this length, at least this tolerance).
 SHORT_QUERY_TOLERANCES = ((6, 0.4), (10, 0.3))
@@ -40,14 +40,16 @@ def may_reach(left: str, right: str, cutoff: Column | float) -> Column:
     return (total > 128) | (F.levenshtein(left, right) * 100 <= (100 - F.lit(cutoff)) * total + 1e-6)
 
 
+def ratio_sql(lcs_length: str, left: str, right: str) -> str:
+    """The ratio of two texts, given the length of their LCS, as a SQL expression. Two empty texts have 100."""
+    total = f"length({left}) + length({right})"
+    return f"if({left} = '' AND {right} = '', 100D, 200D * {lcs_length} / ({total}))"
+
+
 def with_ratio(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """Add ``lcs_length`` and ``ratio`` for two text columns. Two empty strings have the ratio 100."""
-    # Declared nondeterministic only so that a filter on the ratio doesn't make Spark score each pair twice.
-    lcs_length = F.arrow_udf(lcs_lengths, IntegerType()).asNondeterministic()
-    total = f"(length({left}) + length({right}))"
-    return pairs.withColumn("lcs_length", lcs_length(left, right)).withColumn(
-        "ratio", F.expr(f"if({total} = 0, 100D, 200D * lcs_length / {total})")
-    )
+    """Add ``lcs_length`` and ``ratio`` for two text columns; both are null if either text is."""
+    measured = pairs.withColumn("lcs_length", batch_function(lcs_lengths, IntegerType())(left, right))
+    return measured.withColumn("ratio", F.expr(ratio_sql("lcs_length", left, right)))
 
 
 def similarity_score(ratio: Column | str) -> Column:

@@ -10,10 +10,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from feedsift.functions.arrays import code_points, from_matrix
+from feedsift.functions.arrays import batch_function, code_points, from_matrix
 
 # These values define the vector format; stored indexes depend on them.
 GRAM_MULTIPLIERS = ((1,), (1, 31), (1, 37, 1369))
@@ -33,8 +32,7 @@ def string_vector(clean: Column | str, dim: int) -> Column:
     def string_vectors(forms: pa.Array) -> pa.Array:
         return from_matrix(vectorize(forms, dim))
 
-    # Declared nondeterministic only so that filters which Spark infers don't compute each vector twice.
-    return F.arrow_udf(string_vectors, ArrayType(DoubleType())).asNondeterministic()(clean)
+    return batch_function(string_vectors, ArrayType(DoubleType()))(clean)
 
 
 def vectorize(forms: pa.Array, dim: int) -> np.ndarray:

@@ -7,15 +7,16 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from feedsift.functions.arrays import from_matrix
+from feedsift.functions.arrays import batch_function, from_matrix
 from feedsift.functions.vectors import vectorize
 from feedsift.limits import CANDIDATE_BLOCK_ROWS, QUERY_BLOCK_ROWS
+from feedsift.matching.neighbours import merge_neighbours, nearest_neighbours, neighbour_rows, search_tiles
 from feedsift.matching.strings import CANDIDATE, CLEAN_CANDIDATE, CLEAN_QUERY, QUERY
-from feedsift.matching.vector import nearest_neighbours, nearest_of, search_tiles
 from feedsift.operators.joins import TILE, tile_buckets
 from feedsift.storage.scratch import materialize
 from feedsift.storage.store import Store, Table
@@ -30,6 +31,10 @@ MAX_CELLS = 16_384
 
 _VECTORS_PER_PARTITION = 5_000
 _MAX_PARTITIONS = 4_096
+_VECTORS_AT_ONCE = 500
+
+# The approximate search places its centres by this many vectors each, and measures its recall on this many queries.
+_TRAINING_VECTORS_PER_CELL = 32
 _CALIBRATION_QUERIES = 1_000
 
 
@@ -41,22 +46,24 @@ def learn_centres(index: DataFrame, cells: int, iterations: int = 12) -> np.ndar
     if not 2 <= cells <= MAX_CELLS:
         raise ValueError(f"the number of cells must lie between 2 and {MAX_CELLS}, not {cells}")
     partitions = min(math.ceil(index.count() / _VECTORS_PER_PARTITION), _MAX_PARTITIONS)
-    vectors = index.repartition(partitions, CANDIDATE).sortWithinPartitions(CANDIDATE).select("vec")
-    means = KMeans(featuresCol="vec", k=cells, initMode="random", maxIter=iterations, seed=1)
-    return np.array(means.fit(vectors).clusterCenters())
+    vectors = index.repartition(partitions, CANDIDATE).sortWithinPartitions(CANDIDATE)
+    means = KMeans(k=cells, initMode="random", maxIter=iterations, seed=1)
+    return np.array(means.fit(vectors.select(array_to_vector(F.col("vec")).alias("features"))).clusterCenters())
 
 
 def nearest_cells(clean: str, centres: np.ndarray, count: int) -> Column:
     """The numbers of the ``count`` centres nearest to a cleaned form's vector, nearest first."""
     halved_norms = (centres**2).sum(axis=1) / 2
 
+    def nearest(vectors: np.ndarray) -> np.ndarray:
+        distances = halved_norms - vectors @ centres.T
+        return distances.argmin(axis=1, keepdims=True) if count == 1 else distances.argsort(axis=1)[:, :count]
+
     def cells(forms: pa.Array) -> pa.Array:
-        chunks = np.array_split(vectorize(forms, centres.shape[1]), len(forms) // 500 + 1)
-        order = [np.argsort(halved_norms - chunk @ centres.T, axis=1, kind="stable")[:, :count] for chunk in chunks]
-        return from_matrix(np.vstack(order).astype(np.int32))
+        chunks = np.array_split(vectorize(forms, centres.shape[1]), len(forms) // _VECTORS_AT_ONCE + 1)
+        return from_matrix(np.vstack([nearest(chunk).astype(np.int32) for chunk in chunks]))
 
-    # Declared nondeterministic only so that filters which Spark infers don't run the search twice.
-    return F.arrow_udf(cells, ArrayType(IntegerType())).asNondeterministic()(clean)
+    return batch_function(cells, ArrayType(IntegerType()))(clean)
 
 
 def with_cell(index: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -93,17 +100,19 @@ def approximate_neighbours(queries: DataFrame, index: DataFrame, count: int, rec
     size = index.count()
     if size <= count:
         return nearest_neighbours(queries, index, count)
-    centres = learn_centres(index, min(max(math.isqrt(size), 2), MAX_CELLS), iterations=5)
+    cells = min(max(math.isqrt(size), 2), MAX_CELLS)
+    training = materialize(index.orderBy(F.xxhash64(CANDIDATE)).limit(cells * _TRAINING_VECTORS_PER_CELL))
+    centres = learn_centres(training, cells, iterations=5)
     members = materialize(with_cell(index, centres))
     probes = max(_probes_for_recall(queries, members, centres, count, recall), _probes_to_fill(members, centres, count))
-    routed = materialize(queries.select(QUERY, CLEAN_QUERY, nearest_cells(CLEAN_QUERY, centres, probes).alias("cells")))
+    routes = materialize(queries.select(QUERY, CLEAN_QUERY, nearest_cells(CLEAN_QUERY, centres, probes).alias("cells")))
 
-    at_home = materialize(_search_cells(routed.selectExpr(QUERY, CLEAN_QUERY, "cells[0] AS cell_id"), members, count))
-    floors = at_home.where(F.col("place") == count).selectExpr(QUERY, "cosine AS floor")
-    visits = routed.join(floors, QUERY, "left").selectExpr(
+    at_home = materialize(_search_cells(routes.selectExpr(QUERY, CLEAN_QUERY, "cells[0] AS cell_id"), members, count))
+    floors = at_home.selectExpr(QUERY, f"-try_element_at(neighbours.distance, {count}) AS floor")
+    visits = routes.join(floors, QUERY, "left").selectExpr(
         QUERY, CLEAN_QUERY, "coalesce(floor, 0D) AS floor", f"explode(slice(cells, 2, {probes})) AS cell_id"
     )
-    return nearest_of(at_home.union(_search_cells(visits, members, count)), count)
+    return merge_neighbours(at_home.union(_search_cells(visits, members, count)), count)
 
 
 def _search_cells(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
@@ -118,9 +127,11 @@ def _probes_for_recall(queries: DataFrame, members: DataFrame, centres: np.ndarr
         .limit(_CALIBRATION_QUERIES)
         .withColumn("cells", nearest_cells(CLEAN_QUERY, centres, len(centres)))
     )
-    truth = nearest_neighbours(trial, members, count).join(members.select(CANDIDATE, "cell_id"), CANDIDATE)
-    needed = truth.join(trial.select(QUERY, "cells"), QUERY).agg(
-        F.percentile(F.expr("array_position(cells, cell_id)"), recall)
+    needed = (
+        neighbour_rows(nearest_neighbours(trial, members, count))
+        .join(members.select(CANDIDATE, "cell_id"), CANDIDATE)
+        .join(trial.select(QUERY, "cells"), QUERY)
+        .agg(F.percentile(F.expr("array_position(cells, cell_id)"), recall))
     )
     return math.ceil(needed.first()[0] or 1)
 

@@ -52,11 +52,10 @@ def best_match(
     ``cutoff`` and ``tolerance`` may be expressions over the queries, so that one join serves many systems.
     """
     asked = _with_options(queries, cutoff, tolerance)
-    forms = materialize(candidates.groupBy(CLEAN_CANDIDATE).agg(F.min(CANDIDATE).alias(CANDIDATE)))
+    forms = candidates.groupBy(CLEAN_CANDIDATE).agg(F.min(CANDIDATE).alias(CANDIDATE))
     # Nothing beats an equal form, so the queries that have one stay out of the similarity join.
-    requests = materialize(
-        asked.select(*REQUEST).distinct().join(forms, F.col(CLEAN_QUERY) == F.col(CLEAN_CANDIDATE), "left")
-    )
+    requests = asked.select(*REQUEST).distinct().join(forms, F.col(CLEAN_QUERY) == F.col(CLEAN_CANDIDATE), "left")
+    forms, requests = materialize_all(forms, requests)
     equal = requests.where(f"{CANDIDATE} IS NOT NULL AND cutoff <= 100").withColumn("ratio", F.lit(100.0))
     similar = _similar(requests.where(F.isnull(CANDIDATE)).select(*REQUEST), forms.select(CLEAN_CANDIDATE))
     best = best_of(equal.unionByName(similar.join(forms, CLEAN_CANDIDATE)), REQUEST)

@@ -10,6 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from feedsift.limits import BROADCAST_BYTES, BUCKET_TILE_ROWS, ROWS_PER_TASK, parallelism
 from feedsift.schemas import quoted
+from feedsift.storage.scratch import materialize
 
 # Only this many of the heaviest keys are split, which bounds the broadcast that lists them. Any other key is
 # joined unsplit, and holds less than this fraction of the rows.
@@ -56,6 +57,8 @@ def salted_join(
     per_task = ROWS_PER_TASK.of(rows.sparkSession)
     sizes = rows.groupBy(_hash(on).alias("_key")).agg(_parts(F.count("*"), per_task).alias("_parts"))
     hot = _heaviest(sizes, F.col("_parts"))
+    if hot.isEmpty():
+        return rows.join(lookup.hint("merge"), list(on), how)
     dealt = _with_parts(rows, hot, on).withColumn("_salt", F.pmod(_hash(spread_by or rows.columns), "_parts"))
     copied = _with_parts(lookup, hot, on).withColumn("_salt", _every_part("_parts"))
     return dealt.drop("_parts").join(copied.drop("_parts").hint("merge"), [*on, "_salt"], how).drop("_salt")
@@ -83,14 +86,15 @@ def tile_buckets(
         _parts(F.expr("count_if(NOT _left)"), right_rows).alias(TILE[1]),
     )
     hot = _heaviest(sizes, F.col(TILE[0]) * F.col(TILE[1]))
+    crowded = not hot.isEmpty()
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            _with_parts(side, hot, on)
-            .withColumn(own, F.pmod(_hash(side.columns), own))
-            .withColumn(other, _every_part(other))
-            .repartition(parallelism(side.sparkSession), *on, *TILE)
-        )
+        if crowded:
+            side = _with_parts(side, hot, on).withColumn(own, F.pmod(_hash(side.columns), own))
+            side = side.withColumn(other, _every_part(other))
+        else:
+            side = side.withColumns(dict.fromkeys(TILE, F.lit(0)))
+        return side.repartition(parallelism(side.sparkSession), *on, *TILE)
 
     return tiled(left, *TILE), tiled(right, *reversed(TILE))
 
@@ -108,7 +112,7 @@ def _every_part(parts: str) -> Column:
 
 
 def _heaviest(sizes: DataFrame, tasks: Column) -> DataFrame:
-    return sizes.where(tasks > 1).orderBy(tasks.desc(), "_key").limit(MAX_SPLIT_KEYS)
+    return materialize(sizes.where(tasks > 1).orderBy(tasks.desc(), "_key").limit(MAX_SPLIT_KEYS))
 
 
 def _with_parts(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.layout import BATCH, BUSINESS_KEY, FINGERPRINT, RUN
 from feedsift.operators.archives import unarchived_rows
 from feedsift.operators.ledger import ENTRY_DATES, ENTRY_KEY
 from feedsift.operators.runs import archived_runs
-from feedsift.schemas import require_columns
+from feedsift.schemas import empty_table, require_columns
+from feedsift.storage.filesystem import SharedPath, literal_path
 from feedsift.storage.store import Store, Table
 
 _BY_RUN = (*BATCH, RUN)
@@ -54,6 +55,16 @@ def import_state(
     transaction.commit("import existing state")
 
 
+def load_archive(spark: SparkSession, path: str, archive: Table) -> DataFrame:
+    """A Parquet archive kept outside the store, with the columns of all its files.
+
+    An absent archive means no history. An unreadable one raises, so that it is never mistaken for an empty one.
+    """
+    if not SharedPath(spark, path).exists():
+        return empty_table(spark, archive.empty_schema)
+    return spark.read.parquet(literal_path(path), mergeSchema=True)
+
+
 def merge_into_archive(store: Store, archive: Table, rows: DataFrame) -> None:
     """Add the distinct rows that the archive lacks, so that merging the same rows again changes nothing."""
     transaction = store.begin()

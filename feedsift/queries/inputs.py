@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.config import System, systems_from_table
 from feedsift.functions.digests import with_fingerprint
+from feedsift.matching.neighbours import vector_index
 from feedsift.matching.strings import candidate_strings, query_strings
 from feedsift.plans.sifting import Setup
 from feedsift.plans.state import import_state
@@ -54,6 +55,12 @@ def part_numbers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     )
 
 
+def indexed_part_numbers(spark: SparkSession, data_dir: str, dim: int) -> list[DataFrame]:
+    """``part_numbers`` with the candidates' vectors."""
+    index = vector_index(candidate_strings(spend(spark, data_dir)), dim)
+    return materialize_all(query_strings(feed(spark, data_dir), "vendor_part_no"), index)
+
+
 def empty_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "store"))
 

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives a small partition one file and shares a large one among many tasks."""
-    if not partition_by:
-        return rows.write
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Arrange rows so that a partitioned write gives a small partition one file and shares out a large one."""
+    return rows.hint("rebalance", *columns)
 
 
 def restore_empty_text(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

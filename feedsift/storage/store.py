@@ -29,7 +29,7 @@ from feedsift.layout import SYSTEM
 from feedsift.operators.dedup import keep_last
 from feedsift.schemas import empty_table, quoted, union_evolving
 from feedsift.storage.filesystem import SharedPath, literal_path
-from feedsift.storage.partitions import partitioned_writer, restore_empty_text
+from feedsift.storage.partitions import cluster_by, restore_empty_text
 
 _SEGMENT = "segment"
 
@@ -192,16 +192,20 @@ class Transaction:
             rows = keep_last(rows, table.key, [_SEGMENT])
         return rows.drop(_SEGMENT)
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Append the rows or, if the table has a key, upsert them; they must then be unique in it."""
+    def write(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
+        """Append the rows or, if the table has a key, upsert them; they must then be unique in it.
+
+        ``clustered`` says that the rows of each partition lie together already, which saves a shuffle.
+        """
         earlier = self._tables.get(table.name, [])
-        self._tables[table.name] = earlier + self._new_segment(table, rows)
+        self._tables[table.name] = earlier + self._new_segment(table, rows, clustered)
         if table.key and len(self._tables[table.name]) > MAX_KEYED_SEGMENTS:
             self.replace(table, self.read(table))
 
-    def write_all(self, writes: Mapping[Table, DataFrame]) -> None:
+    def write_all(self, writes: Mapping[Table, DataFrame], clustered: Collection[Table] = ()) -> None:
         """``write`` to several tables side by side."""
-        concurrently(self.store.spark, *(partial(self.write, table, rows) for table, rows in writes.items()))
+        actions = (partial(self.write, table, rows, table in clustered) for table, rows in writes.items())
+        concurrently(self.store.spark, *actions)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
@@ -212,8 +216,8 @@ class Transaction:
         if table.key:
             raise ValueError(f"{table.name} has a key, so its rows must be written")
         location = str(SharedPath(self.store.spark, path))
-        segment = Segment(location, _ddl(self.store.spark.read.parquet(literal_path(location))), adopted=True)
-        self._tables[table.name] = [*self._tables.get(table.name, []), segment]
+        schema = _ddl(self.store.spark.read.parquet(literal_path(location), mergeSchema=True))
+        self._tables[table.name] = [*self._tables.get(table.name, []), Segment(location, schema, adopted=True)]
 
     def commit(self, note: str, progress: Mapping[str, int] | None = None) -> int:
         """Publish the writes and return the store's version, which stays the same if nothing changed."""
@@ -231,12 +235,15 @@ class Transaction:
         rows = rows.select(*re.findall(r"`(?:[^`]|``)+`", schema), _SEGMENT)
         return restore_empty_text(rows, table.partition_by)
 
-    def _new_segment(self, table: Table, rows: DataFrame) -> list[Segment]:
+    def _new_segment(self, table: Table, rows: DataFrame, clustered: bool = False) -> list[Segment]:
         # Names sort in writing order, which decides between the rows of one key.
         number = f"{self.base.version + 1:08d}-{next(self._write_numbers):04d}"
         path = f"{table.name}/{_SEGMENT}={number}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.store.root}/{path}"
-        partitioned_writer(rows, table.partition_by).parquet(folder, compression="snappy")
+        # There are few systems, so a file per task and system costs less than a shuffle would.
+        if not clustered and set(table.partition_by) - {SYSTEM}:
+            rows = cluster_by(rows, table.partition_by)
+        rows.write.parquet(folder, partitionBy=list(table.partition_by), compression="snappy")
         if table.partition_by[:1] != (SYSTEM,):
             return [Segment(path, _ddl(rows))]
         names = SharedPath(self.store.spark, folder).names()
