@@ -13,6 +13,8 @@ ROW_ID = "row_id"
 BUSINESS_KEY = "hash_key_daily"
 FINGERPRINT = "hash_key_historical"
 RECORD_CLASS = "main_rec_type"
+# A workbook row's cells under headers that the layout doesn't know, as an array of ``header`` and ``value``.
+EXTRA_CELLS = "extra_cells"
 
 # A batch is what one system sent for one date; a delivery is the part of it that arrived together.
 # After the system, each lists its columns in the order in which such units are processed.

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsift.functions.similarity import length_slack, may_reach, with_ratio
-from feedsift.limits import parallelism
+from feedsift.limits import BUCKET_TILE_ROWS, parallelism
 from feedsift.matching.strings import (
     CANDIDATE,
     CLEAN_CANDIDATE,
@@ -37,6 +37,7 @@ from feedsift.storage.scratch import materialize, materialize_all
 
 # A cleaned query with the options under which it is matched.
 REQUEST = (CLEAN_QUERY, "cutoff", "tolerance")
+_CLASS = ("query_length", "cutoff", "tolerance", "candidate_length")
 
 # Subsequences are listed for up to this many lost characters per side, and for classes that have at least this
 # many possible pairs per listed subsequence.
@@ -96,52 +97,35 @@ def _with_options(queries: DataFrame, cutoff: Column | float, tolerance: Column
 
 
 def _similar(requests: DataFrame, forms: DataFrame) -> DataFrame:
-    classes = materialize(_length_classes(requests, forms))
-    tasks = parallelism(requests.sparkSession)
-    queries = lookup_join(
-        requests.repartition(tasks, CLEAN_QUERY).withColumn("query_length", F.length(CLEAN_QUERY)),
-        classes,
-        ["query_length", "cutoff", "tolerance"],
-        "inner",
-    )
-    candidates = lookup_join(
-        forms.repartition(tasks, CLEAN_CANDIDATE).withColumn("candidate_length", F.length(CLEAN_CANDIDATE)),
-        classes,
-        ["candidate_length"],
-        "inner",
-    )
-    # Few strings share a subsequence this long, and they all match, so these buckets need no tiling.
-    by_subsequence = (
-        _subsequence_keys(queries.where("listed"), CLEAN_QUERY)
-        .select("key", *REQUEST)
-        .join(
-            _subsequence_keys(candidates.where("listed"), CLEAN_CANDIDATE).select("key", CLEAN_CANDIDATE).hint("merge"),
-            "key",
-        )
-    )
-    by_segment = bucket_join(
-        _segment_keys(queries.where("NOT listed")).select("key", *REQUEST),
-        _probe_keys(candidates.where("NOT listed")).select("key", CLEAN_CANDIDATE),
-        ["key"],
-    ).where(may_reach(CLEAN_QUERY, CLEAN_CANDIDATE, F.col("cutoff")))
-    pairs = by_subsequence.unionByName(by_segment).drop("key").distinct()
-    return with_ratio(pairs, CLEAN_QUERY, CLEAN_CANDIDATE).where("ratio >= cutoff").drop("lcs_length")
+    classes = materialize(_with_method(_length_classes(requests, forms)))
+
+    def classified(strings: DataFrame, form: str, length: str, *options: str) -> DataFrame:
+        measured = strings.repartition(parallelism(strings.sparkSession), form).withColumn(length, F.length(form))
+        return _with_subsequences(lookup_join(measured, classes, [length, *options], "inner"), form)
+
+    queries = _query_keys(classified(requests, CLEAN_QUERY, "query_length", "cutoff", "tolerance"))
+    candidates = _candidate_keys(classified(forms, CLEAN_CANDIDATE, "candidate_length"))
+
+    def sides(condition: str) -> list[DataFrame]:
+        return [side.where(condition).drop("may_crowd") for side in (queries, candidates)]
+
+    # The keys far outnumber the strings by which Spark estimates them, so it must not broadcast a side.
+    left, right = sides("NOT may_crowd")
+    pairs = left.join(right.hint("merge"), "key")
+    if not classes.where("may_crowd").isEmpty():
+        pairs = pairs.union(bucket_join(*sides("may_crowd"), ["key"]))
+    plausible = pairs.where(may_reach(CLEAN_QUERY, CLEAN_CANDIDATE, F.col("cutoff"))).drop("key").distinct()
+    return with_ratio(plausible, CLEAN_QUERY, CLEAN_CANDIDATE).where("ratio >= cutoff").drop("lcs_length")
 
 
 def _length_classes(requests: DataFrame, forms: DataFrame) -> DataFrame:
-    """One row per pair of occurring lengths at which a match is possible, with the way to find its pairs.
+    """One row per pair of occurring lengths at which a match is possible.
 
-    ``common`` is the subsequence length that the cutoff demands, and ``listed`` says whether subsequences are
-    used. Otherwise ``span`` is the number of query characters that the segments cover. It is 0, making the class
-    one bucket, where the class has fewer pairs than it would need keys, or a segment would be empty.
+    It has the numbers of ``queries`` and ``candidates``, the length ``common`` of the subsequence that the cutoff
+    demands, and the characters that each side may lose.
     """
     slack = length_slack(F.col("query_length"), F.col("tolerance")).cast("int")
-    subsequences = " + ".join(
-        f"{count} * {_choose(f'{side}_length', f'{side}_loss')}"
-        for count, side in (("queries", "query"), ("candidates", "candidate"))
-    )
-    losses = "query_loss + candidate_loss"
-    segment_keys = f"queries * ({losses} + 1D) + candidates * (query_loss + 1D) * (candidate_loss + 1)"
+    common = "greatest(0, int(ceil(cutoff * (query_length + candidate_length) / 200 - 1e-9)))"
     return (
         requests.groupBy(F.length(CLEAN_QUERY).alias("query_length"), "cutoff", "tolerance")
         .agg(F.count("*").cast("double").alias("queries"))
@@ -149,52 +133,73 @@ def _length_classes(requests: DataFrame, forms: DataFrame) -> DataFrame:
         .where("slack >= 0")
         .selectExpr("*", "explode(sequence(query_length - slack, query_length + slack)) AS candidate_length")
         .join(length_histogram(forms), "candidate_length")
-        .selectExpr("*", "int(greatest(0, ceil(cutoff * (query_length + candidate_length) / 200 - 1e-9))) AS common")
+        .selectExpr("*", f"{common} AS common")
         .selectExpr("*", "query_length - common AS query_loss", "candidate_length - common AS candidate_loss")
         .where("least(query_loss, candidate_loss) >= 0")
-        .selectExpr("*", f"{losses} < query_length AND {segment_keys} < queries * candidates AS segmented")
+    )
+
+
+def _with_method(classes: DataFrame) -> DataFrame:
+    """Choose how each class is keyed.
+
+    A ``listed`` class is reduced to its subsequences, each of which is then one whole segment. Any other is cut
+    into segments that ``span`` the query, unless it has fewer pairs than that would take keys or a segment would
+    be empty. Then the span is 0 and the class is one bucket.
+
+    Few strings share a subsequence, and they all match. So only a class that isn't listed, and has more pairs
+    than one task should take, ``may_crowd`` a bucket.
+    """
+    pairs = "queries * candidates"
+    subsequences = f"queries * {_choices('query')} + candidates * {_choices('candidate')}"
+    listed = (
+        f"greatest(query_loss, candidate_loss) <= {MAX_LISTED_LOSSES} "
+        f"AND ({subsequences}) * {PAIRS_PER_SUBSEQUENCE} <= {pairs}"
+    )
+    segments = "(query_loss + candidate_loss + 1)"
+    keys = f"queries * {segments} + candidates * (query_loss + 1D) * (candidate_loss + 1)"
+    return (
+        classes.selectExpr("*", f"{listed} AS listed")
+        .selectExpr("*", f"NOT listed AND {segments} <= query_length AND {keys} < {pairs} AS segmented")
         .selectExpr(
-            "query_length",
-            "cutoff",
-            "tolerance",
-            "candidate_length",
-            "xxhash64(query_length, cutoff, tolerance, candidate_length) AS length_class",
-            "common",
-            f"""greatest(query_loss, candidate_loss) <= {MAX_LISTED_LOSSES}
-                AND ({subsequences}) * {PAIRS_PER_SUBSEQUENCE} <= queries * candidates AS listed""",
-            "if(segmented, query_length, 0L) AS span",
+            *_CLASS,
+            f"xxhash64({', '.join(_CLASS)}) AS length_class",
+            "listed",
+            "CASE WHEN listed THEN bigint(common) WHEN segmented THEN query_length ELSE 0 END AS span",
             "if(segmented, query_loss, 0) AS query_loss",
             "if(segmented, candidate_loss, 0) AS candidate_loss",
+            f"NOT listed AND {pairs} > {BUCKET_TILE_ROWS.of(classes.sparkSession) ** 2} AS may_crowd",
         )
     )
 
 
-def _choose(total: str, chosen: str) -> str:
-    return f"aggregate(sequence(0, {chosen}), 1D, (ways, i) -> if(i = 0, ways, ways * ({total} - i + 1) / i))"
+def _choices(side: str) -> str:
+    """The number of ways in which a side can lose its characters: a binomial coefficient."""
+    return f"aggregate(sequence(0, {side}_loss), 1D, (n, i) -> if(i = 0, n, n * ({side}_length - i + 1) / i))"
 
 
-def _subsequence_keys(rows: DataFrame, form: str) -> DataFrame:
-    """Each distinct subsequence of length ``common``, once.
+def _with_subsequences(rows: DataFrame, form: str) -> DataFrame:
+    """Add ``text``: in a listed class each distinct subsequence as long as the span, once; elsewhere the form.
 
     Characters are removed from left to right. Of a run of equal characters only the first is removed, since
     removing another gives the same text.
     """
-    rows = rows.selectExpr("*", f"{form} AS rest", "1 AS cut")
+    cuts = "if(listed AND length(text) > span, sequence(cut, int(span) + 1), NULL)"
+    rows = rows.selectExpr("*", f"{form} AS text", "1 AS cut")
     for _ in range(MAX_LISTED_LOSSES):
         rows = (
-            rows.withColumn("cut", F.expr("explode_outer(if(length(rest) > common, sequence(cut, common + 1), NULL))"))
-            .where("cut IS NULL OR cut = 1 OR substr(rest, cut, 1) != substr(rest, cut - 1, 1)")
-            .withColumn("rest", F.expr("coalesce(overlay(rest PLACING '' FROM cut FOR 1), rest)"))
+            rows.withColumn("cut", F.expr(f"explode_outer({cuts})"))
+            .where("cut IS NULL OR cut = 1 OR substr(text, cut, 1) != substr(text, cut - 1, 1)")
+            .withColumn("text", F.expr("coalesce(overlay(text PLACING '' FROM cut FOR 1), text)"))
         )
-    return rows.withColumn("key", F.xxhash64("length_class", "rest"))
+    return rows
 
 
-def _segment_keys(queries: DataFrame) -> DataFrame:
+def _query_keys(queries: DataFrame) -> DataFrame:
     segments = queries.selectExpr("*", "explode(sequence(0, query_loss + candidate_loss)) AS segment")
-    return segments.withColumn("key", _segment_key(CLEAN_QUERY, shift="0"))
+    return segments.selectExpr(_segment_key(shift="0"), *REQUEST, "may_crowd")
 
 
-def _probe_keys(candidates: DataFrame) -> DataFrame:
+def _candidate_keys(candidates: DataFrame) -> DataFrame:
     """The places where a surviving query segment can lie in the candidate.
 
     Some segment survives with exactly as many losses before it as its number. If the query has ``dropped`` of
@@ -204,11 +209,11 @@ def _probe_keys(candidates: DataFrame) -> DataFrame:
         candidates.selectExpr("*", "explode(sequence(0, query_loss)) AS dropped")
         .selectExpr("*", "explode(sequence(0, candidate_loss)) AS added")
         .selectExpr("*", "dropped + added AS segment")
-        .withColumn("key", _segment_key(CLEAN_CANDIDATE, shift="added - dropped"))
+        .selectExpr(_segment_key(shift="added - dropped"), CLEAN_CANDIDATE, "may_crowd")
     )
 
 
-def _segment_key(form: str, shift: str) -> Column:
+def _segment_key(shift: str) -> str:
     # Leading characters vary least, so the longer segments come first.
-    start, end = (f"int(ceil(({at}) * span / (query_loss + candidate_loss + 1)))" for at in ("segment", "segment + 1"))
-    return F.expr(f"xxhash64(length_class, segment, substr({form}, 1 + {start} + {shift}, {end} - {start}))")
+    start, end = (f"int(ceil((segment + {step}) * span / (query_loss + candidate_loss + 1)))" for step in (0, 1))
+    return f"xxhash64(length_class, segment, substr(text, 1 + {start} + {shift}, {end} - {start})) AS key"

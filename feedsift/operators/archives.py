@@ -36,12 +36,15 @@ def unarchived_rows(archive: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def compact_sorted(archive: DataFrame, target: str, sort_by: Sequence[str] = (DATE, RUN)) -> DataFrame:
+def compact_sorted(
+    archive: DataFrame, target: str, sort_by: Sequence[str] = (DATE, RUN), ranges: int | None = None
+) -> DataFrame:
     """Write a copy of a stored archive whose files, in name order, hold each system's rows sorted.
 
     Each file covers a narrow range of the sort columns, so Parquet's statistics let a read skip the others.
     ``archive`` must be a plain scan, whose row numbers are the same when a task is retried: they let the rows
-    of one huge run, even identical ones, fall into several ranges.
+    of one huge run, even identical ones, fall into several ranges. Without a number of ``ranges``, Spark
+    sizes them itself.
 
     Returns:
         The copy.
@@ -49,7 +52,7 @@ def compact_sorted(archive: DataFrame, target: str, sort_by: Sequence[str] = (DA
     require_columns(archive, sort_by, "the archive")
     (
         archive.withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(SYSTEM, *sort_by, "_row")
+        .repartitionByRange(*([ranges] if ranges else []), SYSTEM, *sort_by, "_row")
         .drop("_row")
         .sortWithinPartitions(SYSTEM, *sort_by)
         .write.partitionBy(SYSTEM)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.layout import BATCH, CONTRACT_FEED, FINGERPRINT, SYSTEM
+from feedsift.layout import BATCH, CONTRACT_FEED, EXTRA_CELLS, FINGERPRINT, SYSTEM
 from feedsift.operators.ordering import spread
 from feedsift.plans.state import REJECTED_DROPS, REJECTED_FILES
 from feedsift.plans.typed_cells import read_like_the_ledger
@@ -71,7 +71,8 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = materialize(workbooks.parse_workbooks(workbooks.dated_workbooks(inbox)))
     bad = workbooks.verdicts(parsed).where("status != 'ok'").select(*_REJECT)
     _record_rejects(bad.union(workbooks.undated_workbooks(inbox).select(*_REJECT)))
-    return workbooks.sheet_rows(parsed).select(*_SHEET_ROW, "extra_values")
+    extras = f"sort_array(transform({EXTRA_CELLS}, cell -> cell.header || '=' || cell.value)) AS extra_values"
+    return workbooks.sheet_rows(parsed).selectExpr(*_SHEET_ROW, extras)
 
 
 def workbook_typed_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def read_lookup(spark: SparkSession, path: str, headers: Mapping[str, str]) -> D
     if ending == ".parquet":
         table = spark.read.parquet(literal_path(path))
     elif ending == ".csv":
-        table = spark.read.csv(literal_path(path), header=True, multiLine=True, escape='"')
+        reader = spark.read.options(header=True, escape='"')
+        table = reader.csv(literal_path(path), reader.csv(literal_path(path)).schema, multiLine=True)
     else:
         raise ValueError(f"{path} is neither a Parquet, an Excel nor a CSV file")
     require_columns(table, headers.values(), path)

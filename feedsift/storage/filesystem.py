@@ -77,6 +77,13 @@ def safe_name(name: str) -> str:
     return re.sub(r"^\.|[%/\\:\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", name) or "%"
 
 
+def list_in_task(folder: str) -> list[tuple[str, arrow_fs.FileInfo]]:
+    """Path and details of the files directly in a folder, hidden ones aside, listed from inside a task."""
+    filesystem, location = _task_filesystem(folder)
+    entries = filesystem.get_file_info(arrow_fs.FileSelector(location, allow_not_found=True))
+    return [(f"{folder}/{e.base_name}", e) for e in entries if e.is_file and not e.base_name.startswith(".")]
+
+
 def read_in_task(path: str) -> bytes:
     """The bytes of a file, read from inside a task."""
     filesystem, location = _task_filesystem(path)

@@ -245,7 +245,8 @@ class Transaction:
             rows = cluster_by(rows, table.partition_by)
         rows.write.parquet(folder, partitionBy=list(table.partition_by), compression="snappy")
         if table.partition_by[:1] != (SYSTEM,):
-            return [Segment(path, _ddl(rows))]
+            written = self.store.spark.read.schema(rows.schema).parquet(literal_path(folder))
+            return [] if written.isEmpty() else [Segment(path, _ddl(rows))]
         names = SharedPath(self.store.spark, folder).names()
         systems = [int(name.partition("=")[2]) for name in names if name.startswith(f"{SYSTEM}=")]
         return [Segment(path, _ddl(rows), systems)] if systems else []

@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as parquet
 from pyspark.sql import DataFrame
 
 
@@ -17,6 +18,10 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def records(data_dir: str | Path, name: str) -> list[dict]:
+    return parquet.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 

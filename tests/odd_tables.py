@@ -38,7 +38,7 @@ SCHEMAS = {
     "lookup_files": "lookup_id bigint, file_name string, file_bytes binary",
 }
 
-_BLANKS = [None, "", " ", "\t", " ", " \n"]
+_BLANKS = [None, "", " ", "\t", "\u00a0", "\u2003\n"]
 _DATES = ["20250301", "20250304", "20250306", "20250229", "03052025", "٢٠٢٥٠٣٠١", "", "a/b c%20=[x]"]
 _ARRIVALS = [datetime(2025, 3, 2, 6), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 30, 0, 1)]
 _NOTES = [None, "", 'say "hi", twice', "a\\b\\", "two\nlines", "dos\r\nend\r", " <&> ", "😀", "_x0041_", "\x01", '""']
