@@ -6,6 +6,7 @@ for example ``spark.conf.set("spark.feedsift.rowsPerTask", 2_000_000)``.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -22,19 +23,24 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Measured size up to which a lookup table is broadcast.
-BROADCAST_BYTES = Limit("spark.feedsift.broadcastBytes", 32 * 1024 * 1024)
 # Rows of one join key that a task takes before the key is salted.
 ROWS_PER_TASK = Limit("spark.feedsift.rowsPerTask", 100_000)
 # Rows from each side of one bucket that a task pairs up.
 BUCKET_TILE_ROWS = Limit("spark.feedsift.bucketTileRows", 2_000)
 # Query vectors and candidate vectors that a task multiplies.
-QUERY_BLOCK_ROWS = Limit("spark.feedsift.queryBlockRows", 50_000)
+QUERY_BLOCK_ROWS = Limit("spark.feedsift.queryBlockRows", 20_000)
 CANDIDATE_BLOCK_ROWS = Limit("spark.feedsift.candidateBlockRows", 200_000)
 # Edges that a task resolves in memory once a graph has been reduced.
 EDGES_PER_TASK = Limit("spark.feedsift.edgesPerTask", 250_000)
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured, uncompressed size up to which a table is broadcast: 32 MB, or the session's own threshold."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "32m")
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", setting.lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Partition count for steps whose work is far larger than their input, which Spark would coalesce."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.limits import EDGES_PER_TASK
-from feedsift.matching.exact import similar_forms
+from feedsift.matching.exact import similar_forms, stricter_cutoffs
 from feedsift.matching.strings import CLEAN_CANDIDATE, CLEAN_QUERY
 from feedsift.operators.components import connected_components
 from feedsift.operators.joins import lookup_join
@@ -34,9 +34,12 @@ def one_to_one(queries: DataFrame, candidates: DataFrame, cutoff: float = 90, to
         .where(F.coalesce(*_SIDES) != "")
     )
     # Equal forms come first in that order and never compete, so only the others are searched.
-    equal = both.dropna().withColumn("loss", F.lit(-100.0))
-    similar = similar_forms(both.where(F.isnull(CLEAN_CANDIDATE)), both.where(F.isnull(CLEAN_QUERY)), cutoff, tolerance)
-    accepted = greedy_pairs(materialize(similar.selectExpr("-ratio AS loss", *_SIDES))).unionByName(equal)
+    accepted = both.dropna().withColumn("loss", F.lit(-100.0))
+    free = [both.where(F.isnull(other)).select(side) for side, other in (_SIDES, reversed(_SIDES))]
+    for rung in [*stricter_cutoffs(free[0], cutoff), cutoff]:
+        taken = greedy_pairs(materialize(similar_forms(*free, rung, tolerance).selectExpr("-ratio AS loss", *_SIDES)))
+        free = [forms.join(taken, side, "left_anti") for forms, side in zip(free, _SIDES)]
+        accepted = accepted.unionByName(taken)
     return (
         both.select(CLEAN_QUERY)
         .dropna()
@@ -55,7 +58,8 @@ def greedy_pairs(pairs: DataFrame) -> DataFrame:
     bound = EDGES_PER_TASK.of(pairs.sparkSession)
     accepted = []
     while True:
-        accepted.append(materialize(_first_choices(pairs, CLEAN_QUERY).intersect(_first_choices(pairs, CLEAN_CANDIDATE))))
+        mutual = _first_choices(pairs, CLEAN_QUERY).intersect(_first_choices(pairs, CLEAN_CANDIDATE))
+        accepted.append(materialize(mutual))
         pairs = _still_free(pairs, accepted[-1])
         tasks = math.ceil(pairs.count() / bound)
         shares = _leading_shares(pairs, tasks, bound) if tasks > 1 else pairs.withColumn("share", F.lit(0))

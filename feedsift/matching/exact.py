@@ -44,6 +44,11 @@ _CLASS = ("query_length", "cutoff", "tolerance", "candidate_length")
 MAX_LISTED_LOSSES = 3
 PAIRS_PER_SUBSEQUENCE = 100
 
+# Forms of at least this length leave room for whole families to match each other. These stricter cutoffs allow
+# such forms only a loss or two.
+LONG_FORM = 20
+STRICTER_CUTOFFS = (98, 95)
+
 
 def best_match(
     queries: DataFrame, candidates: DataFrame, cutoff: Column | float = 90, tolerance: Column | float = 0.25
@@ -57,10 +62,44 @@ def best_match(
     # Nothing beats an equal form, so the queries that have one stay out of the similarity join.
     requests = asked.select(*REQUEST).distinct().join(forms, F.col(CLEAN_QUERY) == F.col(CLEAN_CANDIDATE), "left")
     forms, requests = materialize_all(forms, requests)
-    equal = requests.where(f"{CANDIDATE} IS NOT NULL AND cutoff <= 100").withColumn("ratio", F.lit(100.0))
-    similar = _similar(requests.where(F.isnull(CANDIDATE)).select(*REQUEST), forms.select(CLEAN_CANDIDATE))
-    best = best_of(equal.unionByName(similar.join(forms, CLEAN_CANDIDATE)), REQUEST)
-    return with_matches(asked, best, REQUEST).drop("cutoff", "tolerance")
+    found = requests.where(f"{CANDIDATE} IS NOT NULL AND cutoff <= 100").withColumn("ratio", F.lit(100.0))
+    unmatched = requests.where(F.isnull(CANDIDATE)).select(*REQUEST)
+    for rung in stricter_cutoffs(unmatched):
+        strict = unmatched.withColumn("cutoff", F.lit(float(rung))).distinct()
+        close = materialize(_similar(strict, forms).drop("cutoff")).join(unmatched, [CLEAN_QUERY, "tolerance"])
+        found = found.unionByName(close.where("ratio >= cutoff").join(forms, CLEAN_CANDIDATE))
+        unmatched = materialize(unmatched.join(close, list(REQUEST), "left_anti"))
+    found = found.unionByName(_similar(unmatched, forms).join(forms, CLEAN_CANDIDATE))
+    return with_matches(asked, best_of(found, REQUEST), REQUEST).drop("cutoff", "tolerance")
+
+
+def matched_candidates(
+    queries: DataFrame, candidates: DataFrame, cutoff: float = 90, tolerance: float = 0.25
+) -> DataFrame:
+    """The candidate forms that match any query, each with its highest ``ratio``."""
+
+    def reached(rest: DataFrame, least: float) -> DataFrame:
+        pairs = similar_forms(queries, rest, least, tolerance)
+        return materialize(pairs.groupBy(CLEAN_CANDIDATE).agg(F.max("ratio").alias("ratio")))
+
+    strictest, *others = [*stricter_cutoffs(queries, cutoff), cutoff]
+    found = reached(candidates, strictest)
+    for rung in others:
+        forms = candidates.select(CLEAN_CANDIDATE).distinct()
+        found = found.union(reached(forms.join(found, CLEAN_CANDIDATE, "left_anti"), rung))
+    return found
+
+
+def stricter_cutoffs(queries: DataFrame, cutoff: float = 0) -> list[float]:
+    """The cutoffs to try, in turn, before the real one: none unless there are many long queries.
+
+    In a family of long part numbers that differ only in a serial number, nearly all pairs qualify. A stricter
+    cutoff finds just each member's closest relatives, which mostly settles it, so the family is never paired up.
+    """
+    crowd = BUCKET_TILE_ROWS.of(queries.sparkSession)
+    if queries.where(F.length(CLEAN_QUERY) >= LONG_FORM).count() <= crowd:
+        return []
+    return [rung for rung in STRICTER_CUTOFFS if rung > cutoff]
 
 
 def similar_forms(
@@ -100,11 +139,11 @@ def _similar(requests: DataFrame, forms: DataFrame) -> DataFrame:
     classes = materialize(_with_method(_length_classes(requests, forms)))
 
     def classified(strings: DataFrame, form: str, length: str, *options: str) -> DataFrame:
-        measured = strings.repartition(parallelism(strings.sparkSession), form).withColumn(length, F.length(form))
-        return _with_subsequences(lookup_join(measured, classes, [length, *options], "inner"), form)
+        members = lookup_join(strings.withColumn(length, F.length(form)), classes, [length, *options], "inner")
+        return _with_subsequences(members.repartition(parallelism(strings.sparkSession), form), form)
 
     queries = _query_keys(classified(requests, CLEAN_QUERY, "query_length", "cutoff", "tolerance"))
-    candidates = _candidate_keys(classified(forms, CLEAN_CANDIDATE, "candidate_length"))
+    candidates = _candidate_keys(classified(forms.select(CLEAN_CANDIDATE), CLEAN_CANDIDATE, "candidate_length"))
 
     def sides(condition: str) -> list[DataFrame]:
         return [side.where(condition).drop("may_crowd") for side in (queries, candidates)]

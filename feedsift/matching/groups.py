@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.text import clean_form
-from feedsift.matching.exact import similar_forms
+from feedsift.matching.exact import similar_forms, stricter_cutoffs
 from feedsift.matching.strings import CLEAN_CANDIDATE, CLEAN_QUERY
 from feedsift.operators.components import connected_components
 from feedsift.operators.joins import lookup_join
@@ -21,10 +21,7 @@ def spelling_clusters(spend: DataFrame, cutoff: float = 90, tolerance: float = 0
         and ``preferred_vpn`` (the cluster's most often invoiced spelling).
     """
     spellings = materialize(spend.groupBy("vpn").count().withColumn("node", clean_form("vpn")).where("node != ''"))
-    forms = spellings.select("node")
-    similar = similar_forms(forms.toDF(CLEAN_QUERY), forms.toDF(CLEAN_CANDIDATE), cutoff, tolerance)
-    links = similar.where(f"{CLEAN_QUERY} != {CLEAN_CANDIDATE}").select(CLEAN_QUERY, CLEAN_CANDIDATE)
-    members = _with_component(spellings, materialize(links))
+    members = _with_component(spellings, _links(spellings.select("node"), cutoff, tolerance))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
@@ -48,6 +45,27 @@ def linked_part_numbers(feed: DataFrame) -> DataFrame:
     return lookup_join(members, groups, ["component"], "inner", ["node"]).drop("component")
 
 
+def _links(forms: DataFrame, cutoff: float, tolerance: float) -> DataFrame:
+    """Enough of the matching pairs to connect what all of them would.
+
+    Where a family of long part numbers may be huge, its close pairs connect it first. Its many other pairs then
+    add nothing, and are not looked for.
+    """
+
+    def pairs(queries: DataFrame, candidates: DataFrame, least: float) -> DataFrame:
+        similar = similar_forms(queries.toDF(CLEAN_QUERY), candidates.toDF(CLEAN_CANDIDATE), least, tolerance)
+        return materialize(similar.where(f"{CLEAN_QUERY} != {CLEAN_CANDIDATE}").select(CLEAN_QUERY, CLEAN_CANDIDATE))
+
+    strictest, *others = [*stricter_cutoffs(forms.toDF(CLEAN_QUERY), cutoff), cutoff]
+    links = pairs(forms, forms, strictest)
+    for rung in others:
+        members = _with_component(forms.distinct(), links)
+        largest = members.groupBy("component").count().orderBy(F.desc("count"), "component").first().component
+        family, rest = (members.where((F.col("component") == largest) == flag).select("node") for flag in (True, False))
+        links = links.union(pairs(rest, forms, rung)).union(pairs(family, rest, rung))
+    return links
+
+
 def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labelled = lookup_join(nodes, connected_components(links), ["node"])
     return materialize(labelled.withColumn("component", F.coalesce("component", "node")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedsift.config import System, system_ids
 from feedsift.functions.text import clean_form
 from feedsift.layout import BATCH, ROW_ID, SYSTEM
-from feedsift.matching.exact import best_match, similar_forms
+from feedsift.matching.exact import best_match, matched_candidates
 from feedsift.matching.index import stored_index
 from feedsift.matching.strings import CLEAN_CANDIDATE, CLEAN_QUERY, MATCH_COLUMNS, QUERY, candidate_strings
 from feedsift.matching.vector import vector_match
@@ -129,13 +129,12 @@ def spend_coverage(rows: DataFrame, spend: DataFrame) -> DataFrame:
             F.count("*").alias("lines"), F.sum("amount").alias("amount")
         ),
     )
-    covered = materialize(similar_forms(keys, totals).groupBy(CLEAN_CANDIDATE).agg(F.max("ratio").alias("ratio")))
     coverage = f"""CASE WHEN {CLEAN_CANDIDATE} = '' THEN 'no_key'
                         WHEN ratio = 100 THEN 'exact'
                         WHEN ratio IS NOT NULL THEN 'fuzzy'
                         ELSE 'none' END AS coverage"""
     return (
-        lookup_join(totals, covered, [CLEAN_CANDIDATE], spread_by=["vendor_no", "invoice_month"])
+        lookup_join(totals, matched_candidates(keys, totals), [CLEAN_CANDIDATE])
         .groupBy("vendor_no", "invoice_month", F.expr(coverage))
         .agg(
             F.sum("lines").alias("line_count"),

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
-from feedsift.limits import BROADCAST_BYTES, BUCKET_TILE_ROWS, ROWS_PER_TASK, parallelism
+from feedsift.limits import BUCKET_TILE_ROWS, ROWS_PER_TASK, broadcast_bytes, parallelism
 from feedsift.schemas import quoted
 from feedsift.storage.scratch import materialize
 
@@ -38,16 +38,18 @@ def lookup_join(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's uncompressed size is within the broadcast bound."""
-    spark = table.sparkSession
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-") or BROADCAST_BYTES.of(spark) <= 0:
-        return False
-    sizes = [str(16 * (len(table.columns) + 1))]
-    for column in table.schema:
-        if isinstance(column.dataType, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length({quoted(column.name)}), 0)")
-        elif not isinstance(column.dataType, AtomicType):
-            sizes.append(f"coalesce(2 * octet_length(to_json({quoted(column.name)})), 0)")
-    return (table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= BROADCAST_BYTES.of(spark)
+    bound = broadcast_bytes(table.sparkSession)
+    row_bytes = " + ".join(f"16 + coalesce({_value_bytes(column)}, 0)" for column in table.schema)
+    return bound > 0 and (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= bound
+
+
+def narrowed_to(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A large stored table, without the keys that ``rows`` lacks if those of ``rows`` are few enough to broadcast.
+
+    An outer or anti join from a small batch would otherwise shuffle the whole table; this way it is only scanned.
+    """
+    keys = rows.select(_hash(on).alias("_key"))
+    return stored.join(F.broadcast(keys), _hash(on) == F.col("_key"), "left_semi") if fits_broadcast(keys) else stored
 
 
 def salted_join(
@@ -99,6 +101,15 @@ def tile_buckets(
     return tiled(left, *TILE), tiled(right, *reversed(TILE))
 
 
+def _value_bytes(column: StructField) -> str:
+    name, kind = quoted(column.name), column.dataType
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"bigint(octet_length({name}))"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"8L * size({name})"
+    return "8L" if isinstance(kind, AtomicType) else f"2L * octet_length(to_json({name}))"
+
+
 def _hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*map(quoted, columns))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsift.limits import parallelism
+from feedsift.operators.joins import lookup_join
 from feedsift.storage.scratch import materialize
 
 
@@ -28,8 +29,8 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], n
         .agg(F.count("*").alias("_size"), F.max(name).alias("_last"))
         .select(*group, "_range", (running - F.col("_last")).alias("_shift"))
     )
-    numbered = ranges.join(shifts, [*group, "_range"]).withColumn(name, F.expr(f"{name} + _shift"))
-    return numbered.drop("_range", "_shift")
+    shifted = lookup_join(ranges, materialize(shifts), [*group, "_range"], "inner", order)
+    return shifted.withColumn(name, F.expr(f"{name} + _shift")).drop("_range", "_shift")
 
 
 def with_part_number(
@@ -48,4 +49,4 @@ def with_part_number(
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share a table of fewer files than cores among all cores, ahead of costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(parallelism(rows.sparkSession), *by) if len(rows.inputFiles()) < cores else rows

@@ -21,13 +21,15 @@ LEDGER = Table(
     key=ENTRY_KEY,
 )
 # Rows as they were read, and rows that were new when they were read.
-RAW_ARCHIVE = Table("raw_archive", _RUN_COLUMNS, _BY_RUN)
-DEDUPED_ARCHIVE = Table("deduped_archive", f"{_RUN_COLUMNS}, {BUSINESS_KEY} string, {FINGERPRINT} string", _BY_RUN)
+RAW_ARCHIVE = Table("raw_archive", _RUN_COLUMNS, _BY_RUN, merged=False)
+DEDUPED_ARCHIVE = Table(
+    "deduped_archive", f"{_RUN_COLUMNS}, {BUSINESS_KEY} string, {FINGERPRINT} string", _BY_RUN, merged=False
+)
 # Each committed run of a batch, with the digest of its rows and its summary figures.
 RUNS = Table("runs", f"{_RUN_COLUMNS}, digest string")
 # A run's outputs are either these four tables or zips, which the bundles table lists.
 OUTPUTS = {
-    kind: Table(kind, _RUN_COLUMNS, _BY_RUN)
+    kind: Table(kind, _RUN_COLUMNS, _BY_RUN, merged=False)
     for kind in ("daily_deduped", "daily_duplicates", "historical_deduped", "historical_duplicates")
 }
 BUNDLES = Table("bundles", _RUN_COLUMNS)

@@ -33,8 +33,9 @@ from feedsift.storage.partitions import cluster_by, restore_empty_text
 
 _SEGMENT = "segment"
 
-# A keyed table is rewritten whole once its changes are spread over this many segments.
-MAX_KEYED_SEGMENTS = 8
+# This many segments of one level are merged into one of the next. So a table has few segments, and a row is
+# rewritten only a logarithmic number of times however many small commits there are.
+SEGMENTS_PER_LEVEL = 6
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -50,12 +51,14 @@ class Table:
         empty_schema: the columns it has even while nothing is stored; writes may bring more.
         partition_by: its partition columns, none of which may be null.
         key: if given, a written row replaces the stored row with the same key; otherwise rows are appended.
+        merged: whether its segments are merged. That is no use where each write has partitions of its own.
     """
 
     name: str
     empty_schema: str
     partition_by: tuple[str, ...] = (SYSTEM,)
     key: tuple[str, ...] = ()
+    merged: bool = True
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,7 @@ class Segment:
     schema: str
     systems: list[int] | None = None
     adopted: bool = False
+    level: int = 0
 
     def folders(self, root: str) -> list[str]:
         if self.adopted:
@@ -181,26 +185,21 @@ class Transaction:
 
     def read(self, table: Table) -> DataFrame:
         """The table with this transaction's writes so far. Later writes don't change the returned rows."""
-        segments = self._tables.get(table.name, [])
-        scans: dict[tuple[str, str | None], list[str]] = {}
-        for segment in segments:
-            source = (segment.schema, segment.path if segment.adopted else None)
-            scans.setdefault(source, []).extend(segment.folders(self.store.root))
-        parts = [self._scan(table, schema, folders, bool(adopted)) for (schema, adopted), folders in scans.items()]
-        rows = union_evolving(*parts, empty_table(self.store.spark, table.empty_schema))
-        if table.key and len(segments) > 1:
-            rows = keep_last(rows, table.key, [_SEGMENT])
-        return rows.drop(_SEGMENT)
+        return self._rows(table, self._tables.get(table.name, []))
 
     def write(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         """Append the rows or, if the table has a key, upsert them; they must then be unique in it.
 
         ``clustered`` says that the rows of each partition lie together already, which saves a shuffle.
         """
-        earlier = self._tables.get(table.name, [])
-        self._tables[table.name] = earlier + self._new_segment(table, rows, clustered)
-        if table.key and len(self._tables[table.name]) > MAX_KEYED_SEGMENTS:
-            self.replace(table, self.read(table))
+        segments = self._tables.get(table.name, []) + self._new_segment(table, rows, clustered)
+        while table.merged and len(segments) >= SEGMENTS_PER_LEVEL:
+            older, newest = segments[:-SEGMENTS_PER_LEVEL], segments[-SEGMENTS_PER_LEVEL:]
+            if newest[0].level > newest[-1].level:
+                break
+            merged = self._new_segment(table, self._rows(table, newest))
+            segments = older + [replace(segment, level=newest[-1].level + 1) for segment in merged]
+        self._tables[table.name] = segments
 
     def write_all(self, writes: Mapping[Table, DataFrame], clustered: Collection[Table] = ()) -> None:
         """``write`` to several tables side by side."""
@@ -213,8 +212,8 @@ class Transaction:
 
     def adopt(self, table: Table, path: str) -> None:
         """Add an existing Parquet table to an append-only table where it lies, without copying it."""
-        if table.key:
-            raise ValueError(f"{table.name} has a key, so its rows must be written")
+        if table.key or table.merged:
+            raise ValueError(f"{table.name} is rewritten from time to time, so its rows must be written")
         location = str(SharedPath(self.store.spark, path))
         schema = _ddl(self.store.spark.read.parquet(literal_path(location), mergeSchema=True))
         self._tables[table.name] = [*self._tables.get(table.name, []), Segment(location, schema, adopted=True)]
@@ -226,6 +225,17 @@ class Transaction:
             return self.base.version
         return self.store._publish(self.base, tables, note, progress)
 
+    def _rows(self, table: Table, segments: list[Segment]) -> DataFrame:
+        scans: dict[tuple[str, str | None], list[str]] = {}
+        for segment in segments:
+            source = (segment.schema, segment.path if segment.adopted else None)
+            scans.setdefault(source, []).extend(segment.folders(self.store.root))
+        parts = [self._scan(table, schema, folders, bool(adopted)) for (schema, adopted), folders in scans.items()]
+        rows = union_evolving(*parts, empty_table(self.store.spark, table.empty_schema))
+        if table.key and len(segments) > 1:
+            rows = keep_last(rows, table.key, [_SEGMENT])
+        return rows.drop(_SEGMENT)
+
     def _scan(self, table: Table, schema: str, folders: list[str], adopted: bool) -> DataFrame:
         reader = self.store.spark.read.schema(f"{schema}, {_SEGMENT} string")
         if not adopted:

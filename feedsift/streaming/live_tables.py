@@ -13,6 +13,7 @@ from feedsift.matching.exact import best_match
 from feedsift.matching.spend import MATCH_KEY, as_queries, keyed_lines
 from feedsift.matching.strings import MATCH_COLUMNS, candidate_strings
 from feedsift.operators.archives import within_dates_of
+from feedsift.operators.joins import narrowed_to
 from feedsift.operators.ledger import ENTRY_KEY
 from feedsift.storage.scratch import materialize
 from feedsift.storage.store import Store, Table, Transaction
@@ -75,7 +76,7 @@ def announce_new_content(
     """Append to ``ANNOUNCEMENTS``, once and for all, each fingerprint that a system's ledger lacks."""
 
     def apply(transaction: Transaction, arrived: DataFrame) -> None:
-        seen = ledger.select(*ENTRY_KEY).unionByName(transaction.read(ANNOUNCEMENTS))
+        seen = narrowed_to(ledger.select(*ENTRY_KEY).unionByName(transaction.read(ANNOUNCEMENTS)), arrived, ENTRY_KEY)
         transaction.write(ANNOUNCEMENTS, arrived.join(seen, list(ENTRY_KEY), "left_anti"))
 
     fingerprints = with_fingerprint(feed, layout).select(*ENTRY_KEY)
@@ -90,7 +91,7 @@ def match_arriving_keys(store: Store, feed: DataFrame, spend: DataFrame, every:
         return lines.groupBy(MATCH_KEY).agg(F.count("*").alias("arrived"))
 
     def apply(transaction: Transaction, keys: DataFrame) -> None:
-        keys = materialize(keys.join(transaction.read(KEY_MATCHES), MATCH_KEY, "left"))
+        keys = materialize(keys.join(narrowed_to(transaction.read(KEY_MATCHES), keys, [MATCH_KEY]), MATCH_KEY, "left"))
         changes = keys.where("line_rows IS NOT NULL").selectExpr(MATCH_KEY, "line_rows + arrived", *MATCH_COLUMNS)
         unseen = as_queries(keys.where("line_rows IS NULL").select(MATCH_KEY, "arrived"))
         if not unseen.isEmpty():

@@ -12,12 +12,12 @@ from feedsift.storage.store import Store
 
 # Bounds so low that a few rows take the paths meant for large and skewed data.
 TINY_LIMITS = {
-    limits.BROADCAST_BYTES: 0,
-    limits.ROWS_PER_TASK: 5,
-    limits.BUCKET_TILE_ROWS: 3,
-    limits.QUERY_BLOCK_ROWS: 40,
-    limits.CANDIDATE_BLOCK_ROWS: 50,
-    limits.EDGES_PER_TASK: 8,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    limits.ROWS_PER_TASK.key: 5,
+    limits.BUCKET_TILE_ROWS.key: 3,
+    limits.QUERY_BLOCK_ROWS.key: 40,
+    limits.CANDIDATE_BLOCK_ROWS.key: 50,
+    limits.EDGES_PER_TASK.key: 8,
 }
 
 # Short jobs on small tables end before the optimizing compiler would pay off.
@@ -62,11 +62,11 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 
 @pytest.fixture
 def tiny_limits(spark: SparkSession) -> Iterator[None]:
-    for limit, value in TINY_LIMITS.items():
-        spark.conf.set(limit.key, value)
+    for key, value in TINY_LIMITS.items():
+        spark.conf.set(key, value)
     yield
-    for limit in TINY_LIMITS:
-        spark.conf.unset(limit.key)
+    for key in TINY_LIMITS:
+        spark.conf.unset(key)
 
 
 @pytest.fixture(params=["default limits", "tiny limits"])

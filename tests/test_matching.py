@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from feedsift.functions.minhash import coefficients, shingle_hashes
 from feedsift.functions.similarity import lcs_lengths
 from feedsift.functions.text import clean_form
-from feedsift.matching import acceptance, exact
+from feedsift.matching import acceptance, crosswalk, exact
+from feedsift.matching.bands import Banding
 from feedsift.matching.crosswalk import greedy_pairs, one_to_one
 from feedsift.matching.lsh import LshOptions, lsh_match
 from feedsift.matching.neighbours import vector_index
@@ -121,8 +122,10 @@ def test_a_refresh_leaves_the_table_that_matching_afresh_would_give(spark, store
     assert results(store.read(BEST_MATCHES)) == results(exact.best_match(queries, everything))
 
 
-def test_one_to_one_equals_the_sequential_pass(spark):
-    texts = brute_force.families(4, [0, 10, 11, 20], 30, alphabet="a0")
+@pytest.mark.parametrize("ladder", [[], [98, 95]])
+def test_one_to_one_equals_the_sequential_pass(spark, monkeypatch, ladder):
+    monkeypatch.setattr(crosswalk, "stricter_cutoffs", lambda *_: ladder)
+    texts = brute_force.families(4, [0, 10, 11, 20, 30], 30, alphabet="a0")
     queries, candidates = texts[::2], texts[1::2]
     accepted = brute_force.greedy(brute_force.similar_forms(queries, candidates))
     expected = [(query, *accepted.get(query, (None, 0.0))) for query in set(queries) if query]
@@ -146,10 +149,12 @@ def test_signature_format(spark):
     assert rows_of(forms.select(shingle_hashes("form"))) == [([0x811C9DC5],), ([0xE40C292C],), ([0x3F5076EF],)]
 
 
-@pytest.mark.parametrize("options", [{"strategy": "fastest"}, {"num_hashes": 60}, {"num_bands": 0}, {"num_seeds": 65}])
-def test_impossible_lsh_options_are_refused(options):
-    with pytest.raises(ValueError):
-        LshOptions(**options)
+def test_impossible_lsh_options_are_refused():
+    with pytest.raises(ValueError, match="unknown strategy"):
+        LshOptions("fastest")
+    for shape in ({"num_hashes": 60}, {"num_bands": 0}, {"num_seeds": 65}):
+        with pytest.raises(ValueError):
+            Banding(**shape)
 
 
 def test_walking_outwards_reaches_the_querys_own_length(spark):

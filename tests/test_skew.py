@@ -7,9 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedsift.operators.components import connected_components
-from feedsift.operators.joins import TILE, bucket_join, lookup_join, tile_buckets
+from feedsift.operators.joins import TILE, bucket_join, lookup_join, narrowed_to, tile_buckets
 from feedsift.operators.ordering import with_part_number, with_position
-from feedsift.plans.state import RAW_ARCHIVE, merge_into_archive
+from feedsift.plans.state import LEDGER, RAW_ARCHIVE, merge_into_archive
 from feedsift.queries import history, records, spend, vectors
 from tests.building import table
 from tests.comparing import assert_same_rows, rows_of
@@ -51,6 +51,17 @@ def test_only_a_measured_lookup_is_broadcast(spark, skewed):
     assert "Broadcast" not in plan(lookup_join(skewed, wide, ["key"]))
 
 
+def test_a_small_batch_narrows_the_stored_ledger_before_any_shuffle(spark, store):
+    for day in "12":
+        entries = table(spark, LEDGER.empty_schema, [(1, str(number), "1", None, day) for number in range(50)])
+        transaction = store.begin()
+        transaction.write(LEDGER, entries)
+        transaction.commit("test")
+    narrowed = narrowed_to(store.read(LEDGER), entries.where("hash_key_historical = '7'"), LEDGER.key)
+    assert plan(narrowed).index("Exchange hashpartitioning") < plan(narrowed).index("BroadcastHashJoin")
+    assert rows_of(narrowed) == [(1, "7", "1", None, "2")]
+
+
 def test_crowded_buckets_are_tiled_and_every_pair_meets_once(spark, tiny_limits):
     left, right = (spark.range(120).selectExpr("greatest(id, 89) AS key", f"id AS {side}") for side in "ab")
     assert_same_rows(bucket_join(left, right, ["key"]), left.join(right, "key"))

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from feedsift.plans.state import DEDUPED_ARCHIVE, RAW_ARCHIVE, append_once, load_archive, merge_into_archive
 from feedsift.storage.filesystem import safe_name
 from feedsift.storage.scratch import materialize, scratch_scope, shared_folder
-from feedsift.storage.store import MAX_KEYED_SEGMENTS, ConcurrentCommitError, Table
+from feedsift.storage.store import SEGMENTS_PER_LEVEL, ConcurrentCommitError, Table
 from tests.building import table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -43,10 +43,11 @@ def test_writes_are_invisible_until_committed(spark, store):
         stopped.commit("too late")
 
 
-def test_a_keyed_table_is_compacted_without_changing_it(store):
-    for value in range(MAX_KEYED_SEGMENTS + 2):
+def test_segments_are_merged_without_changing_the_table(store):
+    for value in range(SEGMENTS_PER_LEVEL + 1):
         commit(store, (1, "same", value), (2, str(value), value))
-    assert len(store.commit_at().tables["keyed"]) == 2
+    assert [segment.level for segment in store.commit_at().tables["keyed"]] == [1, 0]
+    assert store.read(LOG).count() == 2 * (value + 1)
     assert_same_rows(store.read(KEYED), [(1, "same", value), *((2, str(v), v) for v in range(value + 1))])
 
 
