@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from feedsift.config import MAX_SYSTEMS, load_config, select_systems, system_ids
-from feedsift.plans.installation import open_store, run_installation
+from feedsift.plans.installation import import_installation, open_store, run_installation
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
@@ -21,8 +21,10 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="feedsift", description="Deduplicate daily contract feeds on Spark.")
     parser.add_argument("--config", required=True, help="the JSON file that lists the systems")
     parser.add_argument("--base", required=True, help="the installation's folder on shared storage")
+    parser.set_defaults(domains=None, systems=None)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("run", parents=[selection], help="process the waiting files")
+    commands.add_parser("import", parents=[selection], help="take over state that was kept on a single machine")
     commands.add_parser("history", help="list the committed states")
     restore = commands.add_parser("restore", parents=[selection], help="go back to a committed state")
     restore.add_argument("version", type=int)
@@ -36,20 +38,22 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feedsift").setLevel(logging.INFO)
     config = load_config(arguments.config)
+    selected = select_systems(config.systems, arguments.domains, arguments.systems)
     spark = SparkSession.getActiveSession() or SparkSession.builder.config("spark.ui.enabled", False).getOrCreate()
     store = open_store(spark, config, arguments.base)
 
     if arguments.command == "run":
-        report = run_installation(spark, config, arguments.base, arguments.domains, arguments.systems)
+        report = run_installation(spark, config, arguments.base, selected)
         report.orderBy("domain_name", "system_name").show(MAX_SYSTEMS, truncate=False)
         return 0 if report.where("status = 'failed'").isEmpty() else 1
-    if arguments.command == "history":
+    if arguments.command == "import":
+        print("Now at version", import_installation(spark, config, arguments.base, selected))
+    elif arguments.command == "history":
         for commit in map(store.commit_at, store.versions()):
             print(commit.version, commit.committed_at, commit.note, sep="\t")
     elif arguments.command == "restore":
-        chosen = select_systems(config.systems, arguments.domains, arguments.systems)
         partly = bool(arguments.domains or arguments.systems)
-        print("Now at version", store.restore(arguments.version, system_ids(chosen) if partly else None))
+        print("Now at version", store.restore(arguments.version, system_ids(selected) if partly else None))
     else:
         for folder in store.expired_folders(config.retention_days):
             print(folder)

@@ -7,7 +7,7 @@ import json
 import logging
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import Any
 
@@ -31,6 +31,7 @@ class MatchOptions:
     Attributes:
         cutoff: lowest similarity ratio, from 0 to 100, that counts as a match.
         tolerance: allowed difference in length, as a fraction of the query's length.
+        min_length: keys with a shorter cleaned form never match. At 0, a blank key matches mere punctuation.
         matcher: ``exact`` finds the true best match; ``vector`` verifies only the nearest string vectors.
         top_k: candidates that the vector matcher verifies per query.
         vector_dim: size of the vector matcher's string vectors.
@@ -39,6 +40,7 @@ class MatchOptions:
 
     cutoff: float = 90
     tolerance: float = 0.25
+    min_length: int = 0
     matcher: str = "exact"
     top_k: int = 10
     vector_dim: int = 16
@@ -147,9 +149,10 @@ def load_config(path: str | Path) -> Config:
     if repeated := [number for number, count in Counter(system_ids(systems)).items() if count > 1]:
         raise ValueError(f"several systems have the ids {repeated}")
     folders = shared.get("function_dirs", {})
+    layout = CONTRACT_FEED.with_digests(shared.get("hash_daily_columns"), shared.get("hash_historical_columns"))
     return Config(
         systems=systems,
-        layout=CONTRACT_FEED.with_digests(shared.get("hash_daily_columns"), shared.get("hash_historical_columns")),
+        layout=replace(layout, unambiguous=shared.get("unambiguous_digests", False)),
         retention_days=shared.get("retention_days", Config.retention_days),
         inbox_folder=folders.get("daily_files", Config.inbox_folder),
         output_folder=folders.get("output_files", Config.output_folder),
@@ -178,6 +181,7 @@ def _system_from_json(domain: str, name: str, entry: Mapping[str, Any]) -> Syste
         matching=MatchOptions.with_defaults(
             cutoff=fuzzy.get("score_cutoff"),
             tolerance=fuzzy.get("length_tolerance"),
+            min_length=fuzzy.get("min_length"),
             matcher=fuzzy.get("matcher"),
             top_k=fuzzy.get("top_k", fuzzy.get("faiss_k")),
             vector_dim=fuzzy.get("vector_dim", fuzzy.get("faiss_dim")),

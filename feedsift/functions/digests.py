@@ -45,14 +45,18 @@ def with_record_class(rows: DataFrame) -> DataFrame:
 def with_business_key(rows: DataFrame, layout: FeedLayout = CONTRACT_FEED) -> DataFrame:
     """Add ``hash_key_daily``, which says which record a row describes."""
     require_columns(rows, layout.key_columns, "the feed")
-    return rows.withColumn(BUSINESS_KEY, joined_digest(layout.key_columns))
+    return rows.withColumn(BUSINESS_KEY, _digest(layout, layout.key_columns))
 
 
 def with_fingerprint(rows: DataFrame, layout: FeedLayout = CONTRACT_FEED) -> DataFrame:
     """Add ``main_rec_type`` and ``hash_key_historical``, which says what a row states about its record."""
     classified = with_record_class(rows)
     require_columns(classified, layout.fingerprint_columns, "the feed")
-    return classified.withColumn(FINGERPRINT, joined_digest(layout.fingerprint_columns))
+    return classified.withColumn(FINGERPRINT, _digest(layout, layout.fingerprint_columns))
+
+
+def _digest(layout: FeedLayout, columns: Sequence[str]) -> Column:
+    return unambiguous_digest(columns) if layout.unambiguous else joined_digest(columns)
 
 
 def _text(column: str) -> str:

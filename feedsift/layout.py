@@ -31,12 +31,15 @@ class FeedLayout:
         required: columns without which a workbook is rejected.
         key_columns: columns of the business key, in digest order.
         fingerprint_columns: columns of the content fingerprint, in digest order.
+        unambiguous: use digests under which different values cannot collide. Existing ledgers hold the other
+            kind, and have to be migrated first.
     """
 
     headers: Mapping[str, str]
     required: tuple[str, ...]
     key_columns: tuple[str, ...]
     fingerprint_columns: tuple[str, ...]
+    unambiguous: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:

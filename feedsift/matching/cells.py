@@ -17,7 +17,7 @@ from feedsift.functions.vectors import vectorize
 from feedsift.limits import CANDIDATE_BLOCK_ROWS, QUERY_BLOCK_ROWS
 from feedsift.matching.neighbours import merge_neighbours, nearest_neighbours, neighbour_rows, search_tiles
 from feedsift.matching.strings import CANDIDATE, CLEAN_CANDIDATE, CLEAN_QUERY, QUERY
-from feedsift.operators.joins import TILE, tile_buckets
+from feedsift.operators.joins import TILE, lookup_join, tile_buckets
 from feedsift.storage.scratch import materialize
 from feedsift.storage.store import Store, Table
 
@@ -86,7 +86,7 @@ def store_cells(index: DataFrame, cells: int, store: Store) -> None:
 def cell_distances(store: Store) -> DataFrame:
     """Each stored candidate with its cell's ``centre`` and its ``squared_distance`` from it."""
     distance = "aggregate(zip_with(vec, centre, (x, y) -> (x - y) * (x - y)), 0D, (total, term) -> total + term)"
-    members = store.read(CELL_MEMBERS).join(F.broadcast(store.read(CENTRES).limit(MAX_CELLS)), "cell_id")
+    members = lookup_join(store.read(CELL_MEMBERS), store.read(CENTRES), ["cell_id"], "inner", [CANDIDATE])
     return members.selectExpr(CANDIDATE, "cell_id", "centre", f"{distance} AS squared_distance")
 
 
@@ -101,8 +101,7 @@ def approximate_neighbours(queries: DataFrame, index: DataFrame, count: int, rec
     if size <= count:
         return nearest_neighbours(queries, index, count)
     cells = min(max(math.isqrt(size), 2), MAX_CELLS)
-    training = materialize(index.orderBy(F.xxhash64(CANDIDATE)).limit(cells * _TRAINING_VECTORS_PER_CELL))
-    centres = learn_centres(training, cells, iterations=5)
+    centres = learn_centres(_about(cells * _TRAINING_VECTORS_PER_CELL, index), cells, iterations=5)
     members = materialize(with_cell(index, centres))
     probes = max(_probes_for_recall(queries, members, centres, count, recall), _probes_to_fill(members, centres, count))
     routes = materialize(queries.select(QUERY, CLEAN_QUERY, nearest_cells(CLEAN_QUERY, centres, probes).alias("cells")))
@@ -115,6 +114,11 @@ def approximate_neighbours(queries: DataFrame, index: DataFrame, count: int, rec
     return merge_neighbours(at_home.union(_search_cells(visits, members, count)), count)
 
 
+def _about(count: int, rows: DataFrame) -> DataFrame:
+    """About so many of the rows, to tune the search by. The search itself covers every query and candidate."""
+    return materialize(rows.sample(fraction=count / max(rows.count(), count), seed=1))
+
+
 def _search_cells(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
     spark = visits.sparkSession
     tiled = tile_buckets(visits, members, ["cell_id"], QUERY_BLOCK_ROWS.of(spark), CANDIDATE_BLOCK_ROWS.of(spark))
@@ -122,15 +126,12 @@ def _search_cells(visits: DataFrame, members: DataFrame, count: int) -> DataFram
 
 
 def _probes_for_recall(queries: DataFrame, members: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    trial = materialize(
-        queries.orderBy(F.xxhash64(QUERY))
-        .limit(_CALIBRATION_QUERIES)
-        .withColumn("cells", nearest_cells(CLEAN_QUERY, centres, len(centres)))
-    )
+    trial = _about(_CALIBRATION_QUERIES, queries)
+    routes = trial.select(QUERY, nearest_cells(CLEAN_QUERY, centres, len(centres)).alias("cells"))
     needed = (
         neighbour_rows(nearest_neighbours(trial, members, count))
         .join(members.select(CANDIDATE, "cell_id"), CANDIDATE)
-        .join(trial.select(QUERY, "cells"), QUERY)
+        .join(routes.hint("merge"), QUERY)
         .agg(F.percentile(F.expr("array_position(cells, cell_id)"), recall))
     )
     return math.ceil(needed.first()[0] or 1)

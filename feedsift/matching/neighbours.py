@@ -107,7 +107,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Tabl
         distances.append(distance[order])
 
     sizes = np.array([len(numbers) for numbers in nearest])
-    texts, cleaned = (candidates[c].combine_chunks().take(np.concatenate(nearest)) for c in (CANDIDATE, CLEAN_CANDIDATE))
+    chosen = np.concatenate(nearest)
+    texts, cleaned = (candidates[column].combine_chunks().take(chosen) for column in (CANDIDATE, CLEAN_CANDIDATE))
     common = lcs_lengths(forms.take(np.repeat(np.arange(len(forms)), sizes)), cleaned)
     flat = pa.StructArray.from_arrays([np.concatenate(distances), texts, cleaned, common], type=_NEIGHBOUR)
     neighbours = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), flat)

@@ -77,16 +77,19 @@ def matcher_for(systems: Sequence[System], index_root: str | None = None) -> Mat
     exact = [system for system in systems if system.matching.matcher == "exact"]
 
     def option(name: str) -> Column:
-        values = [float(getattr(system.matching, name)) for system in exact]
-        return F.map_from_arrays(F.lit(system_ids(exact)).cast("array<bigint>"), F.lit(values))[F.col(SYSTEM)]
+        values = [float(getattr(system.matching, name)) for system in systems]
+        return F.map_from_arrays(F.lit(system_ids(systems)).cast("array<bigint>"), F.lit(values))[F.col(SYSTEM)]
 
     def match(queries: DataFrame, candidates: DataFrame) -> DataFrame:
         root = index_root or scratch_path(queries.sparkSession, "indexes")
+        long_enough = F.length(CLEAN_QUERY) >= option("min_length")
+        misses = queries.where(~long_enough).selectExpr("*", "string(NULL) AS matched_string", "0D AS similarity_score")
+        queries = queries.where(long_enough)
         results = [_match_by_vectors(queries, candidates, s, root) for s in systems if s not in exact]
         if exact:
             own = queries.where(F.col(SYSTEM).isin(system_ids(exact)))
             results.append(best_match(own, candidates, option("cutoff"), option("tolerance")))
-        return reduce(DataFrame.unionByName, (result.select(*queries.columns, *MATCH_COLUMNS) for result in results))
+        return reduce(DataFrame.union, (result.select(*misses.columns) for result in results), misses)
 
     return match
 

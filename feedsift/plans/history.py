@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedsift.layout import CONTRACT_FEED, FeedLayout
-from feedsift.operators.ledger import changed_entries, rekey, trace_sightings
+from feedsift.layout import CONTRACT_FEED, FINGERPRINT, SYSTEM, FeedLayout
+from feedsift.operators.ledger import ENTRY_DATES, changed_entries, rekey, trace_sightings
 from feedsift.plans.state import LEDGER
 from feedsift.storage.scratch import materialize
 from feedsift.storage.store import Store, Table
@@ -34,3 +34,16 @@ def migrate_ledger(store: Store, archive: DataFrame, layout: FeedLayout = CONTRA
     transaction = store.begin()
     transaction.replace(REKEYED_LEDGER, rekey(transaction.read(LEDGER), archive, layout))
     transaction.commit("migrate the ledger")
+
+
+def switch_to_migrated_ledger(store: Store) -> None:
+    """Make the migrated ledger the one in use. From then on, runs need a layout with ``unambiguous`` digests.
+
+    An entry without archived rows keeps its old fingerprint, so its content will count as new once more.
+    """
+    transaction = store.begin()
+    if not transaction.has(REKEYED_LEDGER):
+        raise ValueError(f"{store.root} has no migrated ledger")
+    fingerprint = f"coalesce(new_hash, {FINGERPRINT}) AS {FINGERPRINT}"
+    transaction.replace(LEDGER, transaction.read(REKEYED_LEDGER).selectExpr(SYSTEM, fingerprint, *ENTRY_DATES))
+    transaction.commit("switch to the migrated ledger")

@@ -6,19 +6,21 @@
     base/<domain>/daily_files/<system>/     workbooks delivered to one system
     base/<domain>/<lookup files>            as the configuration names them
     base/<domain>/output_files/<system>/    bundles, in a folder per date
+    base/<domain>/db_files/<system>/        state from before the move to Spark, if any
     base/db_files/                          the store: ledger, archives, runs and rejects
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsift.config import Config, System, select_systems
+from feedsift.config import Config, System
 from feedsift.plans.file_run import run_files
 from feedsift.plans.multi_system import run_systems
 from feedsift.plans.sifting import Setup
+from feedsift.plans.takeover import take_over
 from feedsift.sinks.bundles import BundleTarget
 from feedsift.sources.folders import list_drops, list_inboxes
 from feedsift.sources.lookups import SPEND_HEADERS, VENDOR_MASTER_HEADERS, read_lookup
@@ -29,14 +31,14 @@ def open_store(spark: SparkSession, config: Config, base: str) -> Store:
     return Store(spark, f"{base}/{config.state_folder}")
 
 
-def run_installation(
-    spark: SparkSession,
-    config: Config,
-    base: str,
-    domains: Collection[str] | None = None,
-    names: Collection[str] | None = None,
-) -> DataFrame:
-    """Process the waiting files of the selected domains and systems; the report is that of ``run_systems``."""
+def import_installation(spark: SparkSession, config: Config, base: str, selected: Sequence[System]) -> int:
+    """Take over the selected systems' single-machine state, and return the store's version."""
+    folders = {system: f"{base}/{system.domain}/{config.state_folder}/{system.name}" for system in selected}
+    return take_over(open_store(spark, config, base), folders, config.layout)
+
+
+def run_installation(spark: SparkSession, config: Config, base: str, selected: Sequence[System]) -> DataFrame:
+    """Process the selected systems' waiting files; the report is that of ``run_systems``."""
     store = open_store(spark, config, base)
 
     def lookup(file: str | None, headers: Mapping[str, str]) -> DataFrame | None:
@@ -61,4 +63,4 @@ def run_installation(
             cell_text=config.cell_text,
         )
 
-    return run_systems(store, select_systems(config.systems, domains, names), job)
+    return run_systems(store, selected, job)

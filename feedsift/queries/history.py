@@ -120,7 +120,8 @@ def ledger_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.undone_entries(store.read(LEDGER, bad), store.read(LEDGER))
 
 
-_EARLIER_DATES = f"(SELECT * FROM {sql.FEED} QUALIFY processing_date < max(processing_date) OVER (PARTITION BY system_id))"
+_EARLIER_DATES = f"""(
+    SELECT * FROM {sql.FEED} QUALIFY processing_date < max(processing_date) OVER (PARTITION BY system_id))"""
 LEDGER_ROLLBACK_SQL = f"""
     SELECT system_id, hash_key_historical,
            CASE WHEN good.first_date_str IS NULL THEN 'removed'

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.functions.digests import with_business_key, with_record_class
-from feedsift.layout import ARRIVAL, BATCH, BUSINESS_KEY, CONTRACT_FEED, DELIVERY, FINGERPRINT, RECORD_CLASS, ROW_ID, RUN
+from feedsift.layout import (
+    ARRIVAL,
+    BATCH,
+    BUSINESS_KEY,
+    CONTRACT_FEED,
+    DELIVERY,
+    FINGERPRINT,
+    RECORD_CLASS,
+    ROW_ID,
+    RUN,
+)
 from feedsift.operators import dedup, enrichment, quality, runs
 from feedsift.operators.ordering import spread
 from feedsift.queries import inputs

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from feedsift.concurrency import concurrently
 from feedsift.layout import SYSTEM
-from feedsift.operators.dedup import keep_last
 from feedsift.schemas import empty_table, quoted, union_evolving
 from feedsift.storage.filesystem import SharedPath, literal_path
 from feedsift.storage.partitions import cluster_by, restore_empty_text
@@ -232,9 +231,11 @@ class Transaction:
             scans.setdefault(source, []).extend(segment.folders(self.store.root))
         parts = [self._scan(table, schema, folders, bool(adopted)) for (schema, adopted), folders in scans.items()]
         rows = union_evolving(*parts, empty_table(self.store.spark, table.empty_schema))
-        if table.key and len(segments) > 1:
-            rows = keep_last(rows, table.key, [_SEGMENT])
-        return rows.drop(_SEGMENT)
+        if not table.key or len(segments) <= 1:
+            return rows.drop(_SEGMENT)
+        # Spark pushes a broadcast semi-join on the key below an aggregate, but not below a filtered window.
+        latest = [F.max_by(quoted(name), _SEGMENT).alias(name) for name in rows.columns if name not in table.key]
+        return rows.groupBy(*table.key).agg(*latest).select(*map(quoted, rows.drop(_SEGMENT).columns))
 
     def _scan(self, table: Table, schema: str, folders: list[str], adopted: bool) -> DataFrame:
         reader = self.store.spark.read.schema(f"{schema}, {_SEGMENT} string")

@@ -98,7 +98,8 @@ def _rows() -> dict[str, list]:
             for vpn in chance.choices(parts, k=70) + spellings + ["...", "AB1234560"]
         ],
         "match_reviews": [
-            (number, a, b, pick(loads), pick([None, True, False])) for number, (a, b) in enumerate(zip(parts, parts[1:]))
+            (number, a, b, pick(loads), pick([None, True, False]))
+            for number, (a, b) in enumerate(zip(parts, parts[1:]))
         ],
         "hash_ledger": [(*entry, "20250201", pick([None, "20250202"]), pick(_DATES[:4])) for entry in entries],
         "raw_archive": archive,

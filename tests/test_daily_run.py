@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 import re
+import sqlite3
 import zipfile
 from collections import Counter, defaultdict
+from contextlib import closing
 from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.parquet as parquet
 import pytest
 
 from feedsift.__main__ import main
@@ -15,9 +19,9 @@ from feedsift.config import MatchOptions, System, load_config, select_systems
 from feedsift.layout import CONTRACT_FEED
 from feedsift.plans import daily_run, state
 from feedsift.plans.daily_run import run_feed
-from feedsift.plans.installation import open_store
+from feedsift.plans.installation import import_installation, open_store
 from feedsift.plans.multi_system import run_systems
-from feedsift.plans.sifting import Setup
+from feedsift.plans.sifting import Setup, Sifting
 from feedsift.queries import runs
 from feedsift.schemas import MissingColumnsError
 from feedsift.sinks.bundles import BundleTarget
@@ -50,7 +54,8 @@ def test_state_carries_from_run_to_run(spark, store):
     assert store.read(state.LEDGER).count() == 3
     digests = {"hash_key_daily", "hash_key_historical"}
     assert digests | {"Buyer No."} <= set(store.read(state.DEDUPED_ARCHIVE).columns)
-    assert all(digests.isdisjoint(store.read(state.OUTPUTS[f"{kind}_deduped"]).columns) for kind in ("daily", "historical"))
+    for kind in ("daily_deduped", "historical_deduped"):
+        assert digests.isdisjoint(store.read(state.OUTPUTS[kind]).columns)
 
 
 def test_a_failed_delivery_commits_nothing_and_the_retry_loses_nothing(spark, store, tmp_path, monkeypatch):
@@ -78,14 +83,14 @@ def test_missing_columns_stop_the_run_before_it_starts(spark, store):
             run_feed(store, given, Setup([system]))
 
 
-def test_each_system_matches_by_its_own_options(spark, store, tmp_path):
-    options = [MatchOptions(), MatchOptions(cutoff=95), MatchOptions(matcher="vector", vector_dim=32)]
+def test_each_system_matches_by_its_own_options(spark, tmp_path):
+    options = [MatchOptions(), MatchOptions(cutoff=95), MatchOptions(matcher="vector"), MatchOptions(min_length=8)]
     systems = [System(n, "contracts", f"S{n}", spending_enabled=True, matching=own) for n, own in enumerate(options)]
-    rows = feed(spark, *(line(system_id=n, vendor_part_no="AB-12345") for n in range(4)))
+    rows = feed(spark, *(line(system_id=n, vendor_part_no="AB-12345") for n in range(5)))
     spend = table(spark, "vpn string", [("AB123456",)])
-    setup = Setup([*systems, System(3, "contracts", "S3")], spend=spend, index_root=str(tmp_path / "indexes"))
-    published = run_feed(store, rows, setup).sifting.historical_deduped()
-    assert_same_rows(published["system_id", "similarity_score"], [(0, 0.93), (1, 0.0), (2, 0.93), (3, None)])
+    setup = Setup([*systems, System(4, "contracts", "S4")], spend=spend, index_root=str(tmp_path / "indexes"))
+    published = Sifting(rows, setup, ledger=None).historical_deduped()
+    assert_same_rows(published["system_id", "similarity_score"], list(enumerate([0.93, 0.0, 0.93, 0.0, None])))
     assert [path.name for path in (tmp_path / "indexes").iterdir()] == ["system_id=2"]
 
 
@@ -128,12 +133,15 @@ def installation(tmp_path):
         "contracts": {"North": north},
         "services": {"South": {"match_keyword": "S1", "output_format": "xlsx"}},
     }
+    vendors = workbook(["Contract Number", "Distributor Check"], ["C1", "1 Contract Vendor"])
+    with_a_buyer = workbook([*HEADERS, "Buyer"], [None, "B", *[None] * 19, "Kim"])
+    # Made up for the test, the broken files included.
     files = {
         "config.json": json.dumps(config).encode(),
-        "contracts/lookups/vendors.xlsx": workbook(["Contract Number", "Distributor Check"], ["C1", "1 Contract Vendor"]),
+        "contracts/lookups/vendors.xlsx": vendors,
         "contracts/lookups/Spend 2025.csv": b"VPN\nAB1239\n",
         "contracts/daily_files/North/N1_contract_20250402.xlsx": extract(line("replaced by the drop")),
-        "contracts/daily_files/North/z 100% 20250402.xlsx": workbook([*HEADERS, "Buyer"], [None, "B", *[None] * 19, "Kim"]),
+        "contracts/daily_files/North/z 100% 20250402.xlsx": with_a_buyer,
         "contracts/daily_files/North/empty_20250402.xlsx": b"",
         "contracts/daily_files/North/_broken_20250402.xlsx": b"made up",
         "contracts/daily_files/North/undated.xlsx": extract(line()),
@@ -176,6 +184,28 @@ def test_the_command_line_from_folders_to_bundles(spark, installation, capsys):
     assert items(store, state.DEDUPED_ARCHIVE) == ["S0"]
 
 
+def test_single_machine_state_is_taken_over(spark, installation):
+    folder = installation / "contracts/db_files/North"
+    folder.mkdir(parents=True)
+    with closing(sqlite3.connect(folder / "N1_historical_hash.db")) as ledger:
+        ledger.executescript(
+            """PRAGMA journal_mode = WAL;
+               CREATE TABLE hash_keys (hash_key_historical, first_date_str, last_date_str, recent_date_str);
+               INSERT INTO hash_keys VALUES ('h', '20250301', NULL, '20250301');"""
+        )
+    archived = {"Business Central VI": ["A"], "MMC Distributor No.": ["7"], "processing_date": ["0301"], "run_id": [0]}
+    parquet.write_table(pa.table(archived), folder / "North_all_raw_data.parquet")
+
+    config = load_config(installation / "config.json")
+    import_installation(spark, config, str(installation), config.systems)
+    store, north = open_store(spark, config, str(installation)), config.systems[0].system_id
+    assert rows_of(store.read(state.LEDGER)) == [(north, "h", "20250301", None, "20250301")]
+    assert rows_of(store.read(state.RAW_ARCHIVE)["item_id", "distributor_no"]) == [("A", "7")]
+    assert rows_of(store.read(state.RUNS)) == [(north, "0301", 0, None)]
+    with pytest.raises(ValueError, match="already"):
+        import_installation(spark, config, str(installation), config.systems)
+
+
 def test_configuration(installation):
     config = load_config(installation / "config.json")
     north, south = config.systems
@@ -216,7 +246,8 @@ def test_the_file_run_equals_a_day_by_day_loop(spark, data_dir):
         seen |= {(system, brute_force.fingerprint(row)) for row in new}
         keys = [row["distributor_part_no"] or row["vendor_part_no"] for row in new if row["record_type"] == "Line"]
         keys = [brute_force.clean(key) for key in keys if key is not None and options["spending_enabled"]]
-        pairs = brute_force.similar_forms(keys, spend, options["score_cutoff"] or 90, options["length_tolerance"] or 0.25)
-        with_spend = sum(key in {pair[0] for pair in pairs} for key in keys)
-        expected.append((system, day, len(good), len(books) - len(good), len(rows), len(survivors), len(new), with_spend))
+        cutoff, tolerance = options["score_cutoff"] or 90, options["length_tolerance"] or 0.25
+        matched = {key for key, _, _ in brute_force.similar_forms(keys, spend, cutoff, tolerance)}
+        counts = (len(rows), len(survivors), len(new), sum(key in matched for key in keys))
+        expected.append((system, day, len(good), len(books) - len(good), *counts))
     assert_same_rows(runs.daily_file_run(spark, data_dir), expected)

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import itertools
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedsift.functions.digests import with_fingerprint
+from feedsift.layout import CONTRACT_FEED
 from feedsift.operators import sketches
 from feedsift.operators.ledger import changed_entries, trace_sightings
 from feedsift.operators.reconciliation import compare_counts
-from feedsift.plans.history import rebuild_ledger, upsert_ledger
+from feedsift.plans.history import migrate_ledger, rebuild_ledger, switch_to_migrated_ledger, upsert_ledger
 from feedsift.plans.state import LEDGER
 from feedsift.queries import history
 from feedsift.queries import sql_parts as sql
-from tests.building import table
+from tests.building import feed, line, table
 from tests.comparing import assert_same_rows, connect, rows_of
 
 SIGHTINGS = "system_id bigint, hash_key_historical string, processing_date string"
@@ -31,7 +34,7 @@ def test_one_fingerprint_through_five_runs(spark, store):
     ]
     for day, reported, entry in runs:
         rows = table(spark, SIGHTINGS, [(1, "h", day)] * 2)
-        assert rows_of(trace_sightings(rows, store.read(LEDGER)).select("first_date_str", "last_date_str")) == [reported]
+        assert rows_of(trace_sightings(rows, store.read(LEDGER))["first_date_str", "last_date_str"]) == [reported]
         upsert_ledger(store, rows)
         assert rows_of(store.read(LEDGER)) == [(1, "h", *entry)]
     assert store.versions() == [1, 2, 3]
@@ -67,6 +70,18 @@ def test_rebuilding_replaces_the_ledger(spark, store):
     assert_same_rows(store.read(LEDGER), [(1, "h", "1", "2", "3"), (2, "h", "3", None, "3")])
 
 
+def test_a_migrated_ledger_tells_colliding_contents_apart(spark, store):
+    archived = feed(spark, line(None, "20250401"))
+    upsert_ledger(store, with_fingerprint(archived))
+    arriving = feed(spark, line(None), line("None"))
+    assert rows_of(trace_sightings(with_fingerprint(arriving), store.read(LEDGER)).select("is_new")) == [(False,)]
+
+    migrate_ledger(store, archived)
+    switch_to_migrated_ledger(store)
+    trace = trace_sightings(with_fingerprint(arriving, replace(CONTRACT_FEED, unambiguous=True)), store.read(LEDGER))
+    assert_same_rows(trace["is_new", "first_date_str"], [(False, "20250401"), (True, None)])
+
+
 def test_counts_pass_within_the_tolerance_and_never_with_a_missing_side(spark):
     systems, ledger, archive = (table(spark, "system_id bigint", list(zip(ids))) for ids in ([1, 3], [1, 1, 2], [1]))
     assert_same_rows(
@@ -76,7 +91,8 @@ def test_counts_pass_within_the_tolerance_and_never_with_a_missing_side(spark):
 
 
 def numbered_entries(spark, start, end, system="id % 2"):
-    return spark.range(start, end).selectExpr(f"bigint({system}) AS system_id", "md5(string(id)) AS hash_key_historical")
+    entries = spark.range(start, end).selectExpr(f"bigint({system})", "md5(string(id))")
+    return entries.toDF("system_id", "hash_key_historical")
 
 
 def test_filter_misses_nothing_and_is_small_and_selective(spark):
@@ -130,5 +146,6 @@ def test_similar_files_against_true_overlaps(spark, data_dir):
 def test_large_files_are_compared_by_their_sketches(spark):
     spans = {"a": (0, 20_000), "b": (1_000, 21_000), "c": (8_000, 28_000), "d": (0, 20_000)}
     a, b, c, d = (numbered_entries(spark, *span, "1").withColumn("file_name", F.lit(n)) for n, span in spans.items())
-    found = {row.file_a + row.file_b: row.similarity for row in sketches.similar_files(a.union(b).union(c).union(d)).collect()}
+    pairs = sketches.similar_files(a.union(b).union(c).union(d))
+    found = {pair.file_a + pair.file_b: pair.similarity for pair in pairs.collect()}
     assert found == pytest.approx({"ab": 19 / 21, "ad": 1.0, "bd": 19 / 21}, abs=0.04)

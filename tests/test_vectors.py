@@ -54,8 +54,9 @@ def test_exact_search_among_thousands_of_near_equal_candidates(spark):
 def test_the_cosine_formula_keeps_the_order_of_the_search(spark):
     texts = brute_force.families(6, [8, 12], 30)
     queries, candidates = part_numbers(spark, texts[::2], texts)
-    ranked = rerank(queries, vector_index(candidates, 32), 5, ["cosine"])
-    assert_same_rows(ranked["original_string", "place", "candidate", "cosine"], list(true_neighbours(texts[::2], texts, 5)))
+    index = vector_index(candidates, 32)
+    ranked = rerank(queries, index, 5, ["cosine"])["original_string", "place", "candidate", "cosine"]
+    assert_same_rows(ranked, list(true_neighbours(texts[::2], texts, 5)))
     with pytest.raises(ValueError, match="choose from"):
         rerank(queries, candidates, 5, ["best"])
 
