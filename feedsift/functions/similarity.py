@@ -30,14 +30,25 @@ def in_length_band(query: str, candidate: str, tolerance: Column | float) -> Col
     return F.abs(F.length(candidate) - F.length(query)) <= length_slack(F.length(query), tolerance)
 
 
-def may_reach(left: str, right: str, cutoff: Column | float) -> Column:
-    """A cheap test in the JVM that every pair with a ratio of at least ``cutoff`` passes.
+def may_reach(left: str, right: str, cutoff: float) -> Column:
+    """A test in the JVM that every pair with a ratio of at least ``cutoff`` passes.
 
-    The edit distance is never above the insert-and-delete distance. It takes quadratic time, so long strings
+    The edit distance is never above the insert-and-delete distance. It takes quadratic time, so longer strings
     pass untested.
     """
-    total = F.length(left) + F.length(right)
-    return (total > 128) | (F.levenshtein(left, right) * 100 <= (100 - F.lit(cutoff)) * total + 1e-6)
+    allowed = (100 - cutoff) * (F.length(left) + F.length(right)) / 100 + 1e-9
+    return (F.length(left) > 16) | (F.levenshtein(left, right) <= allowed)
+
+
+def character_bits(form: str) -> Column:
+    """64 bits, of which inserting or deleting a character flips exactly one.
+
+    Each character flips the bit chosen by itself and the number of its occurrence. So two forms that differ in
+    more bits than the cutoff allows insertions and deletions cannot match, which takes nanoseconds to see.
+    """
+    characters = f"sort_array(split({form}, ''))"
+    flips = "transform(cs, (c, i) -> shiftleft(bigint(length(c)), hash(c, i - array_position(cs, c)) & 63))"
+    return F.expr(f"transform(array({characters}), cs -> aggregate({flips}, 0L, (bits, flip) -> bits ^ flip))[0]")
 
 
 def ratio_sql(lcs_length: str, left: str, right: str) -> str:

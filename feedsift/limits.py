@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,17 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def parallelism(spark: SparkSession) -> int:
-    """Partition count for steps whose work is far larger than their input, which Spark would coalesce."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that ``rows`` are computed from, as far as Spark knows it without a job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
+
+
+def parallelism(*tables: DataFrame) -> int:
+    """The partitions for a step whose work is far larger than its input, and which Spark would coalesce.
+
+    That is one per megabyte of input, up to the session's shuffle partitions, and at least one per core.
+    """
+    spark = tables[0].sparkSession
+    by_size = min(sum(map(input_bytes, tables)) >> 20, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(by_size, spark.sparkContext.defaultParallelism)

@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsift.functions.similarity import length_slack, may_reach, with_ratio
-from feedsift.limits import BUCKET_TILE_ROWS, parallelism
+from feedsift.functions.similarity import character_bits, length_slack, with_ratio
+from feedsift.limits import BUCKET_TILE_ROWS
 from feedsift.matching.strings import (
     CANDIDATE,
     CLEAN_CANDIDATE,
@@ -33,6 +33,7 @@ from feedsift.matching.strings import (
     with_matches,
 )
 from feedsift.operators.joins import bucket_join, lookup_join
+from feedsift.operators.spreading import spread
 from feedsift.storage.scratch import materialize, materialize_all
 
 # A cleaned query with the options under which it is matched.
@@ -139,8 +140,9 @@ def _similar(requests: DataFrame, forms: DataFrame) -> DataFrame:
     classes = materialize(_with_method(_length_classes(requests, forms)))
 
     def classified(strings: DataFrame, form: str, length: str, *options: str) -> DataFrame:
-        members = lookup_join(strings.withColumn(length, F.length(form)), classes, [length, *options], "inner")
-        return _with_subsequences(members.repartition(parallelism(strings.sparkSession), form), form)
+        measured = strings.withColumns({length: F.length(form), f"{form}_bits": character_bits(form)})
+        members = lookup_join(measured, classes, [length, *options], "inner")
+        return _with_subsequences(spread(members, form), form)
 
     queries = _query_keys(classified(requests, CLEAN_QUERY, "query_length", "cutoff", "tolerance"))
     candidates = _candidate_keys(classified(forms.select(CLEAN_CANDIDATE), CLEAN_CANDIDATE, "candidate_length"))
@@ -153,8 +155,9 @@ def _similar(requests: DataFrame, forms: DataFrame) -> DataFrame:
     pairs = left.join(right.hint("merge"), "key")
     if not classes.where("may_crowd").isEmpty():
         pairs = pairs.union(bucket_join(*sides("may_crowd"), ["key"]))
-    plausible = pairs.where(may_reach(CLEAN_QUERY, CLEAN_CANDIDATE, F.col("cutoff"))).drop("key").distinct()
-    return with_ratio(plausible, CLEAN_QUERY, CLEAN_CANDIDATE).where("ratio >= cutoff").drop("lcs_length")
+    plausible = pairs.where(f"bit_count({CLEAN_QUERY}_bits ^ {CLEAN_CANDIDATE}_bits) <= losses")
+    scored = with_ratio(plausible.select(*REQUEST, CLEAN_CANDIDATE).distinct(), CLEAN_QUERY, CLEAN_CANDIDATE)
+    return scored.where("ratio >= cutoff").drop("lcs_length")
 
 
 def _length_classes(requests: DataFrame, forms: DataFrame) -> DataFrame:
@@ -163,7 +166,8 @@ def _length_classes(requests: DataFrame, forms: DataFrame) -> DataFrame:
     It has the numbers of ``queries`` and ``candidates``, the length ``common`` of the subsequence that the cutoff
     demands, and the characters that each side may lose.
     """
-    slack = length_slack(F.col("query_length"), F.col("tolerance")).cast("int")
+    reach_of_cutoff = F.expr("if(cutoff > 0, query_length * 200D / cutoff, NULL)")
+    slack = F.least(length_slack(F.col("query_length"), F.col("tolerance")), reach_of_cutoff).cast("int")
     common = "greatest(0, int(ceil(cutoff * (query_length + candidate_length) / 200 - 1e-9)))"
     return (
         requests.groupBy(F.length(CLEAN_QUERY).alias("query_length"), "cutoff", "tolerance")
@@ -203,6 +207,7 @@ def _with_method(classes: DataFrame) -> DataFrame:
             *_CLASS,
             f"xxhash64({', '.join(_CLASS)}) AS length_class",
             "listed",
+            "query_loss + candidate_loss AS losses",
             "CASE WHEN listed THEN bigint(common) WHEN segmented THEN query_length ELSE 0 END AS span",
             "if(segmented, query_loss, 0) AS query_loss",
             "if(segmented, candidate_loss, 0) AS candidate_loss",
@@ -235,7 +240,7 @@ def _with_subsequences(rows: DataFrame, form: str) -> DataFrame:
 
 def _query_keys(queries: DataFrame) -> DataFrame:
     segments = queries.selectExpr("*", "explode(sequence(0, query_loss + candidate_loss)) AS segment")
-    return segments.selectExpr(_segment_key(shift="0"), *REQUEST, "may_crowd")
+    return segments.selectExpr(_segment_key(shift="0"), *REQUEST, f"{CLEAN_QUERY}_bits", "losses", "may_crowd")
 
 
 def _candidate_keys(candidates: DataFrame) -> DataFrame:
@@ -248,7 +253,7 @@ def _candidate_keys(candidates: DataFrame) -> DataFrame:
         candidates.selectExpr("*", "explode(sequence(0, query_loss)) AS dropped")
         .selectExpr("*", "explode(sequence(0, candidate_loss)) AS added")
         .selectExpr("*", "dropped + added AS segment")
-        .selectExpr(_segment_key(shift="added - dropped"), CLEAN_CANDIDATE, "may_crowd")
+        .selectExpr(_segment_key(shift="added - dropped"), CLEAN_CANDIDATE, f"{CLEAN_CANDIDATE}_bits", "may_crowd")
     )
 
 

@@ -48,8 +48,9 @@ def narrowed_to(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFr
 
     An outer or anti join from a small batch would otherwise shuffle the whole table; this way it is only scanned.
     """
-    keys = rows.select(_hash(on).alias("_key"))
-    return stored.join(F.broadcast(keys), _hash(on) == F.col("_key"), "left_semi") if fits_broadcast(keys) else stored
+    key = _key_hash(stored, rows, on)
+    keys = rows.select(key.alias("_key"))
+    return stored.join(F.broadcast(keys), key == F.col("_key"), "left_semi") if fits_broadcast(keys) else stored
 
 
 def salted_join(
@@ -57,12 +58,13 @@ def salted_join(
 ) -> DataFrame:
     """The shuffling form of ``lookup_join``: a hot key's rows are dealt out, and its lookup rows copied."""
     per_task = ROWS_PER_TASK.of(rows.sparkSession)
-    sizes = rows.groupBy(_hash(on).alias("_key")).agg(_parts(F.count("*"), per_task).alias("_parts"))
+    key = _key_hash(rows, lookup, on)
+    sizes = rows.groupBy(key.alias("_key")).agg(_parts(F.count("*"), per_task).alias("_parts"))
     hot = _heaviest(sizes, F.col("_parts"))
     if hot.isEmpty():
         return rows.join(lookup.hint("merge"), list(on), how)
-    dealt = _with_parts(rows, hot, on).withColumn("_salt", F.pmod(_hash(spread_by or rows.columns), "_parts"))
-    copied = _with_parts(lookup, hot, on).withColumn("_salt", _every_part("_parts"))
+    dealt = _with_parts(rows, hot, key).withColumn("_salt", F.pmod(_hash(spread_by or rows.columns), "_parts"))
+    copied = _with_parts(lookup, hot, key).withColumn("_salt", _every_part("_parts"))
     return dealt.drop("_parts").join(copied.drop("_parts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -81,22 +83,23 @@ def tile_buckets(
     Both sides come back with the ``TILE`` columns, partitioned alike. A row is copied along its row or column
     of the grid, so every pair of a bucket meets in exactly one tile.
     """
-    key = _hash(on).alias("_key")
-    sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
+    key = _key_hash(left, right, on)
+    sides = left.select(key.alias("_key"), F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
     sizes = sides.groupBy("_key").agg(
         _parts(F.expr("count_if(_left)"), left_rows).alias(TILE[0]),
         _parts(F.expr("count_if(NOT _left)"), right_rows).alias(TILE[1]),
     )
     hot = _heaviest(sizes, F.col(TILE[0]) * F.col(TILE[1]))
     crowded = not hot.isEmpty()
+    partitions = parallelism(left, right)
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         if crowded:
-            side = _with_parts(side, hot, on).withColumn(own, F.pmod(_hash(side.columns), own))
+            side = _with_parts(side, hot, key).withColumn(own, F.pmod(_hash(side.columns), own))
             side = side.withColumn(other, _every_part(other))
         else:
             side = side.withColumns(dict.fromkeys(TILE, F.lit(0)))
-        return side.repartition(parallelism(side.sparkSession), *on, *TILE)
+        return side.repartition(partitions, *on, *TILE)
 
     return tiled(left, *TILE), tiled(right, *reversed(TILE))
 
@@ -114,6 +117,13 @@ def _hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*map(quoted, columns))
 
 
+def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
+    """A hash that is equal for keys that join, even if the two sides hold them in different types."""
+    names = list(map(quoted, on))
+    widened = left.select(*names).union(right.select(*names)).schema
+    return F.xxhash64(*(F.col(name).cast(column.dataType) for name, column in zip(names, widened)))
+
+
 def _parts(count: Column, per_part: int) -> Column:
     return F.greatest(F.ceil(count / per_part), F.lit(1))
 
@@ -126,6 +136,6 @@ def _heaviest(sizes: DataFrame, tasks: Column) -> DataFrame:
     return materialize(sizes.where(tasks > 1).orderBy(tasks.desc(), "_key").limit(MAX_SPLIT_KEYS))
 
 
-def _with_parts(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
-    marked = rows.withColumn("_key", _hash(on)).join(F.broadcast(hot), "_key", "left").drop("_key")
+def _with_parts(rows: DataFrame, hot: DataFrame, key: Column) -> DataFrame:
+    marked = rows.withColumn("_key", key).join(F.broadcast(hot), "_key", "left").drop("_key")
     return marked.fillna(1, [column for column in hot.columns if column != "_key"])

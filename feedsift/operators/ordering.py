@@ -19,7 +19,7 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], n
     earlier ranges. The group columns must not be null, and ``order`` must be unique within a group.
     """
     ranges = materialize(
-        rows.repartitionByRange(parallelism(rows.sparkSession), *group, *order)
+        rows.repartitionByRange(parallelism(rows), *group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
@@ -44,9 +44,3 @@ def with_part_number(
         return rows.withColumn(name, F.lit(1))
     numbered = with_position(rows, group, order, name)
     return numbered.withColumn(name, F.expr(f"cast(({name} - 1) div {rows_per_part} + 1 AS int)"))
-
-
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Share a table of fewer files than cores among all cores, ahead of costly work on each row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(parallelism(rows.sparkSession), *by) if len(rows.inputFiles()) < cores else rows

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.layout import BATCH, CONTRACT_FEED, EXTRA_CELLS, FINGERPRINT, SYSTEM
-from feedsift.operators.ordering import spread
+from feedsift.operators.spreading import spread_scan
 from feedsift.plans.state import REJECTED_DROPS, REJECTED_FILES
 from feedsift.plans.typed_cells import read_like_the_ledger
 from feedsift.queries import inputs
@@ -89,13 +89,13 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part numbers in each spend lookup file, or why the file cannot be used."""
-    files = spread(read_table(spark, data_dir, "lookup_files"), "lookup_id")
+    files = spread_scan(read_table(spark, data_dir, "lookup_files"), "lookup_id")
     return scan_lookups(files, SPEND_HEADERS).select("lookup_id", "row_no", "status", "vpn")
 
 
 def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "inbox_files").select("file_id", SYSTEM, "file_name", "file_bytes")
-    return spread(files, "file_id")
+    return spread_scan(files, "file_id")
 
 
 def _record_rejects(rejected: DataFrame) -> None:

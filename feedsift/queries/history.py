@@ -227,5 +227,5 @@ def resent_file_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sighted_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = inputs.fingerprinted_feed(spark, data_dir).select(*_SIGHTED_ROW)
+    rows = materialize(inputs.fingerprinted_feed(spark, data_dir).select(*_SIGHTED_ROW))
     return rows, materialize(ledger.trace_sightings(rows, inputs.ledger(spark, data_dir)))

@@ -17,7 +17,7 @@ from feedsift.layout import (
     RUN,
 )
 from feedsift.operators import dedup, enrichment, quality, runs
-from feedsift.operators.ordering import spread
+from feedsift.operators.spreading import spread_scan
 from feedsift.queries import inputs
 from feedsift.queries import sql_parts as sql
 from feedsift.sources.tables import read_table
@@ -99,7 +99,7 @@ KEY_COLLISION_AUDIT_SQL = f"""
 
 def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system and sheet column: the nulls, blanks, padding and separators that disturb fingerprints."""
-    return quality.column_profile(spread(inputs.feed(spark, data_dir), ROW_ID))
+    return quality.column_profile(spread_scan(inputs.feed(spark, data_dir), ROW_ID))
 
 
 FEED_QUALITY_PROFILE_SQL = f"""

@@ -7,7 +7,7 @@ any table, and every earlier state stays readable, because nothing is overwritte
 ::
 
     root/_commits/00000007.json
-    root/ledger/segment=00000007-00-<id>/system_id=3/part-....parquet
+    root/ledger/store_segment=00000007-0000-<id>/system_id=3/part-....parquet
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from feedsift.schemas import empty_table, quoted, union_evolving
 from feedsift.storage.filesystem import SharedPath, literal_path
 from feedsift.storage.partitions import cluster_by, restore_empty_text
 
-_SEGMENT = "segment"
+_SEGMENT = "store_segment"
 
 # This many segments of one level are merged into one of the next. So a table has few segments, and a row is
 # rewritten only a logarithmic number of times however many small commits there are.
@@ -80,7 +80,7 @@ class Segment:
 
 @dataclass(frozen=True)
 class Commit:
-    """A state of all tables. ``progress`` holds the last micro-batch that each stream has contributed."""
+    """A state of all tables. ``progress`` marks work that must not be repeated, such as a stream's micro-batches."""
 
     version: int = 0
     committed_at: str = ""
@@ -123,7 +123,7 @@ class Store:
         """
         current, earlier = self.commit_at(), self.commit_at(version)
         if systems is None:
-            return self._publish(current, earlier.tables, f"restore {version}")
+            return self.publish(current.version + 1, f"restore {version}", earlier.tables, earlier.progress)
 
         def keeping(commit: Commit, name: str, restored: bool) -> list[Segment]:
             kept = []
@@ -138,7 +138,8 @@ class Store:
             name: keeping(current, name, restored=False) + keeping(earlier, name, restored=True)
             for name in current.tables | earlier.tables
         }
-        return self._publish(current, tables, f"restore {version} for systems {sorted(systems)}")
+        note = f"restore {version} for systems {sorted(systems)}"
+        return self.publish(current.version + 1, note, tables, current.progress)
 
     def expired_folders(self, retention_days: int, now: datetime | None = None) -> list[str]:
         """Folders that no state of the last ``retention_days`` days needs, for a clean-up job to remove."""
@@ -154,19 +155,17 @@ class Store:
                 found = expired
         return sorted(expired - needed)
 
-    def _commit_file(self, version: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.root}/_commits/{version:08d}.json")
-
-    def _publish(
-        self, base: Commit, tables: dict[str, list[Segment]], note: str, progress: Mapping[str, int] | None = None
-    ) -> int:
-        now = datetime.now(timezone.utc).isoformat()
-        commit = Commit(base.version + 1, now, note, tables, {**base.progress, **(progress or {})})
+    def publish(self, version: int, note: str, tables: dict[str, list[Segment]], progress: dict[str, int]) -> int:
+        """Write a commit, unless another writer has taken its version. Jobs go through ``begin``."""
+        commit = Commit(version, datetime.now(timezone.utc).isoformat(), note, tables, progress)
         try:
-            self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
+            self._commit_file(version).publish_text(json.dumps(asdict(commit)))
         except FileExistsError as error:
-            raise ConcurrentCommitError(f"version {commit.version} of {self.root} is taken") from error
-        return commit.version
+            raise ConcurrentCommitError(f"version {version} of {self.root} is taken") from error
+        return version
+
+    def _commit_file(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/_commits/{version:08d}.json")
 
 
 class Transaction:
@@ -222,7 +221,7 @@ class Transaction:
         tables = {name: segments for name, segments in self._tables.items() if segments}
         if not progress and tables == {name: s for name, s in self.base.tables.items() if s}:
             return self.base.version
-        return self.store._publish(self.base, tables, note, progress)
+        return self.store.publish(self.base.version + 1, note, tables, {**self.base.progress, **(progress or {})})
 
     def _rows(self, table: Table, segments: list[Segment]) -> DataFrame:
         scans: dict[tuple[str, str | None], list[str]] = {}
@@ -244,7 +243,7 @@ class Transaction:
         rows = reader.parquet(*map(literal_path, folders))
         # Spark moves partition columns to the end.
         rows = rows.select(*re.findall(r"`(?:[^`]|``)+`", schema), _SEGMENT)
-        return restore_empty_text(rows, table.partition_by)
+        return rows if adopted else restore_empty_text(rows, table.partition_by)
 
     def _new_segment(self, table: Table, rows: DataFrame, clustered: bool = False) -> list[Segment]:
         # Names sort in writing order, which decides between the rows of one key.

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedsift.config import System
 from feedsift.layout import CONTRACT_FEED, SYSTEM, FeedLayout
-from feedsift.limits import parallelism
 from feedsift.operators.dedup import keep_last
+from feedsift.operators.spreading import spread
 from feedsift.plans.state import REJECTED_DROPS
 from feedsift.sources.workbooks import parse_workbooks, sheet_rows, verdicts
 from feedsift.sources.zips import route_members, unpack_drops, unreadable_drops
@@ -48,8 +48,7 @@ def land_drops(
         known = transaction.read(LANDED_WORKBOOKS)
         members = route_members(unpacked, systems).dropna(subset=SYSTEM).withColumn("content_md5", F.md5("file_bytes"))
         unseen = keep_last(members, _WORKBOOK, ["drop_id", "member_no"]).join(known, _WORKBOOK, "left_anti")
-        unseen = unseen.select(*_WORKBOOK, "file_bytes").repartition(parallelism(store.spark), "content_md5")
-        parsed = materialize(parse_workbooks(unseen, layout))
+        parsed = materialize(parse_workbooks(spread(unseen.select(*_WORKBOOK, "file_bytes"), *_WORKBOOK), layout))
 
         workbooks = (
             members.groupBy(*_WORKBOOK)

@@ -31,7 +31,7 @@ def largest_partition(frame):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, skewed, tiny_limits, how):
-    lookup = table(spark, "key bigint, name string", [(0, "hot"), (0, "again"), (1500, "cold"), (None, "none")])
+    lookup = table(spark, "key int, name string", [(0, "hot"), (0, "again"), (1500, "cold"), (None, "none")])
     assert_same_rows(lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 

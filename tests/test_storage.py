@@ -71,7 +71,7 @@ def test_replaced_data_expires_only_after_the_retention_period(spark, store):
     now = datetime.now(timezone.utc)
     assert store.expired_folders(5, now + timedelta(days=4)) == []
     (expired,) = store.expired_folders(5, now + timedelta(days=6))
-    assert "/keyed/segment=00000001" in expired
+    assert "/keyed/store_segment=00000001" in expired
 
 
 def test_merging_the_same_rows_again_changes_nothing(spark, store):
