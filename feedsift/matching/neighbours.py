@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -92,31 +93,45 @@ def neighbour_rows(found: DataFrame) -> DataFrame:
 def _search_tile(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
     if not (len(queries) and len(candidates) and count > 0):
         return _FOUND.empty_table()
-    candidates = candidates.sort_by(CANDIDATE)
+    candidates = _leading_spellings(candidates.sort_by(CANDIDATE), count)
     index = to_matrix(candidates["vec"])
     # Queries travel as text, which is a twentieth of the size of their vectors.
     forms = queries[CLEAN_QUERY].combine_chunks()
     vectors = vectorize(forms, dim=index.shape[1])
     floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else np.zeros(len(queries))
 
-    nearest, distances = [], []
-    for vector, contenders in zip(vectors, _contenders(vectors, index, floors, count)):
-        distance = -(index[contenders] @ vector).round(COSINE_DECIMALS)
-        order = distance.argsort(kind="stable")[:count]
-        nearest.append(contenders[order])
-        distances.append(distance[order])
+    # An empty form is equally far from all candidates, so it takes the first ones without a search.
+    searched = vectors.any(axis=1)
+    unsearched = ((row, np.arange(min(count, len(index)))) for row in np.flatnonzero(~searched))
+    found = []
+    for row, numbers in chain(unsearched, _contenders(vectors, index, np.where(searched, floors, np.inf), count)):
+        distances = -(index[numbers] @ vectors[row]).round(COSINE_DECIMALS)
+        order = distances.argsort(kind="stable")[:count]
+        found.append((row, len(order), numbers[order], distances[order]))
+    if not found:
+        return _FOUND.empty_table()
 
-    sizes = np.array([len(numbers) for numbers in nearest])
-    chosen = np.concatenate(nearest)
+    rows, sizes, numbers, distances = zip(*found)
+    chosen = np.concatenate(numbers)
     texts, cleaned = (candidates[column].combine_chunks().take(chosen) for column in (CANDIDATE, CLEAN_CANDIDATE))
-    common = lcs_lengths(forms.take(np.repeat(np.arange(len(forms)), sizes)), cleaned)
+    common = lcs_lengths(forms.take(np.repeat(rows, sizes)), cleaned)
     flat = pa.StructArray.from_arrays([np.concatenate(distances), texts, cleaned, common], type=_NEIGHBOUR)
-    neighbours = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), flat)
-    return pa.table([queries[QUERY], forms, neighbours], schema=_FOUND).filter(sizes > 0)
+    neighbours = pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), flat)
+    return pa.table([queries[QUERY].take(list(rows)), forms.take(list(rows)), neighbours], schema=_FOUND)
+
+
+def _leading_spellings(candidates: pa.Table, count: int) -> pa.Table:
+    """The first ``count`` candidates of each form. Its other spellings lose every tie against those."""
+    forms = np.asarray(candidates[CLEAN_CANDIDATE].combine_chunks().dictionary_encode().indices)
+    by_form = forms.argsort(kind="stable")
+    earlier = np.arange(len(forms)) - np.searchsorted(forms[by_form], forms[by_form])
+    return candidates.take(np.sort(by_form[earlier < count])) if earlier.max() >= count else candidates
 
 
-def _contenders(vectors: np.ndarray, index: np.ndarray, floors: np.ndarray, count: int) -> Iterator[np.ndarray]:
-    """For each vector, the ascending numbers of a few candidates that include its ``count`` nearest.
+def _contenders(
+    vectors: np.ndarray, index: np.ndarray, floors: np.ndarray, count: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each vector that reaches its floor, with the ascending numbers of a few candidates that include its nearest.
 
     This pass works in single precision, with a margin for its error. Candidates fall into groups, and at least
     ``count`` of them reach the count-th highest of the groups' best cosines, so lower ones need not be kept.
@@ -145,4 +160,5 @@ def _contenders(vectors: np.ndarray, index: np.ndarray, floors: np.ndarray, coun
             np.maximum.at(maxima.ravel(), row * groups + column % groups, kept[-1][2])
         row, number, cosine = map(np.concatenate, zip(*kept))
         row, number = np.divmod(np.sort((row * len(index) + number)[cosine >= floor[row]]), len(index))
-        yield from np.split(number, np.searchsorted(row, range(1, len(chunk))))
+        rows, firsts = np.unique(row, return_index=True)
+        yield from zip(start + rows, np.split(number, firsts[1:]))

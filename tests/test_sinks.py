@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 
 from feedsift.config import System
 from feedsift.layout import CONTRACT_FEED
+from feedsift.limits import ROWS_PER_TASK
 from feedsift.operators.archives import compact_sorted
 from feedsift.plans.sifting import Setup, Sifting
 from feedsift.queries import archives
@@ -57,6 +58,17 @@ def test_a_full_sheet_continues_on_the_next():
     assert ["".join(parts[f"xl/worksheets/sheet{n}.xml"].itertext()) for n in (1, 2, 3)] == ["n01", "n23", "n4"]
 
 
+@pytest.mark.parametrize("shares", [2, 3, 50])
+def test_the_shares_of_a_workbook_add_up(shares):
+    rows = pa.table({"text": ["</row>" * (4_000 if n == 7 else 3) + str(n) for n in range(1_500)]})
+    stream = io.BytesIO()
+    write_workbook(stream, rows.schema, rows.to_batches())
+    header, *whole = first_sheet_rows(stream.getvalue())
+    parts = [list(first_sheet_rows(stream.getvalue(), share=share, shares=shares)) for share in range(shares)]
+    assert all(part[0] == header and len(part) < 1_000 for part in parts)
+    assert sorted(row for part in parts for row in part[1:]) == whole
+
+
 def test_a_long_batch_fills_further_workbooks_in_turn(spark, tmp_path):
     rows = table(spark, BATCHED, [(1, "0401", 10 - n, f"note {n}") for n in range(5)] + [(2, "0401", 1, "other")])
     books = exports.export_workbooks(rows, str(tmp_path / "out"), {"note": "Note"}, rows_per_workbook=2)
@@ -67,6 +79,8 @@ def test_a_long_batch_fills_further_workbooks_in_turn(spark, tmp_path):
 
 
 def test_the_generated_feed_survives_workbooks(spark, data_dir):
+    spark = spark.newSession()
+    spark.conf.set(ROWS_PER_TASK.key, 200)
     cells = ", ".join(f"nullif({column}, '') AS {column}" for column in CONTRACT_FEED.columns)
     statement = f"""SELECT row_id, system_id, processing_date, 1 AS workbook_no,
                            1 + row_number() OVER (PARTITION BY system_id, processing_date ORDER BY row_id) AS sheet_row,
