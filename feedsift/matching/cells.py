@@ -47,7 +47,8 @@ def learn_centres(index: DataFrame, cells: int, iterations: int = 12) -> np.ndar
         raise ValueError(f"the number of cells must lie between 2 and {MAX_CELLS}, not {cells}")
     partitions = min(math.ceil(index.count() / _VECTORS_PER_PARTITION), _MAX_PARTITIONS)
     vectors = index.repartition(partitions, CANDIDATE).sortWithinPartitions(CANDIDATE)
-    means = KMeans(k=cells, initMode="random", maxIter=iterations, seed=1)
+    # A few centres need a careful start. For many, that start would cost more than the iterations.
+    means = KMeans(k=cells, initMode="k-means||" if cells <= 32 else "random", maxIter=iterations, seed=1)
     return np.array(means.fit(vectors.select(array_to_vector(F.col("vec")).alias("features"))).clusterCenters())
 
 

@@ -69,7 +69,7 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key)
 
 
-@pytest.fixture(params=["default limits", "tiny limits"])
+@pytest.fixture(params=["default limits", pytest.param("tiny limits", marks=pytest.mark.slow)])
 def any_limits(request: pytest.FixtureRequest) -> None:
     """Runs a test once on each side of the size bounds."""
     if request.param == "tiny limits":

@@ -58,6 +58,7 @@ def test_state_carries_from_run_to_run(spark, store):
         assert digests.isdisjoint(store.read(state.OUTPUTS[kind]).columns)
 
 
+@pytest.mark.slow
 def test_a_failed_delivery_commits_nothing_and_the_retry_loses_nothing(spark, store, tmp_path, monkeypatch):
     def full_disk(*_):
         raise OSError("no space left")

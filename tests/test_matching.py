@@ -132,6 +132,7 @@ def test_one_to_one_equals_the_sequential_pass(spark, monkeypatch, ladder):
     assert_same_rows(one_to_one(*part_numbers(spark, queries, candidates)), expected)
 
 
+@pytest.mark.slow
 def test_greedy_pairs_in_groups_larger_than_a_task(spark, tiny_limits):
     chain = [(f"q{n:02d}", f"c{n + step:02d}", 90.0) for n in range(9) for step in (0, 1)]
     clique = [(f"r{a}", f"d{b}", 90.0 + (a == b + 1)) for a in range(3) for b in range(3)]
