@@ -39,7 +39,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("feedsift").setLevel(logging.INFO)
     config = load_config(arguments.config)
     selected = select_systems(config.systems, arguments.domains, arguments.systems)
-    spark = SparkSession.getActiveSession() or SparkSession.builder.config("spark.ui.enabled", False).getOrCreate()
+    builder = SparkSession.builder.appName("feedsift").config("spark.ui.enabled", False)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     store = open_store(spark, config, arguments.base)
 
     if arguments.command == "run":

@@ -1,53 +1,20 @@
-"""The lossless similarity join: every pair in the length band whose ratio reaches the cutoff.
-
-Strings are never compared all against all. For two given lengths, the cutoff fixes how long a common
-subsequence must be, and with it how many characters each side may lose. Each such class of length pairs is
-turned into an equi-join on keys that every qualifying pair is certain to share:
-
-subsequences
-    Both sides list all their subsequences of the required length. A shared one is a match, so no false pairs
-    arise however alike the strings are, but the lists grow quickly with the number of lost characters.
-segments
-    With ``n`` lost characters in all, the query is cut into ``n + 1`` segments. One of them survives whole, at a
-    position that depends only on the losses before it (Li, Deng, Wang and Feng, "Pass-Join", 2011). That takes
-    few keys, but unrelated strings can share a segment.
-
-A class takes subsequences as soon as it is so populous that segments could be the dearer way. So the work on
-strings of ordinary length is linear in the strings plus the true matches.
-"""
+"""Lossless matching: what trying every pair of a query and a candidate would give, without trying them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsift.functions.similarity import character_bits, length_slack, with_ratio
 from feedsift.limits import BUCKET_TILE_ROWS
-from feedsift.matching.strings import (
-    CANDIDATE,
-    CLEAN_CANDIDATE,
-    CLEAN_QUERY,
-    QUERY,
-    best_of,
-    length_histogram,
-    with_matches,
-)
-from feedsift.operators.joins import bucket_join, lookup_join
-from feedsift.operators.spreading import spread
+from feedsift.matching.similarity_join import REQUEST, similarity_join
+from feedsift.matching.strings import CANDIDATE, CLEAN_CANDIDATE, CLEAN_QUERY, QUERY, best_of, with_matches
+from feedsift.operators.joins import lookup_join
 from feedsift.storage.scratch import materialize, materialize_all
 
-# A cleaned query with the options under which it is matched.
-REQUEST = (CLEAN_QUERY, "cutoff", "tolerance")
-_CLASS = ("query_length", "cutoff", "tolerance", "candidate_length")
-
-# Subsequences are listed for up to this many lost characters per side, and for classes that have at least this
-# many possible pairs per listed subsequence.
-MAX_LISTED_LOSSES = 3
-PAIRS_PER_SUBSEQUENCE = 100
-
-# Forms of at least this length leave room for whole families to match each other. These stricter cutoffs allow
-# such forms only a loss or two.
+# Forms of at least this length leave room for whole families to match each other. A family shows in forms that
+# begin or end in this many equal characters. These stricter cutoffs allow such forms only a loss or two.
 LONG_FORM = 20
+FAMILY_STEM = 8
 STRICTER_CUTOFFS = (98, 95)
 
 
@@ -67,10 +34,11 @@ def best_match(
     unmatched = requests.where(F.isnull(CANDIDATE)).select(*REQUEST)
     for rung in stricter_cutoffs(unmatched):
         strict = unmatched.withColumn("cutoff", F.lit(float(rung))).distinct()
-        close = materialize(_similar(strict, forms).drop("cutoff")).join(unmatched, [CLEAN_QUERY, "tolerance"])
+        pairs = materialize(similarity_join(strict, forms).drop("cutoff"))
+        close = pairs.join(unmatched, [CLEAN_QUERY, "tolerance"])
         found = found.unionByName(close.where("ratio >= cutoff").join(forms, CLEAN_CANDIDATE))
         unmatched = materialize(unmatched.join(close, list(REQUEST), "left_anti"))
-    found = found.unionByName(_similar(unmatched, forms).join(forms, CLEAN_CANDIDATE))
+    found = found.unionByName(similarity_join(unmatched, forms).join(forms, CLEAN_CANDIDATE))
     return with_matches(asked, best_of(found, REQUEST), REQUEST).drop("cutoff", "tolerance")
 
 
@@ -92,13 +60,19 @@ def matched_candidates(
 
 
 def stricter_cutoffs(queries: DataFrame, cutoff: float = 0) -> list[float]:
-    """The cutoffs to try, in turn, before the real one: none unless there are many long queries.
+    """The cutoffs to try, in turn, before the real one: none unless the queries hold a large family.
 
     In a family of long part numbers that differ only in a serial number, nearly all pairs qualify. A stricter
     cutoff finds just each member's closest relatives, which mostly settles it, so the family is never paired up.
+    The result is the same with or without these steps.
     """
-    crowd = BUCKET_TILE_ROWS.of(queries.sparkSession)
-    if queries.where(F.length(CLEAN_QUERY) >= LONG_FORM).count() <= crowd:
+    stems = (
+        queries.where(F.length(CLEAN_QUERY) >= LONG_FORM)
+        .selectExpr(f"posexplode(array(left({CLEAN_QUERY}, {FAMILY_STEM}), right({CLEAN_QUERY}, {FAMILY_STEM})))")
+        .groupBy("pos", "col")
+        .count()
+    )
+    if stems.where(F.col("count") > BUCKET_TILE_ROWS.of(queries.sparkSession)).isEmpty():
         return []
     return [rung for rung in STRICTER_CUTOFFS if rung > cutoff]
 
@@ -111,7 +85,7 @@ def similar_forms(
         _with_options(queries, cutoff, tolerance).select(*REQUEST).distinct(),
         candidates.select(CLEAN_CANDIDATE).distinct(),
     )
-    return _similar(requests, forms).drop("cutoff", "tolerance")
+    return similarity_join(requests, forms).drop("cutoff", "tolerance")
 
 
 def ambiguous_matches(
@@ -134,130 +108,3 @@ def ambiguous_matches(
 
 def _with_options(queries: DataFrame, cutoff: Column | float, tolerance: Column | float) -> DataFrame:
     return queries.withColumns({"cutoff": F.lit(cutoff).cast("double"), "tolerance": F.lit(tolerance).cast("double")})
-
-
-def _similar(requests: DataFrame, forms: DataFrame) -> DataFrame:
-    classes = materialize(_with_method(_length_classes(requests, forms)))
-
-    def classified(strings: DataFrame, form: str, length: str, *options: str) -> DataFrame:
-        measured = strings.withColumns({length: F.length(form), f"{form}_bits": character_bits(form)})
-        members = lookup_join(measured, classes, [length, *options], "inner")
-        return _with_subsequences(spread(members, form), form)
-
-    queries = _query_keys(classified(requests, CLEAN_QUERY, "query_length", "cutoff", "tolerance"))
-    candidates = _candidate_keys(classified(forms.select(CLEAN_CANDIDATE), CLEAN_CANDIDATE, "candidate_length"))
-
-    def sides(condition: str) -> list[DataFrame]:
-        return [side.where(condition).drop("may_crowd") for side in (queries, candidates)]
-
-    # The keys far outnumber the strings by which Spark estimates them, so it must not broadcast a side.
-    left, right = sides("NOT may_crowd")
-    pairs = left.join(right.hint("merge"), "key")
-    if not classes.where("may_crowd").isEmpty():
-        pairs = pairs.union(bucket_join(*sides("may_crowd"), ["key"]))
-    plausible = pairs.where(f"bit_count({CLEAN_QUERY}_bits ^ {CLEAN_CANDIDATE}_bits) <= losses")
-    scored = with_ratio(plausible.select(*REQUEST, CLEAN_CANDIDATE).distinct(), CLEAN_QUERY, CLEAN_CANDIDATE)
-    return scored.where("ratio >= cutoff").drop("lcs_length")
-
-
-def _length_classes(requests: DataFrame, forms: DataFrame) -> DataFrame:
-    """One row per pair of occurring lengths at which a match is possible.
-
-    It has the numbers of ``queries`` and ``candidates``, the length ``common`` of the subsequence that the cutoff
-    demands, and the characters that each side may lose.
-    """
-    reach_of_cutoff = F.expr("if(cutoff > 0, query_length * 200D / cutoff, NULL)")
-    slack = F.least(length_slack(F.col("query_length"), F.col("tolerance")), reach_of_cutoff).cast("int")
-    common = "greatest(0, int(ceil(cutoff * (query_length + candidate_length) / 200 - 1e-9)))"
-    return (
-        requests.groupBy(F.length(CLEAN_QUERY).alias("query_length"), "cutoff", "tolerance")
-        .agg(F.count("*").cast("double").alias("queries"))
-        .withColumn("slack", slack)
-        .where("slack >= 0")
-        .selectExpr("*", "explode(sequence(query_length - slack, query_length + slack)) AS candidate_length")
-        .join(length_histogram(forms), "candidate_length")
-        .selectExpr("*", f"{common} AS common")
-        .selectExpr("*", "query_length - common AS query_loss", "candidate_length - common AS candidate_loss")
-        .where("least(query_loss, candidate_loss) >= 0")
-    )
-
-
-def _with_method(classes: DataFrame) -> DataFrame:
-    """Choose how each class is keyed.
-
-    A ``listed`` class is reduced to its subsequences, each of which is then one whole segment. Any other is cut
-    into segments that ``span`` the query, unless it has fewer pairs than that would take keys or a segment would
-    be empty. Then the span is 0 and the class is one bucket.
-
-    Few strings share a subsequence, and they all match. So only a class that isn't listed, and has more pairs
-    than one task should take, ``may_crowd`` a bucket.
-    """
-    pairs = "queries * candidates"
-    subsequences = f"queries * {_choices('query')} + candidates * {_choices('candidate')}"
-    listed = (
-        f"greatest(query_loss, candidate_loss) <= {MAX_LISTED_LOSSES} "
-        f"AND ({subsequences}) * {PAIRS_PER_SUBSEQUENCE} <= {pairs}"
-    )
-    segments = "(query_loss + candidate_loss + 1)"
-    keys = f"queries * {segments} + candidates * (query_loss + 1D) * (candidate_loss + 1)"
-    return (
-        classes.selectExpr("*", f"{listed} AS listed")
-        .selectExpr("*", f"NOT listed AND {segments} <= query_length AND {keys} < {pairs} AS segmented")
-        .selectExpr(
-            *_CLASS,
-            f"xxhash64({', '.join(_CLASS)}) AS length_class",
-            "listed",
-            "query_loss + candidate_loss AS losses",
-            "CASE WHEN listed THEN bigint(common) WHEN segmented THEN query_length ELSE 0 END AS span",
-            "if(segmented, query_loss, 0) AS query_loss",
-            "if(segmented, candidate_loss, 0) AS candidate_loss",
-            f"NOT listed AND {pairs} > {BUCKET_TILE_ROWS.of(classes.sparkSession) ** 2} AS may_crowd",
-        )
-    )
-
-
-def _choices(side: str) -> str:
-    """The number of ways in which a side can lose its characters: a binomial coefficient."""
-    return f"aggregate(sequence(0, {side}_loss), 1D, (n, i) -> if(i = 0, n, n * ({side}_length - i + 1) / i))"
-
-
-def _with_subsequences(rows: DataFrame, form: str) -> DataFrame:
-    """Add ``text``: in a listed class each distinct subsequence as long as the span, once; elsewhere the form.
-
-    Characters are removed from left to right. Of a run of equal characters only the first is removed, since
-    removing another gives the same text.
-    """
-    cuts = "if(listed AND length(text) > span, sequence(cut, int(span) + 1), NULL)"
-    rows = rows.selectExpr("*", f"{form} AS text", "1 AS cut")
-    for _ in range(MAX_LISTED_LOSSES):
-        rows = (
-            rows.withColumn("cut", F.expr(f"explode_outer({cuts})"))
-            .where("cut IS NULL OR cut = 1 OR substr(text, cut, 1) != substr(text, cut - 1, 1)")
-            .withColumn("text", F.expr("coalesce(overlay(text PLACING '' FROM cut FOR 1), text)"))
-        )
-    return rows
-
-
-def _query_keys(queries: DataFrame) -> DataFrame:
-    segments = queries.selectExpr("*", "explode(sequence(0, query_loss + candidate_loss)) AS segment")
-    return segments.selectExpr(_segment_key(shift="0"), *REQUEST, f"{CLEAN_QUERY}_bits", "losses", "may_crowd")
-
-
-def _candidate_keys(candidates: DataFrame) -> DataFrame:
-    """The places where a surviving query segment can lie in the candidate.
-
-    Some segment survives with exactly as many losses before it as its number. If the query has ``dropped`` of
-    them and the candidate ``added``, it has moved by the difference.
-    """
-    return (
-        candidates.selectExpr("*", "explode(sequence(0, query_loss)) AS dropped")
-        .selectExpr("*", "explode(sequence(0, candidate_loss)) AS added")
-        .selectExpr("*", "dropped + added AS segment")
-        .selectExpr(_segment_key(shift="added - dropped"), CLEAN_CANDIDATE, f"{CLEAN_CANDIDATE}_bits", "may_crowd")
-    )
-
-
-def _segment_key(shift: str) -> str:
-    # Leading characters vary least, so the longer segments come first.
-    start, end = (f"int(ceil((segment + {step}) * span / (query_loss + candidate_loss + 1)))" for step in (0, 1))
-    return f"xxhash64(length_class, segment, substr(text, 1 + {start} + {shift}, {end} - {start})) AS key"

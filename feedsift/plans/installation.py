@@ -8,6 +8,7 @@
     base/<domain>/output_files/<system>/    bundles, in a folder per date
     base/<domain>/db_files/<system>/        state from before the move to Spark, if any
     base/db_files/                          the store: ledger, archives, runs and rejects
+    base/_drafts/                           bundles while they are being written
 """
 
 from __future__ import annotations

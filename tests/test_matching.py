@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from feedsift.functions.minhash import coefficients, shingle_hashes
 from feedsift.functions.similarity import lcs_lengths
 from feedsift.functions.text import clean_form
-from feedsift.matching import acceptance, crosswalk, exact
+from feedsift.limits import BUCKET_TILE_ROWS
+from feedsift.matching import acceptance, crosswalk, exact, similarity_join
 from feedsift.matching.bands import Banding
 from feedsift.matching.crosswalk import greedy_pairs, one_to_one
+from feedsift.matching.groups import spelling_clusters
 from feedsift.matching.lsh import LshOptions, lsh_match
 from feedsift.matching.neighbours import vector_index
 from feedsift.matching.refresh import BEST_MATCHES, refresh_matches, store_matches
@@ -79,7 +81,7 @@ def test_the_cutoff_is_inclusive_and_scores_round_half_to_even(spark):
 def test_similarity_join_finds_exactly_the_qualifying_pairs(
     spark, monkeypatch, cutoff, tolerance, pairs_per_subsequence
 ):
-    monkeypatch.setattr(exact, "PAIRS_PER_SUBSEQUENCE", pairs_per_subsequence)
+    monkeypatch.setattr(similarity_join, "PAIRS_PER_SUBSEQUENCE", pairs_per_subsequence)
     texts = brute_force.families(1, [0, 2, 5, 9, 10, 11, 12, 13, 20, 21, 30], 30) + brute_force.families(2, [66], 12)
     queries, candidates = texts[::2], texts[1::2]
     found = exact.similar_forms(*part_numbers(spark, queries, candidates), cutoff, tolerance)
@@ -92,6 +94,42 @@ def test_a_shared_prefix_loses_no_pair_when_buckets_are_tiled(spark, tiny_limits
     assert_same_rows(found, brute_force.similar_forms(texts[:70], texts[50:]))
 
 
+@pytest.fixture
+def family(spark):
+    """A session to which twenty strings are a crowd, and serial-numbered part numbers with a few strays."""
+    session = spark.newSession()
+    session.conf.set(BUCKET_TILE_ROWS.key, 20)
+    serials = [f"acmemedicalsupplies{number**3 % 9973:04d}" for number in range(100)]
+    return session, sorted(set(serials + brute_force.families(8, [10, 30, 60], 6)))
+
+
+def test_stricter_cutoffs_change_no_best_match(family):
+    session, texts = family
+    queries, candidates = part_numbers(session, texts[::2], texts[1::2] + texts[:4])
+    assert exact.stricter_cutoffs(queries) == [98, 95]
+    pairs = sorted(brute_force.similar_forms(texts[::2], texts[1::2] + texts[:4]), key=lambda p: (-p[2], p[1]))
+    best = {query: (candidate, score) for query, candidate, score in reversed(pairs)}
+    assert_same_rows(
+        exact.best_match(queries, candidates)["original_string", "matched_string", "ratio"],
+        [(query, *best.get(query, (None, None))) for query in texts[::2]],
+    )
+    highest = {candidate: score for _, candidate, score in reversed(pairs)}
+    assert_same_rows(exact.matched_candidates(queries, candidates), list(highest.items()))
+
+
+@pytest.mark.slow
+def test_stricter_cutoffs_change_no_cluster(family):
+    session, texts = family
+    clusters = {text: {text} for text in texts}
+    for a, b, _ in brute_force.similar_forms(texts, texts):
+        joined = clusters[a] | clusters[b]
+        clusters.update(dict.fromkeys(joined, joined))
+    assert_same_rows(
+        spelling_clusters(table(session, "vpn string", list(zip(texts)))),
+        [(text, min(members), len(members), min(members)) for text, members in clusters.items()],
+    )
+
+
 def test_headers_inherit_the_match_of_a_line_in_their_batch(spark):
     rows = feed(
         spark,
