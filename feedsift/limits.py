@@ -23,7 +23,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Rows of one join key, or of one exported workbook, that a task reads.
+# Rows of one join key, batch or exported workbook that a task takes before they are shared out.
 ROWS_PER_TASK = Limit("spark.feedsift.rowsPerTask", 100_000)
 # Rows from each side of one bucket that a task pairs up.
 BUCKET_TILE_ROWS = Limit("spark.feedsift.bucketTileRows", 2_000)

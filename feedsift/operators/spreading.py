@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedsift.limits import input_bytes, parallelism
+from feedsift.limits import ROWS_PER_TASK, input_bytes, parallelism
+from feedsift.schemas import quoted
+from feedsift.storage.partitions import cluster_by
 
 _SPLIT_BYTES = 64 << 20
+_SLICES_PER_TASK = 4
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
@@ -18,3 +24,26 @@ def spread_scan(rows: DataFrame, *by: str) -> DataFrame:
     """``spread`` for a scan, which is left alone if it is large enough to keep all cores busy by itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if input_bytes(rows) >= cores * _SPLIT_BYTES else spread(rows, *by)
+
+
+def cluster_evenly(
+    rows: DataFrame, group: Sequence[str], spread_by: Sequence[str], counted: DataFrame | None = None
+) -> DataFrame:
+    """``cluster_by``, with each group that holds more than a fair share of the rows salted into slices.
+
+    Spark splits a group by its compressed size, which hides a great many copies of one row.
+
+    Args:
+        spread_by: columns that tell the rows of a group apart.
+        counted: a table with the same groups that is cheaper to count than ``rows``.
+    """
+    sizes = (rows if counted is None else counted).groupBy(*group).count()
+    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    fair = max(total // (_SLICES_PER_TASK * parallelism(rows)), ROWS_PER_TASK.of(rows.sparkSession))
+    if largest <= fair:
+        return cluster_by(rows, group)
+    hot = sizes.where(F.col("count") > fair).select(*group, F.ceil(F.col("count") / fair).alias("_slices"))
+    salt = F.pmod(F.xxhash64(*map(quoted, spread_by)), "_slices")
+    # At most a few groups per task can be above the fair share, which bounds this broadcast.
+    salted = rows.join(F.broadcast(hot), list(group), "left").withColumn("_slice", salt)
+    return cluster_by(salted, [*group, "_slice"]).select(*map(quoted, rows.columns))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedsift.operators.components import connected_components
 from feedsift.operators.joins import TILE, bucket_join, lookup_join, narrowed_to, tile_buckets
 from feedsift.operators.ordering import with_part_number, with_position
+from feedsift.operators.spreading import cluster_evenly
 from feedsift.plans.state import LEDGER, RAW_ARCHIVE, merge_into_archive
 from feedsift.queries import history, records, spend, vectors
 from tests.building import table
@@ -35,13 +36,21 @@ def test_salting_changes_no_result(spark, skewed, tiny_limits, how):
     assert_same_rows(lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_shared_among_tasks(spark, skewed, tiny_limits):
-    joined = lookup_join(skewed, spark.range(2_000).toDF("key"), ["key"])
+@pytest.fixture
+def uncoalesced(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        assert largest_partition(joined) < 450
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_a_hot_key_is_shared_among_tasks(spark, skewed, tiny_limits, uncoalesced):
+    assert largest_partition(lookup_join(skewed, spark.range(2_000).toDF("key"), ["key"])) < 450
+
+
+def test_a_hot_group_is_written_by_several_tasks(skewed, tiny_limits, uncoalesced):
+    clustered = cluster_evenly(skewed, ["key"], ["id"])
+    assert largest_partition(clustered) < 500
+    assert_same_rows(clustered, skewed)
 
 
 def test_only_a_measured_lookup_is_broadcast(spark, skewed):
