@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,18 +19,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The graph is contracted until what is left is small (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020). Each pass moves every node to its neighbour with the lowest hash, under a new
     hash each time, which removes a constant share of the nodes however long the chains are. The remainder,
-    of a checked size, is resolved in memory. A hub is only ever aggregated or joined with salting.
+    of a checked size, is resolved in memory. A hub is only ever aggregated or joined with salting. The edges
+    are read more than once, so costly ones should be materialized first.
     """
     bound = EDGES_PER_TASK.of(edges.sparkSession)
     edges = edges.toDF("a", "b")
     moves = []
-    for step in itertools.count():
-        moves.append(materialize(_lowest_neighbours(edges, step)))
+    while edges.count() > bound:
+        moves.append(materialize(_lowest_neighbours(edges, len(moves))))
         edges = materialize(_contracted(edges, moves[-1]))
-        if edges.count() <= bound:
-            break
 
-    labels = edges.groupBy(F.lit("remainder")).applyInArrow(_resolve, moves[0].schema)
+    schema = edges.toDF("node", "component").schema.toNullable()
+    labels = edges.repartition(1).groupBy(F.lit("remainder")).applyInArrow(_resolve, schema)
     for move in reversed(moves):
         onward = materialize(labels).toDF("component", "final")
         labels = lookup_join(move, onward, ["component"]).selectExpr(
