@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from feedsift.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_chats
 from feedsift.llm.columns import text_or_empty
+from feedsift.llm.decontamination import find_contamination
+from feedsift.llm.extraction import extract_main_text
 from feedsift.llm.mixing import cycling_weights, plan_mix
+from feedsift.llm.near_duplicates import near_duplicate_groups
+from feedsift.llm.odd_sketches import Similarity
+from feedsift.llm.personal_data import find_personal_data
 from feedsift.llm.quality import BASE_RULES, judge_quality
 from feedsift.llm.sharding import assign_shards
+from feedsift.llm.tagger import fit_tagger
+from feedsift.llm.toxicity import fit_toxicity, score_toxicity
 from feedsift.sources.tables import read_table
 from feedsift.storage.scratch import materialize
 
@@ -45,12 +52,49 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under chains of 85% similar five-word shingle sets, and whether it represents the group."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(percent=85))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_blocks_removed")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, with sources weighted 1, 2, 3 in turn."""
     docs = read_table(spark, data_dir, "documents")
     return plan_mix(docs, cycling_weights(docs), share=1.0, max_epochs=3).taken()
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 13-word passages of the benchmark, and of which items."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256(F.col("item_ids"), ",").alias("items_sha256"),
+        *("contaminated", "longest_match"),
+    )
+
+
+def personal_data_report(docs: DataFrame, labelled_spans: DataFrame) -> DataFrame:
+    """Fit a tagger, and list each document's spans, with the count of each base kind and a digest of the base spans."""
+
+    def listed(spans: str) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    kinds = ("email", "ip", "card", "phone")
+    return find_personal_data(docs, fit_tagger(labelled_spans)).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(base_spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in kinds),
+        _sha256(listed("base_spans"), ",").alias("base_sha256"),
+        F.concat_ws(",", listed("spans")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main quality signals, and whether it passes the base rules and the whole table."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in BASE_RULES]))
@@ -62,5 +106,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under a model that never saw the labels of the quarter that is ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _sha256(parts: Column, separator: str) -> Column:
     return F.sha2(F.concat_ws(separator, parts), 256)
