@@ -69,15 +69,8 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: i
     )
     for number, items in enumerate(_blocks(benchmark)):
         search = text_function(_Benchmark.of(items, window).search, _OVERLAP, SHARD_BYTES.of(docs.sparkSession))
-        found = F.explode(F.array(search(F.col("row.text").cast("string"))))
-        rows = (materialize(rows) if number else rows).withColumn("found", found).select(
-            "row",
-            "found.n_words",
-            F.concat("matches", "found.matches").alias("matches"),
-            F.sort_array(F.array_union("item_ids", "found.item_ids")).alias("item_ids"),
-        )
-        if number:
-            rows = rows.withColumn("matches", _outermost(F.col("matches")))
+        found = search(F.col("row.text").cast("string"), "matches", "item_ids")
+        rows = (materialize(rows) if number else rows).select("row", F.inline(F.array(found)))
     return rows.withColumns(
         {"longest_match": F.coalesce(F.array_max("matches.length"), F.lit(0)), "n_hit": _covered(F.col("matches"))}
     ).withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"))
@@ -96,13 +89,6 @@ def _end(match: Column) -> Column:
     return match["start"] + match["length"]
 
 
-def _outermost(matches: Column) -> Column:
-    def inside_another(match: Column) -> Column:
-        return F.exists(matches, lambda m: (m != match) & (m["start"] <= match["start"]) & (_end(m) >= _end(match)))
-
-    return F.sort_array(F.array_distinct(F.filter(matches, lambda match: ~inside_another(match))))
-
-
 def _covered(matches: Column) -> Column:
     """The words under matches whose starts and ends both ascend."""
     added = F.transform(matches, lambda m, i: F.least(m["length"], _end(m) - _end(F.get(matches, i - 1))))
@@ -138,7 +124,8 @@ class _Benchmark:
             longest_item=int(counts.max(initial=0)),
         )
 
-    def search(self, texts: pa.Array) -> pa.Array:
+    def search(self, texts: pa.Array, earlier_matches: pa.Array, earlier_ids: pa.Array) -> pa.Array:
+        """The overlap of one shard with this block, merged with what earlier blocks found."""
         words = Words.of(texts, letter_or_digit)
         known = pc.index_in(words.hashes(), value_set=self.vocabulary).fill_null(-1).to_numpy()
         tokens = np.insert(known, words.offsets[1:], -1).astype(np.int64)
@@ -148,6 +135,8 @@ class _Benchmark:
         bounds = words.offsets + np.arange(len(words.offsets))
 
         lengths, item_ids = self._match(tokens, bounds)
+        start, length = map(np.asarray, earlier_matches.flatten().flatten())
+        np.maximum.at(lengths, np.repeat(bounds[:-1], earlier_matches.value_lengths().to_numpy()) + start, length)
         starts = np.flatnonzero(lengths)
         ends = starts + lengths[starts]
         starts = starts[ends > np.maximum.accumulate(np.append(0, ends))[:-1]]
@@ -157,7 +146,7 @@ class _Benchmark:
         columns = (
             words.counts(),
             pa.ListArray.from_arrays(offsets.astype(np.int32), matches),
-            pa.array([sorted(ids) for ids in item_ids], pa.list_(pa.string())),
+            pa.array(map(sorted, map(set.union, item_ids, earlier_ids.to_pylist())), pa.list_(pa.string())),
         )
         return pa.StructArray.from_arrays(columns, ["n_words", "matches", "item_ids"])
 

@@ -52,6 +52,15 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
     )
 
 
+CHAT_DIGESTS_SQL = """
+    SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_chars, sha256(trained) AS loss_sha256
+    FROM (SELECT conv_id, count(*) AS n_turns,
+                 string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS said,
+                 string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS trained
+          FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+          GROUP BY conv_id)"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under chains of 85% similar five-word shingle sets, and whether it represents the group."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(percent=85))
@@ -80,6 +89,31 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_ALPHANUMERIC_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+BENCHMARK_OVERLAP_SQL = f"""
+    WITH docs AS MATERIALIZED (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
+    items AS (SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS n FROM benchmark),
+    windows AS MATERIALIZED (
+        SELECT DISTINCT item_id, n, unnest([words[i : i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS passage
+        FROM items WHERE n > 0),
+    ahead AS (
+        SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next
+        FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)),
+    hits AS (
+        SELECT doc_id, item_id, unnest(range(place, place + n)) AS word
+        FROM (SELECT doc_id, place, next[:n] AS passage, n FROM ahead, (SELECT DISTINCT n FROM windows))
+        JOIN windows USING (n, passage)),
+    totals AS (
+        SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id))) AS ids
+        FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id)
+    SELECT doc_id, len(words) AS n_words, n_hit, len(ids) AS n_items,
+           sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
+           n_hit > 0 AND 20 * n_hit >= len(words) AS contaminated
+    FROM docs JOIN totals USING (doc_id)"""
+
+
 def personal_data_report(docs: DataFrame, labelled_spans: DataFrame) -> DataFrame:
     """Fit a tagger, and list each document's spans, with the count of each base kind and a digest of the base spans."""
 
@@ -106,6 +140,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_SIGNALS_SQL = r"""
+    WITH docs AS MATERIALIZED (
+        SELECT doc_id, text, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+               [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)),
+    windows AS (
+        SELECT doc_id, place, string_agg(word, ' ') OVER eight AS passage
+        FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
+        WINDOW eight AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)),
+    repeats AS (
+        SELECT doc_id, count(DISTINCT word) AS repeated
+        FROM (SELECT doc_id, unnest(range(place, place + 8)) AS word
+              FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1))
+        GROUP BY doc_id)
+    SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - list_unique(lines) AS n_dup_lines,
+           coalesce(repeated, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+    FROM docs LEFT JOIN repeats USING (doc_id)"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity under a model that never saw the labels of the quarter that is ``held_out``."""
     docs = read_table(spark, data_dir, "documents")

@@ -222,7 +222,8 @@ def _fit(
     random = np.random.default_rng(seed)
     weights = attention_gru.initial_weights(random, 2 * _EMBEDDING_SIZE + _CUES + 1, hidden)
     weights |= {name: np.zeros((_EMBEDDING_ROWS, _EMBEDDING_SIZE), np.float32) for name in ("words", "grams")}
-    batches = [(label, _Batch.of(part)) for label in (0, 1) for part in slices(texts.filter(toxic == label), _SLICE_BYTES)]
+    classes = enumerate(texts.filter(toxic == label) for label in (0, 1))
+    batches = [(label, _Batch.of(own[part])) for label, own in classes for part in slices(own, _SLICE_BYTES)]
     sizes = np.bincount(toxic, minlength=2)
     if len({label for label, batch in batches if len(batch.windows)}) < 2:
         clean, bad = sizes * class_weights + (0.9, 0.1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,21 +21,24 @@ _VECTOR_BYTES = 32
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_function(function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int) -> Callable[..., Column]:
-    """A column function that hands ``function`` whole texts, about ``slice_bytes`` at a time to bound its memory."""
+def text_function(function: Callable[..., pa.Array], returns: str, slice_bytes: int) -> Callable[..., Column]:
+    """A column function that hands ``function`` whole texts, about ``slice_bytes`` at a time to bound its memory.
 
-    def sliced(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts, slice_bytes)])
+    Any further columns are cut alike.
+    """
+
+    def sliced(*columns: pa.Array) -> pa.Array:
+        parts = ([column[part] for column in columns] for part in slices(columns[0], slice_bytes))
+        return pa.concat_arrays([function(*part) for part in parts])
 
     return F.arrow_udf(sliced, DataType.fromDDL(returns))
 
 
-def slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
     """Consecutive runs of texts, each exceeding ``slice_bytes`` by its last text at most."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes)) + 1
-    for start, end in itertools.pairwise([0, *cuts.tolist(), len(texts)]):
-        yield texts[start:end]
+    return [slice(start, end) for start, end in itertools.pairwise([0, *cuts.tolist(), len(texts)])]
 
 
 def utf8_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +93,9 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array | pa.ChunkedArray, in_word: Callable[[np.ndarray], np.ndarray] = not_space) -> Words:
         empty, space = (pa.scalar(value, pa.large_string()) for value in ("", " "))
-        lowered = pc.ascii_lower(texts.cast(pa.large_string()).fill_null(""))
-        data, bounds = utf8_bytes(pc.binary_join_element_wise(empty, lowered, space))
+        # Joining comes first because it makes a fresh array; ascii_lower misreads a slice that has been cast.
+        spaced = pc.binary_join_element_wise(empty, texts.cast(pa.large_string()).fill_null(""), space)
+        data, bounds = utf8_bytes(pc.ascii_lower(spaced))
         data = np.concatenate([data, np.full(8, ord(" "), np.uint8)])
         inside = in_word(data)
         edges = np.flatnonzero(inside[1:] != inside[:-1])
