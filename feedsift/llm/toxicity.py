@@ -28,9 +28,10 @@ STRETCH_WINDOWS = 6
 _PREFIXES, _SUFFIXES = (3, 4, 5, 6, 7), (3, 5)
 _CUES = 1 + len(_PREFIXES) + len(_SUFFIXES)
 _EMBEDDING_ROWS, _EMBEDDING_SIZE = 4096, 4
-_EMBEDDING_DECAY = 0.02
-# A cue's odds are smoothed by so many texts of the smaller class, and count only as far as their log exceeds the floor.
-_PRIOR_TEXTS, _EVIDENCE_FLOOR = 1.0, 1.0
+# Strong enough that the embeddings cannot memorise the few toxic texts.
+_EMBEDDING_DECAY = 0.5
+# A cue's evidence is the square of how far its log-odds exceed the floor, which keeps chance cues faint.
+_LOG_ODDS_FLOOR, _MOST_EVIDENCE = 0.5, 4.0
 _WINDOWS_AT_ONCE, _WINDOWS_PER_STEP = 256, 64
 _SLICE_BYTES = 2 << 20
 
@@ -163,10 +164,10 @@ def _text_features(logits: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
 
 
 def _evidence(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """The log-odds of cues that occur in so many clean and toxic texts, of so many in all."""
-    rates = np.maximum(counts, 0) / texts + _PRIOR_TEXTS / texts.min()
+    """Of cues in so many clean and toxic texts, of so many in all. One text of the smaller class smooths the odds."""
+    rates = np.maximum(counts, 0) / texts + 1 / texts.min()
     log_odds = np.log(rates[:, 1] / rates[:, 0]) * (counts[:, 1] > 1)
-    return np.maximum(log_odds - _EVIDENCE_FLOOR, 0).astype(np.float32)
+    return np.minimum(np.maximum(log_odds - _LOG_ODDS_FLOOR, 0) ** 2, _MOST_EVIDENCE).astype(np.float32)
 
 
 def _count_cues(batches: list[tuple[int, _Batch]]) -> tuple[np.ndarray, np.ndarray]:
