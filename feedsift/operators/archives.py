@@ -8,15 +8,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsift.layout import DATE, RUN, SYSTEM
+from feedsift.layout import BATCH, DATE, RUN, SYSTEM
+from feedsift.operators.joins import narrowed_to
 from feedsift.schemas import quoted, require_columns, union_evolving
 from feedsift.storage.filesystem import literal_path
 
+MAX_NAMED_BATCHES = 2_000
 
-def within_dates_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The part of a table partitioned by date that lies in the date range of ``rows``; the rest isn't read."""
-    first, last = rows.select(DATE).distinct().agg(F.min(DATE), F.max(DATE)).first()
-    return stored.where(F.col(DATE).between(first, last))
+
+def within_batches_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The partitions of a stored table that belong to the batches of ``rows``; the others aren't read.
+
+    A backfill of more batches than a plan should name scans the table, but still shuffles hardly any other batch.
+    """
+    batches = rows.select(*BATCH).distinct()
+    named = batches.take(MAX_NAMED_BATCHES + 1)
+    if len(named) > MAX_NAMED_BATCHES:
+        return narrowed_to(stored, batches, BATCH)
+    systems, dates = ([*{batch[column] for batch in named}] for column in BATCH)
+    pairs = F.concat_ws("/", *BATCH).isin([f"{system}/{date}" for system, date in named])
+    return stored.where(F.col(SYSTEM).isin(systems) & F.col(DATE).isin(dates) & pairs)
 
 
 def unarchived_rows(archive: DataFrame, rows: DataFrame) -> DataFrame:
@@ -26,7 +37,7 @@ def unarchived_rows(archive: DataFrame, rows: DataFrame) -> DataFrame:
     """
     stacked = union_evolving(
         rows.withColumn("_archived", F.lit(False)),
-        within_dates_of(archive, rows).withColumn("_archived", F.lit(True)),
+        within_batches_of(archive, rows).withColumn("_archived", F.lit(True)),
     )
     return (
         stacked.groupBy(*(quoted(column) for column in stacked.columns if column != "_archived"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedsift.limits import EDGES_PER_TASK
 from feedsift.operators.joins import lookup_join
 from feedsift.storage.scratch import materialize
+from feedsift.storage.sizes import row_count
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     bound = EDGES_PER_TASK.of(edges.sparkSession)
     edges = edges.toDF("a", "b")
     moves = []
-    while edges.count() > bound:
+    while row_count(edges) > bound:
         moves.append(materialize(_lowest_neighbours(edges, len(moves))))
         edges = materialize(_contracted(edges, moves[-1]))
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
-from feedsift.limits import BUCKET_TILE_ROWS, ROWS_PER_TASK, broadcast_bytes, parallelism
+from feedsift.limits import BUCKET_TILE_ROWS, KEY_FILTER_WORDS, ROWS_PER_TASK, broadcast_bytes, parallelism
 from feedsift.schemas import quoted
 from feedsift.storage.scratch import materialize
+from feedsift.storage.sizes import is_within, row_count
 
 # Only this many of the heaviest keys are split, which bounds the broadcast that lists them. Any other key is
 # joined unsplit, and holds less than this fraction of the rows.
@@ -39,18 +40,26 @@ def lookup_join(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's uncompressed size is within the broadcast bound."""
     bound = broadcast_bytes(table.sparkSession)
-    row_bytes = " + ".join(f"16 + coalesce({_value_bytes(column)}, 0)" for column in table.schema)
-    return bound > 0 and (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= bound
+    return bound > 0 and is_within(table, bound)
 
 
 def narrowed_to(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A large stored table, without the keys that ``rows`` lacks if those of ``rows`` are few enough to broadcast.
+    """The part of a large stored table that ``rows`` may join: all that they do, and hardly anything else.
 
-    An outer or anti join from a small batch would otherwise shuffle the whole table; this way it is only scanned.
+    A join would shuffle the whole table. This way it is only scanned, through a broadcast Bloom filter of the rows'
+    keys. The filter's size is bounded; beyond some keys per word it lets more through, and still loses nothing.
     """
-    key = _key_hash(stored, rows, on)
-    keys = rows.select(key.alias("_key"))
-    return stored.join(F.broadcast(keys), key == F.col("_key"), "left_semi") if fits_broadcast(keys) else stored
+    return stored.join(*_key_filter(stored, rows, on), "left_semi")
+
+
+def without_keys(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A large stored table without the keys of ``rows``. At most what ``narrowed_to`` keeps is shuffled."""
+    keys = rows.select(*map(quoted, on))
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), list(on), "left_anti").select(*map(quoted, stored.columns))
+    key_filter = _key_filter(stored, rows, on)
+    doubtful = stored.join(*key_filter, "left_semi").join(keys.hint("merge"), list(on), "left_anti")
+    return stored.join(*key_filter, "left_anti").unionByName(doubtful)
 
 
 def salted_join(
@@ -61,7 +70,7 @@ def salted_join(
     key = _key_hash(rows, lookup, on)
     sizes = rows.groupBy(key.alias("_key")).agg(_parts(F.count("*"), per_task).alias("_parts"))
     hot = _heaviest(sizes, F.col("_parts"))
-    if hot.isEmpty():
+    if not row_count(hot):
         return rows.join(lookup.hint("merge"), list(on), how)
     dealt = _with_parts(rows, hot, key).withColumn("_salt", F.pmod(_hash(spread_by or rows.columns), "_parts"))
     copied = _with_parts(lookup, hot, key).withColumn("_salt", _every_part("_parts"))
@@ -90,7 +99,7 @@ def tile_buckets(
         _parts(F.expr("count_if(NOT _left)"), right_rows).alias(TILE[1]),
     )
     hot = _heaviest(sizes, F.col(TILE[0]) * F.col(TILE[1]))
-    crowded = not hot.isEmpty()
+    crowded = row_count(hot) > 0
     partitions = parallelism(left, right)
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -104,15 +113,6 @@ def tile_buckets(
     return tiled(left, *TILE), tiled(right, *reversed(TILE))
 
 
-def _value_bytes(column: StructField) -> str:
-    name, kind = quoted(column.name), column.dataType
-    if isinstance(kind, (StringType, BinaryType)):
-        return f"bigint(octet_length({name}))"
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return f"8L * size({name})"
-    return "8L" if isinstance(kind, AtomicType) else f"2L * octet_length(to_json({name}))"
-
-
 def _hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*map(quoted, columns))
 
@@ -124,6 +124,20 @@ def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast(column.dataType) for name, column in zip(names, widened)))
 
 
+def _key_filter(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The words of a Bloom filter in which each key sets six bits of one word, and the condition that tests it."""
+    key = _key_hash(stored, rows, on)
+    word = F.pmod(key, F.lit(min(max(row_count(rows), 1), KEY_FILTER_WORDS.of(rows.sparkSession))))
+    one = F.lit(1).cast("long")
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, _six_bits(key, n)) for n in range(6)))
+    words = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+
+
+def _six_bits(key: Column, number: int) -> Column:
+    return F.shiftright(key, 58 - 6 * number).bitwiseAND(63).cast("int")
+
+
 def _parts(count: Column, per_part: int) -> Column:
     return F.greatest(F.ceil(count / per_part), F.lit(1))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedsift.limits import ROWS_PER_TASK, input_bytes, parallelism
 from feedsift.schemas import quoted
 from feedsift.storage.partitions import cluster_by
+from feedsift.storage.sizes import totals
 
 _SPLIT_BYTES = 64 << 20
 _SLICES_PER_TASK = 4
@@ -27,7 +28,7 @@ def spread_scan(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def cluster_evenly(
-    rows: DataFrame, group: Sequence[str], spread_by: Sequence[str], counted: DataFrame | None = None
+    rows: DataFrame, group: Sequence[str], spread_by: Sequence[str], sizes: DataFrame | None = None
 ) -> DataFrame:
     """``cluster_by``, with each group that holds more than a fair share of the rows salted into slices.
 
@@ -35,10 +36,10 @@ def cluster_evenly(
 
     Args:
         spread_by: columns that tell the rows of a group apart.
-        counted: a table with the same groups that is cheaper to count than ``rows``.
+        sizes: each group's ``count``, if it is known already.
     """
-    sizes = (rows if counted is None else counted).groupBy(*group).count()
-    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    sizes = rows.groupBy(*group).count() if sizes is None else sizes
+    total, largest = totals(sizes, "coalesce(sum(count), 0)", "coalesce(max(count), 0)")
     fair = max(total // (_SLICES_PER_TASK * parallelism(rows)), ROWS_PER_TASK.of(rows.sparkSession))
     if largest <= fair:
         return cluster_by(rows, group)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.layout import BUSINESS_KEY, CONTRACT_FEED, DATE, RECORD_CLASS, ROW_ID, FeedLayout
+from feedsift.operators.joins import narrowed_to
 from feedsift.operators.lines import LINE, LINE_DETAILS, line_statements
+from feedsift.storage.scratch import materialize
 from feedsift.storage.store import Store, Table
 
 # Removed lines stay in the table, so that a late older row cannot bring one back.
@@ -21,9 +23,9 @@ LINE_STATEMENTS = Table(
 def merge_deliveries(store: Store, rows: DataFrame, layout: FeedLayout = CONTRACT_FEED) -> None:
     """Apply the inserts, updates and removals in feed rows. Order and repetition of merges make no difference."""
     transaction = store.begin()
-    statements = line_statements(rows, layout)
+    statements = materialize(line_statements(rows, layout))
     age = F.struct(DATE, ROW_ID)
-    stored = transaction.read(LINE_STATEMENTS).select(*LINE, age.alias("stored_age"))
+    stored = narrowed_to(transaction.read(LINE_STATEMENTS), statements, LINE).select(*LINE, age.alias("stored_age"))
     newer = statements.join(stored, list(LINE), "left").where(F.isnull("stored_age") | (age > F.col("stored_age")))
     transaction.write(LINE_STATEMENTS, newer.select(*statements.columns))
     transaction.commit("merge deliveries into the contract lines")

@@ -4,27 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedsift.layout import CONTRACT_FEED, FINGERPRINT, SYSTEM, FeedLayout
-from feedsift.operators.ledger import ENTRY_DATES, changed_entries, rekey, trace_sightings
-from feedsift.plans.state import LEDGER
+from feedsift.layout import BATCH, CONTRACT_FEED, FINGERPRINT, SYSTEM, FeedLayout
+from feedsift.operators.joins import narrowed_to
+from feedsift.operators.ledger import ENTRY_DATES, ENTRY_KEY, changed_entries, rekey, trace_sightings
+from feedsift.operators.sketches import build_filter, screen
+from feedsift.plans.state import LEDGER, LEDGER_FILTER, ledger_writes
 from feedsift.storage.scratch import materialize
-from feedsift.storage.store import Store, Table
+from feedsift.storage.store import Store, Table, Transaction
 
 REKEYED_LEDGER = Table("rekeyed_ledger", f"{LEDGER.empty_schema}, new_hash string")
 
 
 def upsert_ledger(store: Store, rows: DataFrame) -> int:
-    """Record the sightings in fingerprinted rows, writing only the entries that change. Returns the version."""
+    """Record the sightings in fingerprinted rows, and return the store's version.
+
+    Only entries that the rows may meet are shuffled. What a stored filter proves to be new isn't looked up at all.
+    """
     transaction = store.begin()
-    transaction.write(LEDGER, changed_entries(trace_sightings(rows, transaction.read(LEDGER))))
+    sought = rows = materialize(rows.select(*BATCH, FINGERPRINT))
+    if transaction.has(LEDGER_FILTER):
+        screened = screen(rows.select(*ENTRY_KEY).distinct(), transaction.read(LEDGER_FILTER))
+        sought = materialize(screened.where("maybe_seen"))
+    trace = trace_sightings(rows, narrowed_to(transaction.read(LEDGER), sought, ENTRY_KEY))
+    transaction.write_all(ledger_writes(transaction, changed_entries(trace)))
     return transaction.commit("upsert the ledger")
 
 
+def screen_fingerprints(store: Store, rows: DataFrame) -> DataFrame:
+    """The distinct fingerprints of ``rows`` with ``maybe_seen``, from the stored filter, which is built if absent."""
+    if not store.begin().has(LEDGER_FILTER):
+        rebuild_filter(store)
+    return screen(rows.select(*ENTRY_KEY).distinct(), store.read(LEDGER_FILTER))
+
+
+def rebuild_filter(store: Store) -> None:
+    """Size the filter for the ledger as it is now. Its false positives pass 1% when the ledger has grown by half."""
+    transaction = store.begin()
+    transaction.replace(LEDGER_FILTER, build_filter(transaction.read(LEDGER)))
+    transaction.commit("rebuild the ledger filter")
+
+
 def rebuild_ledger(store: Store, rows: DataFrame) -> DataFrame:
     """Replace the ledger by a replay of fingerprinted rows in date order, and return the replay's trace."""
     trace = materialize(trace_sightings(rows, ledger=None))
     transaction = store.begin()
-    transaction.replace(LEDGER, changed_entries(trace))
+    _replace_ledger(transaction, changed_entries(trace))
     transaction.commit("rebuild the ledger")
     return trace
 
@@ -45,5 +69,11 @@ def switch_to_migrated_ledger(store: Store) -> None:
     if not transaction.has(REKEYED_LEDGER):
         raise ValueError(f"{store.root} has no migrated ledger")
     fingerprint = f"coalesce(new_hash, {FINGERPRINT}) AS {FINGERPRINT}"
-    transaction.replace(LEDGER, transaction.read(REKEYED_LEDGER).selectExpr(SYSTEM, fingerprint, *ENTRY_DATES))
+    _replace_ledger(transaction, transaction.read(REKEYED_LEDGER).selectExpr(SYSTEM, fingerprint, *ENTRY_DATES))
     transaction.commit("switch to the migrated ledger")
+
+
+def _replace_ledger(transaction: Transaction, entries: DataFrame) -> None:
+    transaction.replace(LEDGER, entries)
+    if transaction.has(LEDGER_FILTER):
+        transaction.replace(LEDGER_FILTER, build_filter(transaction.read(LEDGER)))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsift.layout import BATCH, BUSINESS_KEY, FINGERPRINT, RUN
+from feedsift.layout import BATCH, BUSINESS_KEY, FINGERPRINT, RUN, SYSTEM
 from feedsift.operators.archives import unarchived_rows
 from feedsift.operators.ledger import ENTRY_DATES, ENTRY_KEY
 from feedsift.operators.runs import archived_runs
+from feedsift.operators.sketches import FILTER_WORDS, extend_filter
 from feedsift.schemas import empty_table, require_columns
 from feedsift.storage.filesystem import SharedPath, literal_path
-from feedsift.storage.store import Store, Table
+from feedsift.storage.store import Store, Table, Transaction
 
 _BY_RUN = (*BATCH, RUN)
 _RUN_COLUMNS = "system_id bigint, processing_date string, run_id int"
@@ -20,6 +21,12 @@ LEDGER = Table(
     f"system_id bigint, {FINGERPRINT} string, first_date_str string, last_date_str string, recent_date_str string",
     key=ENTRY_KEY,
 )
+# An optional Bloom filter of the ledger. Once it exists, every commit of ledger entries extends it.
+LEDGER_FILTER = Table(
+    "ledger_filter",
+    ", ".join(f"{column} bigint" for column in (SYSTEM, "blocks", "block", *FILTER_WORDS)),
+    key=(SYSTEM, "block"),
+)
 # Rows as they were read, and rows that were new when they were read.
 RAW_ARCHIVE = Table("raw_archive", _RUN_COLUMNS, _BY_RUN, merged=False)
 DEDUPED_ARCHIVE = Table(
@@ -39,6 +46,13 @@ REJECTED_FILES = Table("rejected_files", "system_id bigint, file_name string, st
 REJECTED_DROPS = Table("rejected_drops", "zip_name string, reason string", partition_by=())
 
 
+def ledger_writes(transaction: Transaction, entries: DataFrame) -> dict[Table, DataFrame]:
+    """What has to be written to upsert these ledger entries."""
+    if not transaction.has(LEDGER_FILTER):
+        return {LEDGER: entries}
+    return {LEDGER: entries, LEDGER_FILTER: extend_filter(transaction.read(LEDGER_FILTER), entries)}
+
+
 def import_state(
     store: Store, ledger: DataFrame, raw_archive_path: str | None = None, deduped_archive_path: str | None = None
 ) -> None:

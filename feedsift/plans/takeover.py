@@ -18,7 +18,7 @@ from feedsift.config import System, system_ids
 from feedsift.layout import CONTRACT_FEED, FINGERPRINT, RUN, SYSTEM, FeedLayout
 from feedsift.operators.ledger import ENTRY_DATES
 from feedsift.operators.runs import archived_runs
-from feedsift.plans.state import DEDUPED_ARCHIVE, LEDGER, RAW_ARCHIVE, RUNS, load_archive
+from feedsift.plans.state import DEDUPED_ARCHIVE, LEDGER, RAW_ARCHIVE, RUNS, ledger_writes, load_archive
 from feedsift.schemas import empty_table, union_evolving
 from feedsift.sinks.bundles import ENRICHMENT_HEADERS, SPEND_HEADERS
 from feedsift.sources.decoding import decode_files
@@ -55,6 +55,7 @@ def take_over(store: Store, folders: Mapping[System, str], layout: FeedLayout =
             parts[table].append(rows.withColumnsRenamed(names).withColumns({SYSTEM: own, RUN: rows[RUN].cast("int")}))
 
     writes = {table: union_evolving(*stacked) for table, stacked in parts.items()}
+    writes |= ledger_writes(transaction, writes[LEDGER])
     transaction.write_all(writes | {RUNS: archived_runs(writes[RAW_ARCHIVE])})
     return transaction.commit(f"take over {', '.join(map(str, folders))}")
 

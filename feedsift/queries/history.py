@@ -10,12 +10,12 @@ from feedsift.layout import BATCH, DATE, FINGERPRINT, ROW_ID, SYSTEM
 from feedsift.operators import ledger, reconciliation, sketches
 from feedsift.operators.joins import lookup_join
 from feedsift.operators.ledger import ENTRY_DATES, ENTRY_KEY
-from feedsift.plans.history import REKEYED_LEDGER, migrate_ledger, rebuild_ledger, upsert_ledger
+from feedsift.plans.history import REKEYED_LEDGER, migrate_ledger, rebuild_ledger, screen_fingerprints, upsert_ledger
 from feedsift.plans.state import LEDGER
 from feedsift.queries import inputs
 from feedsift.queries import sql_parts as sql
 from feedsift.sources.tables import read_table
-from feedsift.storage.scratch import materialize, scratch_path
+from feedsift.storage.scratch import materialize
 
 _SIGHTED_ROW = (ROW_ID, *BATCH, FINGERPRINT)
 
@@ -213,12 +213,8 @@ def approx_ledger_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a Bloom filter of the ledger, and screen the feed's fingerprints against it."""
-    path = scratch_path(spark, "ledger-filter")
-    blocks = sketches.build_filter(inputs.ledger(spark, data_dir))
-    blocks.write.parquet(path)
-    fingerprints = inputs.fingerprinted_feed(spark, data_dir).select(*ENTRY_KEY).distinct()
-    return sketches.screen(fingerprints, spark.read.schema(blocks.schema).parquet(path))
+    """Commit a Bloom filter beside the ledger, and screen the feed's fingerprints against it."""
+    return screen_fingerprints(inputs.store_with_state(spark, data_dir), inputs.fingerprinted_feed(spark, data_dir))
 
 
 def resent_file_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as a stored table, read through ``spark`` if that is given."""
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, spark, scratch_path(spark, "table"))
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -55,6 +53,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def in_own_scope(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job, store its result, and remove the intermediate tables that it made."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _stored(job(), spark, path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
     context = spark.sparkContext
@@ -65,6 +70,11 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
+def _stored(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     with _lock:

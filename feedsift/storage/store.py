@@ -4,19 +4,21 @@ Every write goes to a new folder, a segment. A commit is one small JSON file tha
 tables, and readers see only what the newest commit lists. A run that stops early therefore leaves no trace in
 any table, and every earlier state stays readable, because nothing is overwritten or removed.
 
+Reading a table is a plain Parquet scan. An upsert writes its rows, and copies the other rows of the hash buckets
+that they fall into.
+
 ::
 
     root/_commits/00000007.json
-    root/ledger/store_segment=00000007-0000-<id>/system_id=3/part-....parquet
+    root/ledger/store_segment=00000007-<id>/system_id=3/key_bucket=b01/part-....parquet
 """
 
 from __future__ import annotations
 
-import itertools
 import json
 import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta, timezone
 from functools import partial
@@ -26,15 +28,19 @@ from pyspark.sql import functions as F
 
 from feedsift.concurrency import concurrently
 from feedsift.layout import SYSTEM
+from feedsift.limits import KEY_BUCKET_BYTES, input_bytes
+from feedsift.operators.joins import without_keys
 from feedsift.schemas import empty_table, quoted, union_evolving
 from feedsift.storage.filesystem import SharedPath, literal_path
 from feedsift.storage.partitions import cluster_by, restore_empty_text
 
 _SEGMENT = "store_segment"
+# A bucket is named by the leading bits of its keys' hashes, and takes more of them as its table grows.
+_BUCKET = "key_bucket"
+_MAX_BUCKET_BITS = 10
 
-# This many segments of one level are merged into one of the next. So a table has few segments, and a row is
-# rewritten only a logarithmic number of times however many small commits there are.
-SEGMENTS_PER_LEVEL = 6
+# A ``merged`` table that has gathered more segments than this is rewritten as one.
+MAX_SEGMENTS = 32
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -49,8 +55,8 @@ class Table:
         name: its folder.
         empty_schema: the columns it has even while nothing is stored; writes may bring more.
         partition_by: its partition columns, none of which may be null.
-        key: if given, a written row replaces the stored row with the same key; otherwise rows are appended.
-        merged: whether its segments are merged. That is no use where each write has partitions of its own.
+        key: if given, written rows replace the stored rows with their key; otherwise rows are appended.
+        merged: whether it is rewritten when it has many segments. Archives and other large logs never are.
     """
 
     name: str
@@ -62,31 +68,29 @@ class Table:
 
 @dataclass(frozen=True)
 class Segment:
-    """One write to a table. ``systems`` names its visible partitions if it is partitioned by system."""
+    """One write to a table, with the subfolders of it that still count; None stands for the whole folder."""
 
     path: str
     schema: str
-    systems: list[int] | None = None
+    partitions: list[str] | None = None
     adopted: bool = False
-    level: int = 0
 
     def folders(self, root: str) -> list[str]:
         if self.adopted:
             return [self.path]
-        if self.systems is None:
-            return [f"{root}/{self.path}"]
-        return [f"{root}/{self.path}/{SYSTEM}={system}" for system in self.systems]
+        return [f"{root}/{self.path}/{partition}".rstrip("/") for partition in self.partitions or [""]]
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A state of all tables. ``progress`` marks work that must not be repeated, such as a stream's micro-batches."""
+    """A state of all tables. ``progress`` marks work that must not be repeated, and ``restores`` counts those so far."""
 
     version: int = 0
     committed_at: str = ""
     note: str = ""
     tables: dict[str, list[Segment]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    restores: int = 0
 
 
 class Store:
@@ -122,24 +126,18 @@ class Store:
         No data is copied, and the undone commits stay readable.
         """
         current, earlier = self.commit_at(), self.commit_at(version)
-        if systems is None:
-            return self.publish(current.version + 1, f"restore {version}", earlier.tables, earlier.progress)
-
-        def keeping(commit: Commit, name: str, restored: bool) -> list[Segment]:
-            kept = []
-            for segment in commit.tables.get(name, []):
-                if segment.systems is None:
-                    kept += [] if restored else [segment]
-                elif visible := [s for s in segment.systems if (s in systems) == restored]:
-                    kept.append(replace(segment, systems=visible))
-            return kept
-
-        tables = {
-            name: keeping(current, name, restored=False) + keeping(earlier, name, restored=True)
-            for name in current.tables | earlier.tables
-        }
-        note = f"restore {version} for systems {sorted(systems)}"
-        return self.publish(current.version + 1, note, tables, current.progress)
+        restored = replace(earlier, version=current.version, note=f"restore {version}", restores=current.restores + 1)
+        if systems is not None:
+            folders = {f"{SYSTEM}={system}" for system in systems}
+            tables = {
+                name: _restricted(current.tables.get(name, []), lambda part: part.split("/")[0] not in folders)
+                + _restricted(earlier.tables.get(name, []), lambda part: part.split("/")[0] in folders)
+                for name in current.tables | earlier.tables
+            }
+            note = f"restore {version} for systems {sorted(systems)}"
+            restored = replace(restored, note=note, tables=tables, progress=current.progress)
+        unchanged = self._folders(restored) == self._folders(current) and restored.progress == current.progress
+        return current.version if unchanged else self.publish(restored)
 
     def expired_folders(self, retention_days: int, now: datetime | None = None) -> list[str]:
         """Folders that no state of the last ``retention_days`` days needs, for a clean-up job to remove."""
@@ -155,14 +153,17 @@ class Store:
                 found = expired
         return sorted(expired - needed)
 
-    def publish(self, version: int, note: str, tables: dict[str, list[Segment]], progress: dict[str, int]) -> int:
-        """Write a commit, unless another writer has taken its version. Jobs go through ``begin``."""
-        commit = Commit(version, datetime.now(timezone.utc).isoformat(), note, tables, progress)
+    def publish(self, changed: Commit) -> int:
+        """Write the version after that of ``changed``, unless another writer has. Jobs go through ``begin``."""
+        commit = replace(changed, version=changed.version + 1, committed_at=datetime.now(timezone.utc).isoformat())
         try:
-            self._commit_file(version).publish_text(json.dumps(asdict(commit)))
+            self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
         except FileExistsError as error:
-            raise ConcurrentCommitError(f"version {version} of {self.root} is taken") from error
-        return version
+            raise ConcurrentCommitError(f"version {commit.version} of {self.root} is taken") from error
+        return commit.version
+
+    def _folders(self, commit: Commit) -> set[str]:
+        return {folder for segments in commit.tables.values() for s in segments for folder in s.folders(self.root)}
 
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{version:08d}.json")
@@ -175,7 +176,6 @@ class Transaction:
         self.store = store
         self.base = base
         self._tables = dict(base.tables)
-        self._write_numbers = itertools.count()
 
     def has(self, table: Table) -> bool:
         """Whether anything is stored in the table."""
@@ -186,17 +186,21 @@ class Transaction:
         return self._rows(table, self._tables.get(table.name, []))
 
     def write(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
-        """Append the rows or, if the table has a key, upsert them; they must then be unique in it.
+        """Append the rows or, if the table has a key, upsert them.
 
         ``clustered`` says that the rows of each partition lie together already, which saves a shuffle.
         """
-        segments = self._tables.get(table.name, []) + self._new_segment(table, rows, clustered)
-        while table.merged and len(segments) >= SEGMENTS_PER_LEVEL:
-            older, newest = segments[:-SEGMENTS_PER_LEVEL], segments[-SEGMENTS_PER_LEVEL:]
-            if newest[0].level > newest[-1].level:
-                break
-            merged = self._new_segment(table, self._rows(table, newest))
-            segments = older + [replace(segment, level=newest[-1].level + 1) for segment in merged]
+        stored = self._tables.get(table.name, [])
+        written = self._new_segment(table, rows, clustered)
+        if table.key and stored and written:
+            touched = _overlapping(written[0].partitions)
+            hit, stored = _restricted(stored, touched), _restricted(stored, lambda part: not touched(part))
+            if hit:
+                others = without_keys(self._rows(table, hit), self._rows(table, written), table.key)
+                stored += self._new_segment(table, others, clustered=True)
+        segments = stored + written
+        if table.merged and len(segments) > MAX_SEGMENTS:
+            segments = self._new_segment(table, self._rows(table, segments))
         self._tables[table.name] = segments
 
     def write_all(self, writes: Mapping[Table, DataFrame], clustered: Collection[Table] = ()) -> None:
@@ -221,7 +225,8 @@ class Transaction:
         tables = {name: segments for name, segments in self._tables.items() if segments}
         if not progress and tables == {name: s for name, s in self.base.tables.items() if s}:
             return self.base.version
-        return self.store.publish(self.base.version + 1, note, tables, {**self.base.progress, **(progress or {})})
+        marks = {**self.base.progress, **(progress or {})}
+        return self.store.publish(replace(self.base, note=note, tables=tables, progress=marks))
 
     def _rows(self, table: Table, segments: list[Segment]) -> DataFrame:
         scans: dict[tuple[str, str | None], list[str]] = {}
@@ -229,37 +234,53 @@ class Transaction:
             source = (segment.schema, segment.path if segment.adopted else None)
             scans.setdefault(source, []).extend(segment.folders(self.store.root))
         parts = [self._scan(table, schema, folders, bool(adopted)) for (schema, adopted), folders in scans.items()]
-        rows = union_evolving(*parts, empty_table(self.store.spark, table.empty_schema))
-        if not table.key or len(segments) <= 1:
-            return rows.drop(_SEGMENT)
-        # Spark pushes a broadcast semi-join on the key below an aggregate, but not below a filtered window.
-        latest = [F.max_by(quoted(name), _SEGMENT).alias(name) for name in rows.columns if name not in table.key]
-        return rows.groupBy(*table.key).agg(*latest).select(*map(quoted, rows.drop(_SEGMENT).columns))
+        return union_evolving(*parts, empty_table(self.store.spark, table.empty_schema))
 
     def _scan(self, table: Table, schema: str, folders: list[str], adopted: bool) -> DataFrame:
-        reader = self.store.spark.read.schema(f"{schema}, {_SEGMENT} string")
+        reader = self.store.spark.read.schema(schema)
         if not adopted:
             reader = reader.option("basePath", f"{self.store.root}/{table.name}")
-        rows = reader.parquet(*map(literal_path, folders))
-        # Spark moves partition columns to the end.
-        rows = rows.select(*re.findall(r"`(?:[^`]|``)+`", schema), _SEGMENT)
+        # Spark moves partition columns to the end, and adds those of segment and bucket.
+        rows = reader.parquet(*map(literal_path, folders)).select(*re.findall(r"`(?:[^`]|``)+`", schema))
         return rows if adopted else restore_empty_text(rows, table.partition_by)
 
     def _new_segment(self, table: Table, rows: DataFrame, clustered: bool = False) -> list[Segment]:
-        # Names sort in writing order, which decides between the rows of one key.
-        number = f"{self.base.version + 1:08d}-{next(self._write_numbers):04d}"
-        path = f"{table.name}/{_SEGMENT}={number}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self.store.root}/{path}"
+        spark, schema, layers = self.store.spark, _ddl(rows), list(table.partition_by)
+        path = f"{table.name}/{_SEGMENT}={self.base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder, bits = f"{self.store.root}/{path}", 0
+        if table.key:
+            stored_bytes = input_bytes(self.read(table)) if self.has(table) else 0
+            bits = min((stored_bytes // KEY_BUCKET_BYTES.of(spark)).bit_length(), _MAX_BUCKET_BITS)
+            digits = f"lpad(bin(xxhash64({', '.join(map(quoted, table.key))})), 64, '0')"
+            rows = rows.withColumn(_BUCKET, F.expr(f"'b' || left({digits}, {bits})" if bits else "'b'"))
+            layers.append(_BUCKET)
         # There are few systems, so a file per task and system costs less than a shuffle would.
-        if not clustered and set(table.partition_by) - {SYSTEM}:
-            rows = cluster_by(rows, table.partition_by)
-        rows.write.parquet(folder, partitionBy=list(table.partition_by), compression="snappy")
-        if table.partition_by[:1] != (SYSTEM,):
-            written = self.store.spark.read.schema(rows.schema).parquet(literal_path(folder))
-            return [] if written.isEmpty() else [Segment(path, _ddl(rows))]
-        names = SharedPath(self.store.spark, folder).names()
-        systems = [int(name.partition("=")[2]) for name in names if name.startswith(f"{SYSTEM}=")]
-        return [Segment(path, _ddl(rows), systems)] if systems else []
+        if not clustered and (bits or set(table.partition_by) - {SYSTEM}):
+            rows = cluster_by(rows, layers)
+        rows.write.parquet(folder, partitionBy=layers, compression="snappy")
+        if not table.key and layers[:1] != [SYSTEM]:
+            return [] if spark.read.schema(schema).parquet(literal_path(folder)).isEmpty() else [Segment(path, schema)]
+        partitions = [""]
+        for layer in layers if table.key else layers[:1]:
+            below = ((above, SharedPath(spark, f"{folder}/{above}").names()) for above in partitions)
+            partitions = [f"{above}{name}/" for above, names in below for name in names if name.startswith(f"{layer}=")]
+        return [Segment(path, schema, [partition[:-1] for partition in partitions])] if partitions else []
+
+
+def _restricted(segments: list[Segment], keep: Callable[[str], bool]) -> list[Segment]:
+    """The segments with only the partitions that pass the test, in which an unpartitioned one counts as ''."""
+    kept = ((segment, list(filter(keep, segment.partitions or [""]))) for segment in segments)
+    return [replace(segment, partitions=segment.partitions and parts) for segment, parts in kept if parts]
+
+
+def _overlapping(buckets: Collection[str]) -> Callable[[str], bool]:
+    """The test whether a bucket can share keys with these, which is when one's path begins the other's."""
+
+    def ancestry(bucket: str) -> set[str]:
+        return {bucket[:end] for end in range(len(bucket.rstrip("01")), len(bucket) + 1)}
+
+    own, above = set(buckets), set().union(*map(ancestry, buckets))
+    return lambda bucket: bucket in above or not own.isdisjoint(ancestry(bucket))
 
 
 def _ddl(rows: DataFrame) -> str:

@@ -17,7 +17,7 @@ from feedsift.sources.workbooks import parse_workbooks, sheet_rows, verdicts
 from feedsift.sources.zips import route_members, unpack_drops, unreadable_drops
 from feedsift.storage.scratch import materialize
 from feedsift.storage.store import Store, Table, Transaction
-from feedsift.streaming.runner import stream_into
+from feedsift.streaming.runner import SOURCE, consumed_sources, stream_into, with_source
 
 _WORKBOOK = [SYSTEM, "member_name", "content_md5"]
 _WORKBOOK_COLUMNS = "system_id bigint, member_name string, content_md5 string"
@@ -28,7 +28,10 @@ LANDED_WORKBOOKS = Table(
     f"{_WORKBOOK_COLUMNS}, times_dropped bigint, first_drop_id bigint, status string, data_rows bigint, reason string",
     key=tuple(_WORKBOOK),
 )
-LANDED_ROWS = Table("landed_rows", _WORKBOOK_COLUMNS)
+LANDED_ROWS = Table("landed_rows", _WORKBOOK_COLUMNS, merged=False)
+
+# Consumed files are listed by system, and unreadable drops belong to none.
+_NO_SYSTEM = -(2**63) + 1
 
 
 def land_drops(
@@ -44,9 +47,14 @@ def land_drops(
     corrected one under the same name is another workbook.
     """
 
+    def route(files: DataFrame) -> DataFrame:
+        unpacked = materialize(unpack_drops(files, SOURCE), store.spark)
+        unreadable = unpacked.where("reason IS NOT NULL").withColumn(SYSTEM, F.lit(_NO_SYSTEM))
+        return route_members(unpacked, systems).dropna(subset=SYSTEM).unionByName(unreadable, allowMissingColumns=True)
+
     def apply(transaction: Transaction, unpacked: DataFrame) -> None:
         known = transaction.read(LANDED_WORKBOOKS)
-        members = route_members(unpacked, systems).dropna(subset=SYSTEM).withColumn("content_md5", F.md5("file_bytes"))
+        members = unpacked.where("reason IS NULL").withColumn("content_md5", F.md5("file_bytes"))
         unseen = keep_last(members, _WORKBOOK, ["drop_id", "member_no"]).join(known, _WORKBOOK, "left_anti")
         parsed = materialize(parse_workbooks(spread(unseen.select(*_WORKBOOK, "file_bytes"), *_WORKBOOK), layout))
 
@@ -65,4 +73,4 @@ def land_drops(
             {LANDED_WORKBOOKS: workbooks, LANDED_ROWS: sheet_rows(parsed), REJECTED_DROPS: unreadable_drops(unpacked)}
         )
 
-    return stream_into(store, "drops", drops, unpack_drops, apply, every)
+    return stream_into(store, consumed_sources("drops"), with_source(drops), route, apply, every)

@@ -12,12 +12,12 @@ from feedsift.layout import ARRIVAL, BATCH, BUSINESS_KEY, CONTRACT_FEED, DATE, F
 from feedsift.matching.exact import best_match
 from feedsift.matching.spend import MATCH_KEY, as_queries, keyed_lines
 from feedsift.matching.strings import MATCH_COLUMNS, candidate_strings
-from feedsift.operators.archives import within_dates_of
+from feedsift.operators.archives import within_batches_of
 from feedsift.operators.joins import narrowed_to
 from feedsift.operators.ledger import ENTRY_KEY
 from feedsift.storage.scratch import materialize
 from feedsift.storage.store import Store, Table, Transaction
-from feedsift.streaming.runner import stream_into
+from feedsift.streaming.runner import SOURCE, consumed_sources, stream_into, with_source
 
 _SURVIVOR_DETAILS = ("price", "vendor_part_no", "maintenance_type")
 
@@ -27,6 +27,7 @@ SURVIVORS = Table(
     "price string, vendor_part_no string, maintenance_type string, rows_seen bigint",
     partition_by=BATCH,
     key=(*BATCH, BUSINESS_KEY),
+    merged=False,
 )
 ANNOUNCEMENTS = Table("announcements", f"system_id bigint, {FINGERPRINT} string")
 KEY_MATCHES = Table(
@@ -38,7 +39,6 @@ KEY_MATCHES = Table(
 FILE_ARRIVALS = Table(
     "file_arrivals",
     "system_id bigint, delivery_day date, file_name string, processing_date string, row_count bigint",
-    key=(SYSTEM, "delivery_day", "file_name", DATE),
 )
 DELIVERY_DAYS = Table(
     "delivery_days",
@@ -53,21 +53,17 @@ def keep_survivors(
 ) -> StreamingQuery:
     """Keep ``SURVIVORS`` current: each batch's last row per business key, and how many rows the key has had."""
 
-    def last_of(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*SURVIVORS.key)
-            .agg(F.max(F.struct(ROW_ID, *_SURVIVOR_DETAILS)).alias("last"), F.sum("rows_seen").alias("rows_seen"))
-            .select(*SURVIVORS.key, "last.*", "rows_seen")
-        )
-
-    def apply(transaction: Transaction, arrived: DataFrame) -> None:
+    def apply(transaction: Transaction, rows: DataFrame) -> None:
         if transaction.has(SURVIVORS):
-            stored = within_dates_of(transaction.read(SURVIVORS), arrived)
-            arrived = last_of(arrived.unionByName(stored.join(arrived, list(SURVIVORS.key), "left_semi")))
-        transaction.write(SURVIVORS, arrived)
+            stored = within_batches_of(transaction.read(SURVIVORS), rows)
+            rows = rows.unionByName(narrowed_to(stored, rows, SURVIVORS.key))
+        last = F.max(F.struct(ROW_ID, *_SURVIVOR_DETAILS)).alias("last")
+        survivors = rows.groupBy(*SURVIVORS.key).agg(last, F.sum("rows_seen").alias("rows_seen"))
+        transaction.write(SURVIVORS, survivors.select(*SURVIVORS.key, "last.*", "rows_seen"))
 
-    keyed = with_business_key(feed, layout).selectExpr(*SURVIVORS.key, ROW_ID, *_SURVIVOR_DETAILS, "1L AS rows_seen")
-    return stream_into(store, "survivors", keyed, last_of, apply, every)
+    columns = (*SURVIVORS.key, ROW_ID, *_SURVIVOR_DETAILS, "1L AS rows_seen", SOURCE)
+    keyed = with_business_key(with_source(feed), layout).selectExpr(*columns)
+    return stream_into(store, consumed_sources(SURVIVORS.name), keyed, lambda rows: rows, apply, every)
 
 
 def announce_new_content(
@@ -77,10 +73,10 @@ def announce_new_content(
 
     def apply(transaction: Transaction, arrived: DataFrame) -> None:
         seen = narrowed_to(ledger.select(*ENTRY_KEY).unionByName(transaction.read(ANNOUNCEMENTS)), arrived, ENTRY_KEY)
-        transaction.write(ANNOUNCEMENTS, arrived.join(seen, list(ENTRY_KEY), "left_anti"))
+        transaction.write(ANNOUNCEMENTS, arrived.distinct().join(seen, list(ENTRY_KEY), "left_anti"))
 
-    fingerprints = with_fingerprint(feed, layout).select(*ENTRY_KEY)
-    return stream_into(store, "announcements", fingerprints, lambda rows: rows.distinct(), apply, every)
+    fingerprints = with_fingerprint(with_source(feed), layout).select(*ENTRY_KEY, SOURCE)
+    return stream_into(store, consumed_sources(ANNOUNCEMENTS.name), fingerprints, lambda r: r.distinct(), apply, every)
 
 
 def match_arriving_keys(store: Store, feed: DataFrame, spend: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -88,27 +84,32 @@ def match_arriving_keys(store: Store, feed: DataFrame, spend: DataFrame, every:
     candidates = materialize(candidate_strings(spend))
 
     def count_keys(lines: DataFrame) -> DataFrame:
-        return lines.groupBy(MATCH_KEY).agg(F.count("*").alias("arrived"))
+        return lines.groupBy(MATCH_KEY, SOURCE).count()
 
-    def apply(transaction: Transaction, keys: DataFrame) -> None:
-        keys = materialize(keys.join(narrowed_to(transaction.read(KEY_MATCHES), keys, [MATCH_KEY]), MATCH_KEY, "left"))
+    def apply(transaction: Transaction, counts: DataFrame) -> None:
+        stored = narrowed_to(transaction.read(KEY_MATCHES), counts, [MATCH_KEY])
+        arrived = counts.groupBy(MATCH_KEY).agg(F.sum("count").alias("arrived"))
+        keys = materialize(arrived.join(stored, MATCH_KEY, "left"))
         changes = keys.where("line_rows IS NOT NULL").selectExpr(MATCH_KEY, "line_rows + arrived", *MATCH_COLUMNS)
         unseen = as_queries(keys.where("line_rows IS NULL").select(MATCH_KEY, "arrived"))
         if not unseen.isEmpty():
             changes = changes.union(best_match(unseen, candidates).select(MATCH_KEY, "arrived", *MATCH_COLUMNS))
         transaction.write(KEY_MATCHES, changes.toDF(MATCH_KEY, "line_rows", *MATCH_COLUMNS))
 
-    return stream_into(store, "key_matches", keyed_lines(feed).select(MATCH_KEY), count_keys, apply, every)
+    lines = keyed_lines(with_source(feed)).select(MATCH_KEY, SOURCE)
+    return stream_into(store, consumed_sources(KEY_MATCHES.name, by_system=False), lines, count_keys, apply, every)
 
 
 def monitor_deliveries(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``DELIVERY_DAYS`` current: volume, impossible dates, and rows that came over a day after their date.
 
-    A streaming aggregation counts the rows per file. Its state has one row per file, so it needs no watermark,
-    which would drop the very rows that the monitor is there to show.
+    There is no watermark, which would drop the very rows that the monitor is there to show.
     """
     lag = F.datediff("delivery_day", calendar_date(DATE))
 
+    def count_rows(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
+
     def apply(transaction: Transaction, files: DataFrame) -> None:
         transaction.write(FILE_ARRIVALS, files)
         days = (
@@ -126,9 +127,5 @@ def monitor_deliveries(store: Store, feed: DataFrame, every: str | None = None)
         )
         transaction.write(DELIVERY_DAYS, days)
 
-    counts = (
-        feed.withColumn("delivery_day", F.to_date(ARRIVAL))
-        .groupBy(*FILE_ARRIVALS.key)
-        .agg(F.count("*").alias("row_count"))
-    )
-    return stream_into(store, "delivery_days", counts, lambda files: files, apply, every, output_mode="update")
+    arrivals = with_source(feed).select(SYSTEM, F.to_date(ARRIVAL).alias("delivery_day"), "file_name", DATE, SOURCE)
+    return stream_into(store, consumed_sources(DELIVERY_DAYS.name), arrivals, count_rows, apply, every)

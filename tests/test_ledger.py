@@ -13,7 +13,13 @@ from feedsift.layout import CONTRACT_FEED
 from feedsift.operators import sketches
 from feedsift.operators.ledger import changed_entries, trace_sightings
 from feedsift.operators.reconciliation import compare_counts
-from feedsift.plans.history import migrate_ledger, rebuild_ledger, switch_to_migrated_ledger, upsert_ledger
+from feedsift.plans.history import (
+    migrate_ledger,
+    rebuild_ledger,
+    screen_fingerprints,
+    switch_to_migrated_ledger,
+    upsert_ledger,
+)
 from feedsift.plans.state import LEDGER
 from feedsift.queries import history
 from feedsift.queries import sql_parts as sql
@@ -116,6 +122,18 @@ def test_prefilter_on_the_generated_ledger(spark, data_dir):
     assert sum(screened[pair] for pair in sent - held) <= 0.01 * len(sent - held)
 
 
+def test_the_stored_filter_is_reused_and_extended_by_upserts(spark, store):
+    def maybe_seen(rows):
+        return screen_fingerprints(store, rows).where("maybe_seen").count()
+
+    spans = [(0, 2_000), (2_000, 2_300, "id % 3")]
+    early, late = (numbered_entries(spark, *span).selectExpr("*", "'1' AS processing_date") for span in spans)
+    upsert_ledger(store, early)
+    assert maybe_seen(early) == 2_000 and maybe_seen(late) < 5 and store.versions() == [1, 2]
+    upsert_ledger(store, late.union(early))
+    assert maybe_seen(early.union(late)) == store.read(LEDGER).count() == 2_300 and store.versions() == [1, 2, 3]
+
+
 def test_growth_estimates_are_close_and_ignore_repeats(spark):
     ledger = numbered_entries(spark, 0, 50_000, "1")
     rows = numbered_entries(spark, 40_000, 100_000, "1").withColumn(

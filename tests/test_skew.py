@@ -6,12 +6,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feedsift.limits import KEY_FILTER_WORDS
+from feedsift.operators.archives import within_batches_of
 from feedsift.operators.components import connected_components
-from feedsift.operators.joins import TILE, bucket_join, lookup_join, narrowed_to, tile_buckets
+from feedsift.operators.joins import TILE, bucket_join, lookup_join, narrowed_to, tile_buckets, without_keys
 from feedsift.operators.ordering import with_part_number, with_position
+from feedsift.operators.reconciliation import compare_counts
 from feedsift.operators.spreading import cluster_evenly
+from feedsift.plans.history import upsert_ledger
 from feedsift.plans.state import LEDGER, RAW_ARCHIVE, merge_into_archive
-from feedsift.queries import history, records, spend, vectors
+from feedsift.queries import history, records, runs, spend, vectors
+from feedsift.storage.store import Store
 from tests.building import table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -60,15 +65,43 @@ def test_only_a_measured_lookup_is_broadcast(spark, skewed):
     assert "Broadcast" not in plan(lookup_join(skewed, wide, ["key"]))
 
 
-def test_a_small_batch_narrows_the_stored_ledger_before_any_shuffle(spark, store):
-    for day in "12":
-        entries = table(spark, LEDGER.empty_schema, [(1, str(number), "1", None, day) for number in range(50)])
-        transaction = store.begin()
-        transaction.write(LEDGER, entries)
-        transaction.commit("test")
-    narrowed = narrowed_to(store.read(LEDGER), entries.where("hash_key_historical = '7'"), LEDGER.key)
-    assert plan(narrowed).index("Exchange hashpartitioning") < plan(narrowed).index("BroadcastHashJoin")
-    assert rows_of(narrowed) == [(1, "7", "1", None, "2")]
+def shuffled_rows(spark):
+    """The rows that the stages so far have written to shuffles, by stage."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList())
+    newest = (stages.apply(index) for index in range(min(stages.size(), 150)))
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in newest}
+
+
+@pytest.mark.parametrize("broadcast_bound", ["32m", "-1"])
+def test_upsert_and_validation_shuffle_the_batch_and_not_the_ledger(spark, tmp_path, broadcast_bound):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bound)
+    store = Store(session, str(tmp_path))
+
+    def sightings(start, end, day):
+        columns = ("id % 3 AS system_id", f"'{day}' AS processing_date", "string(id) AS hash_key_historical")
+        return session.range(start, end).selectExpr(*columns)
+
+    upsert_ledger(store, sightings(0, 100_000, "1"))
+    upsert_ledger(store, sightings(90_000, 200_000, "2"))
+    last_stage = max(shuffled_rows(spark))
+    upsert_ledger(store, sightings(199_900, 200_100, "3"))
+    counts = compare_counts(store.read(LEDGER).limit(0), store.read(LEDGER), store.read(RAW_ARCHIVE))
+    assert sum(row.ledger_count for row in counts.collect()) == 200_100
+    assert 0 < sum(rows for stage, rows in shuffled_rows(spark).items() if stage > last_stage) < 2_000
+    assert store.read(LEDGER).where("last_date_str = '2' AND recent_date_str = '3'").count() == 100
+
+
+def test_an_overfull_key_filter_loses_nothing(spark):
+    session = spark.newSession()
+    session.conf.set(KEY_FILTER_WORDS.key, 8)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored, keys = session.range(5_000), session.range(0, 5_000, 50).selectExpr("int(id) AS id")
+    assert set(rows_of(keys)) < set(rows_of(narrowed_to(stored, keys, ["id"]))) < set(rows_of(stored))
+    assert_same_rows(without_keys(stored, keys, ["id"]), stored.where("id % 50 != 0"))
 
 
 def test_crowded_buckets_are_tiled_and_every_pair_meets_once(spark, tiny_limits):
@@ -92,8 +125,9 @@ def test_components_of_a_long_chain_and_a_hub(spark, any_limits):
     assert sorted(rows_of(spans)) == [(-3, -2, 2), (-1, -1, 1), (0, 150, 151), (1000, 1099, 100)]
 
 
-def test_keeping_the_last_row_is_one_shuffle_with_map_side_trimming(spark, data_dir):
-    shape = plan(records.daily_keep_last(spark, data_dir))
+@pytest.mark.parametrize("query", [records.daily_keep_last, runs.publish_projection])
+def test_keeping_the_last_row_is_one_shuffle_with_map_side_trimming(spark, data_dir, query):
+    shape = plan(query(spark, data_dir))
     assert shape.count("Exchange") == 1 and "row_number(), 1, Partial" in shape
 
 
@@ -116,8 +150,13 @@ def test_the_exact_vector_search_never_forms_pairs_as_rows(spark, data_dir):
     assert "Join" not in shape and "Cartesian" not in shape and "Window" not in shape
 
 
-def test_reading_one_date_of_an_archive_prunes_the_others(spark, store):
-    rows = table(spark, f"{RAW_ARCHIVE.empty_schema}, price string", [(1, "20250401", 0), (1, "20250402", 0)])
+def test_a_batch_reads_only_its_own_partitions_even_with_an_odd_date(spark, store, tmp_path):
+    days = ("03052025", "20250310", "20250312")
+    rows = table(spark, f"{RAW_ARCHIVE.empty_schema}, price string", [(s, day, 0) for s in (1, 2) for day in days])
     merge_into_archive(store, RAW_ARCHIVE, rows)
-    shape = plan(store.read(RAW_ARCHIVE).where("processing_date = '20250402'"))
-    assert "20250402" in shape.partition("PartitionFilters")[2].partition("]")[0]
+    wanted = [(1, "03052025", 0, None), (2, "20250312", 0, None)]
+    for file in tmp_path.rglob("*.parquet"):
+        if not any(f"system_id={system}/processing_date={day}" in str(file) for system, day, *_ in wanted):
+            # Deliberately damaged, so that reading it would fail.
+            file.write_bytes(b"made up for the test")
+    assert_same_rows(within_batches_of(store.read(RAW_ARCHIVE), table(spark, RAW_ARCHIVE.empty_schema, wanted)), wanted)

@@ -10,10 +10,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from feedsift.limits import KEY_BUCKET_BYTES
 from feedsift.plans.state import DEDUPED_ARCHIVE, RAW_ARCHIVE, append_once, load_archive, merge_into_archive
+from feedsift.storage import store as store_module
 from feedsift.storage.filesystem import safe_name
-from feedsift.storage.scratch import materialize, scratch_scope, shared_folder
-from feedsift.storage.store import SEGMENTS_PER_LEVEL, ConcurrentCommitError, Table
+from feedsift.storage.scratch import in_own_scope, materialize, scratch_scope, shared_folder
+from feedsift.storage.sizes import is_within, row_count
+from feedsift.storage.store import ConcurrentCommitError, Table
 from tests.building import table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -43,18 +46,32 @@ def test_writes_are_invisible_until_committed(spark, store):
         stopped.commit("too late")
 
 
-def test_segments_are_merged_without_changing_the_table(store):
-    for value in range(SEGMENTS_PER_LEVEL + 1):
+def test_many_segments_are_rewritten_without_changing_the_table(store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_SEGMENTS", 2)
+    for value in range(4):
         commit(store, (1, "same", value), (2, str(value), value))
-    assert [segment.level for segment in store.commit_at().tables["keyed"]] == [1, 0]
-    assert store.read(LOG).count() == 2 * (value + 1)
-    assert_same_rows(store.read(KEYED), [(1, "same", value), *((2, str(v), v) for v in range(value + 1))])
+    assert len(store.commit_at().tables["log"]) == 2 and store.read(LOG).count() == 8
+    assert_same_rows(store.read(KEYED), [(1, "same", 3), *((2, str(value), value) for value in range(4))])
+
+
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(KEY_BUCKET_BYTES.key, 5_000)
+    store = store_module.Store(session, str(tmp_path))
+    commit(store, *((1, str(key), 0) for key in range(2_000)), (2, "other", 0))
+    commit(store, (1, "7", 1))
+    before = set(store.read(KEYED).inputFiles())
+    commit(store, (1, "8", 2))
+    replaced = {Path(file).parent.name for file in before - set(store.read(KEYED).inputFiles())}
+    assert len(replaced) == 1 < len({Path(file).parent.name for file in before}) - 1
+    assert_same_rows(store.read(KEYED).where("value > 0"), [(1, "7", 1), (1, "8", 2)])
+    assert store.read(KEYED).count() == 2_001
 
 
 def test_one_system_can_be_restored_alone(store):
     good = commit(store, (1, "a", 1), (2, "a", 1))
     bad = commit(store, (1, "a", 2), (1, "b", 2), (2, "a", 2))
-    store.restore(good, systems=[1])
+    assert store.restore(good, systems=[1]) == store.restore(good, systems=[1]) == bad + 1
     assert_same_rows(store.read(KEYED), [(1, "a", 1), (2, "a", 2)])
     assert_same_rows(store.read(LOG), [(1, "a", 1), (2, "a", 1), (2, "a", 2)])
     commit(store, (1, "a", 3))
@@ -108,6 +125,26 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spar
     assert lasting.count() == 3
 
 
+def test_a_job_in_its_own_scope_leaves_only_its_result(spark):
+    steps = []
+
+    def job():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert in_own_scope(spark, job).count() == 2
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file://")).exists()
+
+
+def test_a_small_table_is_measured_in_one_job(spark):
+    stored = materialize(spark.range(100).selectExpr("id", "repeat('x', 1000) AS `long.text`"))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = max(jobs())
+    assert row_count(stored) == 100 and is_within(stored.select("id"), 2_400) and not is_within(stored, 100_000)
+    assert max(jobs()) <= latest + 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
