@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 OUTPUT_FORMATS = ("csv", "xlsx", "parquet")
 MATCHERS = ("exact", "vector")
+# The ways to read typed cells that ``feedsift.sources.cell_text`` describes, the default first.
+CELL_TEXTS = ("canonical", "stored")
 
 # Systems are configuration and become literals in plans, so their number is checked on loading.
 MAX_SYSTEMS = 10_000
@@ -33,7 +35,8 @@ class MatchOptions:
         tolerance: allowed difference in length, as a fraction of the query's length.
         min_length: keys with a shorter cleaned form never match. At 0, a blank key matches mere punctuation.
         matcher: ``exact`` finds the true best match; ``vector`` verifies only the nearest string vectors.
-        top_k: candidates that the vector matcher verifies per query.
+        neighbours: nearest vectors that the vector matcher re-ranks per query.
+        top_k: how many of those it then verifies.
         vector_dim: size of the vector matcher's string vectors.
         formula: the vector matcher's re-ranking formula.
     """
@@ -42,6 +45,7 @@ class MatchOptions:
     tolerance: float = 0.25
     min_length: int = 0
     matcher: str = "exact"
+    neighbours: int = 75
     top_k: int = 10
     vector_dim: int = 16
     formula: str = "corrected"
@@ -72,6 +76,11 @@ class System:
     matching: MatchOptions = MatchOptions()
     vendor_master_file: str | None = None
     spend_file: str | None = None
+    cell_text: str = CELL_TEXTS[0]
+
+    def __post_init__(self) -> None:
+        if self.cell_text not in CELL_TEXTS:
+            raise ValueError(f"{self} has the unknown cell_text {self.cell_text!r}; choose one of {CELL_TEXTS}")
 
     def __str__(self) -> str:
         return f"{self.domain}/{self.name}"
@@ -95,7 +104,6 @@ class Config:
     output_folder: str = "output_files"
     state_folder: str = "db_files"
     drop_folder: str = "daily_zipped"
-    cell_text: str = "stored"
 
 
 def system_ids(systems: Sequence[System]) -> list[int]:
@@ -142,7 +150,7 @@ def load_config(path: str | Path) -> Config:
     sections = json.loads(Path(path).read_text(encoding="utf-8"))
     shared = sections.pop("global", {})
     systems = tuple(
-        _system_from_json(domain, name, entry)
+        _system_from_json(domain, name, {"cell_text": shared.get("cell_text", System.cell_text), **entry})
         for domain, entries in sections.items()
         for name, entry in entries.items()
     )
@@ -158,7 +166,6 @@ def load_config(path: str | Path) -> Config:
         output_folder=folders.get("output_files", Config.output_folder),
         state_folder=folders.get("db_files", Config.state_folder),
         drop_folder=folders.get("daily_zipped", Config.drop_folder),
-        cell_text=shared.get("cell_text", Config.cell_text),
     )
 
 
@@ -183,12 +190,14 @@ def _system_from_json(domain: str, name: str, entry: Mapping[str, Any]) -> Syste
             tolerance=fuzzy.get("length_tolerance"),
             min_length=fuzzy.get("min_length"),
             matcher=fuzzy.get("matcher"),
+            neighbours=fuzzy.get("neighbours"),
             top_k=fuzzy.get("top_k", fuzzy.get("faiss_k")),
             vector_dim=fuzzy.get("vector_dim", fuzzy.get("faiss_dim")),
             formula=fuzzy.get("formula"),
         ),
         vendor_master_file=lookup_file(enrichment, "vendor_master"),
         spend_file=lookup_file(spending, "spending_data"),
+        cell_text=entry["cell_text"],
     )
 
 

@@ -61,7 +61,6 @@ def run_installation(spark: SparkSession, config: Config, base: str, selected: S
             setup,
             BundleTarget(base, config.output_folder),
             routing=config.systems,
-            cell_text=config.cell_text,
         )
 
     return run_systems(store, selected, job)

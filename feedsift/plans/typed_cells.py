@@ -5,32 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.config import CELL_TEXTS, system_ids
 from feedsift.functions.digests import with_fingerprint
-from feedsift.layout import CONTRACT_FEED, SYSTEM, FeedLayout
+from feedsift.layout import SYSTEM
 from feedsift.operators.dedup import first_rows
-from feedsift.operators.joins import lookup_join
+from feedsift.operators.enrichment import FILLED_COLUMNS, backfill
+from feedsift.operators.joins import lookup_join, narrowed_to
 from feedsift.operators.ledger import ENTRY_KEY
-from feedsift.sources.cell_text import CONVENTIONS
-from feedsift.sources.workbooks import parse_workbooks, sheet_rows
+from feedsift.plans.sifting import Setup
+from feedsift.sources.workbooks import both_readings
 from feedsift.storage.scratch import materialize
 
+_ROW = ("file_id", "sheet_row")
 
-def read_like_the_ledger(files: DataFrame, ledger: DataFrame, layout: FeedLayout = CONTRACT_FEED) -> DataFrame:
+
+def read_like_the_ledger(files: DataFrame, ledger: DataFrame, setup: Setup) -> DataFrame:
     """The rows of each system's workbooks, read under the convention that its ledger recognises most rows of.
 
-    Most content recurs from day to day, so the right convention finds far more known fingerprints than a wrong
-    one. Where the ledger cannot tell, the stored text is kept.
+    Most content recurs from day to day, so the right convention finds far more known fingerprints than the wrong
+    one. Rows are fingerprinted after filling, as in the daily run. Where the ledger cannot tell, the text is canonical.
 
     Returns:
-        The rows with the chosen ``cell_text``, their fingerprint, and ``in_ledger``.
+        The rows as delivered, with the ``cell_text`` to configure for their system, their fingerprint and ``in_ledger``.
     """
-    conventions = F.lit(list(CONVENTIONS))
-    readings = sheet_rows(parse_workbooks(files.withColumn("cell_text", F.explode(conventions)), layout))
-    rows = materialize(with_fingerprint(readings, layout))
-    row_key = ["file_id", "sheet_row"]
-    entries = ledger.select(*ENTRY_KEY, F.lit(True).alias("in_ledger"))
-    checked = lookup_join(rows, entries, ENTRY_KEY, spread_by=row_key).fillna(False, ["in_ledger"])
+    rows = both_readings(files, setup.layout).withColumn("delivered", F.struct(*FILLED_COLUMNS))
+    if enriching := [system for system in setup.systems if system.enrichment_enabled]:
+        rows = backfill(rows, setup.vendor_master, F.col(SYSTEM).isin(system_ids(enriching)), _ROW)
+    unfilled = {column: F.col("delivered")[column] for column in FILLED_COLUMNS}
+    rows = materialize(with_fingerprint(rows, setup.layout).withColumns(unfilled).drop("delivered", "enriched"))
+
+    entries = materialize(narrowed_to(ledger, rows, ENTRY_KEY).select(*ENTRY_KEY, F.lit(True).alias("in_ledger")))
+    checked = lookup_join(rows, entries, ENTRY_KEY, spread_by=_ROW).fillna(False, ["in_ledger"])
     votes = checked.groupBy(SYSTEM, "cell_text").agg(F.count_if("in_ledger").alias("known"))
-    chosen = first_rows(votes, [SYSTEM], [F.desc("known"), F.array_position(conventions, F.col("cell_text"))], 1)
-    winners = lookup_join(checked, materialize(chosen), [SYSTEM, "cell_text"], "left_semi", row_key)
+    chosen = first_rows(votes, [SYSTEM], [F.desc("known"), F.col("cell_text") != CELL_TEXTS[0]], 1)
+    winners = lookup_join(checked, materialize(chosen), [SYSTEM, "cell_text"], "left_semi", _ROW)
     return winners.select(*rows.columns, "in_ledger")

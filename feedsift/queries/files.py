@@ -77,9 +77,12 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_typed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks' rows with numbers, dates and booleans spelled the way each system's ledger knows them."""
-    files = workbooks.dated_workbooks(_inbox(spark, data_dir))
-    rows = read_like_the_ledger(files, inputs.ledger(spark, data_dir))
-    return rows.select(*_SHEET_ROW, "cell_text", FINGERPRINT, "in_ledger")
+    plain, typed = (
+        _inbox(spark, data_dir, name).withColumn("inbox", F.lit(name)) for name in ("inbox_files", "typed_workbooks")
+    )
+    files = workbooks.dated_workbooks(plain.union(typed))
+    rows = read_like_the_ledger(files, inputs.ledger(spark, data_dir), inputs.setup_without_spend(spark, data_dir))
+    return rows.select("inbox", *_SHEET_ROW, "cell_text", FINGERPRINT, "in_ledger")
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +96,8 @@ def lookup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_lookups(files, SPEND_HEADERS).select("lookup_id", "row_no", "status", "vpn")
 
 
-def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_table(spark, data_dir, "inbox_files").select("file_id", SYSTEM, "file_name", "file_bytes")
+def _inbox(spark: SparkSession, data_dir: str, name: str = "inbox_files") -> DataFrame:
+    files = read_table(spark, data_dir, name).select("file_id", SYSTEM, "file_name", "file_bytes")
     return spread_scan(files, "file_id")
 
 

@@ -12,8 +12,10 @@ from feedsift.matching.neighbours import vector_index
 from feedsift.matching.strings import candidate_strings, query_strings
 from feedsift.plans.sifting import Setup
 from feedsift.plans.state import import_state
+from feedsift.sinks.bundles import BundleTarget
 from feedsift.sources.tables import read_table, table_path
 from feedsift.storage.scratch import materialize_all, scratch_path
+from feedsift.storage.sizes import row_count
 from feedsift.storage.store import Store
 
 
@@ -48,6 +50,15 @@ def setup_without_spend(spark: SparkSession, data_dir: str) -> Setup:
     return Setup(unmatched, read_table(spark, data_dir, "vendor_master"))
 
 
+def reading_stored_text(setup: Setup) -> Setup:
+    """The setup for inboxes whose ledgers know number cells by their stored digits."""
+    return replace(setup, systems=[replace(system, cell_text="stored") for system in setup.systems])
+
+
+def bundle_target(spark: SparkSession) -> BundleTarget:
+    return BundleTarget(scratch_path(spark, "bundles"))
+
+
 def part_numbers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The vendors' part numbers on contracts as queries, and the invoiced ones as candidates."""
     return materialize_all(
@@ -61,6 +72,12 @@ def indexed_part_numbers(spark: SparkSession, data_dir: str, dim: int) -> list[D
     return materialize_all(query_strings(feed(spark, data_dir), "vendor_part_no"), index)
 
 
+def reranked_neighbours(index: DataFrame) -> int:
+    """How many neighbours the ready-made vector reports re-rank, which by their definition depends on the index."""
+    size = row_count(index)
+    return 40 if size <= 1_000 else 30 if size <= 10_000 else 75
+
+
 def empty_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "store"))
 

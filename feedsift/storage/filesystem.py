@@ -77,11 +77,19 @@ def safe_name(name: str) -> str:
     return re.sub(r"^\.|[%/\\:\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", name) or "%"
 
 
-def list_in_task(folder: str) -> list[tuple[str, arrow_fs.FileInfo]]:
-    """Path and details of the files directly in a folder, hidden ones aside, listed from inside a task."""
+def list_in_task(folder: str, recursive: bool = False) -> list[tuple[str, arrow_fs.FileInfo]]:
+    """Path and details of the files in a folder, in order and hidden ones aside. Tasks can call this too."""
     filesystem, location = _task_filesystem(folder)
-    entries = filesystem.get_file_info(arrow_fs.FileSelector(location, allow_not_found=True))
-    return [(f"{folder}/{e.base_name}", e) for e in entries if e.is_file and not e.base_name.startswith(".")]
+    entries = filesystem.get_file_info(arrow_fs.FileSelector(location, allow_not_found=True, recursive=recursive))
+    files = sorted((e for e in entries if e.is_file and not e.base_name.startswith(".")), key=lambda e: e.path)
+    return [(folder + file.path.removeprefix(location), file) for file in files]
+
+
+def put_in_place(draft: str, path: str) -> None:
+    """Give a finished file its final name, under which it takes the place of any earlier version."""
+    filesystem, location = _task_filesystem(path)
+    filesystem.create_dir(posixpath.dirname(location))
+    filesystem.move(_task_filesystem(draft)[1], location)
 
 
 def read_in_task(path: str) -> bytes:

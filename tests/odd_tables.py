@@ -34,6 +34,7 @@ SCHEMAS = {
     "raw_archive": _ARCHIVE,
     "deduped_archive": _ARCHIVE,
     "inbox_files": "file_id bigint, system_id bigint, file_name string, file_bytes binary",
+    "typed_workbooks": "file_id bigint, system_id bigint, file_name string, file_bytes binary",
     "zip_drops": "drop_id bigint, zip_name string, file_bytes binary",
     "lookup_files": "lookup_id bigint, file_name string, file_bytes binary",
 }
@@ -105,6 +106,7 @@ def _rows() -> dict[str, list]:
         "raw_archive": archive,
         "deduped_archive": archive + archive[40:50],
         "inbox_files": [(1, 1, "20250311.xlsx", extract(line())), (2, 99, "20250311.xlsx", b"")],
+        "typed_workbooks": [(1, 1, "20250311.xlsx", extract(line(price="<c><v>1E+0</v></c>")))],
         "zip_drops": [(1, "a.zip", zipped({"s1_contract_20250311.xlsx": extract(line())})), (2, "b.zip", b"")],
         "lookup_files": [(1, "a.csv", b"VPN\n1\n")],
     }

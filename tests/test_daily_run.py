@@ -19,6 +19,7 @@ from feedsift.config import MatchOptions, System, load_config, select_systems
 from feedsift.layout import CONTRACT_FEED
 from feedsift.plans import daily_run, state
 from feedsift.plans.daily_run import run_feed
+from feedsift.plans.file_run import run_files
 from feedsift.plans.installation import import_installation, open_store
 from feedsift.plans.multi_system import run_systems
 from feedsift.plans.sifting import Setup, Sifting
@@ -26,10 +27,12 @@ from feedsift.queries import runs
 from feedsift.schemas import MissingColumnsError
 from feedsift.sinks.bundles import BundleTarget
 from tests import brute_force
-from tests.building import HEADERS, extract, feed, line, table, workbook, zipped
+from tests.building import HEADERS, arrow_table, extract, feed, line, table, workbook, zipped
 from tests.comparing import assert_same_rows, records, rows_of
+from tests.odd_tables import SCHEMAS, write_tables
 
 NORTH = System(1, "contracts", "North")
+INBOX = SCHEMAS["inbox_files"]
 
 
 def items(store, stored):
@@ -58,7 +61,6 @@ def test_state_carries_from_run_to_run(spark, store):
         assert digests.isdisjoint(store.read(state.OUTPUTS[kind]).columns)
 
 
-@pytest.mark.slow
 def test_a_failed_delivery_commits_nothing_and_the_retry_loses_nothing(spark, store, tmp_path, monkeypatch):
     def full_disk(*_):
         raise OSError("no space left")
@@ -185,6 +187,41 @@ def test_the_command_line_from_folders_to_bundles(spark, installation, capsys):
     assert items(store, state.DEDUPED_ARCHIVE) == ["S0"]
 
 
+def test_a_workbook_resent_under_another_name_is_a_replay(spark, store, tmp_path):
+    def pick_up(number, name):
+        dated = line("A", start_date='<c t="d"><v>2025-03-01</v></c>')
+        inbox = table(spark, INBOX, [(number, 1, name, extract(dated, line("B")))])
+        report = run_files(store, None, inbox, Setup([NORTH]), BundleTarget(str(tmp_path / "out")))
+        return rows_of(report["run_id", "is_replay", "files_read", "total_rows", "new_rows"])
+
+    assert pick_up(1, "a_20250402.xlsx") == [(0, False, 1, 2, 2)]
+    assert pick_up(2, "again_20250402.xlsx") == [(0, True, 1, 2, 0)]
+    assert_same_rows(store.read(state.RAW_ARCHIVE)["item_id", "start_date"], [("A", "2025-03-01 00:00:00"), ("B", None)])
+    assert len(list(tmp_path.rglob("*.zip"))) == 1 and store.read(state.CONSUMED_FILES).count() == 2
+
+
+def test_one_system_rolls_back_while_the_other_keeps_its_state(spark, tmp_path):
+    days, folder = ("20250314", "20250315", "20250316"), write_tables(tmp_path, with_rows=False)
+    content = {
+        "source_systems": [(system, "d", f"S{system}", "", "csv") for system in (2, 1)],
+        "inbox_files": [(s * int(day), s, f"{day}.xlsx", extract(line(), line())) for s in (1, 2) for day in days],
+    }
+    for name, rows in content.items():
+        parquet.write_table(arrow_table(SCHEMAS[name], rows), tmp_path / f"{name}.parquet")
+    no_dates, entry = (None, None, None), brute_force.fingerprint(line())
+    assert_same_rows(
+        runs.system_rollback(spark, folder),
+        [
+            (1, "ledger", entry, days[0], None, days[0], None),
+            (2, "ledger", entry, *days, None),
+            *((system, "deduped_archive", days[0], *no_dates, 1) for system in (1, 2)),
+            *((1 + (n > 0), "raw_archive", day, *no_dates, 1) for n, day in enumerate([days[0], *days])),
+            *((1 + (n > 0), "consumed_file", f"{day}.xlsx", *no_dates, None) for n, day in enumerate([days[0], *days])),
+            *((1, "waiting_file", f"{day}.xlsx", *no_dates, None) for day in days[1:]),
+        ],
+    )
+
+
 def test_single_machine_state_is_taken_over(spark, installation):
     folder = installation / "contracts/db_files/North"
     folder.mkdir(parents=True)

@@ -19,8 +19,8 @@ from feedsift.limits import ROWS_PER_TASK
 from feedsift.operators.archives import compact_sorted
 from feedsift.plans.sifting import Setup, Sifting
 from feedsift.queries import archives
-from feedsift.sinks import exports
-from feedsift.sinks.bundles import BundleTarget, delivered_outputs, write_bundles
+from feedsift.sinks.bundles import BundleTarget, write_bundles
+from feedsift.sinks.exports import Export
 from feedsift.sinks.formats import write_workbook
 from feedsift.sources.xlsx import first_sheet_rows
 from feedsift.storage.filesystem import create_in_task
@@ -71,9 +71,10 @@ def test_the_shares_of_a_workbook_add_up(shares):
 
 def test_a_long_batch_fills_further_workbooks_in_turn(spark, tmp_path):
     rows = table(spark, BATCHED, [(1, "0401", 10 - n, f"note {n}") for n in range(5)] + [(2, "0401", 1, "other")])
-    books = exports.export_workbooks(rows, str(tmp_path / "out"), {"note": "Note"}, rows_per_workbook=2)
+    export = Export(spark, str(tmp_path / "out"))
+    export.write_workbooks(rows, {"note": "Note"}, rows_per_workbook=2)
     assert_same_rows(
-        exports.read_workbook_export(books, {"note": "Note"}),
+        export.read_workbooks({"note": "Note"}),
         [(1, "0401", 1 + n // 2, 2 + n % 2, f"note {4 - n}") for n in range(5)] + [(2, "0401", 1, 2, "other")],
     )
 
@@ -90,19 +91,34 @@ def test_the_generated_feed_survives_workbooks(spark, data_dir):
 
 def test_csv_quotes_every_field(spark, tmp_path):
     rows = table(spark, BATCHED, [(1, "0401", 1, ' a "b" \\ '), (1, "0401", 2, None)]).coalesce(1)
-    exports.export_csv(rows, str(tmp_path / "out"))
+    Export(spark, str(tmp_path / "out")).write_csv(rows)
     (file,) = tmp_path.glob("out/system_id=1/processing_date=0401/*.csv")
     assert file.read_text() == '"row_id","note"\n"1"," a ""b"" \\ "\n"2",""\n'
 
 
-def test_a_parquet_batch_replaces_only_itself(spark, tmp_path):
-    first = table(spark, BATCHED, [(1, "0401", 1, "old"), (1, "0401", 2, "old"), (1, "0402", 3, "")])
-    export = exports.ParquetExport(spark, str(tmp_path / "out"), first.schema)
-    export.write(first)
-    export.write(table(spark, BATCHED, [(1, "0401", 4, None)]))
-    assert_same_rows(export.read(), [(1, "0401", 4, None), (1, "0402", 3, "")])
+def test_a_later_session_adds_and_replaces_batches_in_every_format(spark, tmp_path):
+    systems = [System(n, "d", "S", output_format=ending) for n, ending in enumerate(["csv", "parquet", "xlsx"])]
+
+    def export(*rows):
+        batches = table(spark.newSession(), BATCHED, [(system, *row) for system in range(3) for row in rows])
+        Export(batches.sparkSession, str(tmp_path)).write_by_system(batches, systems, {"note": "Note"})
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/*=0402/*")}
+
+    untouched = export(("a/b%", 1, "old"), ("a/b%", 2, "old"), ("0402", 3, "kept"))
+    assert export(("a/b%", 4, "new"), ("", 5, "added")) == untouched and len(untouched) == 3
+    held = Export(spark, str(tmp_path)).read(table(spark, BATCHED, []).schema, {"note": "Note"})
+    expected = [("a/b%", 4, "new"), ("0402", 3, "kept"), ("", 5, "added")]
+    assert_same_rows(held, [(s.system_id, *row, s.output_format) for s in systems for row in expected])
+    assert len([path for path in tmp_path.rglob("[!._]*") if path.is_file()]) == 9
+
+
+def test_a_shrunken_batch_leaves_no_row_behind_and_a_foreign_folder_is_refused(spark, tmp_path):
+    rows, export = table(spark, BATCHED, [(1, "0401", n, str(n)) for n in range(3)]), Export(spark, f"{tmp_path}/out")
+    for batch in (rows, rows.where("row_id = 2")):
+        export.write_workbooks(batch, {"note": "Note"}, rows_per_workbook=1)
+    assert rows_of(export.read_workbooks({"note": "Note"})) == [(1, "0401", 1, 2, "2")]
     with pytest.raises(FileExistsError):
-        exports.ParquetExport(spark, str(tmp_path / "out"), first.schema)
+        Export(spark, str(tmp_path))
 
 
 def test_compaction_sorts_across_files_and_splits_a_run_of_copies(spark, tmp_path):
@@ -164,16 +180,20 @@ def test_bundles_in_every_format(spark, tmp_path, caplog):
                 assert not items.startswith("B") or held[0]["Item Description"] == '"quoted",\nbroken'
 
 
-def test_a_huge_output_continues_in_further_volumes(spark, tmp_path):
-    rows = table(spark, f"{BATCHED}, run_id int", [(1, "0401", n, str(n), 0) for n in range(5)])
-    target = BundleTarget(str(tmp_path), rows_per_volume=2)
-    manifest = write_bundles({"daily_deduped": rows}, [System(1, "d", "S")], target)
-    assert rows_of(delivered_outputs(manifest)) == [
-        (1, "0401", "daily_deduped", 0, "S_0401_0.zip", "S_daily_deduped_0401_0.csv", 5)
-    ]
-    bundles = [zipfile.ZipFile(tmp_path / f"d/output_files/S/0401/S_0401_0{v}.zip") for v in ("", ".part2", ".part3")]
-    notes = ["".join(row["note"] for row in member_rows(bundle, bundle.namelist()[0])) for bundle in bundles]
-    assert notes == ["01", "23", "4"]
+def test_an_output_encoded_in_many_pieces_is_one_member_of_one_zip(spark, tmp_path, caplog):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    endings = ["csv", "parquet", "xlsx"]
+    notes = ["é" * 40_000, *map(str, range(1, 200))]
+    rows = [(system, "0401", row, note, 0) for system in range(3) for row, note in enumerate(notes)]
+    systems = [System(number, "d", ending, output_format=ending) for number, ending in enumerate(endings)]
+    outputs = {"daily_deduped": table(session, f"{BATCHED}, run_id int", rows[::-1])}
+    manifest = write_bundles(outputs, systems, BundleTarget(str(tmp_path))).orderBy("system_id").collect()
+    assert [(member.row_count, member.cut_cells) for member in manifest] == [(200, 0), (200, 0), (200, 1)]
+    assert len(list(tmp_path.rglob("*.zip"))) == 3 and "xlsx_daily_deduped_0401_0.xlsx" in caplog.text
+    for member in manifest:
+        held = member_rows(zipfile.ZipFile(member.path.removeprefix("file:")), member.member_name)
+        assert [row["note"][:32_767] for row in held] == [note[:32_767] for note in notes]
 
 
 def test_a_failed_attempt_leaves_no_file(tmp_path):
