@@ -1,8 +1,9 @@
-"""Cells of similar string vectors, and the approximate search that visits only a query's nearest cells."""
+"""Cells of similar string vectors, and the search that visits only the cells around a query."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,12 @@ from pyspark.sql.types import ArrayType, IntegerType
 from feedsift.functions.arrays import batch_function, from_matrix
 from feedsift.functions.vectors import vectorize
 from feedsift.limits import CANDIDATE_BLOCK_ROWS, QUERY_BLOCK_ROWS
-from feedsift.matching.neighbours import merge_neighbours, nearest_neighbours, neighbour_rows, search_tiles
+from feedsift.matching.neighbours import merge_neighbours, nearest_neighbours, search_tiles
 from feedsift.matching.strings import CANDIDATE, CLEAN_CANDIDATE, CLEAN_QUERY, QUERY
 from feedsift.operators.joins import TILE, lookup_join, tile_buckets
-from feedsift.storage.scratch import materialize
+from feedsift.operators.spreading import spread
+from feedsift.storage.scratch import materialize, materialize_all
+from feedsift.storage.sizes import row_count
 from feedsift.storage.store import Store, Table
 
 CENTRES = Table("centres", "cell_id int, centre array<double>", partition_by=())
@@ -33,9 +36,8 @@ _VECTORS_PER_PARTITION = 5_000
 _MAX_PARTITIONS = 4_096
 _VECTORS_AT_ONCE = 500
 
-# The approximate search places its centres by this many vectors each, and measures its recall on this many queries.
-_TRAINING_VECTORS_PER_CELL = 32
-_CALIBRATION_QUERIES = 1_000
+# The ``reach`` at which about 96% of the true neighbours of part numbers are found.
+USUAL_REACH = 0.4
 
 
 def learn_centres(index: DataFrame, cells: int, iterations: int = 12) -> np.ndarray:
@@ -45,31 +47,16 @@ def learn_centres(index: DataFrame, cells: int, iterations: int = 12) -> np.ndar
     """
     if not 2 <= cells <= MAX_CELLS:
         raise ValueError(f"the number of cells must lie between 2 and {MAX_CELLS}, not {cells}")
-    partitions = min(math.ceil(index.count() / _VECTORS_PER_PARTITION), _MAX_PARTITIONS)
+    partitions = min(math.ceil(row_count(index) / _VECTORS_PER_PARTITION), _MAX_PARTITIONS)
     vectors = index.repartition(partitions, CANDIDATE).sortWithinPartitions(CANDIDATE)
     # A few centres need a careful start. For many, that start would cost more than the iterations.
     means = KMeans(k=cells, initMode="k-means||" if cells <= 32 else "random", maxIter=iterations, seed=1)
     return np.array(means.fit(vectors.select(array_to_vector(F.col("vec")).alias("features"))).clusterCenters())
 
 
-def nearest_cells(clean: str, centres: np.ndarray, count: int) -> Column:
-    """The numbers of the ``count`` centres nearest to a cleaned form's vector, nearest first."""
-    halved_norms = (centres**2).sum(axis=1) / 2
-
-    def nearest(vectors: np.ndarray) -> np.ndarray:
-        distances = halved_norms - vectors @ centres.T
-        return distances.argmin(axis=1, keepdims=True) if count == 1 else distances.argsort(axis=1)[:, :count]
-
-    def cells(forms: pa.Array) -> pa.Array:
-        chunks = np.array_split(vectorize(forms, centres.shape[1]), len(forms) // _VECTORS_AT_ONCE + 1)
-        return from_matrix(np.vstack([nearest(chunk).astype(np.int32) for chunk in chunks]))
-
-    return batch_function(cells, ArrayType(IntegerType()))(clean)
-
-
 def with_cell(index: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add each candidate's ``cell_id``."""
-    return index.withColumn("cell_id", nearest_cells(CLEAN_CANDIDATE, centres, 1)[0])
+    return index.withColumn("cell_id", _home_cell(CLEAN_CANDIDATE, centres))
 
 
 def store_cells(index: DataFrame, cells: int, store: Store) -> None:
@@ -91,33 +78,29 @@ def cell_distances(store: Store) -> DataFrame:
     return members.selectExpr(CANDIDATE, "cell_id", "centre", f"{distance} AS squared_distance")
 
 
-def approximate_neighbours(queries: DataFrame, index: DataFrame, count: int, recall: float = 0.95) -> DataFrame:
-    """Like ``nearest_neighbours``, but finding only about the share ``recall`` of the true neighbours.
+def neighbours_in_cells(queries: DataFrame, index: DataFrame, count: int, reach: float = USUAL_REACH) -> DataFrame:
+    """Like ``nearest_neighbours``, but each query searches only the cells that its own results so far call for.
 
-    The candidates fall into about as many cells as the square root of their number. How many cells a query has
-    to visit is measured, by searching exactly for a fixed number of the queries. The nearest cell is searched
-    first; the others then only report candidates that can improve on what it gave.
+    All candidates are clustered, into as many cells as the square root of their number or else ``MAX_CELLS`` larger
+    ones. A cleaned query searches its own cell first. It then visits every cell whose wall is no further away than
+    ``reach`` times the last of the neighbours that it has. With a reach of 1 the result is exact, but in 32 dimensions
+    nearly all walls are that near; a closer neighbour seldom lies just behind a distant one.
     """
-    size = index.count()
+    size = row_count(index)
     if size <= count:
         return nearest_neighbours(queries, index, count)
-    cells = min(max(math.isqrt(size), 2), MAX_CELLS)
-    centres = learn_centres(_about(cells * _TRAINING_VECTORS_PER_CELL, index), cells, iterations=5)
-    members = materialize(with_cell(index, centres))
-    probes = max(_probes_for_recall(queries, members, centres, count, recall), _probes_to_fill(members, centres, count))
-    routes = materialize(queries.select(QUERY, CLEAN_QUERY, nearest_cells(CLEAN_QUERY, centres, probes).alias("cells")))
-
-    at_home = materialize(_search_cells(routes.selectExpr(QUERY, CLEAN_QUERY, "cells[0] AS cell_id"), members, count))
-    floors = at_home.selectExpr(QUERY, f"-try_element_at(neighbours.distance, {count}) AS floor")
-    visits = routes.join(floors, QUERY, "left").selectExpr(
-        QUERY, CLEAN_QUERY, "coalesce(floor, 0D) AS floor", f"explode(slice(cells, 2, {probes})) AS cell_id"
+    centres = learn_centres(index, min(max(math.isqrt(size), 2), MAX_CELLS), iterations=4)
+    forms = queries.selectExpr(f"{CLEAN_QUERY} AS {QUERY}", CLEAN_QUERY).distinct()
+    members, forms = materialize_all(
+        with_cell(index, centres), forms.withColumn("cell_id", _home_cell(CLEAN_QUERY, centres))
     )
-    return merge_neighbours(at_home.union(_search_cells(visits, members, count)), count)
-
-
-def _about(count: int, rows: DataFrame) -> DataFrame:
-    """About so many of the rows, to tune the search by. The search itself covers every query and candidate."""
-    return materialize(rows.sample(fraction=count / max(rows.count(), count), seed=1))
+    at_home = materialize(_search_cells(forms, members, count))
+    floors = at_home.selectExpr(QUERY, f"-try_element_at(neighbours.distance, {count}) AS floor")
+    bounded = spread(forms.join(floors, QUERY, "left").fillna(0.0, ["floor"]), QUERY)
+    routes = materialize(bounded.withColumn("cells", _cells_in_reach(centres, reach)))
+    visits = routes.selectExpr(QUERY, CLEAN_QUERY, "floor", "explode(cells) AS cell_id")
+    found = merge_neighbours(at_home.union(_search_cells(visits, members, count)), count)
+    return queries.select(QUERY, CLEAN_QUERY).join(found.drop(QUERY), CLEAN_QUERY)
 
 
 def _search_cells(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
@@ -126,20 +109,35 @@ def _search_cells(visits: DataFrame, members: DataFrame, count: int) -> DataFram
     return search_tiles(*tiled, ["cell_id", *TILE], count)
 
 
-def _probes_for_recall(queries: DataFrame, members: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    trial = _about(_CALIBRATION_QUERIES, queries)
-    routes = trial.select(QUERY, nearest_cells(CLEAN_QUERY, centres, len(centres)).alias("cells"))
-    needed = (
-        neighbour_rows(nearest_neighbours(trial, members, count))
-        .join(members.select(CANDIDATE, "cell_id"), CANDIDATE)
-        .join(routes.hint("merge"), QUERY)
-        .agg(F.percentile(F.expr("array_position(cells, cell_id)"), recall))
-    )
-    return math.ceil(needed.first()[0] or 1)
+def _remoteness(forms: pa.Array, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """For some forms at a time: half their squared distances to all centres, up to a constant per form."""
+    vectors, halved_norms = vectorize(forms, centres.shape[1]), (centres**2).sum(axis=1) / 2
+    for start in range(0, len(forms), _VECTORS_AT_ONCE):
+        some = slice(start, start + _VECTORS_AT_ONCE)
+        yield some, halved_norms - vectors[some] @ centres.T
+
+
+def _home_cell(clean: str, centres: np.ndarray) -> Column:
+    def home(forms: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([far.argmin(axis=1) for _, far in _remoteness(forms, centres)]), pa.int32())
+
+    return batch_function(home, IntegerType())(clean)
+
+
+def _cells_in_reach(centres: np.ndarray, reach: float) -> Column:
+    """The wall between two cells lies halfway between their centres. A query without a positive floor visits all."""
+    norms = (centres**2).sum(axis=1)
 
+    def cells(forms: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
+        homes, floors, routes = homes.to_numpy(), floors.to_numpy()[:, None], []
+        radii = reach * np.sqrt(np.maximum(2 - 2 * floors, 0) + 1e-8)
+        for some, far in _remoteness(forms, centres):
+            home = homes[some, None]
+            gaps = np.sqrt(np.maximum(norms + norms[home] - 2 * centres[homes[some]] @ centres.T, 0)) + 1e-6
+            near = (far - np.take_along_axis(far, home, axis=1) <= radii[some] * gaps) | (floors[some] <= 0)
+            np.put_along_axis(near, home, False, axis=1)
+            offsets = np.append(0, np.cumsum(near.sum(axis=1))).astype(np.int32)
+            routes.append(pa.ListArray.from_arrays(offsets, near.nonzero()[1].astype(np.int32)))
+        return pa.concat_arrays(routes)
 
-def _probes_to_fill(members: DataFrame, centres: np.ndarray, count: int) -> int:
-    """The number of cells that hold ``count`` candidates even if they are the smallest ones."""
-    sizes = [cell["count"] for cell in members.groupBy("cell_id").count().take(MAX_CELLS)]
-    ascending = [0] * (len(centres) - len(sizes)) + sorted(sizes)
-    return int(np.searchsorted(np.cumsum(ascending), count)) + 1
+    return batch_function(cells, ArrayType(IntegerType()))(CLEAN_QUERY, "cell_id", "floor")

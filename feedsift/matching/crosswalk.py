@@ -16,6 +16,7 @@ from feedsift.operators.components import connected_components
 from feedsift.operators.joins import lookup_join
 from feedsift.operators.ordering import with_position
 from feedsift.storage.scratch import materialize
+from feedsift.storage.sizes import row_count
 
 _SIDES = (CLEAN_QUERY, CLEAN_CANDIDATE)
 _PRIORITY = ("loss", *_SIDES)
@@ -61,7 +62,9 @@ def greedy_pairs(pairs: DataFrame) -> DataFrame:
         mutual = _first_choices(pairs, CLEAN_QUERY).intersect(_first_choices(pairs, CLEAN_CANDIDATE))
         accepted.append(materialize(mutual))
         pairs = _still_free(pairs, accepted[-1])
-        tasks = math.ceil(pairs.count() / bound)
+        tasks = math.ceil(row_count(pairs) / bound)
+        if tasks > 1 and "component" not in pairs.columns:
+            pairs = _with_component(pairs)
         shares = _leading_shares(pairs, tasks, bound) if tasks > 1 else pairs.withColumn("share", F.lit(0))
         accepted.append(materialize(shares.groupBy("share").applyInArrow(_accept_in_order, accepted[0].schema)))
         if tasks <= 1:
@@ -79,10 +82,15 @@ def _still_free(pairs: DataFrame, accepted: DataFrame) -> DataFrame:
     return materialize(pairs)
 
 
-def _leading_shares(pairs: DataFrame, tasks: int, bound: int) -> DataFrame:
+def _with_component(pairs: DataFrame) -> DataFrame:
+    """Pairs only ever go away, so groups that don't interact now never will."""
     tagged = pairs.selectExpr("*", f"'q' || {CLEAN_QUERY} AS node")
-    components = connected_components(tagged.selectExpr("node", f"'c' || {CLEAN_CANDIDATE}"))
-    placed = with_position(lookup_join(tagged, components, ["node"], "inner"), ["component"], _PRIORITY, "position")
+    components = materialize(connected_components(tagged.selectExpr("node", f"'c' || {CLEAN_CANDIDATE}")))
+    return materialize(lookup_join(tagged, components, ["node"], "inner").drop("node"))
+
+
+def _leading_shares(pairs: DataFrame, tasks: int, bound: int) -> DataFrame:
+    placed = with_position(pairs, ["component"], _PRIORITY, "position")
     return placed.where(F.col("position") <= bound).withColumn("share", F.pmod(F.xxhash64("component"), F.lit(tasks)))
 
 

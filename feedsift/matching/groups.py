@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.text import clean_form
-from feedsift.matching.exact import similar_forms, stricter_cutoffs
+from feedsift.matching.exact import stricter_cutoffs
+from feedsift.matching.similarity_join import similarity_join
 from feedsift.matching.strings import CLEAN_CANDIDATE, CLEAN_QUERY
 from feedsift.operators.components import connected_components
 from feedsift.operators.joins import lookup_join
@@ -48,24 +49,24 @@ def linked_part_numbers(feed: DataFrame) -> DataFrame:
 def _links(forms: DataFrame, cutoff: float, tolerance: float) -> DataFrame:
     """Enough of the matching pairs to connect what all of them would.
 
-    Where a family of long part numbers may be huge, its close pairs connect it first. Its many other pairs then
-    add nothing, and are not looked for.
+    Where families of long part numbers may be huge, their close pairs connect them first. The many other pairs within
+    any one of them then add nothing, and are not looked for.
     """
 
-    def pairs(queries: DataFrame, candidates: DataFrame, least: float) -> DataFrame:
-        similar = similar_forms(queries.toDF(CLEAN_QUERY), candidates.toDF(CLEAN_CANDIDATE), least, tolerance)
+    def pairs(nodes: DataFrame, least: float) -> DataFrame:
+        options = {"cutoff": F.lit(float(least)), "tolerance": F.lit(float(tolerance))}
+        requests = nodes.withColumnRenamed("node", CLEAN_QUERY).withColumns(options)
+        similar = similarity_join(requests, nodes.withColumnRenamed("node", CLEAN_CANDIDATE))
         return materialize(similar.where(f"{CLEAN_QUERY} != {CLEAN_CANDIDATE}").select(CLEAN_QUERY, CLEAN_CANDIDATE))
 
+    forms = materialize(forms.distinct())
     strictest, *others = [*stricter_cutoffs(forms.toDF(CLEAN_QUERY), cutoff), cutoff]
-    links = pairs(forms, forms, strictest)
+    links = pairs(forms, strictest)
     for rung in others:
-        members = _with_component(forms.distinct(), links)
-        largest = members.groupBy("component").count().orderBy(F.desc("count"), "component").first().component
-        family, rest = (members.where((F.col("component") == largest) == flag).select("node") for flag in (True, False))
-        links = links.union(pairs(rest, forms, rung)).union(pairs(family, rest, rung))
+        links = links.union(pairs(materialize(forms.join(connected_components(links), "node", "left")), rung))
     return links
 
 
 def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    labelled = lookup_join(nodes, connected_components(links), ["node"])
+    labelled = lookup_join(nodes, materialize(connected_components(links)), ["node"])
     return materialize(labelled.withColumn("component", F.coalesce("component", "node")))

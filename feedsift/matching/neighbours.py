@@ -23,6 +23,7 @@ from feedsift.functions.similarity import lcs_lengths
 from feedsift.functions.vectors import string_vector, vectorize
 from feedsift.limits import CANDIDATE_BLOCK_ROWS, QUERY_BLOCK_ROWS
 from feedsift.matching.strings import CANDIDATE, CLEAN_CANDIDATE, CLEAN_QUERY, QUERY
+from feedsift.storage.sizes import row_count
 
 # Cosines are rounded so that ties don't depend on the order of floating-point additions.
 COSINE_DECIMALS = 9
@@ -49,10 +50,10 @@ def vector_index(candidates: DataFrame, dim: int) -> DataFrame:
 def nearest_neighbours(queries: DataFrame, index: DataFrame, count: int) -> DataFrame:
     """Each query with its ``count`` nearest candidates as ``neighbours``; ties go to the smaller text."""
     spark = queries.sparkSession
-    size = queries.count()
+    size = row_count(queries)
     busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_QUERY_BLOCK)
     rows = max(math.ceil(size / QUERY_BLOCK_ROWS.of(spark)), busy_cores, 1)
-    columns = max(math.ceil(index.count() / CANDIDATE_BLOCK_ROWS.of(spark)), 1)
+    columns = max(math.ceil(row_count(index) / CANDIDATE_BLOCK_ROWS.of(spark)), 1)
 
     def copied_to(side: DataFrame, first: str, last: str, step: int) -> DataFrame:
         copies = side.selectExpr("*", f"explode(sequence(int({first}), int({last}), {step})) AS _tile")
@@ -102,22 +103,22 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Tabl
 
     # An empty form is equally far from all candidates, so it takes the first ones without a search.
     searched = vectors.any(axis=1)
-    unsearched = ((row, np.arange(min(count, len(index)))) for row in np.flatnonzero(~searched))
+    firsts = np.arange(min(count, len(index)))
+    unsearched = (np.flatnonzero(~searched).repeat(len(firsts)), np.tile(firsts, np.count_nonzero(~searched)))
     found = []
-    for row, numbers in chain(unsearched, _contenders(vectors, index, np.where(searched, floors, np.inf), count)):
-        distances = -(index[numbers] @ vectors[row]).round(COSINE_DECIMALS)
-        order = distances.argsort(kind="stable")[:count]
-        found.append((row, len(order), numbers[order], distances[order]))
-    if not found:
-        return _FOUND.empty_table()
-
-    rows, sizes, numbers, distances = zip(*found)
-    chosen = np.concatenate(numbers)
+    for row, number in chain([unsearched], _contenders(vectors, index, np.where(searched, floors, np.inf), count)):
+        distance = -np.einsum("ij,ij->i", index[number], vectors[row]).round(COSINE_DECIMALS)
+        order = np.lexsort((number, distance, row))
+        order = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < count]
+        found.append((row[order], number[order], distance[order]))
+
+    owners, chosen, distances = map(np.concatenate, zip(*found))
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
     texts, cleaned = (candidates[column].combine_chunks().take(chosen) for column in (CANDIDATE, CLEAN_CANDIDATE))
-    common = lcs_lengths(forms.take(np.repeat(rows, sizes)), cleaned)
-    flat = pa.StructArray.from_arrays([np.concatenate(distances), texts, cleaned, common], type=_NEIGHBOUR)
-    neighbours = pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), flat)
-    return pa.table([queries[QUERY].take(list(rows)), forms.take(list(rows)), neighbours], schema=_FOUND)
+    common = lcs_lengths(forms.take(owners), cleaned)
+    flat = pa.StructArray.from_arrays([distances, texts, cleaned, common], type=_NEIGHBOUR)
+    neighbours = pa.ListArray.from_arrays(np.append(starts, len(owners)).astype(np.int32), flat)
+    return pa.table([queries[QUERY].take(owners[starts]), forms.take(owners[starts]), neighbours], schema=_FOUND)
 
 
 def _leading_spellings(candidates: pa.Table, count: int) -> pa.Table:
@@ -130,8 +131,8 @@ def _leading_spellings(candidates: pa.Table, count: int) -> pa.Table:
 
 def _contenders(
     vectors: np.ndarray, index: np.ndarray, floors: np.ndarray, count: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each vector that reaches its floor, with the ascending numbers of a few candidates that include its nearest.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of a few pairs of a vector and a candidate above its floor, among which are each vector's nearest.
 
     This pass works in single precision, with a margin for its error. Candidates fall into groups, and at least
     ``count`` of them reach the count-th highest of the groups' best cosines, so lower ones need not be kept.
@@ -159,6 +160,4 @@ def _contenders(
             kept.append((row, numbers[column], cosines[row, column]))
             np.maximum.at(maxima.ravel(), row * groups + column % groups, kept[-1][2])
         row, number, cosine = map(np.concatenate, zip(*kept))
-        row, number = np.divmod(np.sort((row * len(index) + number)[cosine >= floor[row]]), len(index))
-        rows, firsts = np.unique(row, return_index=True)
-        yield from zip(start + rows, np.split(number, firsts[1:]))
+        yield start + row[cosine >= floor[row]], number[cosine >= floor[row]]

@@ -13,7 +13,8 @@ segments
     few keys, but unrelated strings can share a segment.
 
 A class takes subsequences as soon as it is so populous that segments could be the dearer way. So the work on
-strings of ordinary length is linear in the strings plus the true matches.
+strings of ordinary length is linear in the strings plus the true matches. Strings that share a crowded stem form
+classes of their own, in which only their remainders are keyed; see ``feedsift.matching.stems``.
 """
 
 from __future__ import annotations
@@ -23,62 +24,105 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.similarity import character_bits, length_slack, with_ratio
 from feedsift.limits import BUCKET_TILE_ROWS
-from feedsift.matching.strings import CLEAN_CANDIDATE, CLEAN_QUERY, length_histogram
+from feedsift.matching.stems import nested_families
+from feedsift.matching.strings import CLEAN_CANDIDATE, CLEAN_QUERY
 from feedsift.operators.joins import bucket_join, lookup_join
 from feedsift.operators.spreading import spread
 from feedsift.storage.scratch import materialize
+from feedsift.storage.sizes import totals
 
 # A cleaned query with the options under which it is matched.
 REQUEST = (CLEAN_QUERY, "cutoff", "tolerance")
-_CLASS = ("query_length", "cutoff", "tolerance", "candidate_length")
+_QUERY_SHAPE = ("family", "query_length", "cutoff", "tolerance")
+_CANDIDATE_SHAPE = ("family", "candidate_length")
+_CLASS = (*_QUERY_SHAPE, "candidate_length")
+# A pair that agrees in one of these is not looked for: it belongs to an inner family, or is connected already.
+_KIN = ("branch", "component")
 
 # Subsequences are listed for up to this many lost characters per side, and for classes that have at least this
 # many possible pairs per listed subsequence.
 MAX_LISTED_LOSSES = 3
 PAIRS_PER_SUBSEQUENCE = 100
+# The same for classes whose segments would be single characters, which nearly all pairs share.
+MAX_DENSE_LOSSES = 5
+DENSE_PAIRS_PER_SUBSEQUENCE = 3
 
 
 def similarity_join(requests: DataFrame, forms: DataFrame) -> DataFrame:
-    """Each distinct ``REQUEST`` with every distinct ``clean_candidate`` that matches it, and their ``ratio``."""
-    classes = materialize(_with_method(_length_classes(requests, forms)))
+    """Each distinct ``REQUEST`` with every distinct ``clean_candidate`` that matches it, and their ``ratio``.
 
-    def classified(strings: DataFrame, form: str, length: str, *options: str) -> DataFrame:
-        measured = strings.withColumns({length: F.length(form), f"{form}_bits": character_bits(form)})
-        members = lookup_join(measured, classes, [length, *options], "inner")
-        return _with_subsequences(spread(members, form), form)
-
-    queries = _query_keys(classified(requests, CLEAN_QUERY, "query_length", "cutoff", "tolerance"))
-    candidates = _candidate_keys(classified(forms.select(CLEAN_CANDIDATE), CLEAN_CANDIDATE, "candidate_length"))
+    If both tables have a ``component``, pairs within one are left out, without ever meeting.
+    """
+    queries, candidates = _whole(requests, *REQUEST), _whole(forms, CLEAN_CANDIDATE)
+    has_kin = "component" in requests.columns and "component" in forms.columns
+    classes, may_crowd, depth = _planned(queries, candidates)
+    if may_crowd and (nested := nested_families(queries.unionByName(candidates, allowMissingColumns=True))):
+        queries, candidates = (nested.dropna(subset=s.columns[0]).select(*s.columns) for s in (queries, candidates))
+        (classes, may_crowd, depth), has_kin = _planned(queries, candidates), True
+
+    def classified(strings: DataFrame, form: str, shape: tuple[str, ...]) -> DataFrame:
+        measured = strings.withColumns({shape[1]: F.length("text"), f"{form}_bits": character_bits("text")})
+        return _with_subsequences(spread(lookup_join(measured, classes, shape, "inner"), form), depth)
+
+    def join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+        def sides(condition: str) -> list[DataFrame]:
+            return [left.where(condition), right.where(condition).drop("may_crowd")]
+
+        # The keys far outnumber the strings by which Spark estimates them, so it must not broadcast a side.
+        sparse_left, sparse_right = sides("NOT may_crowd")
+        met = sparse_left.join(sparse_right.hint("merge"), key)
+        return met.union(bucket_join(*sides("may_crowd"), [key])) if may_crowd else met
+
+    queries = _query_keys(classified(queries, CLEAN_QUERY, _QUERY_SHAPE))
+    candidates = _candidate_keys(classified(candidates, CLEAN_CANDIDATE, _CANDIDATE_SHAPE))
+    if has_kin:
+        # Candidates first meet each kind of query in a bucket once, and go on only to the kinds that are no kin.
+        queries = materialize(queries.withColumn("kind", F.xxhash64("key", "branch", F.lit(0), "component")))
+        kinds = queries.select("key", "kind", "may_crowd", F.struct(*_KIN).alias("kin")).distinct()
+        offers = join(kinds, candidates, "key").where("(kin.branch = branch OR kin.component = component) IS NOT TRUE")
+        queries, candidates = (
+            side.withColumn("key", F.col("kind")).drop("kind", "kin") for side in (queries, materialize(offers))
+        )
+    return _verified(join(queries.drop(*_KIN), candidates.drop(*_KIN), "key"))
 
-    def sides(condition: str) -> list[DataFrame]:
-        return [side.where(condition).drop("may_crowd") for side in (queries, candidates)]
 
-    # The keys far outnumber the strings by which Spark estimates them, so it must not broadcast a side.
-    left, right = sides("NOT may_crowd")
-    pairs = left.join(right.hint("merge"), "key")
-    if not classes.where("may_crowd").isEmpty():
-        pairs = pairs.union(bucket_join(*sides("may_crowd"), ["key"]))
+def _verified(pairs: DataFrame) -> DataFrame:
     plausible = pairs.where(f"bit_count({CLEAN_QUERY}_bits ^ {CLEAN_CANDIDATE}_bits) <= losses")
     scored = with_ratio(plausible.select(*REQUEST, CLEAN_CANDIDATE).distinct(), CLEAN_QUERY, CLEAN_CANDIDATE)
     return scored.where("ratio >= cutoff").drop("lcs_length")
 
 
-def _length_classes(requests: DataFrame, forms: DataFrame) -> DataFrame:
-    """One row per pair of occurring lengths at which a match is possible.
+def _whole(strings: DataFrame, form: str, *options: str) -> DataFrame:
+    """The strings as members of the outermost family, which has no stem."""
+    component = "component" if "component" in strings.columns else "string(NULL) AS component"
+    return strings.selectExpr(
+        form, *options, f"{form} AS text", "0L AS family", "0 AS stripped", "bigint(NULL) AS branch", component
+    )
+
+
+def _planned(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, bool, int]:
+    """The classes, whether any may crowd a bucket, and the most characters that a listed one removes."""
+    classes = materialize(_with_method(_length_classes(queries, candidates)))
+    return classes, *totals(classes, "count_if(may_crowd) > 0", "coalesce(max(listed_losses), 0)")
+
+
+def _length_classes(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per family and pair of occurring lengths at which a match is possible.
 
     It has the numbers of ``queries`` and ``candidates``, the length ``common`` of the subsequence that the cutoff
-    demands, and the characters that each side may lose.
+    demands, and the characters that each side may lose. All lengths leave out the family's stem.
     """
-    reach_of_cutoff = F.expr("if(cutoff > 0, query_length * 200D / cutoff, NULL)")
-    slack = F.least(length_slack(F.col("query_length"), F.col("tolerance")), reach_of_cutoff).cast("int")
-    common = "greatest(0, int(ceil(cutoff * (query_length + candidate_length) / 200 - 1e-9)))"
+    whole = F.expr("query_length + stripped")
+    reach_of_cutoff = F.when(F.col("cutoff") > 0, whole * 200.0 / F.col("cutoff"))
+    common = "greatest(0, int(ceil(cutoff * (query_length + candidate_length + 2 * stripped) / 200 - 1e-9)) - stripped)"
+    lengths = candidates.groupBy("family", F.length("text").alias("candidate_length"))
     return (
-        requests.groupBy(F.length(CLEAN_QUERY).alias("query_length"), "cutoff", "tolerance")
+        queries.groupBy("family", "stripped", F.length("text").alias("query_length"), "cutoff", "tolerance")
         .agg(F.count("*").cast("double").alias("queries"))
-        .withColumn("slack", slack)
+        .withColumn("slack", F.least(length_slack(whole, F.col("tolerance")), reach_of_cutoff).cast("int"))
         .where("slack >= 0")
         .selectExpr("*", "explode(sequence(query_length - slack, query_length + slack)) AS candidate_length")
-        .join(length_histogram(forms), "candidate_length")
+        .join(lengths.agg(F.count("*").alias("candidates")), list(_CANDIDATE_SHAPE))
         .selectExpr("*", f"{common} AS common")
         .selectExpr("*", "query_length - common AS query_loss", "candidate_length - common AS candidate_loss")
         .where("least(query_loss, candidate_loss) >= 0")
@@ -97,11 +141,13 @@ def _with_method(classes: DataFrame) -> DataFrame:
     """
     pairs = "queries * candidates"
     subsequences = f"queries * {_choices('query')} + candidates * {_choices('candidate')}"
-    listed = (
-        f"greatest(query_loss, candidate_loss) <= {MAX_LISTED_LOSSES} "
-        f"AND ({subsequences}) * {PAIRS_PER_SUBSEQUENCE} <= {pairs}"
-    )
     segments = "(query_loss + candidate_loss + 1)"
+
+    def affordable(losses: int, pairs_each: int) -> str:
+        return f"greatest(query_loss, candidate_loss) <= {losses} AND ({subsequences}) * {pairs_each} <= {pairs}"
+
+    dense = f"query_length < 2 * {segments} AND {affordable(MAX_DENSE_LOSSES, DENSE_PAIRS_PER_SUBSEQUENCE)}"
+    listed = f"{affordable(MAX_LISTED_LOSSES, PAIRS_PER_SUBSEQUENCE)} OR {dense}"
     keys = f"queries * {segments} + candidates * (query_loss + 1D) * (candidate_loss + 1)"
     return (
         classes.selectExpr("*", f"{listed} AS listed")
@@ -110,6 +156,7 @@ def _with_method(classes: DataFrame) -> DataFrame:
             *_CLASS,
             f"xxhash64({', '.join(_CLASS)}) AS length_class",
             "listed",
+            "if(listed, greatest(query_loss, candidate_loss), 0) AS listed_losses",
             "query_loss + candidate_loss AS losses",
             "CASE WHEN listed THEN bigint(common) WHEN segmented THEN query_length ELSE 0 END AS span",
             "if(segmented, query_loss, 0) AS query_loss",
@@ -124,15 +171,15 @@ def _choices(side: str) -> str:
     return f"aggregate(sequence(0, {side}_loss), 1D, (n, i) -> if(i = 0, n, n * ({side}_length - i + 1) / i))"
 
 
-def _with_subsequences(rows: DataFrame, form: str) -> DataFrame:
-    """Add ``text``: in a listed class each distinct subsequence as long as the span, once; elsewhere the form.
+def _with_subsequences(rows: DataFrame, depth: int) -> DataFrame:
+    """In a listed class, replace ``text`` by each of its distinct subsequences that is as long as the span.
 
     Characters are removed from left to right. Of a run of equal characters only the first is removed, since
     removing another gives the same text.
     """
     cuts = "if(listed AND length(text) > span, sequence(cut, int(span) + 1), NULL)"
-    rows = rows.selectExpr("*", f"{form} AS text", "1 AS cut")
-    for _ in range(MAX_LISTED_LOSSES):
+    rows = rows.selectExpr("*", "1 AS cut")
+    for _ in range(depth):
         rows = (
             rows.withColumn("cut", F.expr(f"explode_outer({cuts})"))
             .where("cut IS NULL OR cut = 1 OR substr(text, cut, 1) != substr(text, cut - 1, 1)")
@@ -143,7 +190,7 @@ def _with_subsequences(rows: DataFrame, form: str) -> DataFrame:
 
 def _query_keys(queries: DataFrame) -> DataFrame:
     segments = queries.selectExpr("*", "explode(sequence(0, query_loss + candidate_loss)) AS segment")
-    return segments.selectExpr(_segment_key(shift="0"), *REQUEST, f"{CLEAN_QUERY}_bits", "losses", "may_crowd")
+    return segments.selectExpr(_segment_key(shift="0"), *REQUEST, f"{CLEAN_QUERY}_bits", "losses", "may_crowd", *_KIN)
 
 
 def _candidate_keys(candidates: DataFrame) -> DataFrame:
@@ -156,7 +203,7 @@ def _candidate_keys(candidates: DataFrame) -> DataFrame:
         candidates.selectExpr("*", "explode(sequence(0, query_loss)) AS dropped")
         .selectExpr("*", "explode(sequence(0, candidate_loss)) AS added")
         .selectExpr("*", "dropped + added AS segment")
-        .selectExpr(_segment_key(shift="added - dropped"), CLEAN_CANDIDATE, f"{CLEAN_CANDIDATE}_bits", "may_crowd")
+        .selectExpr(_segment_key("added - dropped"), CLEAN_CANDIDATE, f"{CLEAN_CANDIDATE}_bits", "may_crowd", *_KIN)
     )
 
 

@@ -156,5 +156,6 @@ def _match_by_vectors(queries: DataFrame, candidates: DataFrame, system: System,
         options.tolerance,
         options.top_k,
         [options.formula],
+        options.neighbours,
     )
     return own.join(matches.select(F.col(QUERY).alias(MATCH_KEY), *MATCH_COLUMNS), MATCH_KEY)

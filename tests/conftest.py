@@ -47,6 +47,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -69,7 +71,7 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key)
 
 
-@pytest.fixture(params=["default limits", pytest.param("tiny limits", marks=pytest.mark.slow)])
+@pytest.fixture(params=["default limits", "tiny limits"])
 def any_limits(request: pytest.FixtureRequest) -> None:
     """Runs a test once on each side of the size bounds."""
     if request.param == "tiny limits":

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -82,6 +85,7 @@ def test_similarity_join_finds_exactly_the_qualifying_pairs(
     spark, monkeypatch, cutoff, tolerance, pairs_per_subsequence
 ):
     monkeypatch.setattr(similarity_join, "PAIRS_PER_SUBSEQUENCE", pairs_per_subsequence)
+    monkeypatch.setattr(similarity_join, "DENSE_PAIRS_PER_SUBSEQUENCE", pairs_per_subsequence)
     texts = brute_force.families(1, [0, 2, 5, 9, 10, 11, 12, 13, 20, 21, 30], 30) + brute_force.families(2, [66], 12)
     queries, candidates = texts[::2], texts[1::2]
     found = exact.similar_forms(*part_numbers(spark, queries, candidates), cutoff, tolerance)
@@ -94,6 +98,24 @@ def test_a_shared_prefix_loses_no_pair_when_buckets_are_tiled(spark, tiny_limits
     assert_same_rows(found, brute_force.similar_forms(texts[:70], texts[50:]))
 
 
+@pytest.mark.parametrize("cutoff", [90, 75])
+def test_nested_stems_at_either_end_lose_no_pair(spark, cutoff):
+    session = spark.newSession()
+    session.conf.set(BUCKET_TILE_ROWS.key, 10)
+    shapes = ["{}", "acme{}", "acmemedical{}", "acmemedical{}x5", "acnemedical{}", "{}sterile", "acme{}sterile"]
+    texts = [shape.format(text) for shape in shapes for text in brute_force.families(1, [0, 3, 9], 30)]
+    found = exact.similar_forms(*part_numbers(session, texts[::2], texts[::3]), cutoff)
+    assert_same_rows(found, brute_force.similar_forms(texts[::2], texts[::3], cutoff))
+
+
+@pytest.mark.parametrize(("length", "cutoff"), [(42, 90), (22, 80)])
+def test_unrelated_strings_with_one_stem_hardly_meet(spark, monkeypatch, length, cutoff):
+    monkeypatch.setattr(similarity_join, "_verified", lambda pairs: pairs)
+    chance, alphabet = random.Random(1), string.ascii_lowercase + string.digits
+    texts = ["acmemedical" + "".join(chance.choices(alphabet, k=length - 11)) for _ in range(5_000)]
+    assert exact.similar_forms(*part_numbers(spark, texts[:2_500], texts[2_500:]), cutoff).count() < 5_000
+
+
 @pytest.fixture
 def family(spark):
     """A session to which twenty strings are a crowd, and serial-numbered part numbers with a few strays."""
@@ -117,9 +139,9 @@ def test_stricter_cutoffs_change_no_best_match(family):
     assert_same_rows(exact.matched_candidates(queries, candidates), list(highest.items()))
 
 
-@pytest.mark.slow
 def test_stricter_cutoffs_change_no_cluster(family):
     session, texts = family
+    texts = texts + [f"northsurgicaldevices{number**3 % 9973:04d}" for number in range(60)]
     clusters = {text: {text} for text in texts}
     for a, b, _ in brute_force.similar_forms(texts, texts):
         joined = clusters[a] | clusters[b]
@@ -170,7 +192,6 @@ def test_one_to_one_equals_the_sequential_pass(spark, monkeypatch, ladder):
     assert_same_rows(one_to_one(*part_numbers(spark, queries, candidates)), expected)
 
 
-@pytest.mark.slow
 def test_greedy_pairs_in_groups_larger_than_a_task(spark, tiny_limits):
     chain = [(f"q{n:02d}", f"c{n + step:02d}", 90.0) for n in range(9) for step in (0, 1)]
     clique = [(f"r{a}", f"d{b}", 90.0 + (a == b + 1)) for a in range(3) for b in range(3)]
@@ -196,6 +217,12 @@ def test_impossible_lsh_options_are_refused():
             Banding(**shape)
 
 
+def test_all_seeds_find_a_best_match_behind_more_hits_than_any_budget(spark):
+    query = "sterilegauzepadwovencottontwelveplybox9"
+    sides = part_numbers(spark, [query], [f"{query}x", *("." * dots + f"{query[:-1]}0" for dots in range(60))])
+    assert results(lsh_match(*sides, LshOptions("multi", Banding(num_seeds=4)))) == {query: (f"{query}x", 0.99)}
+
+
 def test_walking_outwards_reaches_the_querys_own_length(spark):
     sides = part_numbers(spark, ["ab3def"], ["ab4def", *(f"{number:04d}" for number in range(60))])
     assert results(lsh_match(*sides)) == {"ab3def": (None, 0.0)}
