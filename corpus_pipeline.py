@@ -7,15 +7,17 @@ all columns of their input, whatever their names, and give an empty table for an
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.llm.decontamination import drop_contaminated
 from feedsift.llm.mixing import cycling_weights, plan_mix
 from feedsift.llm.near_duplicates import drop_near_duplicates
 from feedsift.llm.quality import drop_low_quality
-from feedsift.llm.sharding import assign_shards
+from feedsift.llm.sharding import assign_shards, in_shard_order
 from feedsift.sources.tables import read_table
-from feedsift.storage.scratch import materialize
+from feedsift.storage.scratch import in_own_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, and every copy of one, a ``shard`` of 16 and a ``slot``, replacing columns of those names."""
-    return assign_shards(docs, shards=16)
+    """Shuffle the rows into 16 shards. Each copy of a row gets its own ``shard`` and ``slot``, replacing such columns."""
+    return in_shard_order(assign_shards(docs, shards=16))
 
 
 STAGES = [
@@ -59,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in order, starting from the folder's ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = in_own_scope(spark, partial(stage, spark, docs, sf_dir))
     return docs
