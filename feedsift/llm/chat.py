@@ -1,4 +1,4 @@
-"""Chat formatting: turns are checked by a state machine over roles and rendered from a template, without user functions."""
+"""Chat formatting: a state machine over roles checks the turns and a template renders them, all in the JVM."""
 
 from __future__ import annotations
 

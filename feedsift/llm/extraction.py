@@ -69,7 +69,7 @@ class _Block(NamedTuple):
 
 
 def extract_main_text(pages: DataFrame, repetition: Repetition = DEFAULT_REPETITION) -> DataFrame:
-    """``page_id``, ``url``, main ``text`` and the ``n_blocks_removed`` of each row of ``pages``, from its whole ``html``.
+    """Each page's ``page_id``, ``url``, main ``text`` and ``n_blocks_removed``, from its whole ``html``.
 
     Blocks are kept or removed whole, and joined in page order by line feeds. A page that repeats another's article
     keeps it; removing such pages is the work of deduplication.
@@ -78,7 +78,8 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = DEFAULT_REPETIT
     carried along. A repeated row is returned again, but is no evidence of repetition. Other columns are ignored, and
     an empty table gives an empty result.
     """
-    rows = pages.select("page_id", "url", "html", F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1).alias("host"))
+    host = F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1)
+    rows = pages.select("page_id", "url", "html", host.alias("host"))
     size = F.sum(F.octet_length(text_or_empty("html")) + _PAGE_BYTES) / HOST_PART_BYTES.of(pages.sparkSession)
     parts = rows.groupBy("host").agg(F.ceil(F.least(size, F.count("*") / _LEAST_PART_PAGES)).alias("parts"))
     packed = rows.select(

@@ -63,11 +63,8 @@ class Mix:
         cuts = self.pieces.groupBy("key").agg(F.expr("collect_list(struct(slot, offset, first_word, n_words)) AS cuts"))
         texts = one_row_per(docs.select("doc_id", "source", "text"), _key()).join(cuts, "key")
         words = texts.select("row.source", "cuts", F.explode(F.array(words_of(F.col("row.text")))).alias("words"))
-        parts = words.selectExpr(
-            "source",
-            "inline(transform(cuts, c -> struct(c.slot, c.offset, "
-            "array_join(transform(sequence(c.first_word, c.first_word + c.n_words - 1), i -> words[i]), ' ') AS part)))",
-        )
+        part = "array_join(transform(sequence(c.first_word, c.first_word + c.n_words - 1), i -> words[i]), ' ')"
+        parts = words.selectExpr("source", f"inline(transform(cuts, c -> struct(c.slot, c.offset, {part} AS part)))")
         return parts.groupBy("slot", "source").agg(
             F.array_join(F.sort_array(F.collect_list(F.struct("offset", "part")))["part"], "\n").alias("text")
         )

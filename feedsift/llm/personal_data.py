@@ -1,4 +1,4 @@
-"""Personal data: what strict patterns prove, and what a character-level tagger finds beyond them. Nothing is shuffled."""
+"""Personal data: what strict patterns prove, and what a character-level tagger finds beyond them, in one scan."""
 
 from __future__ import annotations
 

@@ -94,13 +94,15 @@ _ALPHANUMERIC_WORDS = r"""regexp_extract_all(
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
 BENCHMARK_OVERLAP_SQL = f"""
     WITH docs AS MATERIALIZED (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-    items AS (SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS n FROM benchmark),
+    items AS (
+        SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS n FROM benchmark),
     windows AS MATERIALIZED (
         SELECT DISTINCT item_id, n, unnest([words[i : i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS passage
         FROM items WHERE n > 0),
     ahead AS (
-        SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next
-        FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)),
+        SELECT doc_id, place, list(word) OVER thirteen AS next
+        FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
+        WINDOW thirteen AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)),
     hits AS (
         SELECT doc_id, item_id, unnest(range(place, place + n)) AS word
         FROM (SELECT doc_id, place, next[:n] AS passage, n FROM ahead, (SELECT DISTINCT n FROM windows))
@@ -165,8 +167,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.3).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def _sha256(parts: Column, separator: str) -> Column:

@@ -69,9 +69,9 @@ def fit_secret_model(
 ) -> SecretModel:
     """Fit the forest to reviewed findings: ``text``, ``path``, ``start``, ``end`` (in code points) and ``is_secret``.
 
-    At most ``max_examples`` findings with ``max_bytes`` of text are used. The dictionary is the commonest words of their
-    texts, real secrets aside. A finding without a verdict, or not inside its text, is left out. Raises unless both
-    verdicts remain.
+    At most ``max_examples`` findings with ``max_bytes`` of text are used. The dictionary is the commonest words of
+    their texts, real secrets aside. A finding without a verdict, or not inside its text, is left out. Raises unless
+    both verdicts remain.
     """
     usable = findings.where("is_secret IS NOT NULL AND 0 <= start AND start < end AND end <= length(text)").select(
         "text", text_or_empty("path").alias("path"), "start", "end", F.col("is_secret").cast("boolean")
@@ -135,7 +135,8 @@ def _words(text: str) -> list[str]:
 
 
 def _features(text: str, path: str, start: int, end: int, dictionary: frozenset[str]) -> list[float]:
-    value, before, after = text[start:end], text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
+    value = text[start:end]
+    before, after = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
     leading, in_path = _words(before), _words(path)
     neighbourhoods = (leading[-1:], leading[-3:], _words(after)[:2], _words(value))
     return [

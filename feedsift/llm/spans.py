@@ -13,7 +13,7 @@ ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind, as in ``[EMAIL]``. Overlapping spans become one; null stays null."""
+    """``text`` with each span replaced by its kind, as in ``[EMAIL]``. Overlapping spans merge; null stays null."""
     return F.arrow_udf(_mask_all, StringType())(text, spans)
 
 

@@ -91,7 +91,7 @@ def fit_toxicity(
 
 @dataclass(frozen=True)
 class _Batch:
-    """Some texts, with the ``cues`` of each distinct word once. ``windows`` holds rows of these, or -1 beyond a text."""
+    """Some texts, with the ``cues`` of each distinct word. ``windows`` holds rows of these, or -1 beyond a text."""
 
     cues: np.ndarray
     windows: np.ndarray
@@ -106,7 +106,8 @@ class _Batch:
         starts, lengths = words.starts[some], words.lengths[some]
         heads = [words.packed(starts, np.minimum(lengths, size)) for size in _PREFIXES]
         tails = [words.packed(starts + np.maximum(lengths - size, 0), np.minimum(lengths, size)) for size in _SUFFIXES]
-        cues = mix(np.stack([encoded.dictionary.to_numpy(), *heads, *tails], axis=1) + np.arange(_CUES, dtype=np.uint64))
+        spellings = np.stack([encoded.dictionary.to_numpy(), *heads, *tails], axis=1)
+        cues = mix(spellings + np.arange(_CUES, dtype=np.uint64))
 
         counts = words.counts()
         n_windows = np.maximum(-((WINDOW - STRIDE - counts) // STRIDE), counts > 0)

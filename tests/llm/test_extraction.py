@@ -18,6 +18,7 @@ from tests.comparing import assert_same_rows, records, rows_of
 from tests.llm.corpus import prose, with_clashes
 
 PAGE = "page_id bigint, url string, html string"
+MARKUP = st.sampled_from("< > </ <p> </p> <a <nav> <li> </div> <!-- --> <script> = ' &# 1 x".split())
 
 
 def paragraph(seed):
@@ -81,7 +82,7 @@ def test_markup_by_hand(spark):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a <nav> <li> </div> <!-- --> <script> = ' &# 1 x".split())).map("".join))
+@given(st.lists(MARKUP).map("".join))
 def test_any_markup_gives_trimmed_blocks(page):
     assert all(text and text == text.strip() for text, *_ in text_blocks(page))
 

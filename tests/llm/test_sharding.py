@@ -33,7 +33,8 @@ def test_the_corpus_is_dealt_evenly_and_shuffled(spark, data_dir):
     assert_same_rows(sharded["doc_id", "size", "text_crc32"], expected)
     order = places(sharded.orderBy("doc_id"), 16)
     assert sorted(order) == list(range(len(order))) and not runs_python(sharded)
-    assert abs(np.corrcoef(order, range(len(order)))[0, 1]) < 0.1 and abs(np.corrcoef(order[1:], order[:-1])[0, 1]) < 0.1
+    assert abs(np.corrcoef(order, range(len(order)))[0, 1]) < 0.1
+    assert abs(np.corrcoef(order[1:], order[:-1])[0, 1]) < 0.1
 
 
 def test_only_rows_and_seed_decide(spark):

@@ -20,8 +20,8 @@ LABEL = "doc_id bigint, toxic int"
 
 
 def insulting(seed, words, insults=("grumbleface", "grumblehead", "snarf")):
-    chance = random.Random(seed)
-    return " ".join(chance.choice(insults) if n % 30 == 7 else word for n, word in enumerate(prose(seed, words).split()))
+    chance, clean = random.Random(seed), prose(seed, words).split()
+    return " ".join(chance.choice(insults) if n % 30 == 7 else word for n, word in enumerate(clean))
 
 
 @pytest.fixture(scope="module")
@@ -66,5 +66,6 @@ def test_odd_tables(spark, model):
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 1)]])
 def test_without_words_of_both_classes_all_texts_score_alike(spark, labels):
     docs = documents(spark, ["some words", None])
-    scores = {score for (score,) in rows_of(score_toxicity(docs, fit_toxicity(docs, table(spark, LABEL, labels)))[["score"]])}
+    model = fit_toxicity(docs, table(spark, LABEL, labels))
+    scores = {score for (score,) in rows_of(score_toxicity(docs, model)[["score"]])}
     assert len(scores) == 1 and 0 < scores.pop() < 0.5
