@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the rows into 16 shards. Each copy of a row gets its own ``shard`` and ``slot``, replacing such columns."""
+    """Shuffle the rows into 16 shards. Each copy of a row gets a ``shard`` and ``slot``, replacing such columns."""
     return in_shard_order(assign_shards(docs, shards=16))
 
 
