@@ -52,7 +52,7 @@ def nested_families(strings: DataFrame) -> DataFrame | None:
 
 
 def _crowded_stems(strings: DataFrame) -> DataFrame:
-    """Each ``probe`` that more strings share than a tile holds, with the length of their common ``head`` and ``tail``."""
+    """Each ``probe`` of more strings than a tile holds, with the lengths of their common ``head`` and ``tail``."""
     probes = strings.selectExpr("text", f"explode(array_compact(array({', '.join(_PROBES)}))) AS probe")
     bound = BUCKET_TILE_ROWS.of(strings.sparkSession)
     crowded = materialize(probes.groupBy("probe").count().where(F.col("count") > bound).select("probe"))

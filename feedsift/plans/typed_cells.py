@@ -26,7 +26,7 @@ def read_like_the_ledger(files: DataFrame, ledger: DataFrame, setup: Setup) -> D
     one. Rows are fingerprinted after filling, as in the daily run. Where the ledger cannot tell, the text is canonical.
 
     Returns:
-        The rows as delivered, with the ``cell_text`` to configure for their system, their fingerprint and ``in_ledger``.
+        The rows as delivered, with their fingerprint, ``in_ledger``, and the ``cell_text`` to configure.
     """
     rows = both_readings(files, setup.layout).withColumn("delivered", F.struct(*FILLED_COLUMNS))
     if enriching := [system for system in setup.systems if system.enrichment_enabled]:

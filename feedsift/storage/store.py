@@ -83,7 +83,7 @@ class Segment:
 
 @dataclass(frozen=True)
 class Commit:
-    """A state of all tables. ``progress`` marks work that must not be repeated, and ``restores`` counts those so far."""
+    """A state of all tables. ``progress`` marks work that must not be repeated; ``restores`` counts restores."""
 
     version: int = 0
     committed_at: str = ""

@@ -80,8 +80,8 @@ def _rows() -> dict[str, list]:
     feed = [feed_row(row_id) for row_id in chance.sample(range(-(2**40), 2**40), 500)]
     feed += [line("hot", "20250304", row_id=2**41 + copy, vendor_part_no="AB123456") for copy in range(250)]
     for arrival, items in enumerate(["xy", "xy", "yx", "x", "yx"], 11):
-        when = datetime(2025, 3, arrival)
-        feed += [line(i, "20250310", row_id=2**42 + 2 * arrival + n, delivered_at=when) for n, i in enumerate(items)]
+        origin = {"delivered_at": datetime(2025, 3, arrival), "file_name": f"take_{arrival}_20250310.xlsx"}
+        feed += [line(i, "20250310", row_id=2**42 + 2 * arrival + n, **origin) for n, i in enumerate(items)]
     archive = [row | {"run_id": pick([0, 2]), "pack_qty": pick([None, 7]), "buyer_code": None} for row in feed[:90]]
     entries = sorted({(row["system_id"], brute_force.fingerprint(row)) for row in feed[30:160]})
     loads = [None, datetime(2025, 2, 1), datetime(2025, 3, 1)]

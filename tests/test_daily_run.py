@@ -196,7 +196,8 @@ def test_a_workbook_resent_under_another_name_is_a_replay(spark, store, tmp_path
 
     assert pick_up(1, "a_20250402.xlsx") == [(0, False, 1, 2, 2)]
     assert pick_up(2, "again_20250402.xlsx") == [(0, True, 1, 2, 0)]
-    assert_same_rows(store.read(state.RAW_ARCHIVE)["item_id", "start_date"], [("A", "2025-03-01 00:00:00"), ("B", None)])
+    archived = store.read(state.RAW_ARCHIVE)["item_id", "start_date"]
+    assert_same_rows(archived, [("A", "2025-03-01 00:00:00"), ("B", None)])
     assert len(list(tmp_path.rglob("*.zip"))) == 1 and store.read(state.CONSUMED_FILES).count() == 2
 
 
