@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.limits import BUCKET_TILE_ROWS
 from feedsift.matching.similarity_join import REQUEST, similarity_join
 from feedsift.matching.strings import CANDIDATE, CLEAN_CANDIDATE, CLEAN_QUERY, QUERY, best_of, with_matches
-from feedsift.operators.joins import lookup_join
+from feedsift.operators.joins import bucket_join
+from feedsift.operators.ordering import with_position
 from feedsift.storage.scratch import materialize, materialize_all
 
 # Forms of at least this length leave room for whole families to match each other. A family shows in forms that
@@ -92,17 +93,12 @@ def ambiguous_matches(
     queries: DataFrame, candidates: DataFrame, cutoff: float = 90, tolerance: float = 0.25
 ) -> DataFrame:
     """For each query that matches several different cleaned forms, all of them, ranked from 1 in ``place``."""
-    per_query = Window.partitionBy(CLEAN_QUERY)
     spellings = candidates.groupBy(CLEAN_CANDIDATE).agg(F.count("*").alias("spelling_count"))
-    ranked = (
-        similar_forms(queries, candidates, cutoff, tolerance)
-        .join(spellings, CLEAN_CANDIDATE)
-        .withColumn("place", F.row_number().over(per_query.orderBy(F.desc("ratio"), CLEAN_CANDIDATE)))
-        .withColumn("forms", F.count("*").over(per_query))
-        .where("forms > 1")
-    )
-    return lookup_join(queries, materialize(ranked), [CLEAN_QUERY], "inner").select(
-        QUERY, CLEAN_CANDIDATE, "spelling_count", "ratio", "place"
+    pairs = materialize(similar_forms(queries, candidates, cutoff, tolerance).join(spellings, CLEAN_CANDIDATE))
+    ranked = with_position(pairs.selectExpr("*", "-ratio AS loss"), [CLEAN_QUERY], ["loss", CLEAN_CANDIDATE], "place")
+    ambiguous = queries.join(pairs.groupBy(CLEAN_QUERY).count().where("count > 1"), CLEAN_QUERY, "left_semi")
+    return bucket_join(materialize(ambiguous), ranked, [CLEAN_QUERY]).selectExpr(
+        QUERY, CLEAN_CANDIDATE, "spelling_count", "ratio", "int(place) AS place"
     )
 
 

@@ -7,39 +7,28 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from feedsift import limits
 from feedsift.storage.store import Store
+from tests.query_cases import checking
+from tests.sessions import TINY_LIMITS, start_session
 
-# Bounds so low that a few rows take the paths meant for large and skewed data.
-TINY_LIMITS = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    limits.ROWS_PER_TASK.key: 5,
-    limits.BUCKET_TILE_ROWS.key: 3,
-    limits.QUERY_BLOCK_ROWS.key: 40,
-    limits.CANDIDATE_BLOCK_ROWS.key: 50,
-    limits.EDGES_PER_TASK.key: 8,
-}
 
-# Short jobs on small tables end before the optimizing compiler would pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """The checks of whole queries run in the background, so their results are asked for last."""
+    items.sort(key=lambda item: item.originalname == "test_query")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_checks(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[dict]:
+    """The selected cases of ``test_query``, started at once in processes of their own while the other tests run."""
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
+    generated = request.getfixturevalue("data_dir") if any(case["tables"] == "generated" for case in cases) else None
+    with checking(cases, tmp_path_factory.mktemp("queries"), generated) as outcomes:
+        yield outcomes
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = start_session(tmp_path_factory.mktemp("session"))
     yield session
     session.stop()
 
