@@ -26,6 +26,7 @@ from feedsift.llm.columns import one_row_per, text_or_empty
 from feedsift.llm.odd_sketches import SIGNATURE, Similarity
 from feedsift.llm.words import ranges, text_function
 from feedsift.operators.components import connected_components
+from feedsift.operators.joins import narrowed_to
 from feedsift.storage.scratch import materialize
 
 # The shingles in one block of a cell, which has two blocks. Each set counts for _SET_WEIGHT more than it has.
@@ -95,16 +96,19 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     """Every ``bucket`` and ``id`` where a bucket has several sets, with the smallest id in it as ``pivot``."""
     banded = sets.select("id", F.explode("bands").alias("bucket"))
     ends = banded.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    return banded.join(ends.where("pivot < last").drop("last"), "bucket")
+    shared = materialize(ends.where("pivot < last").drop("last"))
+    return narrowed_to(banded, shared, ["bucket"]).join(shared, "bucket")
 
 
 def _candidates(docs: DataFrame, sets: DataFrame, members: DataFrame, block: int) -> DataFrame:
-    """The sets that share a bucket, with their ``text``, ``weight``, ``home`` (smallest pivot) and one or two ``cells``."""
-    homes = members.groupBy("id").agg(F.min("pivot").alias("home"))
-    housed = sets.selectExpr("id", "bands", "sketch", f"n_shingles + {_SET_WEIGHT} AS weight").join(homes, "id")
+    """The sets that share a bucket, with ``text``, ``weight``, ``home`` (smallest pivot) and one or two ``cells``."""
+    homes = materialize(members.groupBy("id").agg(F.min("pivot").alias("home")))
+    weighted = sets.selectExpr("id", "bands", "sketch", f"n_shingles + {_SET_WEIGHT} AS weight")
+    housed = narrowed_to(weighted, homes, ["id"]).join(homes, "id")
     sizes = housed.groupBy("home").agg(F.ceil(F.sum("weight") / block).alias("parts"))
     cells = F.array(*(F.xxhash64("home", F.pmod(F.xxhash64("id", F.lit(draw)), "parts")) for draw in (1, 2)))
-    texts = one_row_per(docs.select("doc_id", "text"), F.col("doc_id").cast("long")).selectExpr("key AS id", "row.text")
+    needed = narrowed_to(docs.selectExpr("bigint(doc_id) AS id", "string(text) AS text"), homes, ["id"])
+    texts = one_row_per(needed, F.col("id")).selectExpr("key AS id", "row.text")
     return housed.join(sizes, "home").withColumn("cells", F.array_distinct(cells)).join(texts, "id")
 
 
@@ -129,7 +133,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _tiles(unsettled: DataFrame, block: int) -> DataFrame:
-    """Cut each family into blocks, strays first, and pair every block of strays with every later block in a ``cell``."""
+    """Cut each family into blocks, strays first, and pair each block of strays with each later one in a ``cell``."""
     sizes = unsettled.groupBy("family").agg(
         F.expr(f"ceil(sum(if(stray, weight, 0)) / {block}) AS strays"),
         F.expr(f"ceil(sum(if(stray, 0, weight)) / {block}) AS mains"),
@@ -152,8 +156,8 @@ def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _spanning_links(cell: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare each set that ``seeks`` with all later ones, skipping those that it is connected to by then."""
     cell = cell.sort_by([("seeks", "descending"), ("id", "ascending")])
-    component, bands, sketches = cell["component"].to_numpy().copy(), to_matrix(cell["bands"]), to_matrix(cell["sketch"])
-    sets, links = None, []
+    bands, sketches = to_matrix(cell["bands"]), to_matrix(cell["sketch"])
+    component, sets, links = cell["component"].to_numpy().copy(), None, []
     for own in np.flatnonzero(cell["seeks"].to_numpy()):
         others = own + 1 + np.flatnonzero(component[own + 1 :] != component[own])
         others = others[(bands[others] == bands[own]).any(axis=1)]
