@@ -37,7 +37,7 @@ _MAX_PARTITIONS = 4_096
 _VECTORS_AT_ONCE = 500
 
 # The ``reach`` at which about 96% of the true neighbours of part numbers are found.
-USUAL_REACH = 0.4
+USUAL_REACH = 0.35
 
 
 def learn_centres(index: DataFrame, cells: int, iterations: int = 12) -> np.ndarray:
