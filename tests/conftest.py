@@ -21,6 +21,9 @@ def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
 def query_checks(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[dict]:
     """The selected cases of ``test_query``, started at once in processes of their own while the other tests run."""
     cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
+    if cases:
+        # Writing the tables takes a session, to parse their schemas.
+        request.getfixturevalue("spark")
     generated = request.getfixturevalue("data_dir") if any(case["tables"] == "generated" for case in cases) else None
     with checking(cases, tmp_path_factory.mktemp("queries"), generated) as outcomes:
         yield outcomes
