@@ -10,14 +10,14 @@ that join two components, so a group of n near copies costs about n rows.
    outside the largest component meet all others, in tiles. So no candidate pair is left out, and only mutually similar
    sets that are not linked cost quadratic work.
 
-Hot buckets are only aggregated, or joined to one row each where adaptive execution splits them.
+Hot groups are only aggregated, or joined to one row each: with salting, or where adaptive execution splits them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import to_matrix
@@ -26,7 +26,7 @@ from feedsift.llm.columns import one_row_per, text_or_empty
 from feedsift.llm.odd_sketches import SIGNATURE, Similarity
 from feedsift.llm.words import ranges, text_function
 from feedsift.operators.components import connected_components
-from feedsift.operators.joins import narrowed_to
+from feedsift.operators.joins import lookup_join, narrowed_to
 from feedsift.storage.scratch import materialize
 
 # The shingles in one block of a cell, which has two blocks. Each set counts for _SET_WEIGHT more than it has.
@@ -57,8 +57,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMI
         .agg(F.min("doc_id").alias("id"), *(F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")))
     )
     labels = _components(docs, sets, similarity)
-    smallest = labels.groupBy("component").agg(F.min("id").alias("smallest"))
-    of_set = sets.join(labels.join(smallest, "component"), "id", "left").select("fingerprint", "id", "smallest")
+    labels = _with_totals(labels, "component", F.min("id").alias("smallest"))
+    of_set = sets.join(labels, "id", "left").select("fingerprint", "id", "smallest")
     return (
         signed.join(of_set, "fingerprint", "left")
         .selectExpr("doc_id", "n_shingles", "coalesce(smallest, id, doc_id) AS component_id")
@@ -104,12 +104,12 @@ def _candidates(docs: DataFrame, sets: DataFrame, members: DataFrame, block: int
     """The sets that share a bucket, with ``text``, ``weight``, ``home`` (smallest pivot) and one or two ``cells``."""
     homes = materialize(members.groupBy("id").agg(F.min("pivot").alias("home")))
     weighted = sets.selectExpr("id", "bands", "sketch", f"n_shingles + {_SET_WEIGHT} AS weight")
-    housed = narrowed_to(weighted, homes, ["id"]).join(homes, "id")
-    sizes = housed.groupBy("home").agg(F.ceil(F.sum("weight") / block).alias("parts"))
+    housed = materialize(narrowed_to(weighted, homes, ["id"]).join(homes, "id"))
+    sized = _with_totals(housed, "home", F.ceil(F.sum("weight") / block).alias("parts"))
     cells = F.array(*(F.xxhash64("home", F.pmod(F.xxhash64("id", F.lit(draw)), "parts")) for draw in (1, 2)))
     needed = narrowed_to(docs.selectExpr("bigint(doc_id) AS id", "string(text) AS text"), homes, ["id"])
     texts = one_row_per(needed, F.col("id")).selectExpr("key AS id", "row.text")
-    return housed.join(sizes, "home").withColumn("cells", F.array_distinct(cells)).join(texts, "id")
+    return sized.withColumn("cells", F.array_distinct(cells)).join(texts, "id")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -134,11 +134,13 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 def _tiles(unsettled: DataFrame, block: int) -> DataFrame:
     """Cut each family into blocks, strays first, and pair each block of strays with each later one in a ``cell``."""
-    sizes = unsettled.groupBy("family").agg(
+    sized = _with_totals(
+        unsettled,
+        "family",
         F.expr(f"ceil(sum(if(stray, weight, 0)) / {block}) AS strays"),
         F.expr(f"ceil(sum(if(stray, 0, weight)) / {block}) AS mains"),
     )
-    blocks = unsettled.join(sizes, "family").selectExpr(
+    blocks = sized.selectExpr(
         *("family", "id", "component"),
         "if(stray, pmod(xxhash64(id), strays), strays + pmod(xxhash64(id), mains)) AS own",
         "explode(sequence(0, strays - 1 + if(stray, mains, 0))) AS other",
@@ -147,6 +149,11 @@ def _tiles(unsettled: DataFrame, block: int) -> DataFrame:
     return blocks.where("own != other").selectExpr("id", "component", cell, "own < other AS seeks")
 
 
+def _with_totals(sets: DataFrame, group: str, *totals: Column) -> DataFrame:
+    """Stored sets with aggregates over their group, which no task has to hold."""
+    return lookup_join(sets, materialize(sets.groupBy(group).agg(*totals)), [group], "inner", ["id"])
+
+
 def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
     rows = members.select("cell", "id", "component", "seeks", "bands", "sketch", "text")
     cells = rows.repartition(parallelism(rows), "cell").groupBy("cell")
