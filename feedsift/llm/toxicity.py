@@ -9,6 +9,7 @@ turns a text's worst window and worst stretch of windows into its score, which c
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -116,9 +117,13 @@ class _Batch:
         at[at >= np.repeat(words.offsets[1:], n_windows)[:, None]] = -1
         return cls(cues, np.append(rows, np.int32(-1))[at], n_windows)
 
-    def cues_by_text(self) -> list[np.ndarray]:
-        texts = np.split(self.windows, np.cumsum(self.n_windows)[:-1])
-        return [distinct(self.cues[distinct(windows[windows >= 0])].ravel()) for windows in texts]
+    def by_text(self) -> tuple[_Batch, np.ndarray]:
+        """The same texts with a row of cues for each text's own distinct words, and the text of each row."""
+        present, windows = self.windows >= 0, self.windows.copy()
+        owners = np.repeat(np.arange(len(self.n_windows)), self.n_windows)[:, None]
+        pairs, windows[present] = np.unique((owners * len(self.cues) + windows)[present], return_inverse=True)
+        texts, rows = np.divmod(pairs, max(len(self.cues), 1))
+        return _Batch(self.cues[rows], windows, self.n_windows), texts
 
 
 def _look_up(cues: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -164,22 +169,24 @@ def _text_features(logits: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
     return features
 
 
-def _evidence(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Of cues in so many clean and toxic texts, of so many in all. One text of the smaller class smooths the odds."""
-    rates = np.maximum(counts, 0) / texts + 1 / texts.min()
+def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Of cues with so many clean and toxic words, of so many in all. One word of the smaller class smooths the odds."""
+    rates = counts / totals + 1 / totals.min()
     log_odds = np.log(rates[:, 1] / rates[:, 0]) * (counts[:, 1] > 1)
     return np.minimum(np.maximum(log_odds - _LOG_ODDS_FLOOR, 0) ** 2, _MOST_EVIDENCE).astype(np.float32)
 
 
-def _count_cues(batches: list[tuple[int, _Batch]]) -> tuple[np.ndarray, np.ndarray]:
-    """The cues of two or more toxic texts, and in how many clean and toxic texts each occurs."""
-    in_toxic = np.sort(np.concatenate([cues for label, batch in batches if label for cues in batch.cues_by_text()]))
+def _count_cues(batches: list[tuple[int, _Batch]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cues that recur in toxic texts, their words per class, and all words per class; a word counts once a text."""
+    in_toxic = np.concatenate([batch.by_text()[0].cues.ravel() for label, batch in batches if label])
+    in_toxic.sort()
     known = distinct(in_toxic[1:][in_toxic[1:] == in_toxic[:-1]])
-    counts = np.zeros((len(known), 2))
+    counts, totals = np.zeros((len(known), 2)), np.zeros(2)
     for label, batch in batches:
-        places = _look_up(np.concatenate(batch.cues_by_text()), known)
+        places = _look_up(batch.by_text()[0].cues, known)
         counts[:, label] += np.bincount(places[places >= 0], minlength=len(known))
-    return known, counts
+        totals[label] += len(places)
+    return known, counts, totals
 
 
 @dataclass(frozen=True)
@@ -193,10 +200,17 @@ class _Examples:
     toxic: np.ndarray
 
     @classmethod
-    def of(cls, batches: list[tuple[int, _Batch]], known: np.ndarray, evidence_by_label: list[np.ndarray]) -> _Examples:
+    def of(cls, batches: list[tuple[int, _Batch]], known: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Self:
+        """A training text must not vouch for itself, so its evidence is what all the other texts say."""
         parts, words = [], 0
-        for label, batch in batches:
-            evidence = np.append(evidence_by_label[label], 0).astype(np.float16)[_look_up(batch.cues, known)]
+        for label, shared in batches:
+            batch, texts = shared.by_text()
+            places = _look_up(batch.cues, known)
+            sightings = (texts[:, None] * len(known) + places)[places >= 0]
+            pairs, which, own = np.unique(sightings, return_inverse=True, return_counts=True)
+            others = counts[pairs % max(len(known), 1)] - np.outer(own, np.eye(2)[label])
+            evidence = np.zeros(places.shape, np.float16)
+            evidence[places >= 0] = _evidence(others, totals)[which]
             windows = np.where(batch.windows < 0, -1, batch.windows + words)
             toxic = np.full(len(batch.n_windows), label)
             parts.append((_embedding_rows(batch.cues), evidence, windows, batch.n_windows, toxic))
@@ -231,11 +245,8 @@ def _fit(
         clean, bad = sizes * class_weights + (0.9, 0.1)
         return ToxicityModel(weights, np.zeros(0, np.uint64), np.zeros(0, np.float32), np.log([1, 1, bad / clean]))
 
-    known, counts = _count_cues(batches)
-    # A training text must not vouch for itself, so its evidence is what all the other texts say.
-    left_out = [_evidence(counts - own, sizes) for own in np.eye(2)]
-    telling = left_out[0] > 0
-    examples = _Examples.of(batches, known[telling], [evidence[telling] for evidence in left_out])
+    known, counts, totals = _count_cues(batches)
+    examples = _Examples.of(batches, known, counts, totals)
     badness = (np.square(examples.evidence.max(axis=1))[examples.windows] * (examples.windows >= 0)).sum(axis=1)
     optimizer = Adam(weights, rate=0.02, steps=steps)
     for _ in range(2):
@@ -246,7 +257,8 @@ def _fit(
         badness = examples.logits(weights)
     features = _text_features(badness, examples.n_windows)
     calibration = _logistic_fit(features, examples.toxic, class_weights[examples.toxic])
-    return ToxicityModel(weights, known[telling], _evidence(counts[telling], sizes), calibration)
+    evidence = _evidence(counts, totals)
+    return ToxicityModel(weights, known[evidence > 0], evidence[evidence > 0], calibration)
 
 
 def _gradients(weights: Weights, examples: _Examples, chosen: np.ndarray, targets: np.ndarray) -> Weights:
