@@ -21,6 +21,7 @@ from feedsift.llm import attention_gru
 from feedsift.llm.columns import text_or_empty, with_fields
 from feedsift.llm.training import Adam, Weights, collect_sample, sample_rows, sigmoid
 from feedsift.llm.words import Words, distinct, letter_or_digit, mix, ranges, slices, text_function
+from feedsift.storage.scratch import materialize
 
 WINDOW, STRIDE = 64, 48
 STRETCH_WINDOWS = 6
@@ -84,7 +85,7 @@ def fit_toxicity(
     sizes = np.array([rows.count() for rows in classes])
     chosen = sample_rows(classes[0], max_per_class).union(sample_rows(classes[1], max_per_class))
     labelled = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = collect_sample(labelled.select("text", "toxic").distinct(), 2 * max_per_class, max_bytes)
+    examples = collect_sample(materialize(labelled.select("text", "toxic").distinct()), 2 * max_per_class, max_bytes)
     toxic = examples["toxic"].to_numpy()
     class_weights = np.maximum(sizes / max_per_class, 1)
     return _fit(examples["text"].combine_chunks(), toxic, class_weights / class_weights.min(), hidden, steps, seed)
