@@ -179,7 +179,12 @@ def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 def _count_cues(batches: list[tuple[int, _Batch]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The cues that recur in toxic texts, their words per class, and all words per class; a word counts once a text."""
-    in_toxic = np.concatenate([batch.by_text()[0].cues.ravel() for label, batch in batches if label])
+
+    def twice_at_most(batch: _Batch) -> np.ndarray:
+        cues = np.sort(batch.by_text()[0].cues.ravel())
+        return np.concatenate([cues[:2], cues[2:][cues[2:] != cues[:-2]]])
+
+    in_toxic = np.concatenate([twice_at_most(batch) for label, batch in batches if label])
     in_toxic.sort()
     known = distinct(in_toxic[1:][in_toxic[1:] == in_toxic[:-1]])
     counts, totals = np.zeros((len(known), 2)), np.zeros(2)
@@ -203,20 +208,21 @@ class _Examples:
     @classmethod
     def of(cls, batches: list[tuple[int, _Batch]], known: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Self:
         """A training text must not vouch for itself, so its evidence is what all the other texts say."""
-        parts, words = [], 0
+        shape = (int(totals.sum()), _CUES)
+        rows, evidence, parts, words = np.empty(shape, np.int16), np.zeros(shape, np.float16), [], 0
         for label, shared in batches:
             batch, texts = shared.by_text()
             places = _look_up(batch.cues, known)
             sightings = (texts[:, None] * len(known) + places)[places >= 0]
             pairs, which, own = np.unique(sightings, return_inverse=True, return_counts=True)
             others = counts[pairs % max(len(known), 1)] - np.outer(own, np.eye(2)[label])
-            evidence = np.zeros(places.shape, np.float16)
-            evidence[places >= 0] = _evidence(others, totals)[which]
+            rows[words : words + len(places)] = _embedding_rows(batch.cues)
+            evidence[words : words + len(places)][places >= 0] = _evidence(others, totals)[which]
             windows = np.where(batch.windows < 0, -1, batch.windows + words)
             toxic = np.full(len(batch.n_windows), label)
-            parts.append((_embedding_rows(batch.cues), evidence, windows, batch.n_windows, toxic))
+            parts.append((windows, batch.n_windows, toxic))
             words += len(batch.cues)
-        return cls(*map(np.concatenate, zip(*parts)))
+        return cls(rows, evidence, *map(np.concatenate, zip(*parts)))
 
     def inputs(self, weights: Weights, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         windows = self.windows[chosen]
@@ -240,7 +246,7 @@ def _fit(
     weights = attention_gru.initial_weights(random, 2 * _EMBEDDING_SIZE + _CUES + 1, hidden)
     weights |= {name: np.zeros((_EMBEDDING_ROWS, _EMBEDDING_SIZE), np.float32) for name in ("words", "grams")}
     classes = enumerate(texts.filter(toxic == label) for label in (0, 1))
-    batches = [(label, _Batch.of(own[part])) for label, own in classes for part in slices(own, _SLICE_BYTES)]
+    batches = [(label, _Batch.of(own[part])) for label, own in classes for part in slices(own, _SLICE_BYTES // 2)]
     sizes = np.bincount(toxic, minlength=2)
     if len({label for label, batch in batches if len(batch.windows)}) < 2:
         clean, bad = sizes * class_weights + (0.9, 0.1)
