@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from feedsift.schemas import quoted
 
@@ -42,9 +43,12 @@ def whole_row(rows: DataFrame) -> Column:
 
 
 def row_digest(rows: DataFrame) -> Column:
-    """A hash of all columns, to break ties between rows without regard to where they are stored."""
+    """A 128-bit hash of all columns, which tells rows apart without regard to where they are stored."""
     values = [F.col(quoted(name)).cast("string") for name in rows.columns]
-    return F.xxhash64(*values, *(value.isNull() for value in values))
+    # As a plain string, a nested value doesn't show where one element ends and the next begins.
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
+    parts = [*values, *(value.isNull() for value in values), *(F.to_json(quoted(name)) for name in nested)]
+    return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))
 
 
 def one_row_per(rows: DataFrame, key: Column) -> DataFrame:

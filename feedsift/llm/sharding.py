@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.llm.columns import row_digest, whole_row
+from feedsift.llm.columns import one_row_per, row_digest
+from feedsift.operators.joins import salted_join
 from feedsift.operators.ordering import with_position
 from feedsift.schemas import quoted
 from feedsift.storage.scratch import materialize
+from feedsift.storage.sizes import row_count
 
 FEISTEL_STEPS = 6
 
@@ -83,10 +85,13 @@ def _longest_walk(spark: SparkSession, count: int, side: int, seed: int) -> int:
 
 
 def _numbered(docs: DataFrame, order_by: str) -> tuple[DataFrame, int]:
-    """Each ``row`` with its ``number`` from 0, and how many there are. Only the keys are sorted."""
-    key = F.struct(F.col(quoted(order_by)).alias("id"), row_digest(docs).alias("digest")).alias("key")
-    keys = materialize(docs.select(key))
-    earlier = with_position(keys, [], ["key"], "position").groupBy("key").agg(F.expr("min(position) - 1 AS earlier"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    rows = docs.select(key, whole_row(docs).alias("row")).join(earlier, "key")
-    return rows.select("row", (F.col("earlier") + copy).alias("number")), keys.count()
+    """Each ``row`` with its ``number`` from 0, and how many there are.
+
+    Only the keys are numbered. Copies of a row are shuffled as one, and their numbers are salted to fetch it, so no
+    task gets all the copies however many there are.
+    """
+    key = F.struct(F.col(quoted(order_by)).alias("id"), row_digest(docs).alias("digest"))
+    keys = materialize(docs.select(key.alias("key")))
+    positions = with_position(keys, [], ["key"], "position")
+    rows = salted_join(positions, one_row_per(docs, key), ["key"], "inner", ["position"])
+    return rows.selectExpr("row", "position - 1 AS number"), row_count(keys)

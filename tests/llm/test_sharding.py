@@ -9,6 +9,7 @@ import pyarrow.parquet as parquet
 import pytest
 from pyspark.sql import functions as F
 
+from feedsift.limits import ROWS_PER_TASK
 from feedsift.llm import queries
 from feedsift.llm.sharding import assign_shards, permuted, write_shards
 from tests.building import table
@@ -52,6 +53,23 @@ def test_odd_tables(spark):
     assert assign_shards(documents(spark, [])).count() == 0
 
 
+def test_copies_of_one_row_are_shared_among_tasks(spark, configure):
+    docs = table(spark, DOCUMENT, [(7, "twin", "web")] * 400 + [(number, str(number), None) for number in range(40)])
+    unsplit = rows_of(assign_shards(docs, 4))
+    configure(ROWS_PER_TASK.key, 10)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sharded = assign_shards(docs, 4)
+    assert_same_rows(sharded, unsplit)
+    loads = np.bincount([task for (task,) in rows_of(sharded.select(F.spark_partition_id()))])
+    assert loads.sum() == 440 and loads.max() < 150
+
+
+def test_rows_that_differ_only_inside_nested_values_are_no_copies(spark):
+    rows = [(1, ["a, b"]), (1, ["a", "b"]), (1, ["null"]), (1, [None])]
+    sharded = assign_shards(table(spark, "doc_id bigint, tags array<string>", rows), 2)
+    assert sorted(map(str, sharded.toArrow()["tags"].to_pylist())) == sorted(str(tags) for _, tags in rows)
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, list("abcdefghij")), 2), str(tmp_path / "shards"))
     for shard in (0, 1):
