@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import to_matrix
 from feedsift.limits import Limit, parallelism
-from feedsift.llm.columns import one_row_per, text_or_empty
+from feedsift.llm.columns import one_row_per, text_or_empty, whole_row
 from feedsift.llm.odd_sketches import SIGNATURE, Similarity
 from feedsift.llm.words import ranges, text_function
 from feedsift.operators.components import connected_components
-from feedsift.operators.joins import lookup_join, narrowed_to
+from feedsift.operators.joins import lookup_join, narrowed_to, without_keys
 from feedsift.storage.scratch import materialize
 
 # The shingles in one block of a cell, which has two blocks. Each set counts for _SET_WEIGHT more than it has.
@@ -67,10 +67,21 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMI
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """One row of each group of ``near_duplicate_groups``, and every row without an id, with all columns unchanged."""
-    kept = near_duplicate_groups(docs, similarity).where("kept").selectExpr("doc_id AS key").distinct()
-    firsts = one_row_per(docs.where("doc_id IS NOT NULL"), F.col("doc_id").cast("long"))
-    return firsts.join(kept, "key", "left_semi").select("row.*").union(docs.where("doc_id IS NULL"))
+    """One row of each group of ``near_duplicate_groups``, and every row without an id, with all columns unchanged.
+
+    The rows are scanned through a filter of the ids that lose a row, and those that pass it are not shuffled.
+    """
+    key = F.col("doc_id").cast("long")
+    by_id = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL").groupBy(key.alias("key"))
+    verdicts = by_id.agg(F.count("*").alias("copies"), F.bool_or("kept").alias("kept"))
+    losing = materialize(verdicts.where("copies > 1 OR NOT kept"))
+    rows = docs.where("doc_id IS NOT NULL").select(key.alias("key"), whole_row(docs).alias("row"))
+    untouched = without_keys(rows, losing, ["key"]).select("row.*").union(docs.where("doc_id IS NULL"))
+    repeated = losing.where("kept").select("key")
+    if repeated.isEmpty():
+        return untouched
+    firsts = one_row_per(narrowed_to(rows, repeated, ["key"]).select("row.*"), key)
+    return untouched.union(firsts.join(repeated, "key", "left_semi").select("row.*"))
 
 
 def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
