@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsift.llm.columns import WORD, one_row_per, text_or_empty, words_of
-from feedsift.operators.joins import lookup_join
+from feedsift.llm.columns import WORD, one_row_per, text_or_empty, whole_row, words_of
+from feedsift.operators.joins import lookup_join, salted_join
 from feedsift.storage.scratch import materialize
 
 # The golden ratio less one, as a decimal, so that its multiples keep their precision for any number of slots.
@@ -33,13 +33,15 @@ class Mix:
     Attributes:
         sizes: ``key``, ``origin`` (the source in a struct, so that null joins too) and ``size`` of each ``entry``.
         targets: ``source_size`` and ``target`` of each ``origin``, in words.
-        pieces: for each ``slot``, in the order of ``offset``, the ``n_words`` from ``first_word`` of an ``entry``.
+        pieces: for each ``slot``, in the order of ``offset``, the ``n_words`` from ``first_word`` of an ``entry``,
+            whose place in its source's stream is given by ``epoch``, ``draw`` and ``key``.
     """
 
     sizes: DataFrame
     targets: DataFrame
     pieces: DataFrame
     block_words: int
+    seed: int
 
     def taken(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and ``source``."""
@@ -53,10 +55,27 @@ class Mix:
         """The mix as whole rows of ``docs``, each as often as it is taken, with all columns unchanged.
 
         The one document at which a source's share ends counts if half of it or more is taken.
+
+        A mix takes the beginning of each source's stream, and a row can work out its own place there. So it only has
+        to learn where its source's share ends, which takes no shuffle of the texts.
         """
-        copies = self.pieces.groupBy("key").agg(F.expr("int(round(sum(n_words) / max(size))) AS copies"))
-        chosen = one_row_per(docs, _key()).join(copies, "key")
-        return chosen.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+        place = F.struct("epoch", "draw", "key").alias("place")
+        by_reading = self.pieces.groupBy("origin", place, "entry")
+        readings = materialize(by_reading.agg(F.expr("2 * sum(n_words) >= max(size) AS counts")))
+        ends = materialize(readings.groupBy("origin").agg(F.max("place").alias("place")))
+
+        worded = docs.where(text_or_empty().rlike(WORD))
+        keyed = worded.select(_origin(), _key().alias("key"), whole_row(docs).alias("row"))
+        rows = lookup_join(keyed, ends, ["origin"], "inner", ["key"])
+        epoch = F.col("place.epoch")
+        before_end = F.struct(epoch, _draw(self.seed, epoch).alias("draw"), "key") < F.col("place")
+        inner = rows.select("row", F.explode(F.array_repeat(F.lit(0), epoch - 1 + before_end.cast("int"))))
+
+        # Copies of the last row share its place, and the share may end among them.
+        at_end = lookup_join(readings.where("counts"), ends, ["origin", "place"], "left_semi", ["entry"])
+        last_rows = one_row_per(rows.where("key = place.key").select("row.*"), _key())
+        last = salted_join(at_end.select("place.key", "entry"), last_rows, ["key"], "inner", ["entry"])
+        return inner.select("row.*").union(last.select("row.*"))
 
     def blocks(self, docs: DataFrame) -> DataFrame:
         """The mix as a ``slot``, ``source`` and ``text`` per block: words joined by spaces, documents by line feeds."""
@@ -93,7 +112,7 @@ def plan_mix(
     block_words = max(1, min(block_words, total // MIN_SLOTS))
     schedule = _schedule(targets, math.ceil(total / block_words))
     pieces = _stream_pieces(sizes, max_epochs, block_words, seed).join(schedule, ["origin", "block"])
-    return Mix(sizes, targets, pieces, block_words)
+    return Mix(sizes, targets, pieces, block_words, seed)
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
@@ -107,6 +126,11 @@ def _key() -> Column:
     return F.struct("doc_id", F.xxhash64("source", "text").alias("digest"))
 
 
+def _draw(seed: int, epoch: Column) -> Column:
+    """What orders the rows of a source within one epoch."""
+    return F.xxhash64(F.lit(seed), epoch, "key")
+
+
 def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
@@ -152,13 +176,13 @@ def _stream_pieces(sizes: DataFrame, epochs: int, block_words: int, seed: int) -
     shuffled = (
         sizes.where("size > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key"))
+        .withColumn("draw", _draw(seed, F.col("epoch")))
         .withColumn("stretch", F.shiftright("draw", 64 - _stretch_bits(sizes)))
     )
     stream = _with_offset(shuffled, ["epoch", "stretch"], ["draw", "key", "entry"])
     blocks = f"explode(sequence(offset div {block_words}, (offset + size - 1) div {block_words})) AS block"
     first, end = f"greatest(block * {block_words} - offset, 0)", f"least((block + 1) * {block_words} - offset, size)"
-    return stream.selectExpr("entry", "key", "origin", "size", "offset", blocks).selectExpr(
+    return stream.selectExpr("entry", "key", "origin", "size", "epoch", "draw", "offset", blocks).selectExpr(
         "*", f"int({first}) AS first_word", f"int({end} - {first}) AS n_words"
     )
 

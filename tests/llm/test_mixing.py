@@ -71,6 +71,17 @@ def test_every_stretch_of_blocks_has_the_target_proportions(spark, monkeypatch):
     assert "c" not in sources and all(abs(sources[start : start + 20].count("b") - 5) <= 1 for start in range(80))
 
 
+def test_rows_appear_as_often_as_their_words_are_taken(spark, any_limits):
+    rows = [(n, prose(n, 10 + n), "aab"[n % 3]) for n in range(30)] + [(None, prose(99, 25), None)] * 30
+    docs = table(spark, DOCUMENT, [*rows, (50, None, "a"), (51, " ", "b"), (52, "left out", "c")])
+    weights = table(spark, "source string, weight double", [("a", 1), ("b", 3), (None, 5)])
+    mix, expected = plan_mix(docs, weights, seed=3), Counter()
+    for doc_id, size, taken in rows_of(mix.taken()["doc_id", "size", "taken"]):
+        expected[doc_id] += (2 * taken + size) // (2 * size) if size else 0
+    assert Counter(row[0] for row in rows_of(mix.documents(docs))) == +expected
+    assert 30 < expected[None] < 60 and {0, 1, 2} <= set(expected.values())
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     mix = plan_mix(docs, cycling_weights(docs))
