@@ -3,36 +3,34 @@
 The pages' token streams are concatenated, and long substrings that several distinct pages share are found as runs of
 equal suffixes. Blocks covered by them are the host's boilerplate, and the unique ones stay. Repetition cannot reveal
 an advert or a comment that occurs once, so what the markup itself declares to be furniture goes as well.
+
+A host that is too large for one suffix array gets the same result from several. What is frequent in the host is
+frequent in some part of it (Savasere, Omiecinski and Navathe, "An Efficient Algorithm for Mining Association Rules in
+Large Databases", 1995). So the parts propose their repeats, all parts count the proposals, and the sums decide. These
+passes read the same shuffle of the pages.
 """
 
 from __future__ import annotations
 
-import json
-import zlib
 from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.limits import Limit, parallelism
-from feedsift.llm.columns import text_or_empty
-from feedsift.llm.html_blocks import ARTICLE, FURNITURE, text_blocks
+from feedsift.llm.host_parts import PART, deal_pages, distinct_pages, to_every_part
+from feedsift.llm.html_blocks import ARTICLE, FURNITURE
 from feedsift.llm.suffixes import suffix_array
-from feedsift.llm.words import Words, distinct, text_function
-from feedsift.storage.scratch import materialize
+from feedsift.llm.words import Words, distinct, mix
 
-# The HTML under one suffix array. A larger host is dealt at random into parts of this size, and since thresholds are
-# shares of pages, each part shows the same template.
-HOST_PART_BYTES = Limit("spark.feedsift.hostPartBytes", 8 << 20)
-_PAGE_BYTES = 12 << 10
-# A part is to hold this many pages on average, however heavy they are, so that repetition can show.
-_LEAST_PART_PAGES = 32
-_SLICE_BYTES = 4 << 20
-_HOST = r"^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
+# Together, a host's parts leave out of their proposals up to this share of the pages that a repeat needs. The rest must
+# show in the proposals, which bounds those worth counting by a multiple of the mean page's tokens, for any host.
+_UNREPORTED_SHARE = 0.75
+_SIGHTINGS = "host string, substring long, pages long"
 
 
 @dataclass(frozen=True)
@@ -54,6 +52,10 @@ class Repetition:
     template_pages: int = 5
     side_share: float = 0.01
 
+    def __post_init__(self) -> None:
+        if self.min_tokens < 1 or self.template_pages < 2 or not 0 < self.side_share <= self.template_share:
+            raise ValueError("needs a token, two template pages, and a positive side share up to the template's")
+
 
 DEFAULT_REPETITION = Repetition()
 
@@ -71,67 +73,136 @@ class _Block(NamedTuple):
 def extract_main_text(pages: DataFrame, repetition: Repetition = DEFAULT_REPETITION) -> DataFrame:
     """Each page's ``page_id``, ``url``, main ``text`` and ``n_blocks_removed``, from its whole ``html``.
 
-    Blocks are kept or removed whole, and joined in page order by line feeds. A page that repeats another's article
-    keeps it; removing such pages is the work of deduplication.
+    Blocks are kept or removed whole, and joined in page order by line feeds. Repetition is counted over all distinct
+    pages of a host, however large it is. A page that repeats another's article keeps it; removing such pages is the
+    work of deduplication.
 
     Null, empty or textless HTML gives the empty text. Pages without a usable URL form one host, and ids are only
     carried along. A repeated row is returned again, but is no evidence of repetition. Other columns are ignored, and
     an empty table gives an empty result.
     """
-    host = F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1)
-    rows = pages.select("page_id", "url", "html", host.alias("host"))
-    size = F.sum(F.octet_length(text_or_empty("html")) + _PAGE_BYTES) / HOST_PART_BYTES.of(pages.sparkSession)
-    parts = rows.groupBy("host").agg(F.ceil(F.least(size, F.count("*") / _LEAST_PART_PAGES)).alias("parts"))
-    packed = rows.select(
-        *("page_id", "url", "host"),
-        text_function(_packed_blocks, "binary", _SLICE_BYTES)(text_or_empty("html")).alias("blocks"),
-    )
-    dealt = packed.join(materialize(parts.where("parts > 1")), "host", "left").withColumn(
-        "part", F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("parts", F.lit(1)))
-    )
+    dealt, split_hosts = deal_pages(pages)
     result = pages.select("page_id", "url", F.lit("").alias("text"), F.lit(0).cast("long").alias("n_blocks_removed"))
-    groups = dealt.repartition(parallelism(pages), "host", "part").groupBy("host", "part")
-    return groups.applyInArrow(lambda part: _extract(part, repetition), result.schema.toNullable())
+    parts = dealt.groupBy(*PART).cogroup(_host_repeats(dealt, split_hosts, repetition).groupBy(*PART))
+    return parts.applyInArrow(lambda part, repeats: _extract(part, repeats, repetition), result.schema.toNullable())
+
+
+def _host_repeats(dealt: DataFrame, split_hosts: DataFrame, repetition: Repetition) -> DataFrame:
+    """For each part of a split host: the ``substrings`` that the whole host repeats, and on how many ``pages``."""
+
+    def per_host(sightings: DataFrame, share_of_least: float) -> DataFrame:
+        least = share_of_least * F.greatest(F.lit(2), F.col("n_pages") * repetition.side_share)
+        sums = sightings.groupBy("host", "substring").agg(F.sum("pages").alias("pages"))
+        reaching = sums.join(split_hosts, "host").where(F.col("pages") >= least)
+        lists = reaching.groupBy("host", "counted", "spare").agg(F.expr("collect_list(struct(substring, pages)) AS l"))
+        return lists.selectExpr("host", "counted", "spare", "l.substring AS substrings", "l.pages AS pages")
+
+    proposals = dealt.groupBy(*PART).applyInArrow(lambda part: _propose(part, repetition), _SIGHTINGS)
+    candidates = to_every_part(per_host(proposals, 1 - _UNREPORTED_SHARE).drop("pages"), "counted")
+    asked = dealt.groupBy(*PART).cogroup(candidates.groupBy(*PART))
+    counts = asked.applyInArrow(lambda part, wanted: _count(part, wanted, repetition), _SIGHTINGS)
+    return to_every_part(per_host(counts, 1), "counted + spare")
+
 
+def _propose(part: pa.Table, repetition: Repetition) -> pa.Table:
+    """The repeats of a counted part of a split host, each with its pages beyond those that a part need not report."""
+    number, n_pages, counted = (part[name][0].as_py() for name in ("part", "n_pages", "counted"))
+    if counted is None or number >= counted:
+        return _sightings(part, [], [])
+    unreported = int(_UNREPORTED_SHARE * max(2, repetition.side_share * n_pages)) // counted
+    substrings, pages = _TokenStream(distinct_pages(part)[0], repetition.min_tokens).repeats(unreported + 1)
+    return _sightings(part, substrings, pages - unreported)
 
-def _packed_blocks(pages: pa.Array) -> pa.Array:
-    """Only the blocks are shuffled, not the markup, and more tightly than Spark would compress them."""
-    encoded = (json.dumps(text_blocks(page), ensure_ascii=False).encode() for page in pages.to_pylist())
-    return pa.array([zlib.compress(blocks, 1) for blocks in encoded], pa.binary())
 
+def _count(part: pa.Table, wanted: pa.Table, repetition: Repetition) -> pa.Table:
+    if not (len(part) and len(wanted)):
+        return _sightings(part, [], [])
+    substrings = _flattened(wanted["substrings"])
+    pages = _TokenStream(distinct_pages(part)[0], repetition.min_tokens).pages_with(substrings)
+    return _sightings(part, substrings[pages > 0], pages[pages > 0])
 
-def _extract(part: pa.Table, repetition: Repetition) -> pa.Table:
-    contents = part["blocks"].combine_chunks().dictionary_encode()
-    pages = [json.loads(zlib.decompress(packed)) for packed in contents.dictionary.to_pylist()]
-    flags = zip(*_covered_blocks(pages, repetition))
+
+def _sightings(part: pa.Table, substrings: np.ndarray | list, pages: np.ndarray | list) -> pa.Table:
+    host = part["host"].take(np.zeros(len(pages), np.int64))
+    return pa.table({"host": host, "substring": pa.array(substrings, pa.int64()), "pages": pa.array(pages, pa.int64())})
+
+
+def _flattened(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
+def _extract(part: pa.Table, host_repeats: pa.Table, repetition: Repetition) -> pa.Table:
+    pages, page_of_row = distinct_pages(part)
+    flags = zip(*_covered_blocks(pages, part["n_pages"][0].as_py(), host_repeats, repetition)) if pages else iter(())
     kept = [_main_blocks([_Block(*block, *next(flags)) for block in page]) for page in pages]
     texts = pa.array(["\n".join(block.text for block in blocks) for blocks in kept], pa.string())
     removed = pa.array([len(page) - len(blocks) for page, blocks in zip(pages, kept)], pa.int64())
-    columns = [part["page_id"], part["url"], texts.take(contents.indices), removed.take(contents.indices)]
+    columns = [part["page_id"], part["url"], texts.take(page_of_row), removed.take(page_of_row)]
     return pa.table(columns, names=["page_id", "url", "text", "n_blocks_removed"])
 
 
-def _covered_blocks(pages: list[list], repetition: Repetition) -> list[list[bool]]:
-    """For all blocks of distinct pages, in order: whether the template covers each, and whether any repetition does."""
-    words = Words.of(pa.array([f"<{tag}> {text}" for page in pages for text, tag, *_ in page], pa.large_string()))
-    page_of = np.repeat(np.repeat(np.arange(len(pages)), [len(page) for page in pages]), words.counts())
-    run, size = repetition.min_tokens, len(page_of)
-    _, rank = suffix_array(words.hashes(), run)
-    # Only a substring that lies within one page counts, and one that occurs once needs no second look.
-    inside = np.append(page_of, np.full(run, -1))[run - 1 : run - 1 + size] == page_of
-    starts = np.flatnonzero(inside & (np.bincount(rank, minlength=1)[rank] > 1))
-    sightings = distinct(rank[starts] * len(pages) + page_of[starts]) // len(pages)
-    n_pages = np.bincount(sightings, minlength=1)[rank[starts]]
-
-    def covered(least_pages: float) -> list[bool]:
-        under, shared = np.zeros(size, bool), starts[n_pages >= least_pages]
-        for step in range(run):
-            under[shared + step] = True
-        tokens = np.diff(np.searchsorted(np.flatnonzero(under), words.offsets))
-        return (tokens >= repetition.min_cover * words.counts()).tolist()
-
-    template = max(repetition.template_pages, repetition.template_share * len(pages))
-    return [covered(template), covered(max(2, repetition.side_share * len(pages)))]
+def _covered_blocks(
+    pages: list[list], host_pages: int | None, host_repeats: pa.Table, repetition: Repetition
+) -> list[list[bool]]:
+    """For all blocks of distinct pages, in order: whether the template covers each, and whether any repetition does.
+
+    ``host_pages`` is None if these pages are the whole host, whose repeats are then their own.
+    """
+    stream = _TokenStream(pages, repetition.min_tokens)
+    if host_pages is None:
+        host_pages, (substrings, counts) = len(pages), stream.repeats(2)
+    else:
+        substrings, counts = _flattened(host_repeats["substrings"]), _flattened(host_repeats["pages"])
+    starts, which = stream.occurrences(substrings)
+    template = max(repetition.template_pages, repetition.template_share * host_pages)
+    side = max(2, repetition.side_share * host_pages)
+    return [stream.covered(starts[counts[which] >= least], repetition.min_cover) for least in (template, side)]
+
+
+class _TokenStream:
+    """Distinct pages end to end. Substrings are ``run`` tokens within one page, and are named by 64-bit hashes."""
+
+    def __init__(self, pages: list[list], run: int):
+        blocks = pa.array([f"<{tag}> {text}" for page in pages for text, tag, *_ in page], pa.large_string())
+        words = Words.of(blocks)
+        self.run, self.n_pages, self.block_offsets, self.tokens = run, len(pages), words.offsets, words.hashes()
+        self.page_of = np.repeat(np.repeat(np.arange(len(pages)), [len(page) for page in pages]), words.counts())
+        last_page = np.append(self.page_of, np.full(run, -1))[run - 1 : run - 1 + len(self.tokens)]
+        self.starts = np.flatnonzero(last_page == self.page_of)
+
+    def repeats(self, least_pages: int) -> tuple[np.ndarray, np.ndarray]:
+        """The substrings on so many pages or more, and the pages of each, from the suffix array."""
+        order, rank = suffix_array(self.tokens, self.run)
+        starts = self.starts[np.bincount(rank, minlength=1)[rank[self.starts]] >= least_pages]
+        pages = self._pages(starts, rank[starts], 0)
+        ranks = np.flatnonzero(pages >= least_pages)
+        return self._names(order[ranks]), pages[ranks]
+
+    def occurrences(self, substrings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where any of the substrings starts, and which of them."""
+        which = pc.index_in(self._names(self.starts), value_set=pa.array(substrings)).fill_null(-1).to_numpy()
+        return self.starts[which >= 0], which[which >= 0].astype(np.int64)
+
+    def pages_with(self, substrings: np.ndarray) -> np.ndarray:
+        return self._pages(*self.occurrences(substrings), len(substrings))
+
+    def covered(self, starts: np.ndarray, share: float) -> list[bool]:
+        """For each block, whether the substrings at these starts cover that share of its tokens."""
+        under = np.zeros(len(self.tokens), bool)
+        for step in range(self.run):
+            under[starts + step] = True
+        tokens = np.diff(np.searchsorted(np.flatnonzero(under), self.block_offsets))
+        return (tokens >= share * np.diff(self.block_offsets)).tolist()
+
+    def _names(self, starts: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(starts), np.uint64)
+        for step in range(self.run):
+            hashes = mix(hashes ^ self.tokens[starts + step])
+        return hashes.view(np.int64)
+
+    def _pages(self, starts: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
+        """For each number, the distinct pages of the starts that have it."""
+        return np.bincount(distinct(numbers * self.n_pages + self.page_of[starts]) // self.n_pages, minlength=size)
 
 
 def _main_blocks(blocks: list[_Block]) -> list[_Block]:

@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedsift.llm import queries
-from feedsift.llm.extraction import HOST_PART_BYTES, extract_main_text
+from feedsift.llm.extraction import Repetition, extract_main_text
+from feedsift.llm.host_parts import HOST_PART_BYTES, PART, deal_pages
 from feedsift.llm.html_blocks import text_blocks
 from tests.building import table
 from tests.comparing import assert_same_rows, records, rows_of
@@ -53,6 +54,39 @@ def test_repetition_alone_finds_a_template_that_the_markup_hides(spark, configur
     assert texts_of(spark, pages) == ["\n".join(article) for article in articles]
 
 
+@pytest.mark.parametrize("part_bytes", [HOST_PART_BYTES.default, 100_000, 8_000])
+def test_thresholds_hold_for_the_whole_host_however_it_is_split(spark, configure, part_bytes):
+    configure(HOST_PART_BYTES.key, part_bytes)
+    # Of 120 distinct pages, 60 make a template and 12 a repeat beside the article. Each has a twin on one page fewer.
+    template, nearly_template, side, nearly_side = map(paragraph, range(900, 904))
+    pages, expected = [], []
+    for n in range(120):
+        body = [paragraph(n), paragraph(200 + n), *[template] * (n < 60), *[nearly_template] * (n > 60)]
+        beside = [side] * (n % 10 == 0) + [nearly_side] * (n % 10 == 9 and n > 9)
+        pages.append("".join(f"<div>{''.join(f'<p>{text}</p>' for text in texts)}</div>" for texts in (body, beside)))
+        expected.append("\n".join(text for text in body + beside if text not in (template, side)))
+    rows = [(n, "https://example.org/", page) for n, page in enumerate(pages + pages[-1:] * 60)]
+    result = extract_main_text(table(spark, PAGE, rows), Repetition(side_share=0.1))
+    assert_same_rows(result["page_id", "text"], list(enumerate(expected + expected[-1:] * 60)))
+
+
+def test_copies_of_a_page_are_shared_out_and_count_in_one_part(spark, configure, any_limits):
+    configure(HOST_PART_BYTES.key, 40_000)
+    rows = [(n, "https://example.org/", f"<p>{paragraph(min(n, 40))}") for n in range(240)]
+    dealt, split_hosts = deal_pages(table(spark, PAGE, rows))
+    sizes = rows_of(dealt.groupBy(*PART, "counted").count())
+    assert max(size for *_, size in sizes) <= 40 and rows_of(split_hosts[["n_pages"]]) == [(41,)]
+    assert sum(size for _, part, counted, size in sizes if part < counted) == 41
+
+
+def test_all_passes_share_one_shuffle_of_the_pages(spark, configure, data_dir):
+    configure(HOST_PART_BYTES.key, 50_000)
+    result = queries.page_texts(spark, data_dir)
+    result.collect()
+    executed = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert executed.count("ArrowEvalPython") == 1 and executed.count("FlatMapCoGroupsInArrow") == 2
+
+
 def test_only_distinct_pages_of_one_host_count_as_repetition(spark):
     pages = [f"<p>{paragraph(n)}</p><p>{paragraph(100)}</p>" for n in range(8)]
     whole = [f"{paragraph(n)}\n{paragraph(100)}" for n in range(8)]
