@@ -22,7 +22,7 @@ from feedsift.storage.scratch import materialize, materialize_all
 
 # The packed text blocks under one suffix array. Each page counts for _PAGE_BYTES more than it has.
 HOST_PART_BYTES = Limit("spark.feedsift.hostPartBytes", 4 << 20)
-_PAGE_BYTES = 2 << 10
+_PAGE_BYTES = 8 << 10
 # The share of a part that the copies of one page may fill.
 _COPIES_SHARE = 1 / 16
 _SLICE_BYTES = 4 << 20

@@ -54,7 +54,7 @@ def test_repetition_alone_finds_a_template_that_the_markup_hides(spark, configur
     assert texts_of(spark, pages) == ["\n".join(article) for article in articles]
 
 
-@pytest.mark.parametrize("part_bytes", [HOST_PART_BYTES.default, 100_000, 8_000])
+@pytest.mark.parametrize("part_bytes", [HOST_PART_BYTES.default, 300_000, 100_000, 8_000])
 def test_thresholds_hold_for_the_whole_host_however_it_is_split(spark, configure, part_bytes):
     configure(HOST_PART_BYTES.key, part_bytes)
     # Of 120 distinct pages, 60 make a template and 12 a repeat beside the article. Each has a twin on one page fewer.
