@@ -56,4 +56,4 @@ class Adam:
 
 
 def _draw(rows: DataFrame) -> Column:
-    return F.shiftrightunsigned(row_digest(rows), 11) / float(1 << 53)
+    return F.shiftrightunsigned(row_digest(rows)["high"], 11) / float(1 << 53)
