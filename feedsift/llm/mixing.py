@@ -3,6 +3,9 @@
 Each source's documents are shuffled into a stream of words, anew for every epoch, and cut into equal blocks. Slot i
 of the mix belongs to the source whose share of the unit interval holds the fraction of i times the golden ratio, so
 every stretch of slots has nearly the target proportions. A source's k-th slot takes its k-th block.
+
+These slots miss a source's target by a few blocks, which is all that a small source has. So a source gives up the slots
+that it doesn't need, gets those that it lacks at drawn places in the mix, and ends its last block at its target.
 """
 
 from __future__ import annotations
@@ -16,12 +19,11 @@ from pyspark.sql import functions as F
 
 from feedsift.llm.columns import WORD, one_row_per, text_or_empty, whole_row, words_of
 from feedsift.operators.joins import lookup_join, salted_join
+from feedsift.operators.ordering import with_position
 from feedsift.storage.scratch import materialize
 
 # The golden ratio less one, as a decimal, so that its multiples keep their precision for any number of slots.
 GOLDEN_FRACTION = "0.618033988749894848BD"
-# A small mix gets shorter blocks, so that it has this many slots and a block more or less hardly matters.
-MIN_SLOTS = 50_000
 # The unit interval is cut into so many cells, which turns the search for a point's source into an equi-join.
 _CELLS = 1024
 
@@ -95,8 +97,9 @@ def plan_mix(
     """Plan a mix of ``docs`` (``doc_id``, ``source``, ``text``) that has ``share`` times their words.
 
     ``weights`` gives a ``weight`` per ``source``; a source without a positive one is left out. No source is read more
-    than ``max_epochs`` times, and what it cannot supply is shared among the others by weight. Each source comes
-    within a few blocks of its target; where that oversteps its last epoch, those slots stay short or empty.
+    than ``max_epochs`` times, and what it cannot supply is shared among the others by weight. Each source, however
+    small, gives its target rounded up to a whole word, in blocks of ``block_words`` of which only the last may be
+    short. Slots are gapless from 0.
 
     The plan depends on the rows and the seed, and not on their partitioning. A null source is a source like any
     other, and so is a null id an id. A null or empty text has no words and is never taken. A long one spans several
@@ -108,10 +111,10 @@ def plan_mix(
     entry = F.monotonically_increasing_id()
     sizes = materialize(docs.select(entry.alias("entry"), _key().alias("key"), _origin(), size.alias("size")))
     targets = materialize(_targets(sizes, weights, share, max_epochs))
-    total = round(targets.agg(F.sum("target")).first()[0] or 0)
-    block_words = max(1, min(block_words, total // MIN_SLOTS))
-    schedule = _schedule(targets, math.ceil(total / block_words))
-    pieces = _stream_pieces(sizes, max_epochs, block_words, seed).join(schedule, ["origin", "block"])
+    schedule = _schedule(targets, block_words, seed)
+    scheduled = _stream_pieces(sizes, max_epochs, block_words, seed).join(schedule, ["origin", "block"])
+    within_quota = F.expr("int(least(n_words, quota - offset - first_word))")
+    pieces = scheduled.withColumn("n_words", within_quota).where("n_words > 0").drop("quota")
     return Mix(sizes, targets, pieces, block_words, seed)
 
 
@@ -153,8 +156,28 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
     return levels.select("origin", "source_size", target.alias("target"))
 
 
-def _schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """The ``origin`` of every ``slot``, and the ``block`` that it takes: its rank among that source's slots."""
+def _schedule(targets: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """The ``origin`` of every ``slot``, that source's ``quota`` of words, and the ``block`` of it that is taken."""
+    turns = max(math.ceil(round(targets.agg(F.sum("target")).first()[0] or 0) / block_words), 1)
+    golden = materialize(_golden_turns(targets, turns))
+    quotas = targets.where("target > 0").selectExpr("origin", "ceil(target) AS quota")
+    lacking = f"(quota + {block_words - 1}) div {block_words} - coalesce(count, 0)"
+    extra = (
+        quotas.join(golden.groupBy("origin").count(), "origin", "left")
+        .where(f"{lacking} > 0")
+        .selectExpr("origin", "quota", f"explode(sequence(1L, {lacking})) AS extra")
+        .withColumn("turn", F.pmod(F.xxhash64(F.lit(seed), "origin", "extra"), F.lit(turns)))
+    )
+    stretch = f"turn div {max(turns >> _stretch_bits(targets), 1)} AS stretch"
+    offered = extra.unionByName(golden.withColumn("extra", F.lit(0))).selectExpr("*", stretch, "1L AS size")
+    ranked = _with_offset(offered, ["stretch"], ["turn", "extra"]).withColumnRenamed("offset", "block")
+    needed = materialize(ranked.where(f"block * {block_words} < quota").select("origin", "quota", "block", "turn"))
+    numbered = with_position(needed, [], ["turn", "origin", "block"], "position")
+    return numbered.selectExpr("origin", "quota", "block", "position - 1 AS slot")
+
+
+def _golden_turns(targets: DataFrame, turns: int) -> DataFrame:
+    """The ``origin`` that the golden ratio gives each ``turn`` to, and that source's ``quota`` of words."""
     spark, in_order = targets.sparkSession, Window.orderBy("origin")
     bounds = (
         targets.where("target > 0")
@@ -163,12 +186,10 @@ def _schedule(targets: DataFrame, slots: int) -> DataFrame:
         .withColumn("lower", F.lag("upper", 1, 0.0).over(in_order))
     )
     cells = f"explode(sequence(int(lower * {_CELLS}), int(upper * {_CELLS}))) AS cell"
-    intervals = materialize(bounds.selectExpr("origin", "lower", "upper", cells))
-    points = spark.range(slots).selectExpr("id AS slot", f"double((id + 1) * {GOLDEN_FRACTION} % 1) AS point")
+    intervals = materialize(bounds.selectExpr("origin", "ceil(target) AS quota", "lower", "upper", cells))
+    points = spark.range(turns).selectExpr("id AS turn", f"double((id + 1) * {GOLDEN_FRACTION} % 1) AS point")
     placed = lookup_join(points.selectExpr("*", f"int(point * {_CELLS}) AS cell"), intervals, ["cell"], "inner")
-    stretch = f"slot div {max(slots >> _stretch_bits(targets), 1)} AS stretch"
-    owned = placed.where("point >= lower AND point < upper").selectExpr("origin", "slot", stretch, "1L AS size")
-    return _with_offset(owned, ["stretch"], ["slot"]).selectExpr("origin", "offset AS block", "slot")
+    return placed.where("point >= lower AND point < upper").select("origin", "quota", "turn")
 
 
 def _stream_pieces(sizes: DataFrame, epochs: int, block_words: int, seed: int) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from feedsift.llm import mixing, queries
+from feedsift.llm import queries
 from feedsift.llm.mixing import cycling_weights, plan_mix
 from tests.building import table
 from tests.comparing import assert_same_rows, records, rows_of
@@ -58,8 +58,7 @@ def test_small_sources_run_dry_and_reruns_agree(spark, configure):
     assert_same_rows(plan_mix(docs.repartition(4), cycling_weights(docs)).taken(), first)
 
 
-def test_every_stretch_of_blocks_has_the_target_proportions(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MIN_SLOTS", 1)
+def test_every_stretch_of_blocks_has_the_target_proportions(spark):
     texts = [" ".join(f"{'abc'[doc % 3]}{doc}.{word}" for word in range(37)) for doc in range(90)]
     docs = documents(spark, texts, "abc")
     weights = table(spark, "source string, weight double", [("a", 3), ("b", 1), ("absent", 5)])
@@ -71,6 +70,25 @@ def test_every_stretch_of_blocks_has_the_target_proportions(spark, monkeypatch):
     assert "c" not in sources and all(abs(sources[start : start + 20].count("b") - 5) <= 1 for start in range(80))
 
 
+def test_sources_far_smaller_than_a_block_get_their_whole_target(spark):
+    tiny = [None, *(f"tiny{n}" for n in range(30))]
+    rows = [(n, "word " * 10_000, "ab"[n % 2]) for n in range(60)]
+    rows += [(100 + n, prose(n, 100 if n % 3 == 1 else 1), source) for n, source in enumerate(tiny)]
+    docs, sizes = table(spark, DOCUMENT, rows), Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    mix = plan_mix(docs, cycling_weights(docs), block_words=1024)
+    copies = Counter(source for (source,) in rows_of(mix.documents(docs)[["source"]]))
+    assert [copies[source] for source in tiny] == [3] * len(tiny)
+
+    blocks = sorted(rows_of(mix.blocks(docs)))
+    assert [slot for slot, _, _ in blocks] == list(range(len(blocks)))
+    for source, target in reshared_targets(sizes).items():
+        *full, last = [len(text.split()) for _, owner, text in blocks if owner == source]
+        assert set(full) <= {1024} and 0 < last <= 1024 and sum(full) + last == pytest.approx(target, abs=1)
+    assert 8 < sum(source in tiny for _, source, _ in blocks[: len(blocks) // 2]) < 23
+
+
 def test_rows_appear_as_often_as_their_words_are_taken(spark, any_limits):
     rows = [(n, prose(n, 10 + n), "aab"[n % 3]) for n in range(30)] + [(None, prose(99, 25), None)] * 30
     docs = table(spark, DOCUMENT, [*rows, (50, None, "a"), (51, " ", "b"), (52, "left out", "c")])
