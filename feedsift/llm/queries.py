@@ -18,18 +18,17 @@ from feedsift.llm.sharding import assign_shards
 from feedsift.llm.tagger import fit_tagger
 from feedsift.llm.toxicity import fit_toxicity, score_toxicity
 from feedsift.sources.tables import read_table
-from feedsift.storage.scratch import materialize
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in 16 shards of equal row counts, with its stored size and checksum."""
-    manifest = read_table(spark, data_dir, "documents").select(
+    """Every document's place in 16 shards of equal row counts, with the size and checksum of its sharded text."""
+    return assign_shards(read_table(spark, data_dir, "documents"), shards=16).select(
         "doc_id",
         (F.octet_length(text_or_empty()).cast("long") + 1).alias("size"),
         F.crc32(text_or_empty()).alias("text_crc32"),
-    )
-    return assign_shards(materialize(manifest), shards=16).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "cast(NULL AS int) AS grown_shard"
+        F.lit("rows").alias("law"),
+        *("shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

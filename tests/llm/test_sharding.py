@@ -38,6 +38,17 @@ def test_the_corpus_is_dealt_evenly_and_shuffled(spark, data_dir):
     assert abs(np.corrcoef(order[1:], order[:-1])[0, 1]) < 0.1
 
 
+def test_sizes_and_checksums_are_those_of_the_sharded_texts(spark, data_dir, monkeypatch):
+    def damaging(docs, shards):
+        # A fault made up for the test: every text loses its first character on the way.
+        return assign_shards(docs, shards).withColumn("text", F.expr("substring(text, 2)"))
+
+    monkeypatch.setattr(queries, "assign_shards", damaging)
+    arrived = {doc["doc_id"]: doc["text"][1:].encode() for doc in records(data_dir, "documents")}
+    expected = [(doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in arrived.items()]
+    assert_same_rows(queries.shard_assignment(spark, data_dir)["doc_id", "size", "text_crc32"], expected)
+
+
 def test_only_rows_and_seed_decide(spark):
     docs = table(spark, DOCUMENT, [(number // 3, str(number), None) for number in range(90)])
     first = rows_of(assign_shards(docs, 4))
