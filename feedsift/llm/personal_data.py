@@ -18,8 +18,6 @@ from feedsift.llm.spans import ARROW_SPANS, SPANS, masked
 from feedsift.llm.tagger import Span, SpanTagger
 from feedsift.llm.words import text_function, utf8_bytes
 
-# The tagger's shorter spans are fragments that identify nobody.
-MIN_TAGGED_CHARS = 6
 _SLICE_BYTES = 1 << 20
 
 
@@ -57,11 +55,7 @@ def _find(tagger: SpanTagger, texts: pa.Array) -> pa.Array:
 def _beyond(proven: list[Span], tagged: list[Span]) -> list[Span]:
     bounds = sorted((start, end) for _, start, end in proven)
     starts, reach = [start for start, _ in bounds], [0, *itertools.accumulate((end for _, end in bounds), max)]
-    return sorted(
-        (kind, start, end)
-        for kind, start, end in tagged
-        if end - start >= MIN_TAGGED_CHARS and reach[bisect.bisect_right(starts, start)] < end
-    )
+    return sorted((kind, start, end) for kind, start, end in tagged if reach[bisect.bisect_right(starts, start)] < end)
 
 
 def _digits(match: re.Match) -> list[int]:
