@@ -1,6 +1,7 @@
 """Toxicity: a bidirectional GRU with attention reads every overlapping window of every text. Nothing is shuffled.
 
-A word enters the network as itself and as the character n-grams at its two ends. Each of these has a learnt embedding
+A word enters the network as itself, as its two ends, and as its character n-grams at every position, pooled to the most
+telling one of each length, so a stem counts wherever it stands in a compound. Each of these has a learnt embedding
 and, to learn from few labels, its log-odds among the labelled texts (Wang and Manning, "Baselines and Bigrams", 2012).
 Labels belong to whole texts, so training takes from each text the window that looks worst so far. A logistic layer then
 turns a text's worst window and worst stretch of windows into its score, which clean text around them does not dilute.
@@ -26,9 +27,9 @@ from feedsift.storage.scratch import materialize
 WINDOW, STRIDE = 64, 48
 STRETCH_WINDOWS = 6
 
-# The lengths in bytes of the n-grams at a word's beginning and at its end.
-_PREFIXES, _SUFFIXES = (3, 4, 5, 6, 7), (3, 5)
-_CUES = 1 + len(_PREFIXES) + len(_SUFFIXES)
+# The lengths in bytes of the n-grams at a word's beginning and at every position, and of those at its end.
+_NGRAMS, _SUFFIXES = (3, 4, 5, 6, 7), (3, 5)
+_CUES = 1 + 2 * len(_NGRAMS) + len(_SUFFIXES)
 _EMBEDDING_ROWS, _EMBEDDING_SIZE = 4096, 4
 # Strong enough that the embeddings cannot memorise the few toxic texts.
 _EMBEDDING_DECAY = 0.5
@@ -50,7 +51,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         batch = _Batch.of(texts)
         evidence = np.append(self.evidence, np.float32(0))[_look_up(batch.cues, self.cues)]
-        vectors = _word_vectors(self.weights, _embedding_rows(batch.cues), evidence)
+        vectors = _word_vectors(self.weights, *batch.pooled(evidence))
         logits = _window_logits(self.weights, vectors, batch.windows)
         return pa.array(sigmoid(_text_features(logits, batch.n_windows) @ self.calibration), pa.float64())
 
@@ -93,9 +94,13 @@ def fit_toxicity(
 
 @dataclass(frozen=True)
 class _Batch:
-    """Some texts, with the ``cues`` of each distinct word. ``windows`` holds rows of these, or -1 beyond a text."""
+    """Some texts, with the ``cues`` of their distinct words end to end, ``n_cues[kind, word]`` at a time.
+
+    ``windows`` holds the numbers of these words, or -1 beyond a text.
+    """
 
     cues: np.ndarray
+    n_cues: np.ndarray
     windows: np.ndarray
     n_windows: np.ndarray
 
@@ -106,25 +111,43 @@ class _Batch:
         rows, some = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
         some[rows] = np.arange(len(rows))
         starts, lengths = words.starts[some], words.lengths[some]
-        heads = [words.packed(starts, np.minimum(lengths, size)) for size in _PREFIXES]
+        n_cues, grams = np.ones((_CUES, len(some)), np.int64), []
+        for kind, size in enumerate(_NGRAMS, 1):
+            n_cues[kind] += np.maximum(lengths - size, 0)
+            grams.append(words.packed(ranges(starts, n_cues[kind]), np.minimum(lengths, size).repeat(n_cues[kind])))
+        heads = [words.packed(starts, np.minimum(lengths, size)) for size in _NGRAMS]
         tails = [words.packed(starts + np.maximum(lengths - size, 0), np.minimum(lengths, size)) for size in _SUFFIXES]
-        spellings = np.stack([encoded.dictionary.to_numpy(), *heads, *tails], axis=1)
-        cues = mix(spellings + np.arange(_CUES, dtype=np.uint64))
+        spellings = [encoded.dictionary.to_numpy(), *grams, *heads, *tails]
+        cues = np.concatenate([mix(spelling + np.uint64(kind)) for kind, spelling in enumerate(spellings)])
 
         counts = words.counts()
         n_windows = np.maximum(-((WINDOW - STRIDE - counts) // STRIDE), counts > 0)
         firsts = np.repeat(words.offsets[:-1], n_windows) + STRIDE * ranges(np.zeros_like(counts), n_windows)
         at = firsts[:, None] + np.arange(WINDOW)
         at[at >= np.repeat(words.offsets[1:], n_windows)[:, None]] = -1
-        return cls(cues, np.append(rows, np.int32(-1))[at], n_windows)
+        return cls(cues, n_cues, np.append(rows, np.int32(-1))[at], n_windows)
 
     def by_text(self) -> tuple[_Batch, np.ndarray]:
-        """The same texts with a row of cues for each text's own distinct words, and the text of each row."""
-        present, windows = self.windows >= 0, self.windows.copy()
+        """The same texts with the distinct cues of each text's own distinct words, and the text of each word."""
+        groups = np.arange(self.n_cues.size).repeat(self.n_cues.ravel())
+        once = np.sort(np.unique(mix(self.cues) + groups.view(np.uint64), return_index=True)[1])
+        n_cues = np.bincount(groups[once], minlength=self.n_cues.size).reshape(self.n_cues.shape)
+        firsts = np.cumsum(n_cues).reshape(n_cues.shape) - n_cues
+
+        present, windows, n_words = self.windows >= 0, self.windows.copy(), n_cues.shape[1]
         owners = np.repeat(np.arange(len(self.n_windows)), self.n_windows)[:, None]
-        pairs, windows[present] = np.unique((owners * len(self.cues) + windows)[present], return_inverse=True)
-        texts, rows = np.divmod(pairs, max(len(self.cues), 1))
-        return _Batch(self.cues[rows], windows, self.n_windows), texts
+        pairs, windows[present] = np.unique((owners * n_words + windows)[present], return_inverse=True)
+        texts, words = np.divmod(pairs, max(n_words, 1))
+        cues = self.cues[once][ranges(firsts[:, words].ravel(), n_cues[:, words].ravel())]
+        return _Batch(cues, n_cues[:, words], windows, self.n_windows), texts
+
+    def pooled(self, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per word and kind of cue: the embedding row and the evidence of the first cue with the most evidence."""
+        sizes = self.n_cues.ravel()
+        firsts = np.cumsum(sizes) - sizes
+        peaks = np.flatnonzero(evidence == np.maximum.reduceat(evidence, firsts).repeat(sizes))
+        best = np.ascontiguousarray(peaks[np.searchsorted(peaks, firsts)].reshape(self.n_cues.shape).T)
+        return _embedding_rows(self.cues[best]), evidence[best]
 
 
 def _look_up(cues: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -181,7 +204,7 @@ def _count_cues(batches: list[tuple[int, _Batch]]) -> tuple[np.ndarray, np.ndarr
     """The cues that recur in toxic texts, their words per class, and all words per class; a word counts once a text."""
 
     def twice_at_most(batch: _Batch) -> np.ndarray:
-        cues = np.sort(batch.by_text()[0].cues.ravel())
+        cues = np.sort(batch.by_text()[0].cues)
         return np.concatenate([cues[:2], cues[2:][cues[2:] != cues[:-2]]])
 
     in_toxic = np.concatenate([twice_at_most(batch) for label, batch in batches if label])
@@ -189,9 +212,10 @@ def _count_cues(batches: list[tuple[int, _Batch]]) -> tuple[np.ndarray, np.ndarr
     known = distinct(in_toxic[1:][in_toxic[1:] == in_toxic[:-1]])
     counts, totals = np.zeros((len(known), 2)), np.zeros(2)
     for label, batch in batches:
-        places = _look_up(batch.by_text()[0].cues, known)
+        own, texts = batch.by_text()
+        places = _look_up(own.cues, known)
         counts[:, label] += np.bincount(places[places >= 0], minlength=len(known))
-        totals[label] += len(places)
+        totals[label] += len(texts)
     return known, counts, totals
 
 
@@ -213,15 +237,16 @@ class _Examples:
         for label, shared in batches:
             batch, texts = shared.by_text()
             places = _look_up(batch.cues, known)
-            sightings = (texts[:, None] * len(known) + places)[places >= 0]
+            sightings = (np.tile(texts, _CUES).repeat(batch.n_cues.ravel()) * len(known) + places)[places >= 0]
             pairs, which, own = np.unique(sightings, return_inverse=True, return_counts=True)
             others = counts[pairs % max(len(known), 1)] - np.outer(own, np.eye(2)[label])
-            rows[words : words + len(places)] = _embedding_rows(batch.cues)
-            evidence[words : words + len(places)][places >= 0] = _evidence(others, totals)[which]
+            of_cues = np.zeros(len(places), np.float32)
+            of_cues[places >= 0] = _evidence(others, totals)[which]
+            rows[words : words + len(texts)], evidence[words : words + len(texts)] = batch.pooled(of_cues)
             windows = np.where(batch.windows < 0, -1, batch.windows + words)
             toxic = np.full(len(batch.n_windows), label)
             parts.append((windows, batch.n_windows, toxic))
-            words += len(batch.cues)
+            words += len(texts)
         return cls(rows, evidence, *map(np.concatenate, zip(*parts)))
 
     def inputs(self, weights: Weights, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

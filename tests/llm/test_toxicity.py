@@ -56,6 +56,13 @@ def test_characters_carry_over_to_unseen_words(model):
     assert model.scores(pa.array([insulting(902, 100, ["grumblebum"])]))[0].as_py() > 0.3
 
 
+def test_a_stem_counts_in_the_middle_of_an_unseen_word(model):
+    # Both hashtags are made up for the test, and differ only in their middle.
+    texts = [insulting(903, 100, [f"#whatatotal{stem}youaretoday"]) for stem in ("grumble", "darling")]
+    toxic, harmless = model.scores(pa.array(texts)).to_pylist()
+    assert harmless < 0.3 < toxic
+
+
 def test_odd_tables(spark, model):
     docs = with_clashes(table(spark, DOCUMENT, [(None, text, None) for text in [*ODD_TEXTS, *[insulting(1, 50)] * 2]]))
     scored = score_toxicity(docs, model)
