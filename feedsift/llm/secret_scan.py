@@ -6,6 +6,7 @@ import itertools
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -32,6 +33,11 @@ HARMLESS_WORDS = frozenset(
 # Words in a path that speak for made-up values, and words that speak for live configuration.
 SAMPLE_PATH_WORDS = frozenset("doc docs example examples fixture fixtures lock mock readme sample test tests".split())
 LIVE_PATH_WORDS = frozenset("conf config credentials deploy env prod production secrets settings".split())
+# How the keys of well-known services begin.
+KEY_PREFIXES = tuple(
+    "ABIA ACCA AIza AKIA ASIA gho_ ghp_ ghr_ ghs_ ghu_ github_pat_ glpat- hf_ npm_ pypi- rk_live_ rk_test_ shpat_ sk- "
+    "sk_live_ sk_test_ whsec_ xapp- xoxa- xoxb- xoxp- xoxr- xoxs-".split()
+)
 
 # One group per kind of candidate.
 _CANDIDATE = re.compile(
@@ -41,7 +47,17 @@ _CANDIDATE = re.compile(
       | (?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?P<token>[A-Za-z0-9_+/-]{20,}+(?:\.[A-Za-z0-9_-]{10,}+)*+={0,2})""",
     re.VERBOSE,
 )
-_ANY_CANDIDATE = r"[0-9:=]|-----"
+_PREFIX, _CREDENTIAL = "|".join(KEY_PREFIXES), f"(?i:{'|'.join(sorted(CREDENTIAL_WORDS))})"
+# Values of any length and spelling, which a prefix or a credential word announces. The word may end a longer name that
+# is assigned to. Its value is not consumed, since that may be a credential word itself.
+_ANNOUNCED = re.compile(
+    rf"""(?<![A-Za-z0-9])(?P<token>(?:{_PREFIX})[A-Za-z0-9_+/-]++={{0,2}})
+      | (?: {_CREDENTIAL}["']?+[ \t]*+[:=]++>?+[ \t]*+
+          | (?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])){_CREDENTIAL}[ \t]++(?![:=]) )
+        (?=["']?+(?P<assigned>(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"',;]++))""",
+    re.VERBOSE,
+)
+_ANY_CANDIDATE = f"[0-9:=]|-----|{_PREFIX}|{_CREDENTIAL}"
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _CONTEXT_CHARS = 48
 _LONGEST_ENTRY = 12
@@ -109,8 +125,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", thre
         found = [[] for _ in range(len(texts))]
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_CANDIDATE)).to_pylist():
             text, where = texts[row].as_py(), paths[row].as_py()
-            spans = ((match.lastgroup, *match.span(match.lastgroup)) for match in _CANDIDATE.finditer(text))
-            found[row] = [(*span, _features(text, where, *span[1:], dictionary)) for span in spans]
+            found[row] = [(*span, _features(text, where, *span[1:], dictionary)) for span in _candidates(text)]
         return pa.array(found, _ARROW_FOUND)
 
     found = F.arrow_udf(candidates, DataType.fromDDL(_FOUND))(text_or_empty(), text_or_empty(path))
@@ -130,6 +145,25 @@ def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source", th
     return keyed.join(spans, "doc_id", "left").select(row.alias("row")).select("row.*")
 
 
+def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
+    """The kind, start and end of what is spelt like a secret, and of what is announced as one in between."""
+    done = 0
+    for match in _CANDIDATE.finditer(text):
+        start, end = match.span(match.lastgroup)
+        yield from _announced(text, done, start)
+        yield match.lastgroup, start, end
+        done = end
+    yield from _announced(text, done, len(text))
+
+
+def _announced(text: str, done: int, limit: int) -> Iterator[tuple[str, int, int]]:
+    for match in _ANNOUNCED.finditer(text, done, limit):
+        start, end = match.span(match.lastgroup)
+        if end > done:
+            yield match.lastgroup, start, end
+            done = end
+
+
 def _words(text: str) -> list[str]:
     return [word.lower() for word in _WORD.findall(text)]
 
