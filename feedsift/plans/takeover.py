@@ -2,6 +2,9 @@
 
 Such a system keeps its ledger as a SQLite file and each archive as one Parquet file under the workbook headers.
 The files are only read.
+
+One task has to read a SQLite file whole, and Spark refuses one over 2 GB. So a ledger may be replaced by a dump of its
+table, named alike but ending in ``.parquet`` or ``.csv`` (with a header), which is split among tasks at any size.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from feedsift.storage.filesystem import SharedPath, literal_path
 from feedsift.storage.store import Store
 
 # The names of a system's state files, and of the table in its ledger.
-LEDGER_FILE = "{keyword}_historical_hash.db"
+LEDGER_FILE = "{keyword}_historical_hash"
+LEDGER_FORMATS = ("parquet", "csv", "db")
 LEDGER_TABLE = "hash_keys"
 ARCHIVE_FILES = {RAW_ARCHIVE: "{name}_all_raw_data.parquet", DEDUPED_ARCHIVE: "{name}_all_deduped.parquet"}
 
@@ -56,15 +60,25 @@ def take_over(store: Store, folders: Mapping[System, str], layout: FeedLayout =
 
     writes = {table: union_evolving(*stacked) for table, stacked in parts.items()}
     writes |= ledger_writes(transaction, writes[LEDGER])
-    transaction.write_all(writes | {RUNS: archived_runs(writes[RAW_ARCHIVE])})
+    writes[RUNS] = archived_runs(writes[RAW_ARCHIVE])
+    # An archive that no system has may consist of partition columns alone, which Spark refuses to write.
+    absent = [table for table in ARCHIVE_FILES if writes[table].isEmpty()]
+    transaction.write_all({table: rows for table, rows in writes.items() if table not in absent})
     return transaction.commit(f"take over {', '.join(map(str, folders))}")
 
 
-def _ledger_entries(spark: SparkSession, path: str) -> DataFrame:
+def _ledger_entries(spark: SparkSession, stem: str) -> DataFrame:
+    path = f"{stem}.db"
     if SharedPath(spark, f"{path}-wal").exists():
         raise ValueError(f"{path} is in use or was not closed; its latest entries are still in its write-ahead log")
-    if not SharedPath(spark, path).exists():
+    formats = [ending for ending in LEDGER_FORMATS if SharedPath(spark, f"{stem}.{ending}").exists()]
+    if not formats:
         return empty_table(spark, LEDGER.empty_schema)
+    if len(formats) > 1:
+        raise ValueError(f"{stem} exists as {' and '.join(formats)}; leave only the current ledger in its folder")
+    if formats != ["db"]:
+        dump = spark.read.load(literal_path(f"{stem}.{formats[0]}"), formats[0], header=True, mode="FAILFAST")
+        return dump.select(*(F.col(name).cast("string") for name in _ENTRY.names))
     file = spark.read.format("binaryFile").load(literal_path(path)).selectExpr("content AS file_bytes")
     return decode_files(file, _decode_ledger, _ENTRY)
 

@@ -11,6 +11,7 @@ from contextlib import closing
 from dataclasses import replace
 
 import pyarrow as pa
+import pyarrow.csv as csv
 import pyarrow.parquet as parquet
 import pytest
 
@@ -245,6 +246,21 @@ def test_single_machine_state_is_taken_over(spark, installation):
         import_installation(spark, config, str(installation), config.systems)
 
 
+@pytest.mark.parametrize("ending", ["csv", "parquet"])
+def test_a_ledger_is_taken_over_from_its_dump(spark, installation, ending):
+    dump = installation / f"contracts/db_files/North/N1_historical_hash.{ending}"
+    dump.parent.mkdir(parents=True)
+    names = ("hash_key_historical", "first_date_str", "last_date_str", "recent_date_str")
+    entries = [("007", "20250301", None, "20250301"), ("1e5", "20250301", "20250302", "20250303")]
+    write = csv.write_csv if ending == "csv" else parquet.write_table
+    write(pa.table(list(map(list, zip(*entries))), names=names), dump)
+
+    config = load_config(installation / "config.json")
+    import_installation(spark, config, str(installation), config.systems)
+    ledger = open_store(spark, config, str(installation)).read(state.LEDGER)
+    assert_same_rows(ledger, [(config.systems[0].system_id, *entry) for entry in entries])
+
+
 def test_configuration(installation):
     config = load_config(installation / "config.json")
     north, south = config.systems
