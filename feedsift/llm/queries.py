@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from feedsift.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_chats
 from feedsift.llm.columns import text_or_empty
 from feedsift.llm.decontamination import find_contamination
 from feedsift.llm.extraction import extract_main_text
+from feedsift.llm.license_templates import BASE_PHRASES, DEFAULT_TEMPLATES
+from feedsift.llm.licenses import build_license_index, scan_licenses
 from feedsift.llm.mixing import cycling_weights, plan_mix
 from feedsift.llm.near_duplicates import near_duplicate_groups
 from feedsift.llm.odd_sketches import Similarity
@@ -17,7 +21,10 @@ from feedsift.llm.quality import BASE_RULES, judge_quality
 from feedsift.llm.sharding import assign_shards
 from feedsift.llm.tagger import fit_tagger
 from feedsift.llm.toxicity import fit_toxicity, score_toxicity
+from feedsift.llm.vector_codes import encode_vectors, fit_codebooks
+from feedsift.operators.joins import lookup_join
 from feedsift.sources.tables import read_table
+from feedsift.storage.scratch import materialize
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,5 +177,49 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, its best match's score, and where the base phrases stand in it."""
+    docs = read_table(spark, data_dir, "documents")
+    base_templates = [DEFAULT_TEMPLATES.index(template) for template in BASE_PHRASES]
+    scanned = scan_licenses(docs, build_license_index(docs, DEFAULT_TEMPLATES))
+    base = F.filter("licenses", lambda match: match["template"].isin(base_templates))
+    return scanned.withColumn("base", base).selectExpr(
+        *("doc_id", "n_words", "bigint(size(base)) AS n_base"),
+        *("array_min(base.word) AS first_word", "array_max(base.word) AS last_word"),
+        "concat_ws(',', sort_array(array_distinct(base.label))) AS base_labels",
+        "concat_ws(',', sort_array(array_distinct(licenses.label))) AS labels",
+        "coalesce(array_max(licenses.score), 0D) AS score",
+    )
+
+
+LICENSE_PHRASES_SQL = f"""
+    WITH docs AS MATERIALIZED (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
+    places AS (
+        SELECT doc_id, place, CASE WHEN next = ['under', 'the', 'mit', 'license'] THEN 'mit'
+                                   WHEN next = ['apache', 'license', 'version', '2'] THEN 'apache-2'
+                                   WHEN next[:3] = ['cc', 'by', 'nc'] THEN 'cc-by-nc' END AS label
+        FROM (SELECT doc_id, place, list(word) OVER four AS next
+              FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
+              WINDOW four AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)))
+    SELECT doc_id, any_value(len(words)) AS n_words, count(label) AS n_base,
+           min(place) AS first_word, max(place) AS last_word,
+           coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+    FROM docs LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (doc_id) GROUP BY doc_id"""
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight indexes into codebooks of 16 entries, with its own error and that of its whole label."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(embeddings, parts=8, entries=16, rounds=6, scale=4096)
+    encoded = encode_vectors(embeddings, codebooks)
+    # In a struct, the null label joins like any other.
+    codes = materialize(encoded.select("vec_id", "code", "error", F.struct("label").alias("class")))
+    classes = materialize(codes.groupBy("class").agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return lookup_join(codes, classes, ["class"], "inner", ["vec_id"]).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
 def _sha256(parts: Column, separator: str) -> Column:
     return F.sha2(F.concat_ws(separator, parts), 256)

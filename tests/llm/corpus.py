@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections.abc import Sequence
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from tests.building import table
 
 DOCUMENT = "doc_id bigint, text string, source string"
+EMBEDDING = "vec_id bigint, embedding array<float>, label int"
 # Names that the operators use for their own columns, and one that is hard to quote.
 CLASHING = (
     *("key", "row", "id", "size", "place", "digest", "shard", "slot", "kept", "n_words", "matches", "found", "spans"),
     *("score", "features", "probability", "host", "part", "position", "stretch", "origin", "weight", "odd.`name"),
+    *("licenses", "code", "error", "vector", "entry", "bucket", "band", "rank", "low", "is_anchor"),
 )
 ODD_TEXTS = (None, "", " \t\r\n\x0b", "one", "\x00", "İß 😀 É", "x" * 70_000, "again and " * 6_000)
+BROKEN_VECTORS = (None, [0.5, None], [float("nan")] * 99, [0.5, float("inf")], [float("-inf")])
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None], sources: Sequence = ("web",)) -> DataFrame:
@@ -41,6 +45,13 @@ def edited(text: str, *places: int, mark: object = "") -> str:
     return " ".join(f"edit{place}x{mark}" if place in places else word for place, word in enumerate(text.split()))
 
 
+def on_grid(vector: Sequence[float | None] | None, scale: int) -> list[int] | None:
+    """The floored multiples of a stored vector's components, or None for a broken vector."""
+    if vector is None or not all(component is not None and math.isfinite(component) for component in vector):
+        return None
+    return [math.floor(scale * component) for component in vector]
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
