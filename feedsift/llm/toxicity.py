@@ -1,16 +1,18 @@
 """Toxicity: a bidirectional GRU with attention reads every overlapping window of every text. Nothing is shuffled.
 
 A word enters the network as itself, as its two ends, and as its character n-grams at every position, pooled to the most
-telling one of each length, so a stem counts wherever it stands in a compound. Each of these has a learnt embedding
-and, to learn from few labels, its log-odds among the labelled texts (Wang and Manning, "Baselines and Bigrams", 2012).
-Labels belong to whole texts, so training takes from each text the window that looks worst so far. A logistic layer then
-turns a text's worst window and worst stretch of windows into its score, which clean text around them does not dilute.
+telling one of each length, so a stem counts wherever it stands in a compound. Each of these cues has a learnt embedding
+and, to learn from few labels, its evidence among the labelled texts.
+
+Labels belong to whole texts, so training takes from each text the window that looks worst so far. The executors pick
+these windows, and no text reaches the application. A logistic layer then turns a text's worst window and worst stretch
+of windows into its score, which clean text around them does not dilute.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Iterator
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +22,21 @@ from pyspark.sql import functions as F
 
 from feedsift.llm import attention_gru
 from feedsift.llm.columns import text_or_empty, with_fields
-from feedsift.llm.training import Adam, Weights, collect_sample, sample_rows, sigmoid
-from feedsift.llm.words import Words, distinct, letter_or_digit, mix, ranges, slices, text_function
+from feedsift.llm.cue_evidence import CueCounts, count_cues, count_words, labelled_readings
+from feedsift.llm.integer_vectors import as_lists
+from feedsift.llm.training import Adam, Weights, sample_rows, sample_texts, sigmoid
+from feedsift.llm.word_cues import KINDS, WINDOW, CueSet, Evidence, Reading
+from feedsift.llm.words import text_function
 from feedsift.storage.scratch import materialize
 
-WINDOW, STRIDE = 64, 48
 STRETCH_WINDOWS = 6
 
-# The lengths in bytes of the n-grams at a word's beginning and at every position, and of those at its end.
-_NGRAMS, _SUFFIXES = (3, 4, 5, 6, 7), (3, 5)
-_CUES = 1 + 2 * len(_NGRAMS) + len(_SUFFIXES)
 _EMBEDDING_ROWS, _EMBEDDING_SIZE = 4096, 4
 # Strong enough that the embeddings cannot memorise the few toxic texts.
 _EMBEDDING_DECAY = 0.5
-# A cue's evidence is the square of how far its log-odds exceed the floor, which keeps chance cues faint.
-_LOG_ODDS_FLOOR, _MOST_EVIDENCE = 0.5, 4.0
 _WINDOWS_AT_ONCE, _WINDOWS_PER_STEP = 256, 64
 _SLICE_BYTES = 2 << 20
+_EXAMPLE_FILES = 12
 
 
 @dataclass(frozen=True)
@@ -49,19 +49,21 @@ class ToxicityModel:
     calibration: np.ndarray
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        batch = _Batch.of(texts)
-        evidence = np.append(self.evidence, np.float32(0))[_look_up(batch.cues, self.cues)]
-        vectors = _word_vectors(self.weights, *batch.pooled(evidence))
-        logits = _window_logits(self.weights, vectors, batch.windows)
-        return pa.array(sigmoid(_text_features(logits, batch.n_windows) @ self.calibration), pa.float64())
+        reading, known = Reading(texts, per_text=False), CueSet(self.cues)
+        evidence, logits = np.append(self.evidence, np.float32(0)), [np.zeros(0)]
+        for words, windows, _ in reading.window_runs():
+            pooled = reading.pooled(words, lambda _, cues: evidence[known.places(cues)])
+            logits.append(_window_logits(self.weights, *pooled, windows))
+        features = _text_features(np.concatenate(logits), reading.n_windows)
+        return pa.array(sigmoid(features @ self.calibration), pa.float64())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1: how likely the whole ``text`` is to be labelled toxic.
 
     Nothing but the text enters a score, so repeated rows stay repeated and nulls elsewhere don't matter. A null, empty
-    or wordless text scores like one that the network is sure is clean. A long text only has more windows. An input
-    column ``score`` is replaced, and an empty table stays empty.
+    or wordless text scores like one that the network is sure is clean. A long text only has more windows, which are
+    read a bounded number at a time. An input column ``score`` is replaced, and an empty table stays empty.
     """
     score = text_function(model.scores, "double", _SLICE_BYTES)(text_or_empty())
     return with_fields(docs, F.struct(score.alias("score")))
@@ -83,100 +85,33 @@ def fit_toxicity(
     Unless texts of both classes have words, the model gives every text the smoothed share of toxic labels.
     """
     classes = [labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic") == value) for value in (0, 1)]
-    sizes = np.array([rows.count() for rows in classes])
+    class_weights = np.maximum(np.array([rows.count() for rows in classes]) / max_per_class, 1)
     chosen = sample_rows(classes[0], max_per_class).union(sample_rows(classes[1], max_per_class))
     labelled = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = collect_sample(materialize(labelled.select("text", "toxic").distinct()), 2 * max_per_class, max_bytes)
-    toxic = examples["toxic"].to_numpy()
-    class_weights = np.maximum(sizes / max_per_class, 1)
-    return _fit(examples["text"].combine_chunks(), toxic, class_weights / class_weights.min(), hidden, steps, seed)
-
-
-@dataclass(frozen=True)
-class _Batch:
-    """Some texts, with the ``cues`` of their distinct words end to end, ``n_cues[kind, word]`` at a time.
-
-    ``windows`` holds the numbers of these words, or -1 beyond a text.
-    """
+    sample = sample_texts(materialize(labelled.select("text", "toxic").distinct()), 2 * max_per_class, max_bytes)
+    examples = materialize(sample.withColumn("key", F.xxhash64("text", "toxic")).repartition(_EXAMPLE_FILES, "key"))
+    return _fit(examples, class_weights / class_weights.min(), hidden, steps, seed)
 
-    cues: np.ndarray
-    n_cues: np.ndarray
-    windows: np.ndarray
-    n_windows: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> _Batch:
-        words = Words.of(pc.utf8_lower(texts), letter_or_digit)
-        encoded = pa.array(words.hashes()).dictionary_encode()
-        rows, some = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
-        some[rows] = np.arange(len(rows))
-        starts, lengths = words.starts[some], words.lengths[some]
-        n_cues, grams = np.ones((_CUES, len(some)), np.int64), []
-        for kind, size in enumerate(_NGRAMS, 1):
-            n_cues[kind] += np.maximum(lengths - size, 0)
-            grams.append(words.packed(ranges(starts, n_cues[kind]), np.minimum(lengths, size).repeat(n_cues[kind])))
-        heads = [words.packed(starts, np.minimum(lengths, size)) for size in _NGRAMS]
-        tails = [words.packed(starts + np.maximum(lengths - size, 0), np.minimum(lengths, size)) for size in _SUFFIXES]
-        spellings = [encoded.dictionary.to_numpy(), *grams, *heads, *tails]
-        cues = np.concatenate([mix(spelling + np.uint64(kind)) for kind, spelling in enumerate(spellings)])
-
-        counts = words.counts()
-        n_windows = np.maximum(-((WINDOW - STRIDE - counts) // STRIDE), counts > 0)
-        firsts = np.repeat(words.offsets[:-1], n_windows) + STRIDE * ranges(np.zeros_like(counts), n_windows)
-        at = firsts[:, None] + np.arange(WINDOW)
-        at[at >= np.repeat(words.offsets[1:], n_windows)[:, None]] = -1
-        return cls(cues, n_cues, np.append(rows, np.int32(-1))[at], n_windows)
-
-    def by_text(self) -> tuple[_Batch, np.ndarray]:
-        """The same texts with the distinct cues of each text's own distinct words, and the text of each word."""
-        groups = np.arange(self.n_cues.size).repeat(self.n_cues.ravel())
-        once = np.sort(np.unique(mix(self.cues) + groups.view(np.uint64), return_index=True)[1])
-        n_cues = np.bincount(groups[once], minlength=self.n_cues.size).reshape(self.n_cues.shape)
-        firsts = np.cumsum(n_cues).reshape(n_cues.shape) - n_cues
-
-        present, windows, n_words = self.windows >= 0, self.windows.copy(), n_cues.shape[1]
-        owners = np.repeat(np.arange(len(self.n_windows)), self.n_windows)[:, None]
-        pairs, windows[present] = np.unique((owners * n_words + windows)[present], return_inverse=True)
-        texts, words = np.divmod(pairs, max(n_words, 1))
-        cues = self.cues[once][ranges(firsts[:, words].ravel(), n_cues[:, words].ravel())]
-        return _Batch(cues, n_cues[:, words], windows, self.n_windows), texts
-
-    def pooled(self, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per word and kind of cue: the embedding row and the evidence of the first cue with the most evidence."""
-        sizes = self.n_cues.ravel()
-        firsts = np.cumsum(sizes) - sizes
-        peaks = np.flatnonzero(evidence == np.maximum.reduceat(evidence, firsts).repeat(sizes))
-        best = np.ascontiguousarray(peaks[np.searchsorted(peaks, firsts)].reshape(self.n_cues.shape).T)
-        return _embedding_rows(self.cues[best]), evidence[best]
-
-
-def _look_up(cues: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Each cue's place among the known ones, or -1."""
-    return pc.index_in(cues.ravel(), value_set=pa.array(known)).fill_null(-1).to_numpy().reshape(cues.shape)
-
-
-def _embedding_rows(cues: np.ndarray) -> np.ndarray:
-    return (cues & np.uint64(_EMBEDDING_ROWS - 1)).astype(np.int16)
-
-
-def _word_vectors(weights: Weights, rows: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+def _word_vectors(weights: Weights, bits: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     """Per word: its own embedding, the mean of its n-grams', the evidence of all of them, and 1."""
-    grams = sum(weights["grams"].take(rows[..., cue], axis=0) for cue in range(1, _CUES)) / (_CUES - 1)
+    rows = bits & (_EMBEDDING_ROWS - 1)
+    grams = sum(weights["grams"].take(rows[..., kind], axis=0) for kind in range(1, KINDS)) / (KINDS - 1)
     own = weights["words"].take(rows[..., 0], axis=0)
     return np.concatenate([own, grams, evidence, np.ones_like(own[..., :1])], axis=-1, dtype=np.float32)
 
 
-def _network_inputs(vectors: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _network_inputs(vectors: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The windows' word vectors and where there are words, in the network's layout, with zeros for padding."""
-    present = np.ascontiguousarray(windows.T >= 0)
+    present = np.ascontiguousarray(present.T)
     return np.multiply(vectors.transpose(1, 2, 0), present[:, None], order="C"), present
 
 
-def _window_logits(weights: Weights, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    logits = np.empty(len(windows))
+def _window_logits(weights: Weights, bits: np.ndarray, evidence: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    vectors, logits = np.ascontiguousarray(_word_vectors(weights, bits, evidence)), np.empty(len(windows))
     for first in range(0, len(windows), _WINDOWS_AT_ONCE):
         some = windows[first : first + _WINDOWS_AT_ONCE]
-        inputs = _network_inputs(vectors.take(some, axis=0), some)
+        inputs = _network_inputs(vectors.take(some, axis=0), some >= 0)
         logits[first : first + len(some)] = attention_gru.logits(weights, *inputs)
     return logits
 
@@ -193,110 +128,80 @@ def _text_features(logits: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
     return features
 
 
-def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Of cues with so many clean and toxic words, of so many in all. One word of the smaller class smooths the odds."""
-    rates = counts / totals + 1 / totals.min()
-    log_odds = np.log(rates[:, 1] / rates[:, 0]) * (counts[:, 1] > 1)
-    return np.minimum(np.maximum(log_odds - _LOG_ODDS_FLOOR, 0) ** 2, _MOST_EVIDENCE).astype(np.float32)
-
+@dataclass(frozen=True)
+class _WorstWindows:
+    """Per labelled text: its label, its ``features``, and the pooled cues of the words of its worst window."""
 
-def _count_cues(batches: list[tuple[int, _Batch]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The cues that recur in toxic texts, their words per class, and all words per class; a word counts once a text."""
+    toxic: np.ndarray
+    features: np.ndarray
+    present: np.ndarray
+    bits: np.ndarray
+    evidence: np.ndarray
 
-    def twice_at_most(batch: _Batch) -> np.ndarray:
-        cues = np.sort(batch.by_text()[0].cues)
-        return np.concatenate([cues[:2], cues[2:][cues[2:] != cues[:-2]]])
+    @classmethod
+    def of(cls, reading: Reading, label: int, evidence: Evidence, weights: Weights | None) -> _WorstWindows:
+        """Before there is a network, the worst window is the one with the most evidence."""
+        shape, badness = (len(reading.n_windows), WINDOW, KINDS), [np.zeros(0)]
+        kept = np.zeros(shape[:2], bool), np.zeros(shape, np.int16), np.zeros(shape, np.float32)
+        highest = np.full(shape[0], -np.inf)
+        for words, windows, texts in reading.window_runs():
+            bits, pooled = reading.pooled(words, evidence)
+            if weights:
+                badness.append(_window_logits(weights, bits, pooled, windows))
+            else:
+                badness.append((np.square(pooled.max(axis=1))[windows] * (windows >= 0)).sum(axis=1))
+            worst = np.lexsort((badness[-1], texts))[np.diff(texts, append=-1) != 0]
+            worst = worst[badness[-1][worst] >= highest[texts[worst]]]
+            highest[texts[worst]] = badness[-1][worst]
+            for table, values in zip(kept, (windows[worst] >= 0, bits[windows[worst]], pooled[windows[worst]])):
+                table[texts[worst]] = values
+        return cls(np.full(shape[0], label), _text_features(np.concatenate(badness), reading.n_windows), *kept)
 
-    in_toxic = np.concatenate([twice_at_most(batch) for label, batch in batches if label])
-    in_toxic.sort()
-    known = distinct(in_toxic[1:][in_toxic[1:] == in_toxic[:-1]])
-    counts, totals = np.zeros((len(known), 2)), np.zeros(2)
-    for label, batch in batches:
-        own, texts = batch.by_text()
-        places = _look_up(own.cues, known)
-        counts[:, label] += np.bincount(places[places >= 0], minlength=len(known))
-        totals[label] += len(texts)
-    return known, counts, totals
+    @classmethod
+    def collected(cls, examples: DataFrame, counts: CueCounts, weights: Weights | None) -> _WorstWindows:
+        """Of all examples, in an order that doesn't depend on where they are stored."""
+        names = [field.name for field in fields(cls)]
 
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for label, rows, reading in labelled_readings(batches):
+                worst = cls.of(reading, label, counts.from_other_texts(reading, label), weights)
+                columns = (as_lists(getattr(worst, name).reshape(len(rows), -1)) for name in names)
+                yield pa.record_batch([rows["key"], *columns], ["key", *names])
 
-@dataclass(frozen=True)
-class _Examples:
-    """All windows of the labelled texts, over one table of words with their embedding ``rows`` and ``evidence``."""
+        kinds = ("long", "double", "boolean", "short", "float")
+        schema = ", ".join(["key long", *(f"{name} array<{kind}>" for name, kind in zip(names, kinds))])
+        table = examples.mapInArrow(pick, schema).toArrow().sort_by("key")
+        shapes = (), (3,), (WINDOW,), (WINDOW, KINDS), (WINDOW, KINDS)
+        return cls(*(pc.list_flatten(table[name]).to_numpy().reshape(-1, *shape) for name, shape in zip(names, shapes)))
 
-    rows: np.ndarray
-    evidence: np.ndarray
-    windows: np.ndarray
-    n_windows: np.ndarray
-    toxic: np.ndarray
 
-    @classmethod
-    def of(cls, batches: list[tuple[int, _Batch]], known: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Self:
-        """A training text must not vouch for itself, so its evidence is what all the other texts say."""
-        shape = (int(totals.sum()), _CUES)
-        rows, evidence, parts, words = np.empty(shape, np.int16), np.zeros(shape, np.float16), [], 0
-        for label, shared in batches:
-            batch, texts = shared.by_text()
-            places = _look_up(batch.cues, known)
-            sightings = (np.tile(texts, _CUES).repeat(batch.n_cues.ravel()) * len(known) + places)[places >= 0]
-            pairs, which, own = np.unique(sightings, return_inverse=True, return_counts=True)
-            others = counts[pairs % max(len(known), 1)] - np.outer(own, np.eye(2)[label])
-            of_cues = np.zeros(len(places), np.float32)
-            of_cues[places >= 0] = _evidence(others, totals)[which]
-            rows[words : words + len(texts)], evidence[words : words + len(texts)] = batch.pooled(of_cues)
-            windows = np.where(batch.windows < 0, -1, batch.windows + words)
-            toxic = np.full(len(batch.n_windows), label)
-            parts.append((windows, batch.n_windows, toxic))
-            words += len(texts)
-        return cls(rows, evidence, *map(np.concatenate, zip(*parts)))
-
-    def inputs(self, weights: Weights, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        windows = self.windows[chosen]
-        return _network_inputs(_word_vectors(weights, self.rows[windows], self.evidence[windows]), windows)
-
-    def logits(self, weights: Weights) -> np.ndarray:
-        parts = np.array_split(np.arange(len(self.windows)), len(self.windows) // _WINDOWS_AT_ONCE + 1)
-        return np.concatenate([attention_gru.logits(weights, *self.inputs(weights, part)) for part in parts])
-
-    def worst_windows(self, badness: np.ndarray) -> list[np.ndarray]:
-        """The worst window of every clean text, and that of every toxic one."""
-        owners = np.repeat(np.arange(len(self.toxic)), self.n_windows)
-        worst = np.lexsort((badness, owners))[np.cumsum(self.n_windows)[self.n_windows > 0] - 1]
-        return [worst[self.toxic[owners[worst]] == label] for label in (0, 1)]
-
-
-def _fit(
-    texts: pa.Array, toxic: np.ndarray, class_weights: np.ndarray, hidden: int, steps: int, seed: int
-) -> ToxicityModel:
+def _fit(examples: DataFrame, class_weights: np.ndarray, hidden: int, steps: int, seed: int) -> ToxicityModel:
     random = np.random.default_rng(seed)
-    weights = attention_gru.initial_weights(random, 2 * _EMBEDDING_SIZE + _CUES + 1, hidden)
+    weights = attention_gru.initial_weights(random, 2 * _EMBEDDING_SIZE + KINDS + 1, hidden)
     weights |= {name: np.zeros((_EMBEDDING_ROWS, _EMBEDDING_SIZE), np.float32) for name in ("words", "grams")}
-    classes = enumerate(texts.filter(toxic == label) for label in (0, 1))
-    batches = [(label, _Batch.of(own[part])) for label, own in classes for part in slices(own, _SLICE_BYTES // 2)]
-    sizes = np.bincount(toxic, minlength=2)
-    if len({label for label, batch in batches if len(batch.windows)}) < 2:
-        clean, bad = sizes * class_weights + (0.9, 0.1)
+    n_texts, n_words = count_words(examples)
+    if not n_words.all():
+        clean, bad = n_texts * class_weights + (0.9, 0.1)
         return ToxicityModel(weights, np.zeros(0, np.uint64), np.zeros(0, np.float32), np.log([1, 1, bad / clean]))
 
-    known, counts, totals = _count_cues(batches)
-    examples = _Examples.of(batches, known, counts, totals)
-    badness = (np.square(examples.evidence.max(axis=1))[examples.windows] * (examples.windows >= 0)).sum(axis=1)
-    optimizer = Adam(weights, rate=0.02, steps=steps)
+    counts, optimizer = count_cues(examples, n_words), Adam(weights, rate=0.02, steps=steps)
+    worst = _WorstWindows.collected(examples, counts, None)
     for _ in range(2):
-        by_label = examples.worst_windows(badness)
+        by_label = [np.flatnonzero((worst.toxic == label) & worst.present[:, 0]) for label in (0, 1)]
         for _ in range(steps // 2):
-            chosen = np.concatenate([random.choice(windows, _WINDOWS_PER_STEP // 2) for windows in by_label])
-            optimizer.step(_gradients(weights, examples, chosen, np.repeat([0.0, 1.0], _WINDOWS_PER_STEP // 2)))
-        badness = examples.logits(weights)
-    features = _text_features(badness, examples.n_windows)
-    calibration = _logistic_fit(features, examples.toxic, class_weights[examples.toxic])
-    evidence = _evidence(counts, totals)
-    return ToxicityModel(weights, known[evidence > 0], evidence[evidence > 0], calibration)
-
-
-def _gradients(weights: Weights, examples: _Examples, chosen: np.ndarray, targets: np.ndarray) -> Weights:
-    inputs, present = examples.inputs(weights, chosen)
-    _, gradients, d_inputs = attention_gru.loss_and_gradients(weights, inputs, present, targets)
-    d_vectors, rows = d_inputs.transpose(0, 2, 1)[present], examples.rows[examples.windows[chosen].T[present]]
+            chosen = np.concatenate([random.choice(texts, _WINDOWS_PER_STEP // 2) for texts in by_label])
+            optimizer.step(_gradients(weights, worst, chosen))
+        worst = _WorstWindows.collected(examples, counts, weights)
+    calibration = _logistic_fit(worst.features, worst.toxic, class_weights[worst.toxic])
+    evidence = counts.evidence(counts.counts)
+    return ToxicityModel(weights, counts.cues[evidence > 0], evidence[evidence > 0], calibration)
+
+
+def _gradients(weights: Weights, worst: _WorstWindows, chosen: np.ndarray) -> Weights:
+    bits = worst.bits[chosen]
+    inputs, present = _network_inputs(_word_vectors(weights, bits, worst.evidence[chosen]), worst.present[chosen])
+    _, gradients, d_inputs = attention_gru.loss_and_gradients(weights, inputs, present, worst.toxic[chosen])
+    d_vectors, rows = d_inputs.transpose(0, 2, 1)[present], bits.swapaxes(0, 1)[present] & (_EMBEDDING_ROWS - 1)
     for part, (name, used) in enumerate((("words", rows[:, :1]), ("grams", rows[:, 1:]))):
         shares = d_vectors[:, part * _EMBEDDING_SIZE : (part + 1) * _EMBEDDING_SIZE].T / used.shape[1]
         summed = [np.bincount(used.ravel(), share.repeat(used.shape[1]), _EMBEDDING_ROWS) for share in shares]

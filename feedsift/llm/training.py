@@ -18,12 +18,17 @@ def sample_rows(rows: DataFrame, max_rows: int) -> DataFrame:
     return rows.where(_draw(rows) < share).orderBy(_draw(rows)).limit(max_rows)
 
 
-def collect_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """``sample_rows`` in the application's memory: as many of them as have ``max_bytes`` of ``text`` together."""
+def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """As many of the ``sample_rows`` as have ``max_bytes`` of ``text`` together."""
     in_order = Window.orderBy(_draw(rows)).rowsBetween(Window.unboundedPreceding, 0)
     sized = sample_rows(rows, max_rows).withColumn("_bytes", F.octet_length(text_or_empty()))
     running = sized.where(F.col("_bytes") <= max_bytes).withColumn("_bytes", F.sum("_bytes").over(in_order))
-    return running.where(F.col("_bytes") <= max_bytes).drop("_bytes").toArrow()
+    return running.where(F.col("_bytes") <= max_bytes).drop("_bytes")
+
+
+def collect_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+    """``sample_texts`` in the application's memory."""
+    return sample_texts(rows, max_rows, max_bytes).toArrow()
 
 
 def random_weights(random: np.random.Generator, *shape: int) -> np.ndarray:

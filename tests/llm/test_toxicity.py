@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import base64
 import random
+import re
+import tracemalloc
 import zlib
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as parquet
 import pytest
 
-from feedsift.llm import queries
-from feedsift.llm.toxicity import fit_toxicity, score_toxicity
+from feedsift.llm import queries, word_cues
+from feedsift.llm.toxicity import STRETCH_WINDOWS, fit_toxicity, score_toxicity
+from feedsift.llm.training import sigmoid
+from feedsift.llm.word_cues import NGRAMS, STRIDE, SUFFIXES, WINDOW
+from feedsift.llm.words import Words, mix
 from tests.building import table
 from tests.comparing import assert_same_rows, records, rows_of
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, plan, prose, with_clashes
@@ -45,6 +52,62 @@ def test_held_out_accuracy_and_that_held_out_labels_are_never_read(spark, data_d
     assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), scored)
 
 
+def plain_vector(model, evidence, word):
+    def packed(piece):
+        return int.from_bytes(piece.rjust(8, b"\0"), "little")
+
+    spellings = [Words.of(pa.array([word.decode()])).hashes().tolist()]
+    spellings += [[packed(word[at : at + size]) for at in range(max(len(word) - size, 0) + 1)] for size in NGRAMS]
+    spellings += [[packed(word[:size])] for size in NGRAMS] + [[packed(word[-size:])] for size in SUFFIXES]
+    kinds = (mix(np.array(own, np.uint64) + np.uint64(kind)).tolist() for kind, own in enumerate(spellings))
+    own, *grams = pooled = [max(cues, key=lambda cue: evidence.get(cue, 0)) for cues in kinds]
+    words, of_grams = model.weights["words"], model.weights["grams"]
+    mean = np.mean([of_grams[cue % len(of_grams)] for cue in grams], axis=0)
+    return np.array([*words[own % len(words)], *mean, *(evidence.get(cue, 0) for cue in pooled), 1])
+
+
+def plain_window_chance(weights, vectors):
+    padded, states = vectors + [0 * vectors[0]] * (WINDOW - len(vectors)), [[], []]
+    for direction, sequence in enumerate((padded, padded[::-1])):
+        state = np.zeros(weights["recurrent"].shape[2])
+        for vector in sequence:
+            fed = np.split(weights["input"][direction] @ vector, 3)
+            recalled = np.split(weights["recurrent"][direction] @ state, 3)
+            keep, reset = sigmoid(fed[0] + recalled[0]), sigmoid(fed[1] + recalled[1])
+            state = keep * state + (1 - keep) * np.tanh(fed[2] + reset * recalled[2])
+            states[direction].append(state)
+    outputs = np.hstack([states[0], states[1][::-1]])[: len(vectors)]
+    pooled = np.average(outputs, axis=0, weights=np.exp(outputs @ weights["attention"]))
+    return sigmoid(pooled @ weights["output"] + weights["bias"][0])
+
+
+@pytest.mark.parametrize("in_tiny_pieces", [False, True])
+def test_scores_equal_a_plain_network_that_reads_window_by_window(model, monkeypatch, in_tiny_pieces):
+    if in_tiny_pieces:
+        monkeypatch.setattr(word_cues, "_CUES_AT_ONCE", 7)
+        monkeypatch.setattr(word_cues, "_WINDOWS_AT_ONCE", 3)
+    texts = [f"{prose(7, 400)} {insulting(8, 70)}", "a", insulting(9, 65, ["Überallgrumbleköpfe"]), prose(10, 64)]
+    evidence, expected = dict(zip(model.cues.tolist(), model.evidence.tolist())), []
+    for text in texts:
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", text.lower().encode())
+        vectors = [plain_vector(model, evidence, word) for word in words]
+        firsts = range(0, max(len(words) - WINDOW + STRIDE, 1), STRIDE)
+        chances = [plain_window_chance(model.weights, vectors[first : first + WINDOW]) for first in firsts]
+        stretches = np.lib.stride_tricks.sliding_window_view(chances, min(len(chances), STRETCH_WINDOWS))
+        expected.append(sigmoid(model.calibration @ [max(chances), stretches.mean(axis=1).max(), 1]))
+    assert model.scores(pa.array(texts)).to_pylist() == pytest.approx(expected, abs=1e-4)
+
+
+@pytest.mark.parametrize("encode", [base64.b64encode, base64.b16encode])
+def test_megabytes_without_a_space_take_little_memory(model, encode):
+    text = pa.array([encode(random.Random(0).randbytes(2 << 20)).decode()])
+    tracemalloc.start()
+    model.scores(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+
+
 def test_a_passage_counts_anywhere_in_a_long_text(model):
     clean, passage = prose(900, 8_000), insulting(901, 300)
     texts = [clean, f"{clean} {passage}", f"{passage} {clean}", f"{clean} {passage.upper()} {clean}"]
