@@ -1,8 +1,8 @@
 """Main text of web pages, by a suffix array over the pages of each host.
 
 The pages' token streams are concatenated, and long substrings that several distinct pages share are found as runs of
-equal suffixes. Blocks covered by them are the host's boilerplate, and the unique ones stay. Repetition cannot reveal
-an advert or a comment that occurs once, so what the markup itself declares to be furniture goes as well.
+equal suffixes. Blocks covered by them are the boilerplate of the host or of one of its sections. The unique runs that
+remain show where each page's story is, and markup is asked only about what repetition cannot reveal.
 
 A host that is too large for one suffix array gets the same result from several. What is frequent in the host is
 frequent in some part of it (Savasere, Omiecinski and Navathe, "An Efficient Algorithm for Mining Association Rules in
@@ -12,9 +12,8 @@ passes read the same shuffle of the pages.
 
 from __future__ import annotations
 
-from collections import Counter
+import itertools
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.llm.host_parts import PART, deal_pages, distinct_pages, to_every_part
-from feedsift.llm.html_blocks import ARTICLE, FURNITURE
+from feedsift.llm.host_parts import PART, Page, deal_pages, distinct_pages, to_every_part
+from feedsift.llm.story import REPEATED, TEMPLATE, UNIQUE, story_blocks
 from feedsift.llm.suffixes import suffix_array
 from feedsift.llm.words import Words, distinct, mix
 
@@ -37,9 +36,9 @@ _SIGHTINGS = "host string, substring long, pages long"
 class Repetition:
     """When repeated text is boilerplate.
 
-    Articles quote each other, so among a page's own paragraphs only the host's template is removed: what
-    ``template_share`` of its pages repeat, and ``template_pages`` at least. Around them, ``side_share`` of the pages,
-    and two at least, are enough.
+    Around a page's own paragraphs, it is what ``side_share`` of the host's pages repeat, and two at least. Articles
+    quote each other, so among these paragraphs such a repeat must also be a template: on ``template_pages`` or more,
+    which are ``template_share`` of the host or ``section_share`` of the page's section, the first folder of its path.
 
     Attributes:
         min_tokens: the length from which a shared substring counts. Every word and every block's tag is a token.
@@ -49,6 +48,7 @@ class Repetition:
     min_tokens: int = 5
     min_cover: float = 0.8
     template_share: float = 0.5
+    section_share: float = 0.9
     template_pages: int = 5
     side_share: float = 0.01
 
@@ -60,22 +60,12 @@ class Repetition:
 DEFAULT_REPETITION = Repetition()
 
 
-class _Block(NamedTuple):
-    text: str
-    tag: str
-    zone: int
-    parent: int
-    is_links: bool
-    is_template: bool
-    is_repeated: bool
-
-
 def extract_main_text(pages: DataFrame, repetition: Repetition = DEFAULT_REPETITION) -> DataFrame:
     """Each page's ``page_id``, ``url``, main ``text`` and ``n_blocks_removed``, from its whole ``html``.
 
-    Blocks are kept or removed whole, and joined in page order by line feeds. Repetition is counted over all distinct
-    pages of a host, however large it is. A page that repeats another's article keeps it; removing such pages is the
-    work of deduplication.
+    Blocks are kept or removed whole, and joined in page order by line feeds. Repetition is counted over a whole
+    host, however large it is. Pages with the same story count as one and all keep it; removing such pages is the work
+    of deduplication. A short story loses its template like a long one.
 
     Null, empty or textless HTML gives the empty text. Pages without a usable URL form one host, and ids are only
     carried along. A repeated row is returned again, but is no evidence of repetition. Other columns are ignored, and
@@ -117,9 +107,8 @@ def _propose(part: pa.Table, repetition: Repetition) -> pa.Table:
 def _count(part: pa.Table, wanted: pa.Table, repetition: Repetition) -> pa.Table:
     if not (len(part) and len(wanted)):
         return _sightings(part, [], [])
-    substrings = _flattened(wanted["substrings"])
-    pages = _TokenStream(distinct_pages(part)[0], repetition.min_tokens).pages_with(substrings)
-    return _sightings(part, substrings[pages > 0], pages[pages > 0])
+    stream = _TokenStream(distinct_pages(part)[0], repetition.min_tokens)
+    return _sightings(part, *stream.tallies(*stream.occurrences(_flattened(wanted["substrings"]))))
 
 
 def _sightings(part: pa.Table, substrings: np.ndarray | list, pages: np.ndarray | list) -> pa.Table:
@@ -133,44 +122,51 @@ def _flattened(lists: pa.ChunkedArray) -> np.ndarray:
 
 def _extract(part: pa.Table, host_repeats: pa.Table, repetition: Repetition) -> pa.Table:
     pages, page_of_row = distinct_pages(part)
-    flags = zip(*_covered_blocks(pages, part["n_pages"][0].as_py(), host_repeats, repetition)) if pages else iter(())
-    kept = [_main_blocks([_Block(*block, *next(flags)) for block in page]) for page in pages]
-    texts = pa.array(["\n".join(block.text for block in blocks) for blocks in kept], pa.string())
-    removed = pa.array([len(page) - len(blocks) for page, blocks in zip(pages, kept)], pa.int64())
-    columns = [part["page_id"], part["url"], texts.take(page_of_row), removed.take(page_of_row)]
-    return pa.table(columns, names=["page_id", "url", "text", "n_blocks_removed"])
+    sharing = iter(_sharing(pages, part["n_pages"][0].as_py(), host_repeats, repetition) if pages else ())
+    kept = [story_blocks(blocks, regions, [*itertools.islice(sharing, len(blocks))]) for blocks, regions, *_ in pages]
+    texts = pa.array(["\n".join(block.text for block in kept[page]) for page in page_of_row], pa.string())
+    removed = pa.array([len(pages[page].blocks) - len(kept[page]) for page in page_of_row], pa.int64())
+    return pa.table([part["page_id"], part["url"], texts, removed], ["page_id", "url", "text", "n_blocks_removed"])
 
 
-def _covered_blocks(
-    pages: list[list], host_pages: int | None, host_repeats: pa.Table, repetition: Repetition
-) -> list[list[bool]]:
-    """For all blocks of distinct pages, in order: whether the template covers each, and whether any repetition does.
+def _sharing(pages: list[Page], host_pages: int | None, host_repeats: pa.Table, repetition: Repetition) -> list[int]:
+    """For all blocks of distinct pages, in order: whether each is unique, repeated, or covered by a template.
 
     ``host_pages`` is None if these pages are the whole host, whose repeats are then their own.
     """
-    stream = _TokenStream(pages, repetition.min_tokens)
-    if host_pages is None:
-        host_pages, (substrings, counts) = len(pages), stream.repeats(2)
-    else:
-        substrings, counts = _flattened(host_repeats["substrings"]), _flattened(host_repeats["pages"])
-    starts, which = stream.occurrences(substrings)
-    template = max(repetition.template_pages, repetition.template_share * host_pages)
+    stream, whole = _TokenStream(pages, repetition.min_tokens), host_pages is None
+    host_pages = sum(page.counts for page in pages) if whole else host_pages
     side = max(2, repetition.side_share * host_pages)
-    return [stream.covered(starts[counts[which] >= least], repetition.min_cover) for least in (template, side)]
+    if whole:
+        starts, substrings = stream.occurrences(stream.repeats(side)[0])
+        tallies = stream.tallies(starts, substrings)
+    else:
+        tallies = _flattened(host_repeats["substrings"]), _flattened(host_repeats["pages"])
+        starts, substrings = stream.occurrences(tallies[0])
+    in_host, in_section, of_section = stream.pages_at(starts, substrings, *tallies)
+    is_template = in_host >= max(repetition.template_pages, repetition.template_share * host_pages)
+    is_template |= in_section >= np.maximum(max(repetition.template_pages, side), repetition.section_share * of_section)
+    covered = [stream.covered(own, repetition.min_cover) for own in (starts[is_template], starts)]
+    return np.select(covered, [TEMPLATE, REPEATED], UNIQUE).tolist()
 
 
 class _TokenStream:
-    """Distinct pages end to end. Substrings are ``run`` tokens within one page, and are named by 64-bit hashes."""
+    """Distinct pages end to end. Substrings are ``run`` tokens within one page, and are named by 64-bit hashes.
 
-    def __init__(self, pages: list[list], run: int):
-        blocks = pa.array([f"<{tag}> {text}" for page in pages for text, tag, *_ in page], pa.large_string())
+    So are a substring within a section, and a section itself, which lets one list hold the pages of all three.
+    """
+
+    def __init__(self, pages: list[Page], run: int):
+        blocks = pa.array([f"<{block.tag}> {block.text}" for page in pages for block in page.blocks], pa.large_string())
         words = Words.of(blocks)
-        self.run, self.n_pages, self.block_offsets, self.tokens = run, len(pages), words.offsets, words.hashes()
-        self.page_of = np.repeat(np.repeat(np.arange(len(pages)), [len(page) for page in pages]), words.counts())
+        self.run, self.block_offsets, self.tokens = run, words.offsets, words.hashes()
+        self.sections = np.array([page.section for page in pages], np.int64)
+        self.counting = np.array([page.counts for page in pages], bool)
+        self.page_of = np.arange(len(pages)).repeat([len(page.blocks) for page in pages]).repeat(words.counts())
         last_page = np.append(self.page_of, np.full(run, -1))[run - 1 : run - 1 + len(self.tokens)]
         self.starts = np.flatnonzero(last_page == self.page_of)
 
-    def repeats(self, least_pages: int) -> tuple[np.ndarray, np.ndarray]:
+    def repeats(self, least_pages: float) -> tuple[np.ndarray, np.ndarray]:
         """The substrings on so many pages or more, and the pages of each, from the suffix array."""
         order, rank = suffix_array(self.tokens, self.run)
         starts = self.starts[np.bincount(rank, minlength=1)[rank[self.starts]] >= least_pages]
@@ -180,19 +176,28 @@ class _TokenStream:
 
     def occurrences(self, substrings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where any of the substrings starts, and which of them."""
-        which = pc.index_in(self._names(self.starts), value_set=pa.array(substrings)).fill_null(-1).to_numpy()
-        return self.starts[which >= 0], which[which >= 0].astype(np.int64)
-
-    def pages_with(self, substrings: np.ndarray) -> np.ndarray:
-        return self._pages(*self.occurrences(substrings), len(substrings))
-
-    def covered(self, starts: np.ndarray, share: float) -> list[bool]:
+        names = self._names(self.starts)
+        found = pc.is_in(names, value_set=pa.array(substrings)).to_numpy(zero_copy_only=False)
+        return self.starts[found], names[found]
+
+    def tallies(self, starts: np.ndarray, substrings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The names of these occurrences in the host and in their sections, those of the sections, and their pages."""
+        names, numbers = np.unique(self._scoped(starts, substrings)[:2].ravel(), return_inverse=True)
+        sections, sizes = np.unique(self.sections[self.counting], return_counts=True)
+        return np.append(names, sections), np.append(self._pages(np.tile(starts, 2), numbers, len(names)), sizes)
+
+    def pages_at(self, starts: np.ndarray, substrings: np.ndarray, names: np.ndarray, pages: np.ndarray) -> np.ndarray:
+        """By such tallies, each occurrence's pages in the host, its pages in its section, and all pages of that."""
+        which = pc.index_in(self._scoped(starts, substrings).ravel(), value_set=pa.array(names)).fill_null(-1)
+        return np.append(pages, 0)[which.to_numpy()].reshape(3, len(starts))
+
+    def covered(self, starts: np.ndarray, share: float) -> np.ndarray:
         """For each block, whether the substrings at these starts cover that share of its tokens."""
         under = np.zeros(len(self.tokens), bool)
         for step in range(self.run):
             under[starts + step] = True
         tokens = np.diff(np.searchsorted(np.flatnonzero(under), self.block_offsets))
-        return (tokens >= share * np.diff(self.block_offsets)).tolist()
+        return tokens >= share * np.diff(self.block_offsets)
 
     def _names(self, starts: np.ndarray) -> np.ndarray:
         hashes = np.zeros(len(starts), np.uint64)
@@ -200,24 +205,11 @@ class _TokenStream:
             hashes = mix(hashes ^ self.tokens[starts + step])
         return hashes.view(np.int64)
 
+    def _scoped(self, starts: np.ndarray, substrings: np.ndarray) -> np.ndarray:
+        sections = self.sections[self.page_of[starts]]
+        return np.stack([substrings, mix((substrings ^ sections).view(np.uint64)).view(np.int64), sections])
+
     def _pages(self, starts: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
-        """For each number, the distinct pages of the starts that have it."""
-        return np.bincount(distinct(numbers * self.n_pages + self.page_of[starts]) // self.n_pages, minlength=size)
-
-
-def _main_blocks(blocks: list[_Block]) -> list[_Block]:
-    zone = max((block.zone for block in blocks), default=FURNITURE)
-    if zone == FURNITURE:
-        return []
-    blocks = [block for block in blocks if block.zone == zone]
-    own = [block for block in blocks if not block.is_template]
-    if zone == ARTICLE:
-        # An article that is nearly all template is a copy of one that fills the host.
-        is_copy = 5 * sum(len(block.text) for block in own) < sum(len(block.text) for block in blocks)
-        return blocks if is_copy else own
-    # Without an article element, the page's own paragraphs are those of the parent with the most text of its own.
-    weights = Counter()
-    for block in own:
-        weights[block.parent] += 0 if block.is_links else len(block.text) / (10 if block.is_repeated else 1)
-    body = max(+weights, key=weights.get, default=None)
-    return [block for block in own if block.parent == body or not (block.is_repeated or block.is_links)]
+        """For each number, the distinct counting pages of the starts that have it."""
+        sightings = (numbers * len(self.counting) + self.page_of[starts])[self.counting[self.page_of[starts]]]
+        return np.bincount(distinct(sightings) // len(self.counting), minlength=size)

@@ -1,13 +1,16 @@
-"""Dealing the pages of each host into parts of bounded size, such that every distinct page counts in exactly one.
+"""Dealing the pages of each host into parts of bounded size, such that every distinct story counts in exactly one.
 
-A page goes to the part that its blocks hash to, and so do its copies. Where the copies would crowd that part, all but
-one go to spare parts instead, which are numbered after the counted ones and are no evidence of repetition.
+Pages are copies if their stories, as far as the markup shows them, have the same digest; their adverts may differ. A
+page goes to the part that this digest picks, and the first of its copies speaks for all. Where the copies would crowd
+that part, the others go to spare parts instead, which are numbered after the counted ones.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import zlib
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +18,8 @@ from pyspark.sql import functions as F
 
 from feedsift.limits import Limit
 from feedsift.llm.columns import text_or_empty
-from feedsift.llm.html_blocks import text_blocks
+from feedsift.llm.html_blocks import Block, Region, text_blocks
+from feedsift.llm.story import UNIQUE, story_blocks
 from feedsift.llm.words import text_function
 from feedsift.operators.joins import lookup_join
 from feedsift.storage.scratch import materialize, materialize_all
@@ -28,23 +32,37 @@ _COPIES_SHARE = 1 / 16
 _SLICE_BYTES = 4 << 20
 _PARTS_PER_TASK = 1024
 _HOST = r"^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
+_SECTION = r"^[^/?#]*(?://[^/?#]*)?+/([^/?#]*)/[^?#]"
+_DIGEST_BYTES = 8
 
 PART = ("host", "part")
 
 
+class Page(NamedTuple):
+    """``section`` is a hash of the first folder in the URL's path. Of a story's copies, only the first ``counts``."""
+
+    blocks: list[Block]
+    regions: list[Region]
+    section: int
+    counts: bool
+
+
 def deal_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pages with their packed ``blocks``, ``host`` and ``part``, and the hosts that have several parts.
 
-    Such a host has ``n_pages`` distinct pages in ``counted`` parts, and ``spare`` further parts. Its pages carry these
-    numbers too; they are null for a host that lies whole in part 0. Pages are parsed once to measure them and again
-    to deal them, which keeps their text off the disks but for one shuffle.
+    Such a host has ``n_pages`` distinct stories in ``counted`` parts, and ``spare`` further parts. Its pages carry
+    these numbers too; they are null for a host that lies whole in part 0. Pages are parsed once to measure them and
+    again to deal them, which keeps their text off the disks but for one shuffle.
     """
     bound = HOST_PART_BYTES.of(pages.sparkSession)
     rows = pages.select(
         *("page_id", "url"),
         F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1).alias("host"),
         text_function(_packed_blocks, "binary", _SLICE_BYTES)(text_or_empty("html")).alias("blocks"),
-    ).selectExpr("*", "xxhash64(blocks) AS content", "xxhash64(page_id, url) AS copy")
+        F.xxhash64(F.regexp_extract(text_or_empty("url"), _SECTION, 1)).alias("section"),
+    ).selectExpr(
+        "*", f"xxhash64(substring(blocks, 1, {_DIGEST_BYTES})) AS content", "xxhash64(page_id, url, blocks) AS copy"
+    )
     contents = materialize(
         rows.groupBy("host", "content").agg(
             F.min("copy").alias("first"),
@@ -55,7 +73,7 @@ def deal_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     hosts = contents.groupBy("host").agg(
         F.count("*").alias("n_pages"),
         F.expr(f"least(ceil(sum(total - moved) / {bound}), count(*)) AS counted"),
-        F.expr(f"least(ceil(sum(moved) / {bound}), sum(moved div size)) AS spare"),
+        F.expr(f"least(ceil(sum(moved) / {bound}), sum(ceil(moved / size))) AS spare"),
     )
     split, crowding = materialize_all(
         hosts.where("counted + spare > 1"), contents.where("moved > 0").select("host", "content", "first")
@@ -63,7 +81,7 @@ def deal_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     placed = lookup_join(rows, split, ["host"], spread_by=["copy"])
     placed = lookup_join(placed, crowding, ["host", "content"], spread_by=["copy"])
     part = "coalesce(if(copy != first, counted + pmod(copy, spare), pmod(content, counted)), 0) AS part"
-    return placed.selectExpr("host", part, "page_id", "url", "blocks", "n_pages", "counted", "spare"), split
+    return placed.selectExpr(*rows.columns, part, "n_pages", "counted", "spare"), split
 
 
 def to_every_part(per_host: DataFrame, parts: str) -> DataFrame:
@@ -73,13 +91,24 @@ def to_every_part(per_host: DataFrame, parts: str) -> DataFrame:
     return ranges.repartition(*PART).withColumn("part", each)
 
 
-def distinct_pages(part: pa.Table) -> tuple[list[list], pa.Array]:
-    """The blocks of a part's distinct pages, and for each row the number of its page among them."""
-    contents = part["blocks"].combine_chunks().dictionary_encode()
-    return [json.loads(zlib.decompress(packed)) for packed in contents.dictionary.to_pylist()], contents.indices
+def distinct_pages(part: pa.Table) -> tuple[list[Page], list[int]]:
+    """A part's distinct pages, and for each row the number of its page among them."""
+    rows = list(zip(*(part[name].to_pylist() for name in ("content", "copy", "blocks", "section"))))
+    counting = {content: (blocks, section) for content, _, blocks, section in sorted(rows, reverse=True)}
+    pages, numbers = [], {}
+    for content, _, packed, section in rows:
+        if numbers.setdefault((packed, section), len(pages)) == len(pages):
+            blocks, regions = json.loads(zlib.decompress(packed[_DIGEST_BYTES:]))
+            counts = counting[content] == (packed, section)
+            pages.append(Page(list(map(Block._make, blocks)), list(map(Region._make, regions)), section, counts))
+    return pages, [numbers[row[2:]] for row in rows]
 
 
 def _packed_blocks(pages: pa.Array) -> pa.Array:
-    """Only the blocks are shuffled, not the markup, and more tightly than Spark would compress them."""
-    encoded = (json.dumps(text_blocks(page), ensure_ascii=False).encode() for page in pages.to_pylist())
-    return pa.array([zlib.compress(blocks, 1) for blocks in encoded], pa.binary())
+    """Only a digest and the blocks are shuffled, not the markup, and more tightly than Spark would compress them."""
+    packed = []
+    for blocks, regions in map(text_blocks, pages.to_pylist()):
+        story = "\n".join(block.text for block in story_blocks(blocks, regions, [UNIQUE] * len(blocks)))
+        digest = hashlib.blake2b(story.encode(), digest_size=_DIGEST_BYTES).digest()
+        packed.append(digest + zlib.compress(json.dumps([blocks, regions], ensure_ascii=False).encode(), 1))
+    return pa.array(packed, pa.binary())

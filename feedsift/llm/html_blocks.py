@@ -1,14 +1,15 @@
-"""Cutting one page into text blocks, each with what the markup says about its place."""
+"""Cutting one page into text blocks, and into the nested regions that its markup names."""
 
 from __future__ import annotations
 
 import html
 import re
 from collections import Counter
+from functools import lru_cache
+from typing import NamedTuple
 
-# How strongly the markup claims that a block is main text. An article inside furniture, such as a reader's comment
-# or a page wrapped in a form, counts only where the page has nothing better.
-FURNITURE, NESTED_ARTICLE, UNMARKED, MAIN, ARTICLE = range(5)
+# What the markup says about a region of the page. A shell is furniture unless it turns out to wrap the story.
+PAGE, MAIN, ARTICLE, SHELL, FURNITURE = range(5)
 
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body br button caption center dd details dialog div dl dt fieldset figcaption "
@@ -17,7 +18,7 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer header label menu nav object select svg template video".split()
 )
 # Words in a class, id or role that name page furniture.
 FURNITURE_WORDS = frozenset(
@@ -26,6 +27,12 @@ FURNITURE_WORDS = frozenset(
     "notice pagination popup promo related replies reply search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+# Words that say only where or what shape a piece of furniture is, and those of them that may also name a whole layout.
+LAYOUT_WORDS = frozenset("container layout page wrap wrapper".split())
+SHAPE_WORDS = LAYOUT_WORDS.union(
+    "area article articles bar block bottom box buttons entry form global inline item left links list main panel post "
+    "posts primary reader right section site slot stories top user".split()
+)
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -39,21 +46,37 @@ _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 
 
-def text_blocks(page: str) -> list[tuple[str, str, int, int, bool]]:
-    """Each block's text, tag, zone, a number for its parent element, and whether it is mostly link text.
+class Block(NamedTuple):
+    """``region`` is the innermost one around the block, and ``parent`` a number for its parent element."""
+
+    text: str
+    tag: str
+    region: int
+    parent: int
+    is_links: bool
+
+
+class Region(NamedTuple):
+    """Regions are numbered in page order, so the ``outer`` one comes earlier. Region 0 is the whole page."""
+
+    kind: int
+    outer: int
+
+
+def text_blocks(page: str) -> tuple[list[Block], list[Region]]:
+    """A page's blocks and regions.
 
     References are decoded and white space is collapsed. Any input is accepted, in linear time: a stray end tag is
     ignored, and an element that is left open ends with its parent.
     """
-    blocks, pieces, linked = [], [], 0
-    # Per open element: its tag, its zone, and the tag, number and parent's number of its innermost block element.
-    stack, opened = [("", UNMARKED, "", 0, 0)], Counter()
+    blocks, regions, pieces, linked = [], [Region(PAGE, 0)], [], 0
+    # Per open element: its tag, its region, and the tag, number and parent's number of its innermost block element.
+    stack, opened = [("", 0, "", 0, 0)], Counter()
 
     def end_block() -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            _, zone, tag, _, parent = stack[-1]
-            blocks.append((text, tag, zone, parent, 2 * linked > len(text)))
+            blocks.append(Block(text, stack[-1][2], block_region, stack[-1][4], 2 * linked > len(text)))
         pieces.clear()
         linked = 0
 
@@ -63,10 +86,10 @@ def text_blocks(page: str) -> list[tuple[str, str, int, int, bool]]:
             opened[stack.pop()[0]] -= 1
 
     parts = [*_MARKUP.split(_HUGE_REFERENCE.sub("\ufffd", page)), None, "/", "html", ""]
-    block_zone = UNMARKED
+    block_region = 0
     for number in range(0, len(parts), 5):
         text, _, closing, tag, attributes = parts[number : number + 5]
-        if text and (stack[-1][1] != FURNITURE or block_zone == FURNITURE):
+        if text and stack[-1][1] == block_region:
             pieces.append(html.unescape(text))
             linked += len(text.strip()) if opened["a"] else 0
         if not tag:
@@ -84,28 +107,47 @@ def text_blocks(page: str) -> list[tuple[str, str, int, int, bool]]:
                 close(tag)
             outer = stack[-1]
             place = (tag, number + 1, outer[3]) if is_block else outer[2:]
-            stack.append((tag, _zone(tag, attributes, outer[1]), *place))
+            kind = _kind(tag, attributes, regions[outer[1]].kind)
+            if kind is not None:
+                regions.append(Region(kind, outer[1]))
+            stack.append((tag, outer[1] if kind is None else len(regions) - 1, *place))
             opened[tag] += 1
-        if is_block or stack[-1][1] != FURNITURE:
-            block_zone = stack[-1][1]
-    return blocks
+        # Furniture in the middle of a line is left out of its block.
+        if is_block or regions[stack[-1][1]].kind <= ARTICLE:
+            block_region = stack[-1][1]
+    return blocks, regions
 
 
-def _zone(tag: str, attributes: str, outer: int) -> int:
-    if tag in ("html", "body") or (outer == FURNITURE and tag not in ("main", "article")):
-        return outer
+def _kind(tag: str, attributes: str, outer: int) -> int | None:
+    """The kind of region that an element opens inside one of kind ``outer``, if any."""
+    if tag in ("html", "body"):
+        return None
     values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
-    role = values.get("role", "").strip("\"'")
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        return FURNITURE
+    return _named_kind(tag, values.get("role", ""), values.get("class", ""), values.get("id", ""), outer)
+
+
+@lru_cache(maxsize=4096)
+def _named_kind(tag: str, role: str, classes: str, own_id: str, outer: int) -> int | None:
+    role, in_story = role.strip("\"'"), outer in (MAIN, ARTICLE)
+    # A story's own header holds its title, and a heading's id only repeats its words.
+    telling = FURNITURE_WORDS - {"header"} if in_story else FURNITURE_WORDS
+    names = [(name, False) for name in (*classes.split(), role)] + [(own_id, True)] * (not re.fullmatch("h[1-6]", tag))
+    hints = [(words, is_id) for name, is_id in names if _hints_at(words := re.findall("[a-z]+", name), telling)]
+    if tag in FURNITURE_TAGS and not (in_story and tag == "header"):
+        return FURNITURE
+    # A class is named from its first word on, like "comment-body", while an id may be any title, like "related-work".
+    if any((telling | SHAPE_WORDS).issuperset(words) or (words[0] in telling and not is_id) for words, is_id in hints):
+        is_layout = any("sidebar" in words and LAYOUT_WORDS.intersection(words) for words, _ in hints)
+        return SHELL if is_layout else FURNITURE
     if "main" in (tag, role):
-        return max(outer, MAIN)
+        return MAIN
     if "article" in (tag, role):
-        return NESTED_ARTICLE if outer <= NESTED_ARTICLE else ARTICLE
-    signs = {tag} & FURNITURE_TAGS
-    if values:
-        if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-            return FURNITURE
-        # A name like "has-sidebar" describes the layout around the main text, not a sidebar.
-        names = re.sub(r"\b(?:has|no|with)[-_][\w-]*", "", f"{values.get('class', '')} {values.get('id', '')} {role}")
-        signs |= FURNITURE_WORDS.intersection(re.findall("[a-z]+", names))
-    # An article's own header holds its title.
-    return FURNITURE if signs - ({"header"} if outer == ARTICLE else set()) else outer
+        return ARTICLE
+    return SHELL if tag == "form" or (hints and not in_story) else None
+
+
+def _hints_at(words: list[str], telling: frozenset[str]) -> bool:
+    """Names like "has-sidebar" and "comments-open" describe a story's surroundings, and are no furniture themselves."""
+    return not (telling.isdisjoint(words) or words[0] in ("has", "no", "with") or words[-1] in ("closed", "open"))

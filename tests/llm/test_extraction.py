@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 import time
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -31,11 +33,15 @@ def texts_of(spark, pages, hosts=("example.org",)):
     return [text for (text,) in rows_of(extract_main_text(table(spark, PAGE, rows)).orderBy("page_id")[["text"]])]
 
 
+def text_inside(tag, page):
+    blocks = re.split("<[^>]*>", re.search(f"<{tag}>(.*?)</{tag.split()[0]}>", page, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
 def test_generated_pages_give_exactly_their_articles(spark, data_dir):
     expected = []
     for page in records(data_dir, "pages"):
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+        text = text_inside("article", page["html"])
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(queries.page_texts(spark, data_dir).drop("n_blocks_removed"), expected)
 
@@ -70,6 +76,50 @@ def test_thresholds_hold_for_the_whole_host_however_it_is_split(spark, configure
     assert_same_rows(result["page_id", "text"], list(enumerate(expected + expected[-1:] * 60)))
 
 
+def test_without_telling_markup_only_the_furniture_that_occurs_once_remains(spark, data_dir):
+    pages = records(data_dir, "pages")
+    neutral = [re.sub(r'<(/?)(?:nav|article|footer|div class="ad")>', r"<\1div>", page["html"]) for page in pages]
+    rows = [(number, page["url"], neutral[number]) for number, page in enumerate(pages)]
+    footers = Counter(text_inside("footer", page["html"]) for page in pages)
+    removed = []
+    for number, text in rows_of(extract_main_text(table(spark, PAGE, rows))["page_id", "text"]):
+        marked = pages[number]["html"]
+        advert, article, footer = (text_inside(tag, marked) for tag in ('div class="ad"', "article", "footer"))
+        before, found, after = text.partition(article)
+        assert found == article and before.strip() in ("", advert) and after.strip() in ("", footer)
+        removed += [not after] * (footers[footer] > 1)
+    assert sum(removed) > 0.9 * len(removed) > 0
+
+
+@pytest.mark.parametrize("part_bytes", [HOST_PART_BYTES.default, 40_000])
+def test_removed_blocks_equal_a_naive_count_of_repeats(spark, configure, part_bytes):
+    configure(HOST_PART_BYTES.key, part_bytes)
+    chance = random.Random(0)
+    beside = [[" ".join(chance.choices("abcd", k=chance.randint(1, 9))) for _ in range(5)] for _ in range(30)]
+    streams = [[(token, n) for n, line in enumerate(own) for token in ["<li>", *line.split()]] for own in beside]
+    runs = [[tuple(token for token, _ in own[at : at + 5]) for at in range(len(own) - 4)] for own in streams]
+    pages_with, expected = Counter(run for own in runs for run in set(own)), []
+    for number, (lines, stream, own) in enumerate(zip(beside, streams, runs)):
+        under = {at + step for at, run in enumerate(own) if pages_with[run] > 1 for step in range(5)}
+        covered = Counter(stream[at][1] for at in under)
+        unique = [line for n, line in enumerate(lines) if covered[n] < 0.8 * (len(line.split()) + 1)]
+        expected.append("\n".join([paragraph(number), *unique]))
+    pages = [f"<div><p>{paragraph(n)}</div><ul><li>{'<li>'.join(lines)}</ul>" for n, lines in enumerate(beside)]
+    assert texts_of(spark, pages) == expected and 10 < sum(text.count("\n") for text in expected) < 140
+
+
+@pytest.mark.parametrize("part_bytes", [HOST_PART_BYTES.default, 40_000])
+def test_the_notice_of_one_section_goes_even_from_a_short_article(spark, configure, part_bytes):
+    configure(HOST_PART_BYTES.key, part_bytes)
+    notice, quotation, rows, expected = paragraph(900), paragraph(901), [], []
+    for n in range(40):
+        story = [f"Short story {n}", *[quotation] * (n % 4 == 0)]
+        section, added = ("health", [notice]) if n < 10 else ("sport", [])
+        rows.append((n, f"https://example.org/{section}/{n}", f"<article><p>{'<p>'.join(story + added)}</article>"))
+        expected.append((n, "\n".join(story)))
+    assert_same_rows(extract_main_text(table(spark, PAGE, rows))["page_id", "text"], expected)
+
+
 def test_copies_of_a_page_are_shared_out_and_count_in_one_part(spark, configure, any_limits):
     configure(HOST_PART_BYTES.key, 40_000)
     rows = [(n, "https://example.org/", f"<p>{paragraph(min(n, 40))}") for n in range(240)]
@@ -97,7 +147,8 @@ def test_only_distinct_pages_of_one_host_count_as_repetition(spark):
 
 def test_copies_of_one_article_keep_it(spark):
     pages = [f"<div class=ad>offer {n}</div><article><p>{paragraph(1)}</article>" for n in range(8)]
-    assert texts_of(spark, pages) == [paragraph(1)] * 8
+    quoting = f"<article><p>{paragraph(1)}<p>{paragraph(2)}</article>"
+    assert texts_of(spark, [*pages, quoting]) == [*[paragraph(1)] * 8, f"{paragraph(1)}\n{paragraph(2)}"]
 
 
 def test_markup_by_hand(spark):
@@ -109,6 +160,15 @@ def test_markup_by_hand(spark):
         "<div class='page has-sidebar'><p>a <span class=ad>buy</span>b</p><aside>c</aside></div>": "a b",
         "<p class='cookie-notice'>agree<p title='>'>1 < 2<p hidden>x": "1 < 2",
         "<main><p>text</p><form><label>mail</label><button>go</button></form></main><div>other</div>": "text",
+        "<article><section id='related-work'>a</section><h2 id='binary-search'>b<h2 id=search>c": "a\nb\nc",
+        "<article>a<div class='share-this'>b</div><div id='related-posts'>c</div></article>": "a",
+        "<div class='content-sidebar-wrap'><p>the story</p><div class='sidebar'>more</div></div>": "the story",
+        "<form><nav>home</nav><p>the story</p><label>mail</label></form>": "the story",
+        "<main><p>story</p></main><article>a much longer teaser</article>": "story",
+        "<div><p>a story without any markup</p></div><article>teaser</article>": "a story without any markup",
+        "<article>story</article><article class='comment'>a much longer comment</article>": "story",
+        "<article></article><form><p>a long word on our newsletter</form>": "",
+        "<nav>never closed<article>story</article>": "story",
         "<nav>only a menu</nav>": "",
         "plain text": "plain text",
     }
@@ -118,7 +178,7 @@ def test_markup_by_hand(spark):
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(MARKUP).map("".join))
 def test_any_markup_gives_trimmed_blocks(page):
-    assert all(text and text == text.strip() for text, *_ in text_blocks(page))
+    assert all(text and text == text.strip() for text, *_ in text_blocks(page)[0])
 
 
 @pytest.mark.parametrize("piece", ["<a ", "<div>", "</p>", "<!--", "<a b='", "<script ", "&#" + "9" * 5_000, "<p><b>"])
