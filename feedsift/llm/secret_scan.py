@@ -39,24 +39,15 @@ KEY_PREFIXES = tuple(
     "sk_live_ sk_test_ whsec_ xapp- xoxa- xoxb- xoxp- xoxr- xoxs-".split()
 )
 
-# One group per kind of candidate.
-_CANDIDATE = re.compile(
-    r"""(?P<private_key>-----BEGIN[A-Z ]{0,20}PRIVATE\ KEY-----[A-Za-z0-9+/=\s\\]{32,}+(?:-----END[A-Z ]{1,32}-----)?)
-      | ://[^\s:/@]{1,128}+:(?P<url_password>[^\s/@]{4,}+)@
-      | [:=](?!//)[ \t]{0,8}+["']?(?![a-z+]{2,16}://)(?P<assigned>[!#-&(-+\--:<-~]{8,}+)
-      | (?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?P<token>[A-Za-z0-9_+/-]{20,}+(?:\.[A-Za-z0-9_-]{10,}+)*+={0,2})""",
-    re.VERBOSE,
-)
 _PREFIX, _CREDENTIAL = "|".join(KEY_PREFIXES), f"(?i:{'|'.join(sorted(CREDENTIAL_WORDS))})"
-# Values of any length and spelling, which a prefix or a credential word announces. The word may end a longer name that
-# is assigned to. Its value is not consumed, since that may be a credential word itself.
-_ANNOUNCED = re.compile(
+# A key with a known prefix, or a credential word that announces a value. It may end a longer name that is assigned to.
+_ANNOUNCEMENT = re.compile(
     rf"""(?<![A-Za-z0-9])(?P<token>(?:{_PREFIX})[A-Za-z0-9_+/-]++={{0,2}})
-      | (?: {_CREDENTIAL}["']?+[ \t]*+[:=]++>?+[ \t]*+
-          | (?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])){_CREDENTIAL}[ \t]++(?![:=]) )
-        (?=["']?+(?P<assigned>(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"',;]++))""",
+      | {_CREDENTIAL}["']?+[ \t]*+[:=]++>?+[ \t]*+
+      | (?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])){_CREDENTIAL}[ \t]++(?![:=])""",
     re.VERBOSE,
 )
+_ANNOUNCED_VALUE = re.compile(r"""["']?+(?P<assigned>(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"',;]++)""")
 _ANY_CANDIDATE = f"[0-9:=]|-----|{_PREFIX}|{_CREDENTIAL}"
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _CONTEXT_CHARS = 48
@@ -67,12 +58,43 @@ _ARROW_FOUND = pa.list_(
 )
 
 
+@dataclass(frozen=True)
+class Proposals:
+    """From what length on a value is a candidate by its spelling alone.
+
+    Passwords in URLs, keys with a known prefix and values after a credential word are candidates at any length.
+
+    Attributes:
+        min_assigned: for a value that is assigned to any name.
+        min_token: for a run of letters and digits that stands by itself.
+    """
+
+    min_assigned: int = 8
+    min_token: int = 20
+
+    def pattern(self) -> re.Pattern:
+        """One group per kind of candidate."""
+        return re.compile(
+            rf"""(?P<private_key>-----BEGIN[A-Z ]{{0,20}}PRIVATE\ KEY-----[A-Za-z0-9+/=\s\\]++
+                     (?:-----END[A-Z ]{{1,32}}-----)?)
+              | ://[^\s:/@]*+:(?P<url_password>[^\s/@]++)@
+              | [:=](?!//)[ \t]*+["']?(?![a-z+]++://)(?P<assigned>[!#-&(-+\--:<-~]{{{self.min_assigned},}}+)
+              | (?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])
+                (?P<token>[A-Za-z0-9_+/-]{{{self.min_token},}}+(?:\.[A-Za-z0-9_-]{{10,}}+)*+={{0,2}})""",
+            re.VERBOSE,
+        )
+
+
+DEFAULT_PROPOSALS = Proposals()
+
+
 @dataclass(frozen=True)
 class SecretModel:
-    """The forest, and the dictionary against which it measures how much of a candidate is words."""
+    """The forest, the dictionary by which it measures how much of a candidate is words, and what is put before it."""
 
     forest: RandomForestClassificationModel
     dictionary: frozenset[str]
+    proposals: Proposals = DEFAULT_PROPOSALS
 
 
 def fit_secret_model(
@@ -119,13 +141,13 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", thre
     row repeats its findings. The time for a long text is linear. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    dictionary = model.dictionary
+    dictionary, pattern = model.dictionary, model.proposals.pattern()
 
     def candidates(texts: pa.Array, paths: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_CANDIDATE)).to_pylist():
             text, where = texts[row].as_py(), paths[row].as_py()
-            found[row] = [(*span, _features(text, where, *span[1:], dictionary)) for span in _candidates(text)]
+            found[row] = [(*span, _features(text, where, *span[1:], dictionary)) for span in _candidates(text, pattern)]
         return pa.array(found, _ARROW_FOUND)
 
     found = F.arrow_udf(candidates, DataType.fromDDL(_FOUND))(text_or_empty(), text_or_empty(path))
@@ -145,10 +167,10 @@ def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source", th
     return keyed.join(spans, "doc_id", "left").select(row.alias("row")).select("row.*")
 
 
-def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
+def _candidates(text: str, pattern: re.Pattern) -> Iterator[tuple[str, int, int]]:
     """The kind, start and end of what is spelt like a secret, and of what is announced as one in between."""
     done = 0
-    for match in _CANDIDATE.finditer(text):
+    for match in pattern.finditer(text):
         start, end = match.span(match.lastgroup)
         yield from _announced(text, done, start)
         yield match.lastgroup, start, end
@@ -157,11 +179,13 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _announced(text: str, done: int, limit: int) -> Iterator[tuple[str, int, int]]:
-    for match in _ANNOUNCED.finditer(text, done, limit):
-        start, end = match.span(match.lastgroup)
-        if end > done:
-            yield match.lastgroup, start, end
-            done = end
+    """A value may end in a credential word that announces the next one. Those further inside it announce nothing."""
+    for match in _ANNOUNCEMENT.finditer(text, done, limit):
+        if match.end() >= done:
+            value = match if match["token"] else _ANNOUNCED_VALUE.match(text, match.end(), limit)
+            if value and value.end() > done:
+                yield value.lastgroup, *value.span(value.lastgroup)
+                done = value.end()
 
 
 def _words(text: str) -> list[str]:
@@ -179,7 +203,12 @@ def _features(text: str, path: str, start: int, end: int, dictionary: frozenset[
         *(float(not words.isdisjoint(in_path)) for words in (SAMPLE_PATH_WORDS, LIVE_PATH_WORDS)),
         *(len(words.intersection(near)) for words in (CREDENTIAL_WORDS, HARMLESS_WORDS) for near in neighbourhoods),
         float(before.rstrip("\"' \t").endswith(("=", ":"))),
+        float(before.endswith(('"', "'")) and after.startswith(before[-1])),
+        float(before.rstrip().rpartition(" ")[2].startswith("--")),
         float(after.startswith("@")),
+        float(value.startswith(KEY_PREFIXES)),
+        value.count(" "),
+        sum(map(value.count, "()[]{}<>.")),
     ]
 
 
