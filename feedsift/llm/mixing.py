@@ -46,11 +46,15 @@ class Mix:
     seed: int
 
     def taken(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and ``source``."""
-        taken = self.pieces.groupBy("entry").agg(F.sum("n_words").alias("taken"))
+        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and ``source``.
+
+        ``slots`` says where the mix has these words, in ascending order.
+        """
+        taken = self.pieces.groupBy("entry").agg(F.sum("n_words").alias("taken"), F.collect_set("slot").alias("slots"))
         sized = lookup_join(self.sizes, self.targets, ["origin"], "inner", ["entry"])
         return sized.join(taken, "entry", "left").selectExpr(
-            "key.doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "origin.source"
+            *("key.doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "origin.source"),
+            "coalesce(sort_array(slots), array()) AS slots",
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:

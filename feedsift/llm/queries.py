@@ -79,9 +79,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of the corpus's own size takes, with sources weighted 1, 2, 3 in turn."""
+    """How many words of each document a mix of the corpus's size takes, and where, with weights 1, 2, 3 in turn."""
     docs = read_table(spark, data_dir, "documents")
-    return plan_mix(docs, cycling_weights(docs), share=1.0, max_epochs=3).taken()
+    taken = plan_mix(docs, cycling_weights(docs), share=1.0, max_epochs=3).taken()
+    return taken.withColumn("slots", F.array_join(F.col("slots").cast("array<string>"), ","))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

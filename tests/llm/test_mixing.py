@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import bisect
+import itertools
+import math
 from collections import Counter
 
 import pytest
@@ -33,16 +36,33 @@ def assert_meets_targets(result, docs):
         sizes[doc["source"]] += len(words_of(doc["text"]))
     targets = reshared_targets(sizes)
     assert Counter(row[:2] for row in rows) == Counter((doc["doc_id"], len(words_of(doc["text"]))) for doc in docs)
-    for _, size, source_size, target, words, source in rows:
+    for _, size, source_size, target, words, source, _ in rows:
         assert (source_size, target) == (sizes[source], pytest.approx(targets[source])) and 0 <= words <= 3 * size
         taken[source] += words
     assert all(abs(taken[source] - target) <= max(4, 0.005 * target) for source, target in targets.items())
 
 
-def test_the_corpus_meets_its_targets(spark, data_dir):
+def plain_schedule(targets, block_words=1024):
+    """The source of each golden-ratio point in turn, as long as that source needs another block."""
+    order = sorted(targets, key=lambda source: (source is not None, source))
+    uppers = list(itertools.accumulate(targets[source] for source in order))
+    needed = {source: math.ceil(math.ceil(target) / block_words) for source, target in targets.items()}
+    for turn in range(1, math.ceil(round(uppers[-1]) / block_words) + 1):
+        source = order[bisect.bisect_right(uppers, turn * (5**0.5 - 1) / 2 % 1 * uppers[-1])]
+        needed[source] -= 1
+        if needed[source] >= 0:
+            yield source
+
+
+def test_the_corpus_meets_its_targets_in_the_order_of_the_golden_ratio(spark, data_dir):
     result = queries.source_mix(spark, data_dir)
     assert_meets_targets(result, records(data_dir, "documents"))
     assert not runs_python(result)
+    rows = rows_of(result)
+    by_slot = {int(slot): source for *_, source, slots in rows for slot in slots.split(",") if slot}
+    scheduled = list(plain_schedule({source: target for _, _, _, target, _, source, _ in rows}))
+    in_order = (by_slot[slot] for slot in range(len(by_slot)))
+    assert all(source in in_order for source in scheduled) and len(scheduled) > 0.9 * len(by_slot)
 
 
 def test_small_sources_run_dry_and_reruns_agree(spark, configure):
