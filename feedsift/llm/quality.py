@@ -14,6 +14,7 @@ SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
 # The commonest function words of English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     *"the of and to a in is that it for was on with as be by are this at from have not or".split(),
     *"der die und den von zu das mit sich des auf für ist im dem nicht ein eine als".split(),
@@ -37,21 +38,26 @@ COUNTS = tuple(dict.fromkeys(count for pair in RATIOS.values() for count in pair
 
 @dataclass(frozen=True)
 class Rule:
-    """A text of ``from_words`` words or more fails if ``signal``, a count or a ratio, lies outside the bounds."""
+    """A text of ``from_words`` words or more fails if ``signal``, a count or a ratio, lies outside the bounds.
+
+    A rule that names ``languages`` spares the texts that are known to be in another one.
+    """
 
     name: str
     signal: str
     at_least: float = float("-inf")
     at_most: float = float("inf")
     from_words: int = 0
+    languages: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.signal not in (*COUNTS, *RATIOS):
             raise ValueError(f"rule {self.name!r} needs one of the signals {[*COUNTS, *RATIOS]}")
 
-    def failed(self, counts: Column) -> Column:
+    def failed(self, counts: Column, language: Column) -> Column:
         value = _ratio(counts, self.signal) if self.signal in RATIOS else counts[self.signal]
-        return (counts["n_words"] >= self.from_words) & ~value.between(self.at_least, self.at_most)
+        applies = language.isNull() | language.isin(*self.languages) if self.languages else F.lit(True)
+        return applies & (counts["n_words"] >= self.from_words) & ~value.between(self.at_least, self.at_most)
 
 
 BASE_RULES = (
@@ -63,7 +69,7 @@ DEFAULT_RULES = (
     Rule("odd_word_lengths", "mean_word_length", at_least=2.5, at_most=15),
     Rule("many_symbols", "symbol_ratio", at_most=0.1),
     Rule("shouting", "capital_ratio", at_most=0.4),
-    Rule("few_stop_words", "stop_word_ratio", at_least=0.02, from_words=50),
+    Rule("few_stop_words", "stop_word_ratio", at_least=0.02, from_words=50, languages=STOP_WORD_LANGUAGES),
     Rule("repeated_lines", "dup_line_ratio", at_most=0.5),
     Rule("bullet_list", "bullet_line_ratio", at_most=0.9),
     Rule("teasers", "ellipsis_line_ratio", at_most=0.3),
@@ -78,23 +84,33 @@ def judge_quality(
     Lines are split at line feeds and count only if they hold a word. ``n_dup_lines`` are those equal to an earlier
     one, and ``n_repeat_words`` the words in any eight-word window that occurs twice or more.
 
-    Every row is judged on its own, so repeated rows stay repeated and no other column matters. A null text is an
+    The default rules ask for stop words only in the four languages whose stop words they know. A text's language is
+    its ``lang``, if there is such a column. Without one, a text in another script is taken to be in another language.
+
+    Every row is judged on its own, so repeated rows stay repeated and no further column matters. A null text is an
     empty one, whose signals are all 0. An input column named like an added one is replaced. The time for a text
     of n words is O(n log n).
     """
-    return with_fields(docs, _judgement(rules, stop_words))
+    return with_fields(docs, _judgement(rules, stop_words, _language(docs)))
 
 
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
-    return docs.where(_judgement(rules, stop_words)["kept"].eqNullSafe(True))
+    return docs.where(_judgement(rules, stop_words, _language(docs))["kept"].eqNullSafe(True))
+
+
+def _language(docs: DataFrame) -> Column:
+    """The primary subtag of ``lang``; else 'other' if the text has over 1.5 bytes per character; else null."""
+    given = F.lower(F.regexp_extract(text_or_empty("lang"), "^[A-Za-z]*", 0)) if "lang" in docs.columns else F.lit("")
+    other_script = 2 * F.octet_length(text_or_empty()).cast("long") > 3 * F.length(text_or_empty()).cast("long")
+    return F.when(given != "", given).when(other_script, "other")
 
 
-def _judgement(rules: Sequence[Rule], stop_words: Sequence[str]) -> Column:
+def _judgement(rules: Sequence[Rule], stop_words: Sequence[str], language: Column) -> Column:
     def judged(counts: Column) -> Column:
-        names = F.array(*(F.when(rule.failed(counts), rule.name) for rule in rules)).cast("array<string>")
+        names = F.array(*(F.when(rule.failed(counts, language), rule.name) for rule in rules)).cast("array<string>")
         failed = F.array_compact(names)
         return F.struct(
             *(counts[name].alias(name) for name in COUNTS),

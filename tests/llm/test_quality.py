@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow.parquet as parquet
 import pytest
 
 from feedsift.llm import queries
 from feedsift.llm.quality import Rule, drop_low_quality, judge_quality
+from tests.building import table
 from tests.comparing import assert_matches_sql, assert_same_rows, records, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, plan, prose, runs_python, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, plan, prose, runs_python, with_clashes, words_of
 
 
 def test_signals_equal_sql(spark, data_dir, tmp_path):
@@ -70,3 +73,25 @@ def test_the_plan_is_one_pass_in_the_jvm(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for result in (judge_quality(docs).where("kept AND n_words > 5"), drop_low_quality(docs)):
         assert not runs_python(result) and "Exchange" not in plan(result) and plan(result).count("split(") == 1
+
+
+def test_base_signals_equal_plain_python(spark, data_dir):
+    expected = []
+    for doc in records(data_dir, "documents"):
+        words, lines = words_of(doc["text"]), list(filter(words_of, (doc["text"] or "").split("\n")))
+        windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+        counts = Counter(windows)
+        repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(8)}
+        letters, repeated_lines = "".join(words), len(lines) - len(set(lines))
+        symbols = sum(map(letters.count, "#*$%&|<>"))
+        expected.append((doc["doc_id"], len(words), len(letters), symbols, repeated_lines, len(repeated)))
+    assert_same_rows(queries.quality_verdicts(spark, data_dir).drop("base_failed", "kept", "failed_rules"), expected)
+
+
+def test_stop_words_are_asked_only_of_the_languages_that_they_come_from(spark):
+    invented = " ".join(word for word in prose(1, 90).split() if len(word) > 3)
+    cyrillic = invented.translate(str.maketrans("abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопярстувшжыз"))
+    rows = [(cyrillic, None), (invented, "fi"), (invented, "en-GB"), (invented, None)]
+    docs = table(spark, "text string, lang string", rows)
+    assert rows_of(judge_quality(docs)[["kept"]]) == [(True,), (True,), (False,), (False,)]
+    assert rows_of(drop_low_quality(docs.drop("lang"))) == [(cyrillic,)]
