@@ -93,5 +93,7 @@ def _numbered(docs: DataFrame, order_by: str) -> tuple[DataFrame, int]:
     key = F.struct(F.col(quoted(order_by)).alias("id"), row_digest(docs).alias("digest"))
     keys = materialize(docs.select(key.alias("key")))
     positions = with_position(keys, [], ["key"], "position")
-    rows = salted_join(positions, one_row_per(docs, key), ["key"], "inner", ["position"])
+    # With the very type of the stored keys, the rows join where they lie and are not shuffled a second time.
+    distinct_rows = one_row_per(docs, key.cast(positions.schema["key"].dataType))
+    rows = salted_join(positions, distinct_rows, ["key"], "inner", ["position"])
     return rows.selectExpr("row", "position - 1 AS number"), row_count(keys)

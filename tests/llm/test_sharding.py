@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import math
+import re
 import zlib
 
 import numpy as np
 import pyarrow.parquet as parquet
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from feedsift.limits import ROWS_PER_TASK
 from feedsift.llm import queries
-from feedsift.llm.sharding import assign_shards, permuted, write_shards
+from feedsift.llm.sharding import FEISTEL_STEPS, assign_shards, permuted, write_shards
 from tests.building import table
 from tests.comparing import assert_same_rows, records, rows_of
-from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, runs_python, with_clashes
+from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, plan, runs_python, with_clashes
 
 
 def places(sharded, shards):
@@ -86,3 +89,23 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
     for shard in (0, 1):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
         assert [slot for file in files for slot in parquet.read_table(file)["slot"].to_pylist()] == list(range(5))
+
+
+def plain_place(number, count, seed):
+    side = math.isqrt(count - 1) + 1
+    while True:
+        for step in range(1, FEISTEL_STEPS + 1):
+            (left, right), mixed = divmod(number, side), 42
+            for value, size in ((seed, 4), (step, 4), (right, 8)):
+                mixed = xxhash.xxh64_intdigest(value.to_bytes(size, "little"), mixed)
+            number = right * side + (left + mixed - (mixed >> 63 << 64)) % side
+        if number < count:
+            return number
+
+
+def test_places_equal_a_plain_feistel_network_and_texts_are_shuffled_once(spark, data_dir):
+    ids = sorted(doc["doc_id"] for doc in records(data_dir, "documents"))
+    sharded = assign_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), shards=7, seed=3)
+    found = {row["doc_id"]: row["slot"] * 7 + row["shard"] for row in sharded.collect()}
+    assert found == {doc_id: plain_place(number, len(ids), 3) for number, doc_id in enumerate(ids)}
+    assert len(re.findall(r"Exchange hashpartitioning\(.*key#", plan(sharded).split("== Initial Plan ==")[0])) == 2
