@@ -25,7 +25,8 @@ from feedsift.storage.scratch import materialize
 
 # Benchmark text that is sent to the tasks at once. A larger benchmark takes one pass over the corpus per block.
 BENCHMARK_BLOCK_BYTES = Limit("spark.feedsift.benchmarkBlockBytes", 16 << 20)
-# Training text under one suffix array.
+# Training text under one suffix array, or as much as the benchmark block has if that is more. Every shard is searched
+# for every suffix of the block, so this keeps the searching from costing more than the sorting.
 SHARD_BYTES = Limit("spark.feedsift.suffixShardBytes", 2 << 20)
 
 _MATCHES = "array<struct<start: long, length: long>>"
@@ -68,7 +69,8 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: i
         F.array().cast("array<string>").alias("item_ids"),
     )
     for number, items in enumerate(_blocks(benchmark)):
-        search = text_function(_Benchmark.of(items, window).search, _OVERLAP, SHARD_BYTES.of(docs.sparkSession))
+        shard_bytes = max(SHARD_BYTES.of(docs.sparkSession), items["text"].nbytes)
+        search = text_function(_Benchmark.of(items, window).search, _OVERLAP, shard_bytes)
         found = search(F.col("row.text").cast("string"), "matches", "item_ids")
         rows = (materialize(rows) if number else rows).select("row", F.inline(F.array(found)))
     return rows.withColumns(

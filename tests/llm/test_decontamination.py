@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import defaultdict
 
 import pyarrow.parquet as parquet
 import pytest
@@ -10,8 +12,8 @@ import pytest
 from feedsift.llm import queries
 from feedsift.llm.decontamination import BENCHMARK_BLOCK_BYTES, SHARD_BYTES, drop_contaminated, find_contamination
 from tests.building import arrow_table, table
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, plan, prose, with_clashes
+from tests.comparing import assert_matches_sql, assert_same_rows, records, rows_of
+from tests.llm.corpus import DOCUMENT, ODD_TEXTS, ascii_lower, documents, plan, prose, with_clashes
 
 ITEM = "item_id bigint, text string"
 
@@ -62,3 +64,20 @@ def test_odd_tables_and_the_threshold(spark):
     assert find_contamination(docs, benchmark).first()["n_words"] == 260
     assert_same_rows(drop_contaminated(docs, table(spark, ITEM, [])), docs)
     assert find_contamination(documents(spark, []), benchmark).isEmpty()
+
+
+def test_the_corpus_equals_a_plain_lookup_of_every_window(spark, data_dir):
+    def words(row):
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(row["text"])))
+
+    items_with, expected = defaultdict(set), []
+    for item in records(data_dir, "benchmark"):
+        for at in range(max(len(own := words(item)) - 12, bool(own))):
+            items_with[own[at : at + 13]].add(item["item_id"])
+    sizes = set(map(len, items_with))
+    for doc in records(data_dir, "documents"):
+        own = words(doc)
+        hits = [(at, size) for size in sizes for at in range(len(own) - size + 1) if own[at : at + size] in items_with]
+        items = set().union(*(items_with[own[at : at + size]] for at, size in hits))
+        expected.append((doc["doc_id"], len(own), len({at + n for at, size in hits for n in range(size)}), len(items)))
+    assert_same_rows(queries.benchmark_overlap(spark, data_dir)["doc_id", "n_words", "n_hit", "n_items"], expected)
