@@ -77,7 +77,7 @@ def fit_tagger(
     max_examples: int = 4000,
     max_bytes: int = 16 << 20,
     hidden: int = 8,
-    steps: int = 300,
+    steps: int = 900,
     seed: int = 0,
 ) -> SpanTagger:
     """Fit a tagger to rows of ``text`` and ``spans`` (``kind``, ``start``, ``end``), outside which a text is clean.

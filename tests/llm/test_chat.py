@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import random
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from feedsift.llm import queries
 from feedsift.llm.chat import DEFAULT_TEMPLATE, STRETCH_TURNS, ChatTemplate, format_chats, format_turns
 from tests.building import table
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, records, rows_of
 from tests.llm.corpus import runs_python, with_clashes
 
 TURN = "conv_id bigint, turn bigint, role string, text string"
@@ -68,3 +70,13 @@ def test_odd_tables(spark):
 def test_ambiguous_templates_are_refused(options):
     with pytest.raises(ValueError):
         ChatTemplate(**options)
+
+
+def test_digests_equal_plain_python(spark, data_dir):
+    turns = [(r["conv_id"], r["turn"], r["role"] or "", r["text"] or "") for r in records(data_dir, "conversations")]
+    expected = []
+    for conv_id, own in itertools.groupby(sorted(turns), lambda turn: turn[0]):
+        said = [(f"{role}\n{text}\n", text if role == "assistant" else "") for *_, role, text in own]
+        expected.append((conv_id, *(hashlib.sha256("".join(texts).encode()).hexdigest() for texts in zip(*said))))
+    digests = queries.chat_digests(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+    assert_same_rows(digests["conv_id", "turns_sha256", "loss_sha256"], expected)
