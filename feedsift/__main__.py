@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from feedsift.config import MAX_SYSTEMS, load_config, select_systems, system_ids
 from feedsift.plans.installation import import_installation, open_store, run_installation
+from feedsift.plans.ledger_log import fold_ledger
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
@@ -28,6 +29,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     commands.add_parser("history", help="list the committed states")
     restore = commands.add_parser("restore", parents=[selection], help="go back to a committed state")
     restore.add_argument("version", type=int)
+    commands.add_parser("fold", help="merge the ledger changes from before the retention period into its base")
     commands.add_parser("expired", help="list the folders that no state within the retention period needs")
     return parser.parse_args(argv)
 
@@ -55,6 +57,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif arguments.command == "restore":
         partly = bool(arguments.domains or arguments.systems)
         print("Now at version", store.restore(arguments.version, system_ids(selected) if partly else None))
+    elif arguments.command == "fold":
+        print("Now at version", fold_ledger(store, config.retention_days))
     else:
         for folder in store.expired_folders(config.retention_days):
             print(folder)

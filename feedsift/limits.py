@@ -34,8 +34,6 @@ CANDIDATE_BLOCK_ROWS = Limit("spark.feedsift.candidateBlockRows", 200_000)
 EDGES_PER_TASK = Limit("spark.feedsift.edgesPerTask", 250_000)
 # 64-bit words in the broadcast Bloom filter through which a batch reads a stored table.
 KEY_FILTER_WORDS = Limit("spark.feedsift.keyFilterWords", 4_000_000)
-# Stored bytes per hash bucket of a keyed table. An upsert rewrites only the buckets that it touches.
-KEY_BUCKET_BYTES = Limit("spark.feedsift.keyBucketBytes", 256 << 20)
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -72,6 +72,24 @@ def changed_entries(trace: DataFrame) -> DataFrame:
     )
 
 
+def change_records(trace: DataFrame, commit: Sequence[str] = ()) -> DataFrame:
+    """The entries that each commit changes, as it leaves them, with the ``record_kind`` 'insert' or 'update'.
+
+    A commit is a run of consecutive batches that agree in these columns; by default all batches are one.
+    """
+    # Every advance raises the date, so the greatest one is the commit's last.
+    last = F.max(F.struct(DATE, "first_date_str", "last_date_str")).alias("last")
+    changes = trace.where("advances").groupBy(*ENTRY_KEY, *commit).agg(last, F.bool_or("is_new").alias("inserts"))
+    return changes.selectExpr(
+        *ENTRY_KEY,
+        f"coalesce(last.first_date_str, last.{DATE}) AS first_date_str",
+        "last.last_date_str",
+        f"last.{DATE} AS recent_date_str",
+        *commit,
+        "if(inserts, 'insert', 'update') AS record_kind",
+    )
+
+
 def ledger_stats(trace: DataFrame, ledger: DataFrame, batch: Sequence[str] = BATCH) -> DataFrame:
     """Per batch: the ledger's size before and after, and the fingerprints found, advanced and inserted."""
     effects = trace.groupBy(*batch).agg(

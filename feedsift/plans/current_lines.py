@@ -25,7 +25,8 @@ def merge_deliveries(store: Store, rows: DataFrame, layout: FeedLayout = CONTRAC
     transaction = store.begin()
     statements = materialize(line_statements(rows, layout))
     age = F.struct(DATE, ROW_ID)
-    stored = narrowed_to(transaction.read(LINE_STATEMENTS), statements, LINE).select(*LINE, age.alias("stored_age"))
+    touched = transaction.read(LINE_STATEMENTS, lambda lines: narrowed_to(lines, statements, LINE))
+    stored = touched.select(*LINE, age.alias("stored_age"))
     newer = statements.join(stored, list(LINE), "left").where(F.isnull("stored_age") | (age > F.col("stored_age")))
     transaction.write(LINE_STATEMENTS, newer.select(*statements.columns))
     transaction.commit("merge deliveries into the contract lines")

@@ -2,34 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedsift.layout import BATCH, CONTRACT_FEED, FINGERPRINT, SYSTEM, FeedLayout
-from feedsift.operators.joins import narrowed_to
+from feedsift.layout import ARRIVAL, BATCH, CONTRACT_FEED, DATE, FINGERPRINT, SYSTEM, FeedLayout
 from feedsift.operators.ledger import ENTRY_DATES, ENTRY_KEY, changed_entries, rekey, trace_sightings
-from feedsift.operators.sketches import build_filter, screen
-from feedsift.plans.state import LEDGER, LEDGER_FILTER, ledger_writes
+from feedsift.operators.sketches import screen
+from feedsift.plans.ledger_log import COMMIT_DAY, ENTRY_SCHEMA, LEDGER_FILTER, Ledger
 from feedsift.storage.scratch import materialize
 from feedsift.storage.store import Store, Table, Transaction
 
-REKEYED_LEDGER = Table("rekeyed_ledger", f"{LEDGER.empty_schema}, new_hash string")
+REKEYED_LEDGER = Table("rekeyed_ledger", f"{ENTRY_SCHEMA}, new_hash string")
 
 
 def upsert_ledger(store: Store, rows: DataFrame) -> int:
-    """Record the sightings in fingerprinted rows, and return the store's version.
-
-    Only entries that the rows may meet are shuffled. What a stored filter proves to be new isn't looked up at all.
-    """
+    """Record the sightings in fingerprinted rows, and return the store's version. Only changed entries are written."""
     transaction = store.begin()
-    sought = rows = materialize(rows.select(*BATCH, FINGERPRINT))
-    if transaction.has(LEDGER_FILTER):
-        screened = screen(rows.select(*ENTRY_KEY).distinct(), transaction.read(LEDGER_FILTER))
-        sought = materialize(screened.where("maybe_seen"))
-    trace = trace_sightings(rows, narrowed_to(transaction.read(LEDGER), sought, ENTRY_KEY))
-    transaction.write_all(ledger_writes(transaction, changed_entries(trace)))
+    Ledger(transaction).record(_trace(transaction, rows, BATCH))
     return transaction.commit("upsert the ledger")
 
 
+def upsert_ledger_by_day(store: Store, rows: DataFrame) -> int:
+    """Catch up on many days of ``delivered_at`` at once, and log them as if each day's rows had been upserted alone."""
+    transaction, days = store.begin(), rows.withColumn(COMMIT_DAY, F.to_date(ARRIVAL))
+    Ledger(transaction).record_by_day(materialize(_trace(transaction, days, (SYSTEM, COMMIT_DAY, DATE))))
+    return transaction.commit("upsert the ledger by day")
+
+
 def screen_fingerprints(store: Store, rows: DataFrame) -> DataFrame:
     """The distinct fingerprints of ``rows`` with ``maybe_seen``, from the stored filter, which is built if absent."""
     if not store.begin().has(LEDGER_FILTER):
@@ -40,7 +41,7 @@ def screen_fingerprints(store: Store, rows: DataFrame) -> DataFrame:
 def rebuild_filter(store: Store) -> None:
     """Size the filter for the ledger as it is now. Its false positives pass 1% when the ledger has grown by half."""
     transaction = store.begin()
-    transaction.replace(LEDGER_FILTER, build_filter(transaction.read(LEDGER)))
+    Ledger(transaction).rebuild_filter()
     transaction.commit("rebuild the ledger filter")
 
 
@@ -48,7 +49,7 @@ def rebuild_ledger(store: Store, rows: DataFrame) -> DataFrame:
     """Replace the ledger by a replay of fingerprinted rows in date order, and return the replay's trace."""
     trace = materialize(trace_sightings(rows, ledger=None))
     transaction = store.begin()
-    _replace_ledger(transaction, changed_entries(trace))
+    Ledger(transaction).replace(changed_entries(trace))
     transaction.commit("rebuild the ledger")
     return trace
 
@@ -56,7 +57,7 @@ def rebuild_ledger(store: Store, rows: DataFrame) -> DataFrame:
 def migrate_ledger(store: Store, archive: DataFrame, layout: FeedLayout = CONTRACT_FEED) -> None:
     """Store the ledger with unambiguous fingerprints as ``REKEYED_LEDGER``, beside the one in use."""
     transaction = store.begin()
-    transaction.replace(REKEYED_LEDGER, rekey(transaction.read(LEDGER), archive, layout))
+    transaction.replace(REKEYED_LEDGER, rekey(Ledger(transaction).entries(), archive, layout))
     transaction.commit("migrate the ledger")
 
 
@@ -69,11 +70,14 @@ def switch_to_migrated_ledger(store: Store) -> None:
     if not transaction.has(REKEYED_LEDGER):
         raise ValueError(f"{store.root} has no migrated ledger")
     fingerprint = f"coalesce(new_hash, {FINGERPRINT}) AS {FINGERPRINT}"
-    _replace_ledger(transaction, transaction.read(REKEYED_LEDGER).selectExpr(SYSTEM, fingerprint, *ENTRY_DATES))
+    Ledger(transaction).replace(transaction.read(REKEYED_LEDGER).selectExpr(SYSTEM, fingerprint, *ENTRY_DATES))
     transaction.commit("switch to the migrated ledger")
 
 
-def _replace_ledger(transaction: Transaction, entries: DataFrame) -> None:
-    transaction.replace(LEDGER, entries)
+def _trace(transaction: Transaction, rows: DataFrame, batch: Sequence[str]) -> DataFrame:
+    """Only entries that the rows may meet are shuffled. What a stored filter proves to be new isn't looked up."""
+    sought = rows = materialize(rows.select(*batch, FINGERPRINT))
     if transaction.has(LEDGER_FILTER):
-        transaction.replace(LEDGER_FILTER, build_filter(transaction.read(LEDGER)))
+        screened = screen(rows.select(*ENTRY_KEY).distinct(), transaction.read(LEDGER_FILTER))
+        sought = materialize(screened.where("maybe_seen"))
+    return trace_sightings(rows, Ledger(transaction).entries_for(sought), batch)

@@ -3,30 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedsift.concurrency import concurrently
 from feedsift.layout import BATCH, BUSINESS_KEY, FINGERPRINT, RUN, SYSTEM
 from feedsift.operators.archives import unarchived_rows
 from feedsift.operators.ledger import ENTRY_DATES, ENTRY_KEY
 from feedsift.operators.runs import archived_runs
-from feedsift.operators.sketches import FILTER_WORDS, extend_filter
+from feedsift.plans.ledger_log import Ledger
 from feedsift.schemas import empty_table, require_columns
 from feedsift.storage.filesystem import SharedPath, literal_path
-from feedsift.storage.store import Store, Table, Transaction
+from feedsift.storage.store import Store, Table
 
 _BY_RUN = (*BATCH, RUN)
 _RUN_COLUMNS = "system_id bigint, processing_date string, run_id int"
 
-LEDGER = Table(
-    "ledger",
-    f"system_id bigint, {FINGERPRINT} string, first_date_str string, last_date_str string, recent_date_str string",
-    key=ENTRY_KEY,
-)
-# An optional Bloom filter of the ledger. Once it exists, every commit of ledger entries extends it.
-LEDGER_FILTER = Table(
-    "ledger_filter",
-    ", ".join(f"{column} bigint" for column in (SYSTEM, "blocks", "block", *FILTER_WORDS)),
-    key=(SYSTEM, "block"),
-)
 # Rows as they were read, and rows that were new when they were read.
 RAW_ARCHIVE = Table("raw_archive", _RUN_COLUMNS, _BY_RUN, merged=False)
 DEDUPED_ARCHIVE = Table(
@@ -46,13 +37,6 @@ REJECTED_FILES = Table("rejected_files", "system_id bigint, file_name string, st
 REJECTED_DROPS = Table("rejected_drops", "zip_name string, reason string", partition_by=())
 
 
-def ledger_writes(transaction: Transaction, entries: DataFrame) -> dict[Table, DataFrame]:
-    """What has to be written to upsert these ledger entries."""
-    if not transaction.has(LEDGER_FILTER):
-        return {LEDGER: entries}
-    return {LEDGER: entries, LEDGER_FILTER: extend_filter(transaction.read(LEDGER_FILTER), entries)}
-
-
 def import_state(
     store: Store, ledger: DataFrame, raw_archive_path: str | None = None, deduped_archive_path: str | None = None
 ) -> None:
@@ -61,13 +45,13 @@ def import_state(
     transaction = store.begin()
     if transaction.base.version:
         raise ValueError(f"{store.root} already holds state")
-    writes = {LEDGER: ledger.select(*ENTRY_KEY, *ENTRY_DATES)}
+    writes = [lambda: Ledger(transaction).add_base(ledger)]
     if raw_archive_path:
         transaction.adopt(RAW_ARCHIVE, raw_archive_path)
-        writes[RUNS] = archived_runs(transaction.read(RAW_ARCHIVE))
+        writes.append(lambda: transaction.write(RUNS, archived_runs(transaction.read(RAW_ARCHIVE))))
     if deduped_archive_path:
         transaction.adopt(DEDUPED_ARCHIVE, deduped_archive_path)
-    transaction.write_all(writes)
+    concurrently(store.spark, *writes)
     transaction.commit("import existing state")
 
 
@@ -89,9 +73,8 @@ def merge_into_archive(store: Store, archive: Table, rows: DataFrame) -> None:
 
 
 def append_once(store: Store, archive: Table, rows: DataFrame, append_id: str) -> None:
-    """Append all rows, repeats included, unless an append with this id has been committed."""
-    transaction = store.begin()
-    mark = f"{archive.name}/{append_id}"
-    if mark not in transaction.base.progress:
-        transaction.write(archive, rows)
-        transaction.commit(f"append {append_id} to {archive.name}", progress={mark: 0})
+    """Append all rows, repeats included, except those of systems for which an append with this id is committed."""
+    transaction, mark = store.begin(), f"{archive.name}/{append_id}"
+    appended = transaction.write(archive, rows.where(~F.col(SYSTEM).isin(list(transaction.marks(mark)))))
+    transaction.mark(mark, dict.fromkeys(appended, 0))
+    transaction.commit(f"append {append_id} to {archive.name}")

@@ -21,7 +21,8 @@ from feedsift.config import System, system_ids
 from feedsift.layout import CONTRACT_FEED, FINGERPRINT, RUN, SYSTEM, FeedLayout
 from feedsift.operators.ledger import ENTRY_DATES
 from feedsift.operators.runs import archived_runs
-from feedsift.plans.state import DEDUPED_ARCHIVE, LEDGER, RAW_ARCHIVE, RUNS, ledger_writes, load_archive
+from feedsift.plans.ledger_log import ENTRY_SCHEMA, Ledger
+from feedsift.plans.state import DEDUPED_ARCHIVE, RAW_ARCHIVE, RUNS, load_archive
 from feedsift.schemas import empty_table, union_evolving
 from feedsift.sinks.bundles import ENRICHMENT_HEADERS, SPEND_HEADERS
 from feedsift.sources.decoding import decode_files
@@ -44,22 +45,22 @@ def take_over(store: Store, folders: Mapping[System, str], layout: FeedLayout =
     An absent file means no history. A system that has a ledger or runs in the store already is refused.
     """
     transaction = store.begin()
-    started = transaction.read(LEDGER).select(SYSTEM).union(transaction.read(RUNS).select(SYSTEM))
+    started = Ledger(transaction).keys().select(SYSTEM).union(transaction.read(RUNS).select(SYSTEM))
     if clash := started.where(F.col(SYSTEM).isin(system_ids(list(folders)))).first():
         raise ValueError(f"system {clash[SYSTEM]} has state in {store.root} already")
     names = {header: name for name, header in {**layout.headers, **ENRICHMENT_HEADERS, **SPEND_HEADERS}.items()}
 
-    parts: dict = {table: [] for table in (LEDGER, *ARCHIVE_FILES)}
+    ledgers, parts = [], {table: [] for table in ARCHIVE_FILES}
     for system, folder in folders.items():
         own = F.lit(system.system_id).cast("bigint").alias(SYSTEM)
         entries = _ledger_entries(store.spark, f"{folder}/{LEDGER_FILE.format(keyword=system.keyword)}")
-        parts[LEDGER].append(entries.select(own, *_ENTRY.names))
+        ledgers.append(entries.select(own, *_ENTRY.names))
         for table, file in ARCHIVE_FILES.items():
             rows = load_archive(store.spark, f"{folder}/{file.format(name=system.name)}", table)
             parts[table].append(rows.withColumnsRenamed(names).withColumns({SYSTEM: own, RUN: rows[RUN].cast("int")}))
 
+    Ledger(transaction).add_base(union_evolving(*ledgers))
     writes = {table: union_evolving(*stacked) for table, stacked in parts.items()}
-    writes |= ledger_writes(transaction, writes[LEDGER])
     writes[RUNS] = archived_runs(writes[RAW_ARCHIVE])
     # An archive that no system has may consist of partition columns alone, which Spark refuses to write.
     absent = [table for table in ARCHIVE_FILES if writes[table].isEmpty()]
@@ -73,7 +74,7 @@ def _ledger_entries(spark: SparkSession, stem: str) -> DataFrame:
         raise ValueError(f"{path} is in use or was not closed; its latest entries are still in its write-ahead log")
     formats = [ending for ending in LEDGER_FORMATS if SharedPath(spark, f"{stem}.{ending}").exists()]
     if not formats:
-        return empty_table(spark, LEDGER.empty_schema)
+        return empty_table(spark, ENTRY_SCHEMA)
     if len(formats) > 1:
         raise ValueError(f"{stem} exists as {' and '.join(formats)}; leave only the current ledger in its folder")
     if formats != ["db"]:

@@ -10,8 +10,15 @@ from feedsift.layout import BATCH, DATE, FINGERPRINT, ROW_ID, SYSTEM
 from feedsift.operators import ledger, reconciliation, sketches
 from feedsift.operators.joins import lookup_join
 from feedsift.operators.ledger import ENTRY_DATES, ENTRY_KEY
-from feedsift.plans.history import REKEYED_LEDGER, migrate_ledger, rebuild_ledger, screen_fingerprints, upsert_ledger
-from feedsift.plans.state import LEDGER
+from feedsift.plans.history import (
+    REKEYED_LEDGER,
+    migrate_ledger,
+    rebuild_ledger,
+    screen_fingerprints,
+    upsert_ledger,
+    upsert_ledger_by_day,
+)
+from feedsift.plans.ledger_log import LEDGER_RECORDS, fold_ledger, read_ledger
 from feedsift.queries import inputs
 from feedsift.queries import sql_parts as sql
 from feedsift.sources.tables import read_table
@@ -80,12 +87,47 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's fingerprints into the ledger, and return the ledger as stored."""
     store = inputs.store_with_state(spark, data_dir)
     upsert_ledger(store, inputs.fingerprinted_feed(spark, data_dir))
-    return store.read(LEDGER)
+    return read_ledger(store)
 
 
 LEDGER_UPSERT_SQL = f"SELECT * FROM {sql.upserted(sql.FEED)}"
 
 
+def ledger_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log what each day's deliveries change, fold all but five days into the base, and return the stored records."""
+    store = inputs.store_with_state(spark, data_dir)
+    upsert_ledger_by_day(store, inputs.fingerprinted_feed(spark, data_dir))
+    fold_ledger(store, keep_days=5)
+    return store.read(LEDGER_RECORDS).select(*ENTRY_KEY, "commit_no", "record_kind", *ENTRY_DATES)
+
+
+# Each commit replays the deliveries up to its day, under a system id of its own.
+_UP_TO_EACH_COMMIT = f"""(
+    SELECT [system_id, commit_no] AS system_id, hash_key_historical, processing_date, delivered_at::DATE AS arrival
+    FROM {sql.FEED} JOIN commits USING (system_id) WHERE delivered_at::DATE <= day)"""
+_BEFORE_EACH_COMMIT = """(
+    SELECT l.* REPLACE ([system_id, commit_no] AS system_id)
+    FROM hash_ledger l JOIN (SELECT system_id, commit_no FROM commits UNION SELECT system_id, 0 FROM hash_ledger)
+    USING (system_id))"""
+LEDGER_CHANGE_LOG_SQL = f"""
+    WITH commits AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY system_id ORDER BY day) AS commit_no,
+               day < max(day) OVER (PARTITION BY system_id) - 5 AS folded
+        FROM (SELECT DISTINCT system_id, delivered_at::DATE AS day FROM contract_feed)),
+    states AS (
+        SELECT system_id[1] AS system_id, hash_key_historical, system_id[2] AS number,
+               first_date_str, last_date_str, recent_date_str
+        FROM {sql.upserted(_UP_TO_EACH_COMMIT, _BEFORE_EACH_COMMIT, "arrival, processing_date")}),
+    compared AS (
+        SELECT *, lag(recent_date_str) OVER (PARTITION BY system_id, hash_key_historical ORDER BY number) AS earlier,
+               (SELECT count(*) FROM commits c WHERE c.system_id = s.system_id AND folded) AS base
+        FROM states s)
+    SELECT system_id, hash_key_historical, if(number = base, 0, number)::INT AS commit_no,
+           CASE WHEN number = base THEN 'base' WHEN earlier IS NULL THEN 'insert' ELSE 'update' END AS record_kind,
+           first_date_str, last_date_str, recent_date_str
+    FROM compared WHERE number = base OR (number > base AND earlier IS DISTINCT FROM recent_date_str)"""
+
+
 def ledger_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's effect on its system's ledger."""
     entries = inputs.ledger(spark, data_dir)
@@ -117,7 +159,7 @@ def ledger_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     good = upsert_ledger(store, lookup_join(sightings, latest, BATCH, "left_anti"))
     bad = upsert_ledger(store, lookup_join(sightings, latest, BATCH, "left_semi"))
     store.restore(good)
-    return ledger.undone_entries(store.read(LEDGER, bad), store.read(LEDGER))
+    return ledger.undone_entries(read_ledger(store, bad), read_ledger(store))
 
 
 _EARLIER_DATES = f"""(

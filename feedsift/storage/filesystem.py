@@ -62,8 +62,12 @@ class TemporaryFolder(SharedPath):
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
-    def discard(self) -> None:
+    def keep(self) -> None:
+        """Let the folder outlast the application, unless it is discarded before."""
         self._fs.cancelDeleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self.keep()
         self._fs.delete(self._path, True)
 
 
@@ -77,12 +81,12 @@ def safe_name(name: str) -> str:
     return re.sub(r"^\.|[%/\\:\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", name) or "%"
 
 
-def list_in_task(folder: str, recursive: bool = False) -> list[tuple[str, arrow_fs.FileInfo]]:
-    """Path and details of the files in a folder, in order and hidden ones aside. Tasks can call this too."""
+def list_in_task(folder: str, recursive: bool = False, hidden: bool = False) -> list[tuple[str, arrow_fs.FileInfo]]:
+    """Path and details of the files in a folder, in order; of ``hidden`` ones only if asked. Tasks can call this."""
     filesystem, location = _task_filesystem(folder)
     entries = filesystem.get_file_info(arrow_fs.FileSelector(location, allow_not_found=True, recursive=recursive))
-    files = sorted((e for e in entries if e.is_file and not e.base_name.startswith(".")), key=lambda e: e.path)
-    return [(folder + file.path.removeprefix(location), file) for file in files]
+    files = (entry for entry in entries if entry.is_file and (hidden or not entry.base_name.startswith(".")))
+    return [(folder + file.path.removeprefix(location), file) for file in sorted(files, key=lambda file: file.path)]
 
 
 def put_in_place(draft: str, path: str) -> None:

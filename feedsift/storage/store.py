@@ -4,17 +4,18 @@ Every write goes to a new folder, a segment. A commit is one small JSON file tha
 tables, and readers see only what the newest commit lists. A run that stops early therefore leaves no trace in
 any table, and every earlier state stays readable, because nothing is overwritten or removed.
 
-Reading a table is a plain Parquet scan. An upsert writes its rows, and copies the other rows of the hash buckets
-that they fall into.
+Reading a table is a plain Parquet scan. An upsert appends its rows like any other write, and the reader of a keyed
+table takes each key's row from the newest segment that has one.
 
 ::
 
     root/_commits/00000007.json
-    root/ledger/store_segment=00000007-<id>/system_id=3/key_bucket=b01/part-....parquet
+    root/ledger/store_segment=00000007-0002-<id>/system_id=3/part-....parquet
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 import uuid
@@ -24,20 +25,15 @@ from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedsift.concurrency import concurrently
 from feedsift.layout import SYSTEM
-from feedsift.limits import KEY_BUCKET_BYTES, input_bytes
-from feedsift.operators.joins import without_keys
+from feedsift.operators.dedup import keep_last
 from feedsift.schemas import empty_table, quoted, union_evolving
 from feedsift.storage.filesystem import SharedPath, literal_path
 from feedsift.storage.partitions import cluster_by, restore_empty_text
 
 _SEGMENT = "store_segment"
-# A bucket is named by the leading bits of its keys' hashes, and takes more of them as its table grows.
-_BUCKET = "key_bucket"
-_MAX_BUCKET_BITS = 10
 
 # A ``merged`` table that has gathered more segments than this is rewritten as one.
 MAX_SEGMENTS = 32
@@ -83,7 +79,7 @@ class Segment:
 
 @dataclass(frozen=True)
 class Commit:
-    """A state of all tables. ``progress`` marks work that must not be repeated; ``restores`` counts restores."""
+    """A state of all tables. ``progress`` marks how far jobs have come; ``restores`` counts restores."""
 
     version: int = 0
     committed_at: str = ""
@@ -128,14 +124,16 @@ class Store:
         current, earlier = self.commit_at(), self.commit_at(version)
         restored = replace(earlier, version=current.version, note=f"restore {version}", restores=current.restores + 1)
         if systems is not None:
-            folders = {f"{SYSTEM}={system}" for system in systems}
+            chosen, other = _of_systems(systems, True), _of_systems(systems, False)
             tables = {
-                name: _restricted(current.tables.get(name, []), lambda part: part.split("/")[0] not in folders)
-                + _restricted(earlier.tables.get(name, []), lambda part: part.split("/")[0] in folders)
+                name: _restricted(current.tables.get(name, []), other)
+                + _restricted(earlier.tables.get(name, []), chosen)
                 for name in current.tables | earlier.tables
             }
+            progress = {mark: value for mark, value in current.progress.items() if other(mark)}
+            progress |= {mark: value for mark, value in earlier.progress.items() if chosen(mark)}
             note = f"restore {version} for systems {sorted(systems)}"
-            restored = replace(restored, note=note, tables=tables, progress=current.progress)
+            restored = replace(restored, note=note, tables=tables, progress=progress)
         unchanged = self._folders(restored) == self._folders(current) and restored.progress == current.progress
         return current.version if unchanged else self.publish(restored)
 
@@ -175,42 +173,50 @@ class Transaction:
     def __init__(self, store: Store, base: Commit):
         self.store = store
         self.base = base
-        self._tables = dict(base.tables)
+        self._tables, self._progress = dict(base.tables), dict(base.progress)
+        self._writes = itertools.count()
 
     def has(self, table: Table) -> bool:
         """Whether anything is stored in the table."""
         return bool(self._tables.get(table.name))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table with this transaction's writes so far. Later writes don't change the returned rows."""
-        return self._rows(table, self._tables.get(table.name, []))
+    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table with this transaction's writes so far. Later writes don't change the returned rows.
 
-    def write(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
-        """Append the rows or, if the table has a key, upsert them.
+        ``narrow`` picks the keys of interest from all stored rows, before those that were replaced are sorted out.
+        """
+        scans: dict[tuple[str, str | None], list[str]] = {}
+        for segment in (segments := self._tables.get(table.name, [])):
+            source = (segment.schema, segment.path if segment.adopted else None)
+            scans.setdefault(source, []).extend(segment.folders(self.store.root))
+        parts = [self._scan(table, schema, folders, bool(adopted)) for (schema, adopted), folders in scans.items()]
+        rows = narrow(union_evolving(*parts, empty_table(self.store.spark, table.empty_schema)))
+        return (keep_last(rows, table.key, [_SEGMENT]) if table.key and len(segments) > 1 else rows).drop(_SEGMENT)
+
+    def write(self, table: Table, rows: DataFrame, clustered: bool = False) -> list[int]:
+        """Append the rows or, if the table has a key, upsert them. Returns the systems that got any.
 
         ``clustered`` says that the rows of each partition lie together already, which saves a shuffle.
         """
-        stored = self._tables.get(table.name, [])
         written = self._new_segment(table, rows, clustered)
-        if table.key and stored and written:
-            touched = _overlapping(written[0].partitions)
-            hit, stored = _restricted(stored, touched), _restricted(stored, lambda part: not touched(part))
-            if hit:
-                others = without_keys(self._rows(table, hit), self._rows(table, written), table.key)
-                stored += self._new_segment(table, others, clustered=True)
-        segments = stored + written
-        if table.merged and len(segments) > MAX_SEGMENTS:
-            segments = self._new_segment(table, self._rows(table, segments))
-        self._tables[table.name] = segments
+        self._tables[table.name] = self._tables.get(table.name, []) + written
+        if table.merged and len(self._tables[table.name]) > MAX_SEGMENTS:
+            self.compact(table)
+        return [int(folder.partition("=")[2]) for segment in written for folder in segment.partitions or ()]
 
     def write_all(self, writes: Mapping[Table, DataFrame], clustered: Collection[Table] = ()) -> None:
         """``write`` to several tables side by side."""
         actions = (partial(self.write, table, rows, table in clustered) for table, rows in writes.items())
         concurrently(self.store.spark, *actions)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
-        self._tables[table.name] = self._new_segment(table, rows)
+    def replace(self, table: Table, rows: DataFrame, systems: Collection[int] | None = None) -> None:
+        """Write the rows in place of the table's whole content, or of what it holds for the given systems."""
+        kept = [] if systems is None else _restricted(self._tables.get(table.name, []), _of_systems(systems, False))
+        self._tables[table.name] = kept + self._new_segment(table, rows)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite the table as one segment, without the rows that were replaced."""
+        self.replace(table, self.read(table))
 
     def adopt(self, table: Table, path: str) -> None:
         """Add an existing Parquet table to an append-only table where it lies, without copying it."""
@@ -220,51 +226,52 @@ class Transaction:
         schema = _ddl(self.store.spark.read.parquet(literal_path(location), mergeSchema=True))
         self._tables[table.name] = [*self._tables.get(table.name, []), Segment(location, schema, adopted=True)]
 
+    def marks(self, name: str) -> dict[int, int]:
+        """The value of each system's mark of this name."""
+        found = ((re.fullmatch(rf"{SYSTEM}=(-?\d+)/{re.escape(name)}", mark), mark) for mark in list(self._progress))
+        return {int(system[1]): self._progress[mark] for system, mark in found if system}
+
+    def mark(self, name: str, values: Mapping[int, int]) -> None:
+        """Set a mark for some systems. It is committed, and restored, together with their rows."""
+        self._progress.update({f"{SYSTEM}={system}/{name}": value for system, value in values.items()})
+
     def commit(self, note: str, progress: Mapping[str, int] | None = None) -> int:
         """Publish the writes and return the store's version, which stays the same if nothing changed."""
         tables = {name: segments for name, segments in self._tables.items() if segments}
-        if not progress and tables == {name: s for name, s in self.base.tables.items() if s}:
+        marks = {**self._progress, **(progress or {})}
+        if marks == self.base.progress and tables == {name: s for name, s in self.base.tables.items() if s}:
             return self.base.version
-        marks = {**self.base.progress, **(progress or {})}
         return self.store.publish(replace(self.base, note=note, tables=tables, progress=marks))
 
-    def _rows(self, table: Table, segments: list[Segment]) -> DataFrame:
-        scans: dict[tuple[str, str | None], list[str]] = {}
-        for segment in segments:
-            source = (segment.schema, segment.path if segment.adopted else None)
-            scans.setdefault(source, []).extend(segment.folders(self.store.root))
-        parts = [self._scan(table, schema, folders, bool(adopted)) for (schema, adopted), folders in scans.items()]
-        return union_evolving(*parts, empty_table(self.store.spark, table.empty_schema))
-
     def _scan(self, table: Table, schema: str, folders: list[str], adopted: bool) -> DataFrame:
         reader = self.store.spark.read.schema(schema)
         if not adopted:
             reader = reader.option("basePath", f"{self.store.root}/{table.name}")
-        # Spark moves partition columns to the end, and adds those of segment and bucket.
-        rows = reader.parquet(*map(literal_path, folders)).select(*re.findall(r"`(?:[^`]|``)+`", schema))
+        # Spark moves partition columns to the end, and adds that of the segment.
+        columns = [*re.findall(r"`(?:[^`]|``)+`", schema), *[_SEGMENT] * bool(table.key)]
+        rows = reader.parquet(*map(literal_path, folders)).select(*columns)
         return rows if adopted else restore_empty_text(rows, table.partition_by)
 
     def _new_segment(self, table: Table, rows: DataFrame, clustered: bool = False) -> list[Segment]:
-        spark, schema, layers = self.store.spark, _ddl(rows), list(table.partition_by)
-        path = f"{table.name}/{_SEGMENT}={self.base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        folder, bits = f"{self.store.root}/{path}", 0
-        if table.key:
-            stored_bytes = input_bytes(self.read(table)) if self.has(table) else 0
-            bits = min((stored_bytes // KEY_BUCKET_BYTES.of(spark)).bit_length(), _MAX_BUCKET_BITS)
-            digits = f"lpad(bin(xxhash64({', '.join(map(quoted, table.key))})), 64, '0')"
-            rows = rows.withColumn(_BUCKET, F.expr(f"'b' || left({digits}, {bits})" if bits else "'b'"))
-            layers.append(_BUCKET)
+        """Segments' names sort in the order in which they were written."""
+        spark, schema = self.store.spark, _ddl(rows)
+        name = f"{self.base.version + 1:08d}-{next(self._writes):04d}-{uuid.uuid4().hex[:12]}"
+        path = f"{table.name}/{_SEGMENT}={name}"
+        folder = f"{self.store.root}/{path}"
         # There are few systems, so a file per task and system costs less than a shuffle would.
-        if not clustered and (bits or set(table.partition_by) - {SYSTEM}):
-            rows = cluster_by(rows, layers)
-        rows.write.parquet(folder, partitionBy=layers, compression="snappy")
-        if not table.key and layers[:1] != [SYSTEM]:
+        if not clustered and set(table.partition_by) - {SYSTEM}:
+            rows = cluster_by(rows, table.partition_by)
+        rows.write.parquet(folder, partitionBy=list(table.partition_by), compression="snappy")
+        if table.partition_by[:1] != (SYSTEM,):
             return [] if spark.read.schema(schema).parquet(literal_path(folder)).isEmpty() else [Segment(path, schema)]
-        partitions = [""]
-        for layer in layers if table.key else layers[:1]:
-            below = ((above, SharedPath(spark, f"{folder}/{above}").names()) for above in partitions)
-            partitions = [f"{above}{name}/" for above, names in below for name in names if name.startswith(f"{layer}=")]
-        return [Segment(path, schema, [partition[:-1] for partition in partitions])] if partitions else []
+        systems = [name for name in SharedPath(spark, folder).names() if name.startswith(f"{SYSTEM}=")]
+        return [Segment(path, schema, systems)] if systems else []
+
+
+def _of_systems(systems: Collection[int], wanted: bool) -> Callable[[str], bool]:
+    """The test whether a partition or a mark belongs to one of the systems or, unless ``wanted``, to none."""
+    folders = {f"{SYSTEM}={system}" for system in systems}
+    return lambda name: (name.split("/")[0] in folders) == wanted
 
 
 def _restricted(segments: list[Segment], keep: Callable[[str], bool]) -> list[Segment]:
@@ -273,15 +280,5 @@ def _restricted(segments: list[Segment], keep: Callable[[str], bool]) -> list[Se
     return [replace(segment, partitions=segment.partitions and parts) for segment, parts in kept if parts]
 
 
-def _overlapping(buckets: Collection[str]) -> Callable[[str], bool]:
-    """The test whether a bucket can share keys with these, which is when one's path begins the other's."""
-
-    def ancestry(bucket: str) -> set[str]:
-        return {bucket[:end] for end in range(len(bucket.rstrip("01")), len(bucket) + 1)}
-
-    own, above = set(buckets), set().union(*map(ancestry, buckets))
-    return lambda bucket: bucket in above or not own.isdisjoint(ancestry(bucket))
-
-
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in rows.schema)

@@ -53,10 +53,11 @@ def keep_survivors(
 ) -> StreamingQuery:
     """Keep ``SURVIVORS`` current: each batch's last row per business key, and how many rows the key has had."""
 
-    def apply(transaction: Transaction, rows: DataFrame) -> None:
-        if transaction.has(SURVIVORS):
-            stored = within_batches_of(transaction.read(SURVIVORS), rows)
-            rows = rows.unionByName(narrowed_to(stored, rows, SURVIVORS.key))
+    def apply(transaction: Transaction, arrived: DataFrame) -> None:
+        def touched(stored: DataFrame) -> DataFrame:
+            return narrowed_to(within_batches_of(stored, arrived), arrived, SURVIVORS.key)
+
+        rows = arrived.unionByName(transaction.read(SURVIVORS, touched)) if transaction.has(SURVIVORS) else arrived
         last = F.max(F.struct(ROW_ID, *_SURVIVOR_DETAILS)).alias("last")
         survivors = rows.groupBy(*SURVIVORS.key).agg(last, F.sum("rows_seen").alias("rows_seen"))
         transaction.write(SURVIVORS, survivors.select(*SURVIVORS.key, "last.*", "rows_seen"))
@@ -87,7 +88,7 @@ def match_arriving_keys(store: Store, feed: DataFrame, spend: DataFrame, every:
         return lines.groupBy(MATCH_KEY, SOURCE).count()
 
     def apply(transaction: Transaction, counts: DataFrame) -> None:
-        stored = narrowed_to(transaction.read(KEY_MATCHES), counts, [MATCH_KEY])
+        stored = transaction.read(KEY_MATCHES, lambda matches: narrowed_to(matches, counts, [MATCH_KEY]))
         arrived = counts.groupBy(MATCH_KEY).agg(F.sum("count").alias("arrived"))
         keys = materialize(arrived.join(stored, MATCH_KEY, "left"))
         changes = keys.where("line_rows IS NOT NULL").selectExpr(MATCH_KEY, "line_rows + arrived", *MATCH_COLUMNS)

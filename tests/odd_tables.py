@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as parquet
 
 from feedsift.layout import CONTRACT_FEED
-from feedsift.plans.state import LEDGER
+from feedsift.plans.ledger_log import ENTRY_SCHEMA
 from feedsift.streaming.runner import feed_schema
 from tests import brute_force
 from tests.building import arrow_table, extract, line, zipped
@@ -28,9 +28,12 @@ SCHEMAS = {
     ),
     "contract_feed": feed_schema(),
     "vendor_master": "contract_no string, distributor_check string",
-    "spend_lines": "vpn string, vendor_no string, invoice_date date, loaded_at timestamp_ntz, amount decimal(14,2)",
+    "spend_lines": (
+        "vpn string, vendor_no string, invoice_date date, loaded_at timestamp_ntz, amount decimal(14,2), "
+        "invoice_id bigint, quantity int"
+    ),
     "match_reviews": "review_id bigint, part_no string, vpn string, reviewed_at timestamp_ntz, accepted boolean",
-    "hash_ledger": LEDGER.empty_schema,
+    "hash_ledger": ENTRY_SCHEMA,
     "raw_archive": _ARCHIVE,
     "deduped_archive": _ARCHIVE,
     "inbox_files": "file_id bigint, system_id bigint, file_name string, file_bytes binary",
@@ -97,7 +100,8 @@ def _rows() -> dict[str, list]:
         "spend_lines": [
             (vpn, pick([None, "V1"]), pick([None, date(2025, 1, 31)]), pick(loads), pick([None, Decimal("-2.50")]))
             for vpn in chance.choices(parts, k=70) + spellings + ["...", "AB1234560"]
-        ],
+        ]
+        + [(vpn, "V1", date(2025, 3, day), None, Decimal(9), day, 3) for vpn in parts[::5] for day in (1, 4, 4, 6)],
         "match_reviews": [
             (number, a, b, pick(loads), pick([None, True, False]))
             for number, (a, b) in enumerate(zip(parts, parts[1:]))

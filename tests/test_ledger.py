@@ -20,7 +20,7 @@ from feedsift.plans.history import (
     switch_to_migrated_ledger,
     upsert_ledger,
 )
-from feedsift.plans.state import LEDGER
+from feedsift.plans.ledger_log import ENTRY_SCHEMA, read_ledger
 from feedsift.queries import history
 from feedsift.queries import sql_parts as sql
 from tests.building import feed, line, table
@@ -40,9 +40,9 @@ def test_one_fingerprint_through_five_runs(spark, store):
     ]
     for day, reported, entry in runs:
         rows = table(spark, SIGHTINGS, [(1, "h", day)] * 2)
-        assert rows_of(trace_sightings(rows, store.read(LEDGER))["first_date_str", "last_date_str"]) == [reported]
+        assert rows_of(trace_sightings(rows, read_ledger(store))["first_date_str", "last_date_str"]) == [reported]
         upsert_ledger(store, rows)
-        assert rows_of(store.read(LEDGER)) == [(1, "h", *entry)]
+        assert rows_of(read_ledger(store)) == [(1, "h", *entry)]
     assert store.versions() == [1, 2, 3]
 
 
@@ -64,7 +64,7 @@ def test_one_pass_equals_one_date_at_a_time(spark):
         ledger += [(1, name, *stored)] if stored else []
         changes += [(1, name, *entry)] if entry != stored else []
 
-    trace = trace_sightings(table(spark, SIGHTINGS, rows), table(spark, LEDGER.empty_schema, ledger))
+    trace = trace_sightings(table(spark, SIGHTINGS, rows), table(spark, ENTRY_SCHEMA, ledger))
     reported = trace.select("hash_key_historical", "processing_date", "is_new", "first_date_str", "last_date_str")
     assert_same_rows(reported, reports)
     assert_same_rows(changed_entries(trace), changes)
@@ -73,18 +73,18 @@ def test_one_pass_equals_one_date_at_a_time(spark):
 def test_rebuilding_replaces_the_ledger(spark, store):
     upsert_ledger(store, table(spark, SIGHTINGS, [(1, "stale", "1"), (1, "h", "3")]))
     rebuild_ledger(store, table(spark, SIGHTINGS, [(1, "h", day) for day in "3121"] + [(2, "h", "3")]))
-    assert_same_rows(store.read(LEDGER), [(1, "h", "1", "2", "3"), (2, "h", "3", None, "3")])
+    assert_same_rows(read_ledger(store), [(1, "h", "1", "2", "3"), (2, "h", "3", None, "3")])
 
 
 def test_a_migrated_ledger_tells_colliding_contents_apart(spark, store):
     archived = feed(spark, line(None, "20250401"))
     upsert_ledger(store, with_fingerprint(archived))
     arriving = feed(spark, line(None), line("None"))
-    assert rows_of(trace_sightings(with_fingerprint(arriving), store.read(LEDGER)).select("is_new")) == [(False,)]
+    assert rows_of(trace_sightings(with_fingerprint(arriving), read_ledger(store)).select("is_new")) == [(False,)]
 
     migrate_ledger(store, archived)
     switch_to_migrated_ledger(store)
-    trace = trace_sightings(with_fingerprint(arriving, replace(CONTRACT_FEED, unambiguous=True)), store.read(LEDGER))
+    trace = trace_sightings(with_fingerprint(arriving, replace(CONTRACT_FEED, unambiguous=True)), read_ledger(store))
     assert_same_rows(trace["is_new", "first_date_str"], [(False, "20250401"), (True, None)])
 
 
@@ -131,7 +131,7 @@ def test_the_stored_filter_is_reused_and_extended_by_upserts(spark, store):
     upsert_ledger(store, early)
     assert maybe_seen(early) == 2_000 and maybe_seen(late) < 5 and store.versions() == [1, 2]
     upsert_ledger(store, late.union(early))
-    assert maybe_seen(early.union(late)) == store.read(LEDGER).count() == 2_300 and store.versions() == [1, 2, 3]
+    assert maybe_seen(early.union(late)) == read_ledger(store).count() == 2_300 and store.versions() == [1, 2, 3]
 
 
 def test_growth_estimates_are_close_and_ignore_repeats(spark):

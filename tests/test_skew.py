@@ -14,7 +14,8 @@ from feedsift.operators.ordering import with_part_number, with_position
 from feedsift.operators.reconciliation import compare_counts
 from feedsift.operators.spreading import cluster_evenly
 from feedsift.plans.history import upsert_ledger
-from feedsift.plans.state import LEDGER, RAW_ARCHIVE, merge_into_archive
+from feedsift.plans.ledger_log import Ledger, read_ledger
+from feedsift.plans.state import RAW_ARCHIVE, merge_into_archive
 from feedsift.queries import history, records, runs, spend, vectors
 from feedsift.storage.store import Store
 from tests.building import table
@@ -89,10 +90,11 @@ def test_upsert_and_validation_shuffle_the_batch_and_not_the_ledger(spark, tmp_p
     upsert_ledger(store, sightings(90_000, 200_000, "2"))
     last_stage = max(shuffled_rows(spark))
     upsert_ledger(store, sightings(199_900, 200_100, "3"))
-    counts = compare_counts(store.read(LEDGER).limit(0), store.read(LEDGER), store.read(RAW_ARCHIVE))
+    entries = Ledger(store.begin()).keys()
+    counts = compare_counts(entries.limit(0), entries, store.read(RAW_ARCHIVE))
     assert sum(row.ledger_count for row in counts.collect()) == 200_100
     assert 0 < sum(rows for stage, rows in shuffled_rows(spark).items() if stage > last_stage) < 2_000
-    assert store.read(LEDGER).where("last_date_str = '2' AND recent_date_str = '3'").count() == 100
+    assert read_ledger(store).where("last_date_str = '2' AND recent_date_str = '3'").count() == 100
 
 
 def test_an_overfull_key_filter_loses_nothing(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,6 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from feedsift.limits import KEY_BUCKET_BYTES
 from feedsift.plans.state import DEDUPED_ARCHIVE, RAW_ARCHIVE, append_once, load_archive, merge_into_archive
 from feedsift.storage import store as store_module
 from feedsift.storage.filesystem import safe_name
@@ -54,18 +54,15 @@ def test_many_segments_are_rewritten_without_changing_the_table(store, monkeypat
     assert_same_rows(store.read(KEYED), [(1, "same", 3), *((2, str(value), value) for value in range(4))])
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set(KEY_BUCKET_BYTES.key, 5_000)
-    store = store_module.Store(session, str(tmp_path))
+def test_an_upsert_writes_only_its_rows_and_the_last_of_several_counts(spark, store):
     commit(store, *((1, str(key), 0) for key in range(2_000)), (2, "other", 0))
-    commit(store, (1, "7", 1))
-    before = set(store.read(KEYED).inputFiles())
-    commit(store, (1, "8", 2))
-    replaced = {Path(file).parent.name for file in before - set(store.read(KEYED).inputFiles())}
-    assert len(replaced) == 1 < len({Path(file).parent.name for file in before}) - 1
-    assert_same_rows(store.read(KEYED).where("value > 0"), [(1, "7", 1), (1, "8", 2)])
-    assert store.read(KEYED).count() == 2_001
+    before, transaction = set(store.read(KEYED).inputFiles()), store.begin()
+    for value in (3, 1, 2):
+        transaction.write(KEYED, table(spark, COLUMNS, [(1, "7", value), (1, f"new {value}", value)]))
+    transaction.commit("three upserts")
+    assert before < set(store.read(KEYED).inputFiles()) and store.read(KEYED).count() == 2_004
+    assert store.read(replace(KEYED, key=())).count() == 2_007
+    assert rows_of(store.begin().read(KEYED, lambda rows: rows.where("key = '7'"))) == [(1, "7", 2)]
 
 
 def test_one_system_can_be_restored_alone(store):
@@ -107,6 +104,15 @@ def test_a_retried_append_does_not_double_rows(spark, store):
     assert store.read(DEDUPED_ARCHIVE).count() == 4
 
 
+def test_an_append_that_a_restore_undid_for_one_system_can_be_made_again(spark, store):
+    rows = table(spark, f"{RUN}, qty int", [(1, "20250401", 0, 7), (2, "20250401", 0, 7)])
+    for append_id in ("monday", "tuesday"):
+        append_once(store, DEDUPED_ARCHIVE, rows, append_id)
+    store.restore(1, systems=[1])
+    append_once(store, DEDUPED_ARCHIVE, rows, "tuesday")
+    assert_same_rows(store.read(DEDUPED_ARCHIVE).groupBy("system_id").count(), [(1, 2), (2, 2)])
+
+
 def test_an_absent_archive_is_empty_but_an_unreadable_one_raises(spark, tmp_path):
     path = tmp_path / "archive.parquet"
     assert load_archive(spark, str(path), RAW_ARCHIVE).isEmpty()
