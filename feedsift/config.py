@@ -77,6 +77,7 @@ class System:
     vendor_master_file: str | None = None
     spend_file: str | None = None
     cell_text: str = CELL_TEXTS[0]
+    spend_required: bool = True
 
     def __post_init__(self) -> None:
         if self.cell_text not in CELL_TEXTS:
@@ -198,6 +199,7 @@ def _system_from_json(domain: str, name: str, entry: Mapping[str, Any]) -> Syste
         vendor_master_file=lookup_file(enrichment, "vendor_master"),
         spend_file=lookup_file(spending, "spending_data"),
         cell_text=entry["cell_text"],
+        spend_required=spending.get("required", System.spend_required),
     )
 
 

@@ -13,7 +13,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,8 @@ from feedsift.sources.folders import list_drops, list_inboxes
 from feedsift.sources.lookups import SPEND_HEADERS, VENDOR_MASTER_HEADERS, read_lookup
 from feedsift.storage.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def open_store(spark: SparkSession, config: Config, base: str) -> Store:
     return Store(spark, f"{base}/{config.state_folder}")
@@ -46,10 +50,17 @@ def run_installation(spark: SparkSession, config: Config, base: str, selected: S
         return read_lookup(spark, f"{base}/{file}", headers) if file else None
 
     def job(systems: Sequence[System]) -> DataFrame:
+        try:
+            spend = lookup(systems[0].spend_file, SPEND_HEADERS)
+        except Exception as error:
+            if any(system.spend_required for system in systems):
+                raise
+            log.warning("Delivering without spend, since %s is unusable: %s", systems[0].spend_file, error)
+            spend, systems = None, [replace(system, spending_enabled=False) for system in systems]
         setup = Setup(
             systems,
             vendor_master=lookup(systems[0].vendor_master_file, VENDOR_MASTER_HEADERS),
-            spend=lookup(systems[0].spend_file, SPEND_HEADERS),
+            spend=spend,
             layout=config.layout,
             index_root=f"{store.root}/_indexes",
         )

@@ -21,7 +21,8 @@ from feedsift.layout import CONTRACT_FEED
 from feedsift.plans import daily_run, state
 from feedsift.plans.daily_run import run_feed
 from feedsift.plans.file_run import run_files
-from feedsift.plans.installation import import_installation, open_store
+from feedsift.plans.installation import import_installation, open_store, run_installation
+from feedsift.plans.ledger_log import read_ledger
 from feedsift.plans.multi_system import run_systems
 from feedsift.plans.sifting import Setup, Sifting
 from feedsift.queries import runs
@@ -55,7 +56,7 @@ def test_state_carries_from_run_to_run(spark, store):
         "historical_deduped": ["A0", "B0", "C1"],
         "historical_duplicates": ["B1"],
     }
-    assert store.read(state.LEDGER).count() == 3
+    assert read_ledger(store).count() == 3
     digests = {"hash_key_daily", "hash_key_historical"}
     assert digests | {"Buyer No."} <= set(store.read(state.DEDUPED_ARCHIVE).columns)
     for kind in ("daily_deduped", "historical_deduped"):
@@ -70,7 +71,7 @@ def test_a_failed_delivery_commits_nothing_and_the_retry_loses_nothing(spark, st
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(daily_run, "write_bundles", full_disk)
         run_feed(store, rows, Setup([NORTH]), target)
-    assert store.versions() == [] and store.read(state.LEDGER).isEmpty()
+    assert store.versions() == [] and read_ledger(store).isEmpty()
     run_feed(store, rows, Setup([NORTH]), target)
     assert items(store, state.RAW_ARCHIVE) == items(store, state.DEDUPED_ARCHIVE) == ["A0"]
     assert [path.name for path in tmp_path.rglob("*.zip")] == ["North_20250402_0.zip"]
@@ -183,11 +184,22 @@ def test_the_command_line_from_folders_to_bundles(spark, installation, capsys):
     assert "done" not in command("run")
     assert items(store, state.DEDUPED_ARCHIVE) == ["A0", "B0", "S0"]
     assert len(command("history").splitlines()) == 2 and command("expired") == ""
+    assert command("fold") == "Now at version 2\n"
 
     command("restore", "0", "--systems", "North")
     assert items(store, state.DEDUPED_ARCHIVE) == ["S0"]
 
 
+def test_a_system_that_can_do_without_spend_is_delivered_when_that_file_is_unusable(spark, installation, caplog):
+    (installation / "contracts/lookups/Spend 2025.csv").write_text("Other\n1\n")
+    config = load_config(installation / "config.json")
+    north = config.systems[0]
+    systems = [replace(north, spend_required=False), replace(north, system_id=7, name="Strict")]
+    report = run_installation(spark, config, str(installation), systems)
+    assert_same_rows(report["system_name", "status"], [("North", "done"), ("Strict", "failed")])
+    assert "Delivering without spend" in caplog.text
+
+
 def test_a_workbook_resent_under_another_name_is_a_replay(spark, store, tmp_path):
     def pick_up(number, name):
         dated = line("A", start_date='<c t="d"><v>2025-03-01</v></c>')
@@ -239,7 +251,7 @@ def test_single_machine_state_is_taken_over(spark, installation):
     config = load_config(installation / "config.json")
     import_installation(spark, config, str(installation), config.systems)
     store, north = open_store(spark, config, str(installation)), config.systems[0].system_id
-    assert rows_of(store.read(state.LEDGER)) == [(north, "h", "20250301", None, "20250301")]
+    assert rows_of(read_ledger(store)) == [(north, "h", "20250301", None, "20250301")]
     assert rows_of(store.read(state.RAW_ARCHIVE)["item_id", "distributor_no"]) == [("A", "7")]
     assert rows_of(store.read(state.RUNS)) == [(north, "0301", 0, None)]
     with pytest.raises(ValueError, match="already"):
@@ -257,7 +269,7 @@ def test_a_ledger_is_taken_over_from_its_dump(spark, installation, ending):
 
     config = load_config(installation / "config.json")
     import_installation(spark, config, str(installation), config.systems)
-    ledger = open_store(spark, config, str(installation)).read(state.LEDGER)
+    ledger = read_ledger(open_store(spark, config, str(installation)))
     assert_same_rows(ledger, [(config.systems[0].system_id, *entry) for entry in entries])
 
 
