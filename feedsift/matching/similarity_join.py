@@ -13,8 +13,9 @@ segments
     few keys, but unrelated strings can share a segment.
 
 A class takes subsequences as soon as it is so populous that segments could be the dearer way. So the work on
-strings of ordinary length is linear in the strings plus the true matches. Strings that share a crowded stem form
-classes of their own, in which only their remainders are keyed; see ``feedsift.matching.stems``.
+strings of ordinary length is linear in the strings plus the true matches. Strings that begin or end in a crowded stem
+form classes of their own, in which only their remainders are keyed; see ``feedsift.matching.stems``. Where segments are
+crowded all the same, rare q-grams take their place; see ``feedsift.matching.rare_grams``.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.similarity import character_bits, length_slack, with_ratio
 from feedsift.limits import BUCKET_TILE_ROWS
+from feedsift.matching.rare_grams import with_rare_grams
 from feedsift.matching.stems import nested_families
 from feedsift.matching.strings import CLEAN_CANDIDATE, CLEAN_QUERY
 from feedsift.operators.joins import bucket_join, lookup_join
@@ -38,6 +40,8 @@ _CANDIDATE_SHAPE = ("family", "candidate_length")
 _CLASS = (*_QUERY_SHAPE, "candidate_length")
 # A pair that agrees in one of these is not looked for: it belongs to an inner family, or is connected already.
 _KIN = ("branch", "component")
+# What the keys of queries and those of candidates take along into the join.
+_CARRIED = ((*REQUEST, f"{CLEAN_QUERY}_bits", "losses", *_KIN), (CLEAN_CANDIDATE, f"{CLEAN_CANDIDATE}_bits", *_KIN))
 
 # Subsequences are listed for up to this many lost characters per side, and for classes that have at least this
 # many possible pairs per listed subsequence.
@@ -55,10 +59,10 @@ def similarity_join(requests: DataFrame, forms: DataFrame) -> DataFrame:
     """
     queries, candidates = _whole(requests, *REQUEST), _whole(forms, CLEAN_CANDIDATE)
     has_kin = "component" in requests.columns and "component" in forms.columns
-    classes, may_crowd, depth = _planned(queries, candidates)
+    classes, may_crowd, may_share, depth = _planned(queries, candidates)
     if may_crowd and (nested := nested_families(queries.unionByName(candidates, allowMissingColumns=True))):
         queries, candidates = (nested.dropna(subset=s.columns[0]).select(*s.columns) for s in (queries, candidates))
-        (classes, may_crowd, depth), has_kin = _planned(queries, candidates), True
+        (classes, may_crowd, may_share, depth), has_kin = _planned(queries, candidates), True
 
     def classified(strings: DataFrame, form: str, shape: tuple[str, ...]) -> DataFrame:
         measured = strings.withColumns({shape[1]: F.length("text"), f"{form}_bits": character_bits("text")})
@@ -73,8 +77,12 @@ def similarity_join(requests: DataFrame, forms: DataFrame) -> DataFrame:
         met = sparse_left.join(sparse_right.hint("merge"), key)
         return met.union(bucket_join(*sides("may_crowd"), [key])) if may_crowd else met
 
-    queries = _query_keys(classified(queries, CLEAN_QUERY, _QUERY_SHAPE))
-    candidates = _candidate_keys(classified(candidates, CLEAN_CANDIDATE, _CANDIDATE_SHAPE))
+    keyed = (
+        _query_keys(classified(queries, CLEAN_QUERY, _QUERY_SHAPE)),
+        _candidate_keys(classified(candidates, CLEAN_CANDIDATE, _CANDIDATE_SHAPE)),
+    )
+    keyed = with_rare_grams(*keyed, _CARRIED, may_crowd) if may_share else keyed
+    queries, candidates = (side.select("key", "may_crowd", *carried) for side, carried in zip(keyed, _CARRIED))
     if has_kin:
         # Candidates first meet each kind of query in a bucket once, and go on only to the kinds that are no kin.
         queries = materialize(queries.withColumn("kind", F.xxhash64("key", "branch", F.lit(0), "component")))
@@ -100,10 +108,11 @@ def _whole(strings: DataFrame, form: str, *options: str) -> DataFrame:
     )
 
 
-def _planned(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, bool, int]:
-    """The classes, whether any may crowd a bucket, and the most characters that a listed one removes."""
+def _planned(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, bool, bool, int]:
+    """The classes, whether any may crowd a bucket or share a stem, and the most characters that one removes."""
     classes = materialize(_with_method(_length_classes(queries, candidates)))
-    return classes, *totals(classes, "count_if(may_crowd) > 0", "coalesce(max(listed_losses), 0)")
+    figures = ("count_if(may_crowd) > 0", "count_if(may_share) > 0", "coalesce(max(listed_losses), 0)")
+    return classes, *totals(classes, *figures)
 
 
 def _length_classes(queries: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -137,9 +146,10 @@ def _with_method(classes: DataFrame) -> DataFrame:
     be empty. Then the span is 0 and the class is one bucket.
 
     Few strings share a subsequence, and they all match. So only a class that isn't listed, and has more pairs
-    than one task should take, ``may_crowd`` a bucket.
+    than one task should take, ``may_crowd`` a bucket. A far smaller one ``may_share`` a stem that is worth avoiding,
+    unless it loses so few characters that it would be listed before that mattered.
     """
-    pairs = "queries * candidates"
+    pairs, tile = "queries * candidates", BUCKET_TILE_ROWS.of(classes.sparkSession) ** 2
     subsequences = f"queries * {_choices('query')} + candidates * {_choices('candidate')}"
     segments = "(query_loss + candidate_loss + 1)"
 
@@ -161,7 +171,9 @@ def _with_method(classes: DataFrame) -> DataFrame:
             "CASE WHEN listed THEN bigint(common) WHEN segmented THEN query_length ELSE 0 END AS span",
             "if(segmented, query_loss, 0) AS query_loss",
             "if(segmented, candidate_loss, 0) AS candidate_loss",
-            f"NOT listed AND {pairs} > {BUCKET_TILE_ROWS.of(classes.sparkSession) ** 2} AS may_crowd",
+            "candidates",
+            f"NOT listed AND {pairs} > {tile} AS may_crowd",
+            f"segmented AND query_loss + candidate_loss > 2 AND {pairs} > {tile // 16} AS may_share",
         )
     )
 
@@ -190,7 +202,7 @@ def _with_subsequences(rows: DataFrame, depth: int) -> DataFrame:
 
 def _query_keys(queries: DataFrame) -> DataFrame:
     segments = queries.selectExpr("*", "explode(sequence(0, query_loss + candidate_loss)) AS segment")
-    return segments.selectExpr(_segment_key(shift="0"), *REQUEST, f"{CLEAN_QUERY}_bits", "losses", "may_crowd", *_KIN)
+    return segments.selectExpr("*", _segment_key(shift="0"))
 
 
 def _candidate_keys(candidates: DataFrame) -> DataFrame:
@@ -203,7 +215,7 @@ def _candidate_keys(candidates: DataFrame) -> DataFrame:
         candidates.selectExpr("*", "explode(sequence(0, query_loss)) AS dropped")
         .selectExpr("*", "explode(sequence(0, candidate_loss)) AS added")
         .selectExpr("*", "dropped + added AS segment")
-        .selectExpr(_segment_key("added - dropped"), CLEAN_CANDIDATE, f"{CLEAN_CANDIDATE}_bits", "may_crowd", *_KIN)
+        .selectExpr("*", _segment_key("added - dropped"))
     )
 
 
