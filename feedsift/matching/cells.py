@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 from feedsift.functions.arrays import batch_function, from_matrix
 from feedsift.functions.vectors import vectorize
 from feedsift.limits import CANDIDATE_BLOCK_ROWS, QUERY_BLOCK_ROWS
-from feedsift.matching.neighbours import merge_neighbours, nearest_neighbours, search_tiles
+from feedsift.matching.neighbours import merge_neighbours, nearest_neighbours, search_tiles, vector_index
+from feedsift.matching.probing import cells_in_reach, contenders_in_cells, nearest_centres
 from feedsift.matching.strings import CANDIDATE, CLEAN_CANDIDATE, CLEAN_QUERY, QUERY
 from feedsift.operators.joins import TILE, lookup_join, tile_buckets
 from feedsift.operators.spreading import spread
@@ -29,15 +30,15 @@ CELL_MEMBERS = Table(
     "members", f"{CANDIDATE} string, {CLEAN_CANDIDATE} string, vec array<double>, cell_id int", ("cell_id",)
 )
 
-# Every task holds all centres; this bound keeps them to a few megabytes.
-MAX_CELLS = 16_384
-
 _VECTORS_PER_PARTITION = 5_000
 _MAX_PARTITIONS = 4_096
-_VECTORS_AT_ONCE = 500
 
 # The ``reach`` at which about 96% of the true neighbours of part numbers are found.
 USUAL_REACH = 0.35
+# The losses of both levels add up, so groups are visited from so many times as far away as cells.
+_GROUP_REACH = 1.5
+# A task multiplies only a share of its tile, so it takes more queries for the one clustering that it does.
+_QUERY_BLOCKS_PER_TILE = 5
 
 
 def learn_centres(index: DataFrame, cells: int, iterations: int = 12) -> np.ndarray:
@@ -45,8 +46,8 @@ def learn_centres(index: DataFrame, cells: int, iterations: int = 12) -> np.ndar
 
     The vectors are laid out by their text first, so the centres don't depend on how the input is partitioned.
     """
-    if not 2 <= cells <= MAX_CELLS:
-        raise ValueError(f"the number of cells must lie between 2 and {MAX_CELLS}, not {cells}")
+    if cells < 2:
+        raise ValueError(f"there must be two cells or more, not {cells}")
     partitions = min(math.ceil(row_count(index) / _VECTORS_PER_PARTITION), _MAX_PARTITIONS)
     vectors = index.repartition(partitions, CANDIDATE).sortWithinPartitions(CANDIDATE)
     # A few centres need a careful start. For many, that start would cost more than the iterations.
@@ -78,66 +79,51 @@ def cell_distances(store: Store) -> DataFrame:
     return members.selectExpr(CANDIDATE, "cell_id", "centre", f"{distance} AS squared_distance")
 
 
-def neighbours_in_cells(queries: DataFrame, index: DataFrame, count: int, reach: float = USUAL_REACH) -> DataFrame:
-    """Like ``nearest_neighbours``, but each query searches only the cells that its own results so far call for.
+def neighbours_in_cells(
+    queries: DataFrame, candidates: DataFrame, count: int, reach: float = USUAL_REACH, dim: int = 32
+) -> DataFrame:
+    """Like ``nearest_neighbours``, but through two levels of centres; ``feedsift.matching.probing`` explains ``reach``.
 
-    All candidates are clustered, into as many cells as the square root of their number or else ``MAX_CELLS`` larger
-    ones. A cleaned query searches its own cell first. It then visits every cell whose wall is no further away than
-    ``reach`` times the last of the neighbours that it has. With a reach of 1 the result is exact, but in 32 dimensions
-    nearly all walls are that near; a closer neighbour seldom lies just behind a distant one.
+    The first level divides all candidates into groups of a task's size, and the second divides each group into cells,
+    inside the task. A query is shuffled once per group that it visits, not per cell. Both sides travel as text, which
+    is shorter than a quantised vector would be, and the cosines of the neighbours found are exact.
     """
-    size = row_count(index)
-    if size <= count:
-        return nearest_neighbours(queries, index, count)
-    centres = learn_centres(index, min(max(math.isqrt(size), 2), MAX_CELLS), iterations=4)
+    screen, spark = partial(contenders_in_cells, reach=reach), queries.sparkSession
+    groups = math.ceil(row_count(candidates) / CANDIDATE_BLOCK_ROWS.of(spark))
+    candidates = candidates.select(CANDIDATE, CLEAN_CANDIDATE)
+    if groups < 2:
+        return nearest_neighbours(queries, candidates, count, screen, dim)
+
+    def search(visits: DataFrame) -> DataFrame:
+        # Groups are never equally large, so a tile leaves room above their mean size.
+        tile = QUERY_BLOCK_ROWS.of(spark) * _QUERY_BLOCKS_PER_TILE, 2 * CANDIDATE_BLOCK_ROWS.of(spark)
+        return search_tiles(*tile_buckets(visits, members, ["cell_id"], *tile), ["cell_id", *TILE], count, screen, dim)
+
+    centres = learn_centres(vector_index(candidates, dim), groups, iterations=4)
     forms = queries.selectExpr(f"{CLEAN_QUERY} AS {QUERY}", CLEAN_QUERY).distinct()
     members, forms = materialize_all(
-        with_cell(index, centres), forms.withColumn("cell_id", _home_cell(CLEAN_QUERY, centres))
+        with_cell(candidates, centres), forms.withColumn("cell_id", _home_cell(CLEAN_QUERY, centres))
     )
-    at_home = materialize(_search_cells(forms, members, count))
+    at_home = materialize(merge_neighbours(search(forms), count))
     floors = at_home.selectExpr(QUERY, f"-try_element_at(neighbours.distance, {count}) AS floor")
     bounded = spread(forms.join(floors, QUERY, "left").fillna(0.0, ["floor"]), QUERY)
-    routes = materialize(bounded.withColumn("cells", _cells_in_reach(centres, reach)))
-    visits = routes.selectExpr(QUERY, CLEAN_QUERY, "floor", "explode(cells) AS cell_id")
-    found = merge_neighbours(at_home.union(_search_cells(visits, members, count)), count)
+    routes = materialize(bounded.withColumn("groups", _routes(centres, min(_GROUP_REACH * reach, 1))))
+    visits = routes.selectExpr(QUERY, CLEAN_QUERY, "floor", "explode(groups) AS cell_id")
+    found = merge_neighbours(at_home.union(search(visits)), count)
     return queries.select(QUERY, CLEAN_QUERY).join(found.drop(QUERY), CLEAN_QUERY)
 
 
-def _search_cells(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    spark = visits.sparkSession
-    tiled = tile_buckets(visits, members, ["cell_id"], QUERY_BLOCK_ROWS.of(spark), CANDIDATE_BLOCK_ROWS.of(spark))
-    return search_tiles(*tiled, ["cell_id", *TILE], count)
-
-
-def _remoteness(forms: pa.Array, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """For some forms at a time: half their squared distances to all centres, up to a constant per form."""
-    vectors, halved_norms = vectorize(forms, centres.shape[1]), (centres**2).sum(axis=1) / 2
-    for start in range(0, len(forms), _VECTORS_AT_ONCE):
-        some = slice(start, start + _VECTORS_AT_ONCE)
-        yield some, halved_norms - vectors[some] @ centres.T
-
-
 def _home_cell(clean: str, centres: np.ndarray) -> Column:
     def home(forms: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([far.argmin(axis=1) for _, far in _remoteness(forms, centres)]), pa.int32())
+        return pa.array(nearest_centres(vectorize(forms, centres.shape[1]), centres), pa.int32())
 
     return batch_function(home, IntegerType())(clean)
 
 
-def _cells_in_reach(centres: np.ndarray, reach: float) -> Column:
-    """The wall between two cells lies halfway between their centres. A query without a positive floor visits all."""
-    norms = (centres**2).sum(axis=1)
-
-    def cells(forms: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
-        homes, floors, routes = homes.to_numpy(), floors.to_numpy()[:, None], []
-        radii = reach * np.sqrt(np.maximum(2 - 2 * floors, 0) + 1e-8)
-        for some, far in _remoteness(forms, centres):
-            home = homes[some, None]
-            gaps = np.sqrt(np.maximum(norms + norms[home] - 2 * centres[homes[some]] @ centres.T, 0)) + 1e-6
-            near = (far - np.take_along_axis(far, home, axis=1) <= radii[some] * gaps) | (floors[some] <= 0)
-            np.put_along_axis(near, home, False, axis=1)
-            offsets = np.append(0, np.cumsum(near.sum(axis=1))).astype(np.int32)
-            routes.append(pa.ListArray.from_arrays(offsets, near.nonzero()[1].astype(np.int32)))
-        return pa.concat_arrays(routes)
+def _routes(centres: np.ndarray, reach: float) -> Column:
+    def route(forms: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
+        vectors = vectorize(forms, centres.shape[1])
+        visitors, cells = cells_in_reach(vectors, centres, homes.to_numpy(), floors.to_numpy(), reach)
+        return pa.ListArray.from_arrays(np.searchsorted(visitors, np.arange(len(forms) + 1)), cells.astype(np.int32))
 
-    return batch_function(cells, ArrayType(IntegerType()))(CLEAN_QUERY, "cell_id", "floor")
+    return batch_function(route, ArrayType(IntegerType()))(CLEAN_QUERY, "cell_id", "floor")

@@ -9,7 +9,7 @@ very large.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -41,14 +41,22 @@ _CANDIDATES_AT_ONCE = 1_024
 _MIN_QUERY_BLOCK = 250
 _MAX_TASKS = 200_000
 
+# Narrows a tile's pairs down to those worth an exact cosine, as ``_contenders`` does.
+Screen = Callable[[np.ndarray, np.ndarray, np.ndarray, int], Iterator[tuple[np.ndarray, np.ndarray]]]
+
 
 def vector_index(candidates: DataFrame, dim: int) -> DataFrame:
     """The candidates with their vectors in ``vec``."""
     return candidates.withColumn("vec", string_vector(CLEAN_CANDIDATE, dim))
 
 
-def nearest_neighbours(queries: DataFrame, index: DataFrame, count: int) -> DataFrame:
-    """Each query with its ``count`` nearest candidates as ``neighbours``; ties go to the smaller text."""
+def nearest_neighbours(
+    queries: DataFrame, index: DataFrame, count: int, screen: Screen | None = None, dim: int | None = None
+) -> DataFrame:
+    """Each query with its ``count`` nearest candidates as ``neighbours``; ties go to the smaller text.
+
+    A ``screen`` takes the place of the full product. If ``dim`` is given, the candidates need no ``vec``.
+    """
     spark = queries.sparkSession
     size = row_count(queries)
     busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_QUERY_BLOCK)
@@ -63,17 +71,18 @@ def nearest_neighbours(queries: DataFrame, index: DataFrame, count: int) -> Data
     found = search_tiles(
         copied_to(queries.select(QUERY, CLEAN_QUERY), f"{row} * {columns}", f"({row} + 1) * {columns} - 1", 1),
         copied_to(index, column, str(rows * columns - 1), columns),
-        ["_tile"],
-        count,
+        *(["_tile"], count, screen, dim),
     )
     return found if columns == 1 else merge_neighbours(found, count)
 
 
-def search_tiles(queries: DataFrame, index: DataFrame, tile: Sequence[str], count: int) -> DataFrame:
+def search_tiles(
+    queries: DataFrame, index: DataFrame, tile: Sequence[str], count: int, screen: Screen | None, dim: int | None
+) -> DataFrame:
     """Each query's nearest candidates within each tile. A ``floor`` column sets the lowest cosine of interest."""
 
     def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        return _search_tile(query_block, candidate_block, count)
+        return _search_tile(query_block, candidate_block, count, screen or _contenders, dim)
 
     return queries.groupBy(*tile).cogroup(index.groupBy(*tile)).applyInArrow(search, from_arrow_schema(_FOUND))
 
@@ -91,11 +100,11 @@ def neighbour_rows(found: DataFrame) -> DataFrame:
     )
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
+def _search_tile(queries: pa.Table, candidates: pa.Table, count: int, screen: Screen, dim: int | None) -> pa.Table:
     if not (len(queries) and len(candidates) and count > 0):
         return _FOUND.empty_table()
     candidates = _leading_spellings(candidates.sort_by(CANDIDATE), count)
-    index = to_matrix(candidates["vec"])
+    index = vectorize(candidates[CLEAN_CANDIDATE].combine_chunks(), dim) if dim else to_matrix(candidates["vec"])
     # Queries travel as text, which is a twentieth of the size of their vectors.
     forms = queries[CLEAN_QUERY].combine_chunks()
     vectors = vectorize(forms, dim=index.shape[1])
@@ -106,7 +115,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Tabl
     firsts = np.arange(min(count, len(index)))
     unsearched = (np.flatnonzero(~searched).repeat(len(firsts)), np.tile(firsts, np.count_nonzero(~searched)))
     found = []
-    for row, number in chain([unsearched], _contenders(vectors, index, np.where(searched, floors, np.inf), count)):
+    for row, number in chain([unsearched], screen(vectors, index, np.where(searched, floors, np.inf), count)):
         distance = -np.einsum("ij,ij->i", index[number], vectors[row]).round(COSINE_DECIMALS)
         order = np.lexsort((number, distance, row))
         order = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < count]

@@ -71,16 +71,16 @@ def test_approximate_search_finds_most_true_neighbours(spark, data_dir):
     assert np.mean([cosine >= tenth[query] for query, cosine in zip(queries, cosines)]) >= 0.93
 
 
-def test_the_search_in_cells_is_exact_at_full_reach(spark):
+def test_the_search_in_cells_is_exact_at_full_reach(spark, any_limits):
     texts = brute_force.families(5, [0, 1, 4, 9, 12], 60) + ["." * dots + "ab01" for dots in range(30)]
     queries, candidates = part_numbers(spark, texts[::2], texts)
-    found = neighbour_rows(neighbours_in_cells(queries, vector_index(candidates, 32), 4, reach=1))
+    found = neighbour_rows(neighbours_in_cells(queries, candidates, 4, reach=1))
     assert_same_rows(found, list(true_neighbours(texts[::2], texts, 4)))
 
 
 def test_approximate_search_fills_every_query_from_tiny_cells(spark):
     queries, candidates = part_numbers(spark, ["", "aaaa", "9"], ["-", "aaaa", "AAAA", *map(str, range(100, 109))])
-    found = neighbour_rows(neighbours_in_cells(queries, vector_index(candidates, 32), 10, reach=0))
+    found = neighbour_rows(neighbours_in_cells(queries, candidates, 10, reach=0))
     assert [row["count"] for row in found.groupBy("original_string").count().collect()] == [10, 10, 10]
 
 
