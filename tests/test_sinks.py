@@ -19,11 +19,12 @@ from feedsift.limits import ROWS_PER_TASK
 from feedsift.operators.archives import compact_sorted
 from feedsift.plans.sifting import Setup, Sifting
 from feedsift.queries import archives
+from feedsift.sinks import replacing
 from feedsift.sinks.bundles import BundleTarget, write_bundles
 from feedsift.sinks.exports import Export
 from feedsift.sinks.formats import write_workbook
 from feedsift.sources.xlsx import first_sheet_rows
-from feedsift.storage.filesystem import create_in_task
+from feedsift.storage.filesystem import create_in_task, put_in_place
 from tests.building import feed, line, table
 from tests.comparing import assert_matches_sql, assert_same_rows, records, rows_of
 
@@ -121,6 +122,22 @@ def test_a_shrunken_batch_leaves_no_row_behind_and_a_foreign_folder_is_refused(s
         Export(spark, str(tmp_path))
 
 
+def test_a_replacement_that_stops_halfway_is_completed_by_the_next_session(spark, tmp_path, monkeypatch):
+    def write(notes):
+        rows = table(spark, BATCHED, [(1, "0401", number, note) for number, note in enumerate(notes)])
+        Export(spark, str(tmp_path)).write_workbooks(rows, {"note": "Note"}, rows_per_workbook=1)
+
+    def stop_after_one_move(_, staging):
+        put_in_place(**spark.read.parquet(f"{staging}/moves").first().asDict())
+        raise KeyboardInterrupt
+
+    write(["old 1", "old 2", "old 3"])
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(replacing, "_make_moves", stop_after_one_move)
+        write(["new 1", "new 2"])
+    assert_same_rows(Export(spark, str(tmp_path)).read_workbooks({"note": "Note"})[["note"]], [("new 1",), ("new 2",)])
+
+
 def test_compaction_sorts_across_files_and_splits_a_run_of_copies(spark, tmp_path):
     archive = spark.range(900).selectExpr("1L AS system_id", "string(least(id, 300)) AS processing_date", "0 AS run_id")
     assert_same_rows(compact_sorted(archive, str(tmp_path / "out"), ranges=8).select(*archive.columns), archive)
