@@ -11,18 +11,18 @@ from feedsift.schemas import quoted
 
 # Unicode decimal digits. The three ranges are the scripts that are newer than Java 17's tables.
 DIGITS = r"\p{Nd}\x{11F50}-\x{11F59}\x{16AC0}-\x{16AC9}\x{1E4F0}-\x{1E4F9}"
-_SPACE = r"\p{IsWhite_Space}"
+SPACE = r"\p{IsWhite_Space}"
 
 
 def is_blank(column: str) -> Column:
     """True for null, '' and text of nothing but Unicode white space. Never null."""
     value = F.col(quoted(column))
-    return value.isNull() | value.rlike(rf"\A{_SPACE}*\z")
+    return value.isNull() | value.rlike(rf"\A{SPACE}*\z")
 
 
 def is_padded(column: str) -> Column:
     """True for text that begins or ends with Unicode white space."""
-    return F.col(quoted(column)).rlike(rf"\A{_SPACE}|{_SPACE}\z")
+    return F.col(quoted(column)).rlike(rf"\A{SPACE}|{SPACE}\z")
 
 
 def clean_form(column: Column | str) -> Column:

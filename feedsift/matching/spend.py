@@ -15,6 +15,7 @@ from feedsift.matching.exact import best_match, matched_candidates
 from feedsift.matching.index import stored_index
 from feedsift.matching.strings import CLEAN_CANDIDATE, CLEAN_QUERY, MATCH_COLUMNS, QUERY, candidate_strings
 from feedsift.matching.vector import vector_match
+from feedsift.operators.cubes import cube_totals
 from feedsift.operators.joins import lookup_join
 from feedsift.storage.scratch import materialize, materialize_all, scratch_path
 
@@ -120,25 +121,15 @@ def match_rate(rows: DataFrame, spend: DataFrame) -> DataFrame:
 
 def spend_coverage(rows: DataFrame, spend: DataFrame) -> DataFrame:
     """Each vendor's monthly spend by ``coverage``: 'exact', 'fuzzy', 'none', or 'no_key' without a part number."""
-    lines = spend.select(
-        "vendor_no",
-        F.date_format("invoice_date", "yyyy-MM").alias("invoice_month"),
-        F.coalesce(clean_form("vpn"), F.lit("")).alias(CLEAN_CANDIDATE),
-        "amount",
+    totals = (
+        _invoice_lines(spend)
+        .groupBy("vendor_no", "invoice_month", CLEAN_CANDIDATE)
+        .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
     )
-    keys, totals = materialize_all(
-        as_queries(keyed_lines(rows).select(MATCH_KEY).distinct()),
-        lines.groupBy("vendor_no", "invoice_month", CLEAN_CANDIDATE).agg(
-            F.count("*").alias("lines"), F.sum("amount").alias("amount")
-        ),
-    )
-    coverage = f"""CASE WHEN {CLEAN_CANDIDATE} = '' THEN 'no_key'
-                        WHEN ratio = 100 THEN 'exact'
-                        WHEN ratio IS NOT NULL THEN 'fuzzy'
-                        ELSE 'none' END AS coverage"""
+    keys, totals = materialize_all(_contract_keys(rows), totals)
     return (
-        lookup_join(totals, matched_candidates(keys, totals), [CLEAN_CANDIDATE])
-        .groupBy("vendor_no", "invoice_month", F.expr(coverage))
+        _with_coverage(totals, keys)
+        .groupBy("vendor_no", "invoice_month", "coverage")
         .agg(
             F.sum("lines").alias("line_count"),
             F.expr("cast(coalesce(sum(amount), 0) AS decimal(24, 2)) AS total_amount"),
@@ -146,6 +137,40 @@ def spend_coverage(rows: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
+def spend_cube(rows: DataFrame, spend: DataFrame) -> DataFrame:
+    """Lines, amounts, and distinct invoices and parts, at every level of the dimensions of ``spend_coverage``.
+
+    A dimension that is totalled is null and has its flag set, which tells it from an unknown vendor or month.
+    """
+    keys, lines = materialize_all(_contract_keys(rows), _invoice_lines(spend, "invoice_id"))
+    dimensions = {"vendor_no": "all_vendors", "invoice_month": "all_months", "coverage": "all_coverages"}
+    cube = cube_totals(
+        _with_coverage(lines, keys),
+        dimensions,
+        sums={"line_count": F.lit(1), "total_amount": F.col("amount")},
+        distinct={"invoice_count": F.col("invoice_id"), "part_count": F.nullif(CLEAN_CANDIDATE, F.lit(""))},
+    )
+    amount = F.expr("cast(coalesce(total_amount, 0) AS decimal(24, 2)) AS total_amount")
+    return cube.select(*dimensions.values(), *dimensions, "line_count", "invoice_count", "part_count", amount)
+
+
+def _contract_keys(rows: DataFrame) -> DataFrame:
+    return as_queries(keyed_lines(rows).select(MATCH_KEY).distinct())
+
+
+def _invoice_lines(spend: DataFrame, *further: str) -> DataFrame:
+    month, form = F.date_format("invoice_date", "yyyy-MM"), F.coalesce(clean_form("vpn"), F.lit(""))
+    return spend.select("vendor_no", month.alias("invoice_month"), form.alias(CLEAN_CANDIDATE), "amount", *further)
+
+
+def _with_coverage(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    coverage = f"""CASE WHEN {CLEAN_CANDIDATE} = '' THEN 'no_key'
+                        WHEN ratio = 100 THEN 'exact'
+                        WHEN ratio IS NOT NULL THEN 'fuzzy'
+                        ELSE 'none' END AS coverage"""
+    return lookup_join(lines, matched_candidates(keys, lines), [CLEAN_CANDIDATE]).selectExpr("*", coverage)
+
+
 def _match_by_vectors(queries: DataFrame, candidates: DataFrame, system: System, index_root: str) -> DataFrame:
     own = queries.where(F.col(SYSTEM) == system.system_id)
     options = system.matching

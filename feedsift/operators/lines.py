@@ -31,19 +31,22 @@ LINE = (SYSTEM, BUSINESS_KEY)
 LINE_DETAILS = ("contract_no", "item_id", "plant_id", "vendor_part_no", "price")
 
 
-def line_versions(feed: DataFrame, layout: FeedLayout = CONTRACT_FEED) -> DataFrame:
+def line_versions(
+    feed: DataFrame, layout: FeedLayout = CONTRACT_FEED, details: Sequence[str] = ("price",)
+) -> DataFrame:
     """One row per stretch of dates on which a line had the same content, with its validity.
 
-    Dates on which the line is absent don't end a version. Content that returns starts a new one.
+    Dates on which the line is absent don't end a version. Content that returns starts a new one. The ``details`` are
+    those of a version's first row.
     """
-    history = _history(feed, [FINGERPRINT, "price"], layout)
+    history = _history(feed, [FINGERPRINT, *(column for column in details if column != ROW_ID)], layout)
     starts = ~F.col(FINGERPRINT).eqNullSafe(F.lag(FINGERPRINT).over(_by_date()))
     versions = (
         history.withColumn("_starts", starts)
         .withColumn("version_no", F.count_if("_starts").over(_by_date()).cast("int"))
         .groupBy(*LINE, "version_no", FINGERPRINT)
         .agg(
-            F.min_by("price", DATE).alias("price"),
+            *(F.min_by(column, DATE).alias(column) for column in details),
             F.min(DATE).alias("valid_from"),
             F.max(DATE).alias("last_seen"),
             F.count("*").alias("days_seen"),
@@ -51,7 +54,7 @@ def line_versions(feed: DataFrame, layout: FeedLayout = CONTRACT_FEED) -> DataFr
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy(*LINE).orderBy("version_no"))
     return versions.select(
-        *LINE, "version_no", FINGERPRINT, "price", "valid_from", "last_seen", valid_to.alias("valid_to"), "days_seen"
+        *LINE, "version_no", FINGERPRINT, *details, "valid_from", "last_seen", valid_to.alias("valid_to"), "days_seen"
     )
 
 

@@ -1,13 +1,14 @@
-"""Queries on how contract lines change over the days."""
+"""Queries on the values of contract lines, and on how they change over the days."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.layout import ARRIVAL
+from feedsift.layout import ARRIVAL, BATCH, CONTRACT_FEED, ROW_ID
 from feedsift.operators import lines
 from feedsift.plans.current_lines import lines_in_force, merge_deliveries
+from feedsift.plans.typed_rows import load_typed_rows, with_typed_values
 from feedsift.queries import inputs
 from feedsift.queries import sql_parts as sql
 
@@ -79,3 +80,26 @@ SUPPRESSED_REVERSIONS_SQL = f"""
            max(e.processing_date) AS same_content_date
     FROM history h JOIN history e USING (system_id, hash_key_daily, hash_key_historical)
     WHERE e.processing_date < h.processing_date AND h.previous_hash <> h.hash_key_historical GROUP BY ALL"""
+
+
+def typed_contract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed into a typed table and a quarantine, and return every row typed, with its unreadable columns."""
+    rows = inputs.feed(spark, data_dir).select(ROW_ID, *BATCH, *CONTRACT_FEED.columns)
+    load_typed_rows(inputs.empty_store(spark), rows)
+    return with_typed_values(rows)
+
+
+_READ_VALUES = {
+    "end_date": sql.date("f.end_date"),
+    "pack_qty": f"nullif(regexp_extract({sql.trimmed('f.pack_qty')}, '^[0-9]{{1,9}}$'), '')::INT",
+    "price": sql.amount("f.price"),
+    "start_date": sql.date("f.start_date"),
+    "target_value": sql.amount("f.target_value"),
+}
+_TYPED = ", ".join(f"{value} AS {name}" for name, value in _READ_VALUES.items())
+_FAULTS = ", ".join(
+    f"if({value} IS NULL AND NOT {sql.blank(f'f.{name}')}, '{name}', NULL)" for name, value in _READ_VALUES.items()
+)
+TYPED_CONTRACT_ROWS_SQL = f"""
+    SELECT * REPLACE ({_TYPED}), [name FOR name IN [{_FAULTS}] IF name IS NOT NULL] AS bad_columns
+    FROM (SELECT row_id, system_id, processing_date, {sql.SHEET} FROM contract_feed) f"""

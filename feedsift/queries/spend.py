@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.layout import BATCH, ROW_ID
 from feedsift.matching import spend
+from feedsift.matching.price_audit import audit_prices
 from feedsift.matching.strings import MATCH_COLUMNS
 from feedsift.queries import inputs
 from feedsift.queries import sql_parts as sql
+from feedsift.queries.lines import CONTRACT_LINE_VERSIONS_SQL
 
 _KEYED = f"(SELECT *, {sql.MATCH_KEY} AS match_key FROM contract_feed)"
 
@@ -56,13 +58,56 @@ def spend_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.spend_coverage(inputs.feed(spark, data_dir), inputs.spend(spark, data_dir))
 
 
+_COVERED_LINES = f"""(
+    SELECT *, strftime(invoice_date, '%Y-%m') AS invoice_month,
+           CASE WHEN vpn IS NULL OR {sql.clean("vpn")} = '' THEN 'no_key'
+                WHEN {sql.clean("vpn")} IN (SELECT q FROM {sql.LINE_KEYS}) THEN 'exact'
+                WHEN vpn IN (SELECT candidate FROM {sql.qualifying(sql.LINE_KEYS)}) THEN 'fuzzy'
+                ELSE 'none' END AS coverage
+    FROM spend_lines)"""
 SPEND_COVERAGE_SQL = f"""
     SELECT vendor_no, invoice_month, coverage, count(*) AS line_count,
            coalesce(sum(amount), 0)::DECIMAL(24, 2) AS total_amount
-    FROM (SELECT *, strftime(invoice_date, '%Y-%m') AS invoice_month,
-                 CASE WHEN vpn IS NULL OR {sql.clean("vpn")} = '' THEN 'no_key'
-                      WHEN {sql.clean("vpn")} IN (SELECT q FROM {sql.LINE_KEYS}) THEN 'exact'
-                      WHEN vpn IN (SELECT candidate FROM {sql.qualifying(sql.LINE_KEYS)}) THEN 'fuzzy'
-                      ELSE 'none' END AS coverage
-          FROM spend_lines)
-    GROUP BY ALL"""
+    FROM {_COVERED_LINES} GROUP BY ALL"""
+
+
+def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, invoices and parts at every level of vendor, month and contract coverage."""
+    return spend.spend_cube(inputs.feed(spark, data_dir), inputs.spend(spark, data_dir))
+
+
+SPEND_CUBE_SQL = f"""
+    SELECT grouping(vendor_no) = 1 AS all_vendors, grouping(invoice_month) = 1 AS all_months,
+           grouping(coverage) = 1 AS all_coverages, vendor_no, invoice_month, coverage, count(*) AS line_count,
+           count(DISTINCT invoice_id) AS invoice_count, count(DISTINCT nullif({sql.clean("vpn")}, '')) AS part_count,
+           coalesce(sum(amount), 0)::DECIMAL(24, 2) AS total_amount
+    FROM {_COVERED_LINES} GROUP BY CUBE (vendor_no, invoice_month, coverage) HAVING count(*) > 0"""
+
+
+def invoice_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each invoice line with the contract version in force on its date, and what was paid above or below its price."""
+    lines = inputs.spend(spark, data_dir).select("invoice_id", "vpn", "vendor_no", "invoice_date", "quantity", "amount")
+    return audit_prices(inputs.feed(spark, data_dir), lines)
+
+
+INVOICE_PRICE_AUDIT_SQL = f"""
+    WITH versions AS MATERIALIZED (
+        SELECT row_id, {sql.clean(sql.MATCH_KEY)} AS q, version_no, valid_from, valid_to,
+               {sql.amount("s.price")} AS price, {sql.date("start_date")} AS starts, {sql.date("end_date")} AS ends
+        FROM ({CONTRACT_LINE_VERSIONS_SQL}) JOIN {sql.SURVIVORS} s USING (system_id, hash_key_daily)
+        WHERE processing_date = valid_from AND main_rec_type = 'LN' AND q <> ''),
+    fitting AS MATERIALIZED (FROM versions JOIN {sql.qualifying("(SELECT DISTINCT q FROM versions)")} USING (q)),
+    tried AS (
+        SELECT *, strftime(invoice_date, '%Y%m%d') AS day,
+               day IS NOT NULL AND (invoice_date BETWEEN starts AND ends AND day < valid_to) IS NOT FALSE
+                   AND (version_no = 1 OR day >= valid_from) AS in_force
+        FROM (SELECT *, row_number() OVER () AS line FROM spend_lines) LEFT JOIN fitting ON candidate = vpn)
+    SELECT invoice_id, vpn, vendor_no, invoice_date, quantity, amount,
+           CASE WHEN row_id IS NULL THEN 'no_contract' WHEN in_force THEN 'in_force' ELSE 'not_in_force' END AS status,
+           if(in_force, row_id, NULL) AS contract_row_id,
+           if(in_force, round_even(ratio, 0) / 100, NULL) AS similarity_score,
+           if(in_force, price, NULL) AS contract_price,
+           (amount - quantity * contract_price::DECIMAL(28, 4))::DECIMAL(30, 4) AS overcharge
+    FROM tried
+    WINDOW best AS (PARTITION BY line ORDER BY in_force DESC, ratio DESC, valid_from DESC, row_id DESC)
+    QUALIFY row_number() OVER best = 1"""

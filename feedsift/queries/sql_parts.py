@@ -34,6 +34,23 @@ def clean(value: str) -> str:
     return rf"lower(regexp_replace({value}, '[^a-zA-Z\p{{Nd}}]', '', 'g'))"
 
 
+def trimmed(value: str) -> str:
+    return f"regexp_replace({value}, '^{SPACE}+|{SPACE}+$', '', 'g')"
+
+
+def amount(value: str) -> str:
+    readable = f"regexp_full_match({trimmed(value)}, '-?[0-9]{{1,14}}([.][0-9]{{1,4}}|,[0-9]{{1,2}})?')"
+    return f"CASE WHEN {readable} THEN replace({trimmed(value)}, ',', '.') END::DECIMAL(18, 4)"
+
+
+def date(value: str) -> str:
+    """A date counts if one of the formats gives back the very text that it was read from."""
+    formats = ("%Y-%m-%d", "%Y%m%d", "%m/%d/%Y", "%Y-%m-%d 00:00:00")
+    read = [(f"try_strptime({trimmed(value)}, '{form}')", form) for form in formats]
+    cases = (f"WHEN strftime({d}, '{form}') = {trimmed(value)} AND year({d}) >= 1900 THEN {d}" for d, form in read)
+    return f"CASE {' '.join(cases)} END::DATE"
+
+
 def hashed(table: str) -> str:
     """The rows of a table with their class and both digests."""
     return f"""(SELECT *, {digest(KEY)} AS hash_key_daily, {digest(CONTENT)} AS hash_key_historical

@@ -46,6 +46,7 @@ CASES = {
         matches.part_number_clusters,
         matches.part_cross_reference,
         spend.spend_coverage,
+        spend.invoice_price_audit,
         vectors.hybrid_rerank,
         minhash.lsh_adaptive_seeds,
         minhash.lsh_length_fallback,
