@@ -28,6 +28,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
@@ -59,7 +62,7 @@ class TemporaryFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, prefix: str):
         super().__init__(spark, f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def keep(self) -> None:
@@ -109,11 +112,14 @@ def create_in_task(path: str, drafts: str) -> Iterator[pa.NativeFile]:
 
     The bytes go to a file of this attempt's own in the folder ``drafts``, which takes the final name only when
     it is complete. A lost or speculative attempt therefore never shows a partial file.
+
+    The application must have made that folder. A task that doesn't see it would write to a disk of its own, and raises.
     """
     filesystem, location = _task_filesystem(path)
     _, draft = _task_filesystem(f"{drafts}/{uuid.uuid4().hex}")
-    for file in (draft, location):
-        filesystem.create_dir(posixpath.dirname(file))
+    if filesystem.type_name == "local" and not posixpath.isdir(posixpath.dirname(draft)):
+        raise FileNotFoundError(f"{drafts} is not on storage that all executors share")
+    filesystem.create_dir(posixpath.dirname(location))
     try:
         with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
             yield stream

@@ -214,7 +214,13 @@ def test_an_output_encoded_in_many_pieces_is_one_member_of_one_zip(spark, tmp_pa
 
 
 def test_a_failed_attempt_leaves_no_file(tmp_path):
-    with pytest.raises(RuntimeError), create_in_task(f"file:{tmp_path}/a.zip", f"file:{tmp_path}/drafts") as stream:
+    with pytest.raises(RuntimeError), create_in_task(f"file:{tmp_path}/a.zip", f"file:{tmp_path}") as stream:
         stream.write(b"half")
         raise RuntimeError("the task is lost")
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]
+
+
+def test_a_task_that_does_not_see_the_applications_folder_writes_nothing(tmp_path):
+    with pytest.raises(FileNotFoundError, match="share"), create_in_task(f"file:{tmp_path}/a", f"file:{tmp_path}/b"):
+        pass
+    assert not any(tmp_path.iterdir())
