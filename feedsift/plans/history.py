@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedsift.layout import ARRIVAL, BATCH, CONTRACT_FEED, DATE, FINGERPRINT, SYSTEM, FeedLayout
 from feedsift.operators.ledger import ENTRY_DATES, ENTRY_KEY, changed_entries, rekey, trace_sightings
 from feedsift.operators.sketches import screen
-from feedsift.plans.ledger_log import COMMIT_DAY, ENTRY_SCHEMA, LEDGER_FILTER, Ledger
+from feedsift.plans.ledger_log import COMMIT_DAY, ENTRY_SCHEMA, LEDGER_FILTER, Ledger, outweighs
 from feedsift.storage.scratch import materialize
 from feedsift.storage.store import Store, Table, Transaction
 
@@ -75,9 +75,12 @@ def switch_to_migrated_ledger(store: Store) -> None:
 
 
 def _trace(transaction: Transaction, rows: DataFrame, batch: Sequence[str]) -> DataFrame:
-    """Only entries that the rows may meet are shuffled. What a stored filter proves to be new isn't looked up."""
+    """A large ledger is narrowed to what the rows may meet, and to less where a stored filter proves them new."""
+    ledger = Ledger(transaction)
+    if not outweighs(ledger.records(), rows):
+        return trace_sightings(rows, ledger.entries_for(rows), batch)
     sought = rows = materialize(rows.select(*batch, FINGERPRINT))
     if transaction.has(LEDGER_FILTER):
         screened = screen(rows.select(*ENTRY_KEY).distinct(), transaction.read(LEDGER_FILTER))
         sought = materialize(screened.where("maybe_seen"))
-    return trace_sightings(rows, Ledger(transaction).entries_for(sought), batch)
+    return trace_sightings(rows, ledger.entries_for(sought), batch)

@@ -202,7 +202,8 @@ class Transaction:
         self._tables[table.name] = self._tables.get(table.name, []) + written
         if table.merged and len(self._tables[table.name]) > MAX_SEGMENTS:
             self.compact(table)
-        return [int(folder.partition("=")[2]) for segment in written for folder in segment.partitions or ()]
+        folders = " ".join(folder for segment in written for folder in segment.partitions or ())
+        return list(map(int, re.findall(r"=(-?\d+)", folders)))
 
     def write_all(self, writes: Mapping[Table, DataFrame], clustered: Collection[Table] = ()) -> None:
         """``write`` to several tables side by side."""
