@@ -53,8 +53,9 @@ def greedy_pairs(pairs: DataFrame) -> DataFrame:
     """The pairs that one pass in order of ``loss``, query and candidate would accept, found in parallel.
 
     A pair that is the first choice of both its sides is accepted whatever else happens, which settles most of
-    them. The rest only interact within connected groups, so each task works through the leading pairs of some
-    groups, a bounded number at a time.
+    them. The rest only interact within connected groups. These are cut, in order, into stretches of a bounded number
+    of pairs, and tasks work through all stretches at once. Each accepts what no earlier stretch can affect. So the
+    number of rounds follows the longest chain of decisions that depend on each other, not the size of a group.
     """
     bound = EDGES_PER_TASK.of(pairs.sparkSession)
     accepted = []
@@ -65,7 +66,7 @@ def greedy_pairs(pairs: DataFrame) -> DataFrame:
         tasks = math.ceil(row_count(pairs) / bound)
         if tasks > 1 and "component" not in pairs.columns:
             pairs = _with_component(pairs)
-        shares = _leading_shares(pairs, tasks, bound) if tasks > 1 else pairs.withColumn("share", F.lit(0))
+        shares = _stretches(pairs, tasks, bound) if tasks > 1 else pairs.selectExpr("*", "0 AS share", "false AS waits")
         accepted.append(materialize(shares.groupBy("share").applyInArrow(_accept_in_order, accepted[0].schema)))
         if tasks <= 1:
             return reduce(DataFrame.unionByName, accepted)
@@ -89,17 +90,29 @@ def _with_component(pairs: DataFrame) -> DataFrame:
     return materialize(lookup_join(tagged, components, ["node"], "inner").drop("node"))
 
 
-def _leading_shares(pairs: DataFrame, tasks: int, bound: int) -> DataFrame:
+def _stretches(pairs: DataFrame, tasks: int, bound: int) -> DataFrame:
+    """Give each stretch's pairs to one ``share``. A pair ``waits`` if one of its sides is in an earlier stretch too."""
     placed = with_position(pairs, ["component"], _PRIORITY, "position")
-    return placed.where(F.col("position") <= bound).withColumn("share", F.pmod(F.xxhash64("component"), F.lit(tasks)))
+    marked = placed = materialize(placed.withColumn("stretch", F.expr(f"(position - 1) div {bound}")))
+    for side in _SIDES:
+        spans = placed.groupBy(side).agg(F.min("stretch").alias(f"first_{side}"), F.max("stretch").alias("last"))
+        shared = materialize(spans.where(f"first_{side} < last").drop("last"))
+        marked = lookup_join(marked, shared, [side], spread_by=_SIDES)
+    return marked.selectExpr(
+        *_PRIORITY,
+        f"pmod(hash(component) + stretch, {tasks}) AS share",
+        f"stretch > least(stretch, first_{CLEAN_QUERY}, first_{CLEAN_CANDIDATE}) AS waits",
+    )
 
 
 def _accept_in_order(pairs: pa.Table) -> pa.Table:
-    pairs = pairs.select(_PRIORITY).sort_by([(column, "ascending") for column in _PRIORITY])
-    queries, candidates, accepted = set(), set(), []
-    for query, candidate in zip(*(pairs[side].to_pylist() for side in _SIDES)):
-        accepted.append(query not in queries and candidate not in candidates)
-        if accepted[-1]:
-            queries.add(query)
-            candidates.add(candidate)
-    return pairs.filter(accepted)
+    """The pairs that are sure to be accepted. One that may or may not be leaves both its sides in doubt."""
+    pairs = pairs.sort_by([(column, "ascending") for column in _PRIORITY])
+    taken, in_doubt, accepted = set(), set(), []
+    for query, candidate, waits in zip(*(pairs[column].to_pylist() for column in (*_SIDES, "waits"))):
+        sides = (CLEAN_QUERY, query), (CLEAN_CANDIDATE, candidate)
+        free = taken.isdisjoint(sides)
+        accepted.append(free and not waits and in_doubt.isdisjoint(sides))
+        if free:
+            (taken if accepted[-1] else in_doubt).update(sides)
+    return pairs.select(_PRIORITY).filter(accepted)
