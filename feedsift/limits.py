@@ -32,6 +32,8 @@ QUERY_BLOCK_ROWS = Limit("spark.feedsift.queryBlockRows", 20_000)
 CANDIDATE_BLOCK_ROWS = Limit("spark.feedsift.candidateBlockRows", 200_000)
 # Edges that a task resolves in memory once a graph has been reduced.
 EDGES_PER_TASK = Limit("spark.feedsift.edgesPerTask", 250_000)
+# Bytes of a CSV file that a task parses at once, give or take a record.
+CSV_RANGE_BYTES = Limit("spark.feedsift.csvRangeBytes", 8 << 20)
 # 64-bit words in the broadcast Bloom filter through which a batch reads a stored table.
 KEY_FILTER_WORDS = Limit("spark.feedsift.keyFilterWords", 4_000_000)
 

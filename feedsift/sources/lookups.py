@@ -12,6 +12,7 @@ import pyarrow.parquet as arrow_parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.schemas import MissingColumnsError, quoted, require_columns
+from feedsift.sources.csv_ranges import read_csv_files
 from feedsift.sources.decoding import DECODING_ERRORS, decode_files
 from feedsift.sources.xlsx import first_sheet_rows
 from feedsift.storage.filesystem import literal_path
@@ -21,11 +22,15 @@ from feedsift.storage.scratch import materialize
 SPEND_HEADERS = {"vpn": "VPN"}
 VENDOR_MASTER_HEADERS = {"contract_no": "Contract Number", "distributor_check": "Distributor Check"}
 
+# The endings by which Spark recognises compressed text.
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+
 
 def read_lookup(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
     """The named columns, as text, of the lookup table at ``path``. Raises if it is unusable.
 
-    Parquet and CSV go through Spark's own readers, so the path may also be a folder of any size.
+    A Parquet or CSV table may be a file or a folder of any size, and is shared among tasks. Only the parts of a folder
+    of compressed CSV files are read by one task each.
     """
     ending = posixpath.splitext(path)[1].lower()
     if ending == ".xlsx":
@@ -37,6 +42,9 @@ def read_lookup(spark: SparkSession, path: str, headers: Mapping[str, str]) -> D
     if ending == ".parquet":
         table = spark.read.parquet(literal_path(path))
     elif ending == ".csv":
+        files = spark.read.format("binaryFile").load(literal_path(path))
+        if not any(name.endswith(_COMPRESSED) for name in files.inputFiles()):
+            return read_csv_files(files, headers)
         reader = spark.read.options(header=True, escape='"')
         table = reader.csv(literal_path(path), reader.csv(literal_path(path)).schema, multiLine=True)
     else:

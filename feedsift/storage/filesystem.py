@@ -106,6 +106,12 @@ def read_in_task(path: str) -> bytes:
         return stream.read()
 
 
+def open_in_task(path: str) -> pa.NativeFile:
+    """A file for reading at any offset, from inside a task."""
+    filesystem, location = _task_filesystem(path)
+    return filesystem.open_input_file(location)
+
+
 @contextmanager
 def create_in_task(path: str, drafts: str) -> Iterator[pa.NativeFile]:
     """Write a file from inside a task.
