@@ -14,12 +14,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from feedsift.llm.columns import with_fields
-from feedsift.llm.integer_vectors import as_lists, is_finite_vector, longest_vector, on_grid
+from feedsift.llm.integer_vectors import as_lists, as_matrix, is_finite_vector, longest_vector, on_grid
+from feedsift.storage.sizes import totals
 
 _FAR = np.iinfo(np.int64).max
 
@@ -37,6 +38,23 @@ class Codebooks:
         grid = on_grid(vectors, parts * width, self.scale).reshape(len(vectors), parts, width)
         return np.ascontiguousarray(grid.swapaxes(0, 1))
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """A row per entry, to be stored beside the codes: ``part``, ``index``, ``entry`` and ``scale``."""
+        part, index = np.indices(self.entries.shape[:2]).reshape(2, -1)
+        entry, scale = as_lists(self.entries[part, index]), np.full_like(part, self.scale)
+        return spark.createDataFrame(pa.table({"part": part, "index": index, "entry": entry, "scale": scale}))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Codebooks:
+        """The codebooks that ``as_table`` gave, for later jobs to encode or decode with. Raises if any is amiss."""
+        figures = ("count(*)", "count(DISTINCT part, index)", "max(part) + 1", "max(index) + 1")
+        rows, places, parts, entries, kinds = totals(table, *figures, "count(DISTINCT scale, size(entry))")
+        if kinds != 1 or not rows == places == parts * entries or entries > 256:
+            raise ValueError("the table must hold every entry of one set of codebooks exactly once")
+        stored = table.select("part", "index", "entry", "scale").toArrow().sort_by("index").sort_by("part")
+        matrix = as_matrix(stored["entry"], len(stored["entry"][0]), np.int64)
+        return cls(matrix.reshape(parts, entries, -1), stored["scale"][0].as_py())
+
 
 def fit_codebooks(
     rows: DataFrame, parts: int = 8, entries: int = 16, rounds: int = 6, scale: int = 4096, vector: str = "embedding"

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedsift.llm import queries, vector_codes
-from feedsift.llm.vector_codes import decoded, encode_vectors, fit_codebooks, nearest_entries
+from feedsift.llm.vector_codes import Codebooks, decoded, encode_vectors, fit_codebooks, nearest_entries
 from tests.building import table
 from tests.comparing import assert_same_rows, records, rows_of
 from tests.llm.corpus import BROKEN_VECTORS, EMBEDDING, on_grid, plan, with_clashes
@@ -101,3 +101,14 @@ def test_no_usable_vector_gives_no_code(spark, vectors):
 def test_distances_beyond_64_bits_are_refused(spark):
     with pytest.raises(ValueError, match="smaller scale"):
         fit_codebooks(table(spark, EMBEDDING, [(1, [1e20] * 8, 0)]))
+
+
+def test_stored_codebooks_come_back_the_same_and_damaged_ones_are_refused(spark, tmp_path):
+    codebooks = Codebooks(np.random.default_rng(0).integers(-4096, 4096, (3, 5, 4)), 4096)
+    codebooks.as_table(spark).repartition(3).write.parquet(str(tmp_path / "codebooks"))
+    stored = spark.read.parquet(str(tmp_path / "codebooks"))
+    loaded = Codebooks.from_table(stored)
+    assert np.array_equal(loaded.entries, codebooks.entries) and loaded.scale == 4096
+    for damaged in (stored.where("part != 1"), stored.union(stored), stored.where("false")):
+        with pytest.raises(ValueError, match="exactly once"):
+            Codebooks.from_table(damaged)
