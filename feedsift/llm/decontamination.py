@@ -1,26 +1,31 @@
 """Benchmark decontamination by suffix arrays over the training text.
 
 Every task cuts its documents into shards, builds a suffix array over each shard's words, and binary-searches every
-suffix of the benchmark in it for as far as it matches. The corpus is read once and never shuffled.
+suffix of the benchmark in it for as far as it matches. With a benchmark of one block, the corpus is read once and never
+shuffled. Further blocks take a scan each, and their matches are joined to the corpus before the last scan.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from feedsift.limits import Limit
 from feedsift.llm.columns import text_or_empty, whole_row
 from feedsift.llm.suffixes import narrow, suffix_array
 from feedsift.llm.words import Words, distinct, letter_or_digit, ranges, text_function
+from feedsift.operators.joins import lookup_join
+from feedsift.schemas import quoted
 from feedsift.storage.scratch import materialize
 
 # Benchmark text that is sent to the tasks at once. A larger benchmark takes one pass over the corpus per block.
@@ -63,28 +68,51 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, m
 def _searched(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: int) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
-    rows = docs.select(
-        whole_row(docs).alias("row"),
-        F.array().cast(_MATCHES).alias("matches"),
-        F.array().cast("array<string>").alias("item_ids"),
-    )
-    for number, items in enumerate(_blocks(benchmark)):
-        shard_bytes = max(SHARD_BYTES.of(docs.sparkSession), items["text"].nbytes)
-        search = text_function(_Benchmark.of(items, window).search, _OVERLAP, shard_bytes)
-        found = search(F.col("row.text").cast("string"), "matches", "item_ids")
-        rows = (materialize(rows) if number else rows).select("row", F.inline(F.array(found)))
+    block, *further = _blocks(benchmark)
+    rows = docs.select(whole_row(docs).alias("row"), *_nothing_found())
+    if further:
+        rows = _with_matches(docs, further, window)
+    rows = rows.select("row", _overlap(block, window, F.col("row.text").cast("string")))
     return rows.withColumns(
         {"longest_match": F.coalesce(F.array_max("matches.length"), F.lit(0)), "n_hit": _covered(F.col("matches"))}
     ).withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"))
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
     """The distinct items, in as many blocks as their measured size calls for."""
     items = benchmark.select(text_or_empty("item_id").alias("item_id"), text_or_empty().alias("text")).distinct()
     size = items.selectExpr("sum(octet_length(text) + octet_length(item_id) + 16)").first()[0] or 1
     blocks = math.ceil(size / BENCHMARK_BLOCK_BYTES.of(benchmark.sparkSession))
-    for block in range(blocks):
-        yield items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
+    return [items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}") for block in range(blocks)]
+
+
+def _overlap(block: DataFrame, window: int, text: Column) -> Column:
+    """The columns of ``_OVERLAP``: the ``matches`` and ``item_ids`` so far, together with those of this block."""
+    items = block.toArrow()
+    shard_bytes = max(SHARD_BYTES.of(block.sparkSession), items["text"].nbytes)
+    search = text_function(_Benchmark.of(items, window).search, _OVERLAP, shard_bytes)
+    return F.inline(F.array(search(text, "matches", "item_ids")))
+
+
+def _nothing_found() -> list[Column]:
+    return [F.array().cast(_MATCHES).alias("matches"), F.array().cast("array<string>").alias("item_ids")]
+
+
+def _with_matches(docs: DataFrame, blocks: Sequence[DataFrame], window: int) -> DataFrame:
+    """Each document as a ``row``, with its ``matches`` and ``item_ids`` in the blocks.
+
+    A block takes a scan, and stores only its matches, under the digests of their texts. Copies share one entry.
+    """
+    digest = F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
+    texts = docs.select(digest, text_or_empty().alias("text"), *_nothing_found())
+    scans = (texts.select("digest", _overlap(block, window, F.col("text"))) for block in blocks)
+    found = reduce(DataFrame.union, (materialize(scan.where("size(matches) > 0").distinct()) for scan in scans))
+    names = ("matches", "item_ids")
+    by_text = materialize(found.groupBy("digest").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in names)))
+    plain = (quoted(column.name) for column in docs.schema if isinstance(column.dataType, (NumericType, StringType)))
+    rows = docs.select(whole_row(docs).alias("row"), digest, F.xxhash64(F.lit(0), *plain).alias("salt"))
+    joined = lookup_join(rows, by_text, ["digest"], spread_by=["salt"])
+    return joined.select("row", *(F.coalesce(name, none).alias(name) for name, none in zip(names, _nothing_found())))
 
 
 def _end(match: Column) -> Column:

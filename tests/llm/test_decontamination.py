@@ -9,8 +9,9 @@ from collections import defaultdict
 import pyarrow.parquet as parquet
 import pytest
 
-from feedsift.llm import queries
+from feedsift.llm import decontamination, queries
 from feedsift.llm.decontamination import BENCHMARK_BLOCK_BYTES, SHARD_BYTES, drop_contaminated, find_contamination
+from feedsift.storage.scratch import materialize
 from tests.building import arrow_table, table
 from tests.comparing import assert_matches_sql, assert_same_rows, records, rows_of
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, ascii_lower, documents, plan, prose, with_clashes
@@ -45,6 +46,23 @@ def test_repetitive_and_odd_texts_equal_sql_in_any_number_of_blocks(spark, tmp_p
     assert_matches_sql(overlap.drop("longest_match"), queries.BENCHMARK_OVERLAP_SQL, tmp_path)
 
 
+def test_further_blocks_store_only_the_matches_of_distinct_texts(spark, configure, tiny_limits, monkeypatch):
+    items = [prose(seed, 40) for seed in range(6)]
+    texts = [*(prose(seed, 200) for seed in range(10, 60)), *[" ".join(items)] * 30, items[3], None, ""]
+    docs = with_clashes(documents(spark, texts)).selectExpr("*", "map(1, 2) AS unhashable")
+    benchmark, stored = table(spark, ITEM, list(enumerate(items))), []
+    in_one_block = rows_of(find_contamination(docs, benchmark))
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    configure(BENCHMARK_BLOCK_BYTES.key, sum(map(len, items)) // 2)
+    assert_same_rows(find_contamination(docs, benchmark), in_one_block)
+    assert len(stored) == 3 and all(rows.count() <= 2 and "row" not in rows.columns for rows in stored)
+
+
 def test_longest_matches_and_their_places(spark):
     item = prose(1, 40).split()
     texts = [" ".join(["x", "y", *item[5:30], "z", *item[:13]]), " ".join(item[:7]), " ".join(item[7:14])]
