@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from dataclasses import dataclass
@@ -155,10 +156,30 @@ def _commons_templates() -> list[Template]:
     return templates
 
 
+def _link_templates() -> list[Template]:
+    """The addresses at which licences are published. Web pages often declare theirs by nothing but a link."""
+    commons, conditions = "creativecommons.org", ("sa", "nd", "nc-sa", "nc-nd")
+    links = [
+        phrase("cc-by", f"{commons}/licenses/by", *(f"by-{condition}" for condition in _COMMONS_CONDITIONS)),
+        phrase("cc-by-nc", f"{commons}/licenses/by-nc", "nc-sa", "nc-nd"),
+        *(phrase(f"cc-by-{condition}", f"{commons}/licenses/by-{condition}") for condition in conditions),
+        phrase("cc0-1", f"{commons}/publicdomain/zero/1.0"),
+        phrase("apache-2", "apache.org/licenses/LICENSE-2.0"),
+        phrase("mpl-2", "mozilla.org/MPL/2.0"),
+    ]
+    for family, (_, versions) in _GNU_LICENSES.items():
+        for number, folder in itertools.product(versions, ("licenses", "licenses/old-licenses")):
+            links.append(phrase(f"{family}-{number}", f"gnu.org/{folder}/{family.replace('gfdl', 'fdl')}-{number}"))
+    for name in _IDENTIFIERS:
+        links.append(phrase(name.lower().removesuffix(".0"), f"opensource.org/licenses/{name}"))
+    return links
+
+
 DEFAULT_TEMPLATES = (
     *BASE_PHRASES,
     *_NOTICES,
     *_gnu_templates(),
     *_commons_templates(),
     *(phrase(name.lower().removesuffix(".0"), f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS),
+    *_link_templates(),
 )

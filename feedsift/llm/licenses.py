@@ -19,12 +19,18 @@ from pyspark.sql import functions as F
 
 from feedsift.llm.columns import text_or_empty, with_fields
 from feedsift.llm.license_templates import DEFAULT_TEMPLATES, Template, plain_words
-from feedsift.llm.words import Words, distinct, letter_or_digit, ranges, slices, text_function
+from feedsift.llm.words import Words, distinct, letter_or_digit, ranges, slices, text_function, utf8_bytes
 
 _SLICE_BYTES = 2 << 20
 _AGREEING_POSTINGS = 2
-_SCAN = "n_words long, licenses array<struct<word: long, template: int, label: string, score: double>>"
-_MATCH = pa.struct({"word": pa.int64(), "template": pa.int32(), "label": pa.string(), "score": pa.float64()})
+_SCAN = (
+    "n_words long, "
+    "licenses array<struct<word: long, template: int, label: string, score: double, start: long, end: long>>"
+)
+_MATCH = pa.struct(
+    {"word": pa.int64(), "template": pa.int32(), "label": pa.string(), "score": pa.float64()}
+    | {"start": pa.int64(), "end": pa.int64()}
+)
 
 
 class Vocabulary:
@@ -36,10 +42,10 @@ class Vocabulary:
         self.size = len(words) + 1
         self._hashes = Words.of(pa.array(words, pa.string()), letter_or_digit).hashes()
 
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all words of the texts, end to end, and the offsets that bound each text."""
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, Words]:
+        """The numbers of all words of the texts, end to end, and where these words lie."""
         words = Words.of(texts, letter_or_digit)
-        return pc.index_in(words.hashes(), pa.array(self._hashes)).fill_null(-1).to_numpy() + 1, words.offsets
+        return pc.index_in(words.hashes(), pa.array(self._hashes)).fill_null(-1).to_numpy() + 1, words
 
     def spelt(self, words: Sequence[str]) -> str:
         """A character per word, so that a phrase can be searched for like a substring."""
@@ -62,7 +68,8 @@ class LicenseIndex:
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """Per text, its number of words and its matches in the order of their places."""
-        words, offsets = self.vocabulary.read(texts)
+        words, layout = self.vocabulary.read(texts)
+        offsets, characters = layout.offsets, _Characters(texts, layout)
         hits = np.flatnonzero(self.n_postings[words])
         counts = self.n_postings[words[hits]]
         postings = ranges(np.cumsum(self.n_postings)[words[hits]] - counts, counts)
@@ -75,9 +82,10 @@ class LicenseIndex:
             matcher = self._matchers[number]
             places = matcher.key_places(words, own)
             owners = np.searchsorted(offsets, places, side="right") - 1
-            for text, place in zip(owners.tolist(), (places - offsets[owners]).tolist()):
+            spans = characters.spans(owners, places, len(matcher.keys[0]))
+            for text, place, *span in np.column_stack([owners, places - offsets[owners], *spans]).tolist():
                 if score := matcher.score(words[offsets[text] : offsets[text + 1]], place):
-                    matches[text].append((place, number, matcher.template.label, score))
+                    matches[text].append((place, number, matcher.template.label, score, *span))
         listed = pa.array([sorted(own) for own in matches], pa.list_(_MATCH))
         return pa.StructArray.from_arrays([pa.array(np.diff(offsets)), listed], ["n_words", "licenses"])
 
@@ -94,8 +102,8 @@ def build_license_index(docs: DataFrame, templates: Sequence[Template] = DEFAULT
         """The texts that have each word. Word 0 stands for all texts."""
         counts = np.zeros(vocabulary.size, np.int64)
         for texts in (batch[0][part] for batch in batches for part in slices(batch[0], _SLICE_BYTES)):
-            words, offsets = vocabulary.read(texts)
-            known = np.flatnonzero(words)
+            words, layout = vocabulary.read(texts)
+            known, offsets = np.flatnonzero(words), layout.offsets
             sightings = distinct(np.searchsorted(offsets, known, side="right") * vocabulary.size + words[known])
             counts += np.bincount(sightings % vocabulary.size, minlength=vocabulary.size)
             counts[0] += len(texts)
@@ -111,8 +119,8 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     """Add ``n_words`` and ``licenses``: every match of a template (see ``Template``) in the whole ``text``.
 
     A match has the ``word``, counted from 0, at which its first key phrase starts, the number and ``label`` of its
-    ``template``, and as its ``score`` the share of the template's words that it holds. Matches are ordered by place and
-    then by template, and may overlap.
+    ``template``, and as its ``score`` the share of the template's words that it holds. ``start`` and ``end`` bound that
+    key phrase in code points, the end excluded. Matches are ordered by place and then by template, and may overlap.
 
     A null or empty text has no words and no matches, and the time for a long one is linear. Each row is scanned on its
     own, so repeated rows stay repeated and nulls elsewhere don't matter. Input columns named like the added ones are
@@ -121,6 +129,22 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     return with_fields(docs, _scanned(index))
 
 
+def license_evidence(docs: DataFrame, index: LicenseIndex, margin: int = 80) -> DataFrame:
+    """What a person needs to confirm the labels: for each row and each of its labels, the first of its best matches.
+
+    Returns ``doc_id``, ``label``, the label's ``n_matches`` in the row, that match's ``score``, ``start`` and ``end``,
+    and an ``excerpt``: its key phrase as written, with ``margin`` characters on either side. A row without a match
+    gives none, and odd rows are otherwise taken as in ``scan_licenses``.
+    """
+    scanned = scan_licenses(docs.select("doc_id", text_or_empty().alias("text")), index)
+    by_label = "transform(sort_array(array_distinct(licenses.label)), name -> filter(licenses, m -> m.label = name))"
+    best = "struct(size(own) AS n, element_at(own, int(array_position(own.score, array_max(own.score)))) AS best)"
+    first = f"greatest(e.best.start - {int(margin)}, 0)"
+    excerpt = f"substr(text, int({first}) + 1, int(e.best.end + {int(margin)} - {first})) AS excerpt"
+    row = f"struct(e.best.label, e.n AS n_matches, e.best.score, e.best.start, e.best.end, {excerpt})"
+    return scanned.selectExpr("doc_id", f"inline(transform(transform({by_label}, own -> {best}), e -> {row}))")
+
+
 def drop_licensed(docs: DataFrame, index: LicenseIndex, refused: Collection[str]) -> DataFrame:
     """The rows in which ``scan_licenses`` finds none of the ``refused`` labels, with all their columns unchanged."""
     labels = F.lit(sorted(refused)).cast("array<string>")
@@ -131,6 +155,23 @@ def _scanned(index: LicenseIndex) -> Column:
     return text_function(index.scan, _SCAN, _SLICE_BYTES)(text_or_empty())
 
 
+class _Characters:
+    """Turns the places of words in a batch into code points within their texts."""
+
+    def __init__(self, texts: pa.Array, layout: Words):
+        self._layout, self._continuations = layout, np.flatnonzero((layout.data & 0xC0) == 0x80)
+        # In the layout, a space stands before each text.
+        self._firsts = self._at(utf8_bytes(texts)[1][:-1] + np.arange(1, len(texts) + 1))
+
+    def spans(self, texts: np.ndarray, places: np.ndarray, n_words: int) -> list[np.ndarray]:
+        last = places + n_words - 1
+        bounds = self._layout.starts[places], self._layout.starts[last] + self._layout.lengths[last]
+        return [self._at(bound) - self._firsts[texts] for bound in bounds]
+
+    def _at(self, byte: np.ndarray) -> np.ndarray:
+        return byte - np.searchsorted(self._continuations, byte)
+
+
 class _Matcher:
     """Takes one template from its postings to its verified matches."""
 

@@ -13,7 +13,14 @@ from hypothesis import strategies as st
 
 from feedsift.llm import queries
 from feedsift.llm.license_templates import DEFAULT_TEMPLATES, Template, phrase, plain_words
-from feedsift.llm.licenses import LicenseIndex, Vocabulary, build_license_index, drop_licensed, scan_licenses
+from feedsift.llm.licenses import (
+    LicenseIndex,
+    Vocabulary,
+    build_license_index,
+    drop_licensed,
+    license_evidence,
+    scan_licenses,
+)
 from tests.building import table
 from tests.comparing import assert_matches_sql, assert_same_rows, records, rows_of
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, plan, prose, with_clashes
@@ -26,7 +33,8 @@ def index_of(templates, seed=0):
 
 def scanned(index, texts):
     found = index.scan(pa.array(texts, pa.string())).field("licenses").to_pylist()
-    return [(number, *match.values()) for number, matches in enumerate(found) for match in matches]
+    fields = ("word", "template", "label", "score")
+    return [(number, *map(match.get, fields)) for number, matches in enumerate(found) for match in matches]
 
 
 def common_words(left, right):
@@ -108,6 +116,12 @@ LESSER = """# Frobnicate is free software; you can redistribute it and/or modify
         (LESSER.replace("version 2.1", "version 9"), set()),
         ("// SPDX-License-Identifier: Apache-2.0", {"apache-2"}),
         ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0", {"cc-by-nc-sa"}),
+        ('<a rel="license" href="https://creativecommons.org/licenses/by/4.0/">', {"cc-by"}),
+        ("http://creativecommons.org/licenses/by-nc/3.0/de/", {"cc-by-nc"}),
+        ("https://creativecommons.org/licenses/by-nc-nd/2.5", {"cc-by-nc-nd"}),
+        ("See <https://www.gnu.org/licenses/old-licenses/lgpl-2.1.html>.", {"lgpl-2.1"}),
+        ("@license https://opensource.org/licenses/BSD-3-Clause", {"bsd-3-clause"}),
+        ("Read about them at creativecommons.org/licenses or gnu.org/licenses/.", set()),
         ("Permission is hereby granted, free of charge, to park here without restriction.", set()),
         ("She studied at MIT under the license of an Apache elder; cc: by noon.", set()),
     ],
@@ -116,6 +130,29 @@ def test_related_licences_and_look_alikes_are_told_apart(text, labels):
     assert {match[3] for match in scanned(index_of(DEFAULT_TEMPLATES), [text])} == labels
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["é", "😀", " ", "\n", "-", " A ", " É.b ", "x"])).map("".join), max_size=5))
+def test_spans_are_code_points_of_the_text_as_written(texts):
+    found = index_of([phrase("made-up", "a É b")]).scan(pa.array(["ü", *texts])[1:]).field("licenses").to_pylist()
+    expected = [[match.span() for match in re.finditer(r"A[ \n-]+É\.b", text)] for text in texts]
+    assert [[(match["start"], match["end"]) for match in own] for own in found] == expected
+
+
+def test_evidence_quotes_the_best_match_of_each_label(spark):
+    texts = ["Größe: CC by-NC, cc BY nc. All Rights Reserved", f"{LESSER.replace('either', '')}\n{LESSER}", *ODD_TEXTS]
+    docs = with_clashes(documents(spark, texts))
+    found = license_evidence(docs, index_of(DEFAULT_TEMPLATES), margin=8)
+    start, end = texts[1].rindex("GNU"), texts[1].rindex(" as published")
+    expected = [
+        (0, "all-rights-reserved", 1, 1.0, 27, 46, " BY nc. All Rights Reserved"),
+        (0, "cc-by-nc", 2, 1.0, 7, 15, "Größe: CC by-NC, cc BY "),
+        (1, "lgpl-2.1", 2, 1.0, start, end, texts[1][start - 8 : end + 8]),
+    ]
+    assert_same_rows(found, expected)
+    assert "Exchange" not in plan(found)
+    assert license_evidence(documents(spark, []), index_of(DEFAULT_TEMPLATES)).isEmpty()
+
+
 def test_the_words_that_the_corpus_rarely_uses_are_indexed(spark):
     docs = documents(spark, ["under the tree", "the MIT campus", "under MIT the", "license " * 9, None])
     index = build_license_index(docs, [phrase("mit", "the license under MIT")])
