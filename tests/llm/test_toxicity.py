@@ -126,6 +126,19 @@ def test_a_stem_counts_in_the_middle_of_an_unseen_word(model):
     assert harmless < 0.3 < toxic
 
 
+def test_the_network_learns_an_order_of_words_that_their_evidence_cannot_show(spark):
+    def saying(seed, words):
+        clean, place = prose(seed, 50).split(), seed % 45
+        return " ".join([*clean[:place], words, *clean[place:]])
+
+    kinds = ("snarf grumbleface", "grumbleface snarf", "", "")
+    docs = documents(spark, [saying(n, kinds[n % 4]) for n in range(800)])
+    ordered = fit_toxicity(docs, table(spark, LABEL, [(n, int(n % 4 == 0)) for n in range(800)]))
+    # Each pair of texts has the same words in one window, so any sum of log-odds gets exactly half of them right.
+    toxic, clean = (ordered.scores(pa.array([saying(n, kind) for n in range(1_000, 1_100)])) for kind in kinds[:2])
+    assert np.mean([*(toxic.to_numpy() >= 0.3), *(clean.to_numpy() < 0.3)]) >= 0.9
+
+
 def test_odd_tables(spark, model):
     docs = with_clashes(table(spark, DOCUMENT, [(None, text, None) for text in [*ODD_TEXTS, *[insulting(1, 50)] * 2]]))
     scored = score_toxicity(docs, model)
