@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
@@ -55,9 +55,15 @@ def learn_centres(index: DataFrame, cells: int, iterations: int = 12) -> np.ndar
     return np.array(means.fit(vectors.select(array_to_vector(F.col("vec")).alias("features"))).clusterCenters())
 
 
+def centre_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
+    """The centres as rows of ``CENTRES``."""
+    numbers = np.arange(len(centres), dtype=np.int32)
+    return spark.createDataFrame(pa.table({"cell_id": numbers, "centre": from_matrix(centres)}))
+
+
 def with_cell(index: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add each candidate's ``cell_id``."""
-    return index.withColumn("cell_id", _home_cell(CLEAN_CANDIDATE, centres))
+    return index.withColumn("cell_id", home_cell(CLEAN_CANDIDATE, centres))
 
 
 def store_cells(index: DataFrame, cells: int, store: Store) -> None:
@@ -65,9 +71,8 @@ def store_cells(index: DataFrame, cells: int, store: Store) -> None:
     if index.isEmpty():
         return
     centres = learn_centres(index, cells)
-    numbered = pa.table({"cell_id": np.arange(len(centres), dtype=np.int32), "centre": from_matrix(centres)})
     transaction = store.begin()
-    transaction.replace(CENTRES, store.spark.createDataFrame(numbered))
+    transaction.replace(CENTRES, centre_table(store.spark, centres))
     transaction.replace(CELL_MEMBERS, with_cell(index, centres))
     transaction.commit(f"{len(centres)} cells")
 
@@ -102,28 +107,33 @@ def neighbours_in_cells(
     centres = learn_centres(vector_index(candidates, dim), groups, iterations=4)
     forms = queries.selectExpr(f"{CLEAN_QUERY} AS {QUERY}", CLEAN_QUERY).distinct()
     members, forms = materialize_all(
-        with_cell(candidates, centres), forms.withColumn("cell_id", _home_cell(CLEAN_QUERY, centres))
+        with_cell(candidates, centres), forms.withColumn("cell_id", home_cell(CLEAN_QUERY, centres))
     )
     at_home = materialize(merge_neighbours(search(forms), count))
     floors = at_home.selectExpr(QUERY, f"-try_element_at(neighbours.distance, {count}) AS floor")
     bounded = spread(forms.join(floors, QUERY, "left").fillna(0.0, ["floor"]), QUERY)
-    routes = materialize(bounded.withColumn("groups", _routes(centres, min(_GROUP_REACH * reach, 1))))
+    routes = materialize(bounded.withColumn("groups", groups_in_reach(centres, reach, "cell_id")))
     visits = routes.selectExpr(QUERY, CLEAN_QUERY, "floor", "explode(groups) AS cell_id")
     found = merge_neighbours(at_home.union(search(visits)), count)
     return queries.select(QUERY, CLEAN_QUERY).join(found.drop(QUERY), CLEAN_QUERY)
 
 
-def _home_cell(clean: str, centres: np.ndarray) -> Column:
+def home_cell(clean: str, centres: np.ndarray) -> Column:
+    """The number of the centre that is nearest to a cleaned form."""
+
     def home(forms: pa.Array) -> pa.Array:
         return pa.array(nearest_centres(vectorize(forms, centres.shape[1]), centres), pa.int32())
 
     return batch_function(home, IntegerType())(clean)
 
 
-def _routes(centres: np.ndarray, reach: float) -> Column:
+def groups_in_reach(centres: np.ndarray, reach: float, home: str) -> Column:
+    """The groups besides its ``home`` that a query visits, given the cosine of its last neighbour as ``floor``."""
+    reach = min(_GROUP_REACH * reach, 1)
+
     def route(forms: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
         vectors = vectorize(forms, centres.shape[1])
         visitors, cells = cells_in_reach(vectors, centres, homes.to_numpy(), floors.to_numpy(), reach)
         return pa.ListArray.from_arrays(np.searchsorted(visitors, np.arange(len(forms) + 1)), cells.astype(np.int32))
 
-    return batch_function(route, ArrayType(IntegerType()))(CLEAN_QUERY, "cell_id", "floor")
+    return batch_function(route, ArrayType(IntegerType()))(CLEAN_QUERY, home, "floor")

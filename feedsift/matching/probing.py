@@ -17,6 +17,9 @@ _QUERIES_AT_ONCE = 16_384
 # A product of this size stays in the processor's cache.
 _PAIRS_AT_ONCE = 1 << 18
 
+# Centres, and for each the numbers of its candidates.
+Cells = tuple[np.ndarray, list[np.ndarray]]
+
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([far.argmin(axis=1) for _, far in _remoteness(vectors, centres)])
@@ -41,16 +44,16 @@ def cells_in_reach(
 
 
 def contenders_in_cells(
-    vectors: np.ndarray, index: np.ndarray, floors: np.ndarray, count: int, reach: float
+    vectors: np.ndarray, index: np.ndarray, floors: np.ndarray, count: int, reach: float, cells: Cells | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The numbers of a few pairs of a vector and a candidate, among which are its nearest in the cells that it visits.
 
-    The candidates form as many cells as the square root of their number. This pass works in single precision, with a
-    margin for its error.
+    Unless their ``cells`` are given, the candidates form as many as the square root of their number. This pass works in
+    single precision, with a margin for its error.
     """
     vectors, index = vectors.astype(np.float32), index.astype(np.float32)
     margin = np.finfo(np.float32).eps * 2 * (index.shape[1] + 2)
-    centres, members = _clustered(index, math.isqrt(len(index)))
+    centres, members = cells or clustered(index, math.isqrt(len(index)))
     transposed = [np.ascontiguousarray(index[numbers].T) for numbers in members]
 
     def products(visitors: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -65,15 +68,15 @@ def contenders_in_cells(
         for rows, numbers, cosines in products(block, homes):
             if len(numbers) >= count:
                 floors[rows] = np.maximum(floors[rows], np.partition(cosines, -count, axis=1)[:, -count] - margin)
-        visitors, cells = cells_in_reach(vectors[block], centres, homes, floors[block], reach)
+        visitors, visited = cells_in_reach(vectors[block], centres, homes, floors[block], reach)
         kept = []
-        for rows, numbers, cosines in products(np.append(block, block[visitors]), np.append(homes, cells)):
+        for rows, numbers, cosines in products(np.append(block, block[visitors]), np.append(homes, visited)):
             row, column = np.divmod(np.flatnonzero(cosines >= floors[rows, None]), len(numbers))
             kept.append((rows[row], numbers[column], cosines[row, column]))
         yield _leading(*map(np.concatenate, zip(*kept)), count, margin)
 
 
-def _clustered(index: np.ndarray, cells: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def clustered(index: np.ndarray, cells: int) -> Cells:
     """At most so many k-means centres, and for each the candidates that are nearest to it, of which it has some."""
     centres = index[np.random.default_rng(0).choice(len(index), cells, replace=False)]
     for _ in range(_ITERATIONS):
