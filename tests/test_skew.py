@@ -113,6 +113,14 @@ def test_crowded_buckets_are_tiled_and_every_pair_meets_once(spark, tiny_limits)
         assert side.groupBy("key", *TILE).count().agg(F.max("count")).first()[0] <= 20
 
 
+def test_buckets_without_a_crowd_are_shuffled_once(spark):
+    left, right = (spark.range(at, at + 3_000).selectExpr("id % 1000 AS key", f"id AS id_{at}") for at in (0, 1))
+    last_stage = max(shuffled_rows(spark), default=-1)
+    found = rows_of(bucket_join(left, right, ["key"]))
+    assert 6_000 <= sum(rows for stage, rows in shuffled_rows(spark).items() if stage > last_stage) < 7_000
+    assert_same_rows(left.join(right, "key"), found)
+
+
 def test_positions_equal_row_numbers(skewed):
     rows = skewed.selectExpr("coalesce(key % 3, -1) AS part", "xxhash64(id) AS rank")
     number = F.row_number().over(Window.partitionBy("part").orderBy("rank"))
