@@ -16,6 +16,8 @@ _ITERATIONS = 4
 _QUERIES_AT_ONCE = 16_384
 # A product of this size stays in the processor's cache.
 _PAIRS_AT_ONCE = 1 << 18
+# Once so many more pairs have come together, those that cannot lead any longer are dropped.
+_PAIRS_WAITING = 1 << 20
 
 # Centres, and for each the numbers of its candidates.
 Cells = tuple[np.ndarray, list[np.ndarray]]
@@ -69,11 +71,13 @@ def contenders_in_cells(
             if len(numbers) >= count:
                 floors[rows] = np.maximum(floors[rows], np.partition(cosines, -count, axis=1)[:, -count] - margin)
         visitors, visited = cells_in_reach(vectors[block], centres, homes, floors[block], reach)
-        kept = []
+        kept, waiting = [], 0
         for rows, numbers, cosines in products(np.append(block, block[visitors]), np.append(homes, visited)):
             row, column = np.divmod(np.flatnonzero(cosines >= floors[rows, None]), len(numbers))
             kept.append((rows[row], numbers[column], cosines[row, column]))
-        yield _leading(*map(np.concatenate, zip(*kept)), count, margin)
+            if (waiting := waiting + len(row)) > _PAIRS_WAITING:
+                kept, waiting = [_leading(*map(np.concatenate, zip(*kept)), floors, count, margin)], 0
+        yield _leading(*map(np.concatenate, zip(*kept)), floors, count, margin)[:2]
 
 
 def clustered(index: np.ndarray, cells: int) -> Cells:
@@ -100,11 +104,13 @@ def _remoteness(vectors: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slic
 
 
 def _leading(
-    rows: np.ndarray, numbers: np.ndarray, cosines: np.ndarray, count: int, margin: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that come within the margin of their row's ``count`` highest cosines."""
+    rows: np.ndarray, numbers: np.ndarray, cosines: np.ndarray, floors: np.ndarray, count: int, margin: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs that come within the margin of their row's ``count`` highest cosines. Its floor rises to theirs."""
     keys = 4.0 * rows - cosines
     in_order, sizes = np.sort(keys), np.bincount(rows)
     last = np.cumsum(sizes) - sizes + np.minimum(sizes, count) - 1
+    full = np.flatnonzero(sizes >= count)
+    floors[full] = np.maximum(floors[full], 4.0 * full - in_order[last[full]] - 2 * margin)
     leading = keys <= in_order[last[rows]] + margin
-    return rows[leading], numbers[leading]
+    return rows[leading], numbers[leading], cosines[leading]
