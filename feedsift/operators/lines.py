@@ -25,7 +25,9 @@ from feedsift.layout import (
     FeedLayout,
 )
 from feedsift.operators.dedup import keep_last
+from feedsift.operators.joins import narrowed_to
 from feedsift.schemas import quoted
+from feedsift.storage.scratch import materialize
 
 LINE = (SYSTEM, BUSINESS_KEY)
 LINE_DETAILS = ("contract_no", "item_id", "plant_id", "vendor_part_no", "price")
@@ -37,24 +39,36 @@ def line_versions(
     """One row per stretch of dates on which a line had the same content, with its validity.
 
     Dates on which the line is absent don't end a version. Content that returns starts a new one. The ``details`` are
-    those of a version's first row.
+    those of a version's first row. Most rows repeat a version, so only their digests are shuffled.
     """
-    history = _history(feed, [FINGERPRINT, *(column for column in details if column != ROW_ID)], layout)
+    digests = (BUSINESS_KEY, FINGERPRINT)
+    as_bytes = {digest: F.unhex(digest) for digest in digests}
+    first_row = [*LINE, FINGERPRINT, DATE, ROW_ID]
+    history = keep_last(_digested(feed, layout).select(*first_row).withColumns(as_bytes), [*LINE, DATE], [ROW_ID])
     starts = ~F.col(FINGERPRINT).eqNullSafe(F.lag(FINGERPRINT).over(_by_date()))
     versions = (
         history.withColumn("_starts", starts)
         .withColumn("version_no", F.count_if("_starts").over(_by_date()).cast("int"))
         .groupBy(*LINE, "version_no", FINGERPRINT)
         .agg(
-            *(F.min_by(column, DATE).alias(column) for column in details),
+            F.min_by(ROW_ID, DATE).alias(ROW_ID),
             F.min(DATE).alias("valid_from"),
             F.max(DATE).alias("last_seen"),
             F.count("*").alias("days_seen"),
         )
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy(*LINE).orderBy("version_no"))
-    return versions.select(
-        *LINE, "version_no", FINGERPRINT, *details, "valid_from", "last_seen", valid_to.alias("valid_to"), "days_seen"
+    versions = materialize(versions.withColumns({"valid_to": valid_to, DATE: F.col("valid_from")}))
+    # Structs are equal even where they hold nulls.
+    place = F.struct(*first_row).alias("_place")
+    firsts = _digested(narrowed_to(feed, versions, [*BATCH, ROW_ID]), layout).withColumns(as_bytes)
+    firsts = firsts.select(place, *(quoted(column) for column in details if column not in first_row))
+    return (
+        versions.select(place, "version_no", "last_seen", "valid_to", "days_seen")
+        .join(firsts.dropDuplicates(["_place"]).hint("merge"), "_place")
+        .select("*", "_place.*", F.col(f"_place.{DATE}").alias("valid_from"))
+        .withColumns({digest: F.lower(F.hex(digest)) for digest in digests})
+        .select(*LINE, "version_no", FINGERPRINT, *details, "valid_from", "last_seen", "valid_to", "days_seen")
     )
 
 
@@ -103,9 +117,13 @@ def latest_statements(statements: DataFrame) -> DataFrame:
 
 
 def _history(feed: DataFrame, columns: Sequence[str], layout: FeedLayout) -> DataFrame:
-    keyed = with_fingerprint(with_business_key(feed, layout), layout)
+    keyed = _digested(feed, layout)
     return keep_last(keyed.select(*LINE, DATE, ROW_ID, *map(quoted, columns)), [*LINE, DATE], [ROW_ID])
 
 
+def _digested(feed: DataFrame, layout: FeedLayout) -> DataFrame:
+    return with_fingerprint(with_business_key(feed, layout), layout)
+
+
 def _by_date() -> WindowSpec:
     return Window.partitionBy(*LINE).orderBy(DATE)
