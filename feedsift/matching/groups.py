@@ -56,8 +56,9 @@ def _links(forms: DataFrame, cutoff: float, tolerance: float) -> DataFrame:
     def pairs(nodes: DataFrame, least: float) -> DataFrame:
         options = {"cutoff": F.lit(float(least)), "tolerance": F.lit(float(tolerance))}
         requests = nodes.withColumnRenamed("node", CLEAN_QUERY).withColumns(options)
-        similar = similarity_join(requests, nodes.withColumnRenamed("node", CLEAN_CANDIDATE))
-        return materialize(similar.where(f"{CLEAN_QUERY} != {CLEAN_CANDIDATE}").select(CLEAN_QUERY, CLEAN_CANDIDATE))
+        similar = similarity_join(requests, nodes.withColumnRenamed("node", CLEAN_CANDIDATE), mutual=True)
+        once = f"length({CLEAN_QUERY}) != length({CLEAN_CANDIDATE}) OR {CLEAN_QUERY} > {CLEAN_CANDIDATE}"
+        return materialize(similar.where(once).select(CLEAN_QUERY, CLEAN_CANDIDATE))
 
     forms = materialize(forms.distinct())
     strictest, *others = [*stricter_cutoffs(forms.toDF(CLEAN_QUERY), cutoff), cutoff]
