@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import compress, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,8 +15,9 @@ def cube_totals(
     """One row per subset of the dimensions and combination of their values that occurs; none for an empty table.
 
     A plain cube would copy every row once per subset and distinct count before it adds up anything. Here the rows are
-    first reduced to facts: per finest group, each counted value once. Only these are copied to the subsets, and they
-    are grouped together with their value, so even the grand total is shared among all tasks.
+    first reduced to facts: per finest group, each counted value once. One shuffle by value then shows which of its
+    facts comes first in each coarser group. Those firsts add up like sums, so only the finest groups' totals are copied
+    to the subsets, and even the grand total is shared among all tasks.
 
     Args:
         dimensions: each dimension with the name of its flag, which tells a total over it from its null value.
@@ -32,13 +33,24 @@ def cube_totals(
     (first, *others), added = distinct, [F.sum(name).alias(name) for name in sums]
     stacked = rows.select(*dimensions, F.inline(F.array(fact(first, *sums), *map(fact, others))))
     facts = stacked.groupBy(*dimensions, *distinct).agg(*added)
-    sets = [[*subset, *distinct] for subset in _subsets(list(dimensions))]
-    levels = facts.groupingSets(sets, *dimensions, *distinct).agg(
-        *((F.grouping(name) == 1).alias(flag) for name, flag in dimensions.items()), *added
-    )
-    counted = (F.count(name).alias(name) for name in distinct)
-    return levels.groupBy(*dimensions.values(), *dimensions).agg(*added, *counted)
+    subsets = _subsets(list(dimensions))
+    firsts = {f"_first_{number}": _is_first(subset, list(dimensions), distinct) for number, subset in enumerate(subsets)}
+    tallies = (F.count(F.when(F.col(flag), F.col(name))).alias(name + flag) for name in distinct for flag in firsts)
+    finest = facts.withColumns(firsts).groupBy(*dimensions).agg(*added, *tallies)
+    counted = (F.array(*(F.sum(name + flag) for flag in firsts))[F.grouping_id()].alias(name) for name in distinct)
+    flags = ((F.grouping(name) == 1).alias(flag) for name, flag in dimensions.items())
+    levels = finest.cube(*dimensions).agg(*flags, *added, *counted)
+    return levels.select(*dimensions.values(), *dimensions, *sums, *distinct)
 
 
 def _subsets(names: Sequence[str]) -> list[tuple[str, ...]]:
-    return [subset for size in range(len(names) + 1) for subset in combinations(names, size)]
+    """In the order of Spark's grouping ids."""
+    return [tuple(compress(names, kept)) for kept in product((True, False), repeat=len(names))]
+
+
+def _is_first(subset: Sequence[str], names: Sequence[str], values: Iterable[str]) -> Column:
+    """Whether a fact is the first with its value in its group of the subset. Many subsets share a sort."""
+    rotations = ((*names[start:], *names[:start]) for start in range(len(names)))
+    order = next((order for order in rotations if set(order[: len(subset)]) == set(subset)), subset)
+    group = F.struct(F.lit(True), *subset)
+    return ~F.lag(group).over(Window.partitionBy(*values).orderBy(*order)).eqNullSafe(group)
