@@ -16,10 +16,10 @@ from pyspark.sql.types import ArrayType, IntegerType
 from feedsift.functions.arrays import batch_function, from_matrix
 from feedsift.functions.vectors import vectorize
 from feedsift.limits import CANDIDATE_BLOCK_ROWS, QUERY_BLOCK_ROWS
-from feedsift.matching.neighbours import merge_neighbours, nearest_neighbours, search_tiles, vector_index
-from feedsift.matching.probing import cells_in_reach, contenders_in_cells, nearest_centres
+from feedsift.matching.neighbours import merge_neighbours, nearest_neighbours, search_tiles
+from feedsift.matching.probing import cells_in_reach, clustered, contenders_in_cells, nearest_centres
 from feedsift.matching.strings import CANDIDATE, CLEAN_CANDIDATE, CLEAN_QUERY, QUERY
-from feedsift.operators.joins import TILE, lookup_join, tile_buckets
+from feedsift.operators.joins import lookup_join
 from feedsift.operators.spreading import spread
 from feedsift.storage.scratch import materialize, materialize_all
 from feedsift.storage.sizes import row_count
@@ -39,6 +39,9 @@ USUAL_REACH = 0.35
 _GROUP_REACH = 1.5
 # A task multiplies only a share of its tile, so it takes more queries for the one clustering that it does.
 _QUERY_BLOCKS_PER_TILE = 5
+# The centres of the groups are learnt from so many candidates for each, up to a bound for all together.
+_SAMPLED_PER_GROUP = 500
+_MAX_SAMPLED = 200_000
 
 
 def learn_centres(index: DataFrame, cells: int, iterations: int = 12) -> np.ndarray:
@@ -91,7 +94,8 @@ def neighbours_in_cells(
 
     The first level divides all candidates into groups of a task's size, and the second divides each group into cells,
     inside the task. A query is shuffled once per group that it visits, not per cell. Both sides travel as text, which
-    is shorter than a quantised vector would be, and the cosines of the neighbours found are exact.
+    is shorter than a quantised vector would be, and the cosines of the neighbours found are exact. Only the centres
+    of the first level come from a sample; every candidate is then put into a group.
     """
     screen, spark = partial(contenders_in_cells, reach=reach), queries.sparkSession
     groups = math.ceil(row_count(candidates) / CANDIDATE_BLOCK_ROWS.of(spark))
@@ -100,21 +104,22 @@ def neighbours_in_cells(
         return nearest_neighbours(queries, candidates, count, screen, dim)
 
     def search(visits: DataFrame) -> DataFrame:
-        # Groups are never equally large, so a tile leaves room above their mean size.
-        tile = QUERY_BLOCK_ROWS.of(spark) * _QUERY_BLOCKS_PER_TILE, 2 * CANDIDATE_BLOCK_ROWS.of(spark)
-        return search_tiles(*tile_buckets(visits, members, ["cell_id"], *tile), ["cell_id", *TILE], count, screen, dim)
+        return search_tiles(*_tiled(visits, members, sizes), ["_tile"], count, screen, dim)
 
-    centres = learn_centres(vector_index(candidates, dim), groups, iterations=4)
+    centres = _sampled_centres(candidates, groups, dim)
     forms = queries.selectExpr(f"{CLEAN_QUERY} AS {QUERY}", CLEAN_QUERY).distinct()
     members, forms = materialize_all(
         with_cell(candidates, centres), forms.withColumn("cell_id", home_cell(CLEAN_QUERY, centres))
     )
-    at_home = materialize(merge_neighbours(search(forms), count))
-    floors = at_home.selectExpr(QUERY, f"-try_element_at(neighbours.distance, {count}) AS floor")
+    sizes = _group_sizes(members, len(centres))
+    # The last neighbour in any of a query's tiles is a floor, so the neighbours are merged only once, at the end.
+    at_home = materialize(search(forms))
+    floors = at_home.groupBy(QUERY).agg(F.expr(f"max(-try_element_at(neighbours.distance, {count})) AS floor"))
     bounded = spread(forms.join(floors, QUERY, "left").fillna(0.0, ["floor"]), QUERY)
     routes = materialize(bounded.withColumn("groups", groups_in_reach(centres, reach, "cell_id")))
     visits = routes.selectExpr(QUERY, CLEAN_QUERY, "floor", "explode(groups) AS cell_id")
-    found = merge_neighbours(at_home.union(search(visits)), count)
+    # One shuffle serves both the merge and the join.
+    found = merge_neighbours(at_home.union(search(visits)).repartition(CLEAN_QUERY), count)
     return queries.select(QUERY, CLEAN_QUERY).join(found.drop(QUERY), CLEAN_QUERY)
 
 
@@ -137,3 +142,42 @@ def groups_in_reach(centres: np.ndarray, reach: float, home: str) -> Column:
         return pa.ListArray.from_arrays(np.searchsorted(visitors, np.arange(len(forms) + 1)), cells.astype(np.int32))
 
     return batch_function(route, ArrayType(IntegerType()))(CLEAN_QUERY, home, "floor")
+
+
+def _sampled_centres(candidates: DataFrame, groups: int, dim: int) -> np.ndarray:
+    """At most so many k-means centres of a bounded sample, which doesn't depend on how the input is partitioned."""
+    drawn = candidates.orderBy(F.xxhash64(CANDIDATE), CANDIDATE).limit(min(groups * _SAMPLED_PER_GROUP, _MAX_SAMPLED))
+    forms = drawn.toArrow()[CLEAN_CANDIDATE].combine_chunks()
+    return clustered(vectorize(forms, dim), min(groups, len(forms)))[0]
+
+
+def _group_sizes(rows: DataFrame, groups: int) -> np.ndarray:
+    counts = dict(rows.groupBy("cell_id").count().collect())
+    return np.array([counts.get(group, 0) for group in range(groups)])
+
+
+def _tiled(visits: DataFrame, members: DataFrame, sizes: np.ndarray) -> list[DataFrame]:
+    """Cut each group's visits and members into a grid, and give every ``_tile`` a task of its own.
+
+    Tiles are few and long, so hashing them would leave some tasks with several while other cores wait.
+    """
+    spark, asked = visits.sparkSession, _group_sizes(visits, len(sizes))
+    block, cores = QUERY_BLOCK_ROWS.of(spark), spark.sparkContext.defaultParallelism
+    heights = np.ceil(asked / np.clip(asked.sum() / cores, block, block * _QUERY_BLOCKS_PER_TILE)).astype(int)
+    # Groups are never equally large, so a tile leaves room above their mean size.
+    widths = np.ceil(sizes / (2 * CANDIDATE_BLOCK_ROWS.of(spark))).astype(int)
+    tiles, firsts = heights * widths, np.empty(len(sizes), int)
+    # The fullest tiles start first, so that the short ones fill the gaps at the end.
+    order = np.argsort(-asked * sizes / np.maximum(tiles, 1), kind="stable")
+    firsts[order] = np.cumsum(tiles[order]) - tiles[order]
+    first, height, width = (f"array({', '.join(map(str, values))})[cell_id]" for values in (firsts, heights, widths))
+
+    def placed(side: DataFrame, row: str, column: str) -> DataFrame:
+        spots = side.where(f"{height} * {width} > 0").selectExpr("*", f"{row} AS _row", f"{column} AS _column")
+        numbered = spots.selectExpr(*side.drop("cell_id").columns, f"int({first} + _row * {width} + _column) AS _tile")
+        return numbered.repartitionById(max(int(tiles.sum()), 1), "_tile")
+
+    return [
+        placed(visits, f"pmod(xxhash64({QUERY}), {height})", f"explode(sequence(0, {width} - 1))"),
+        placed(members, f"explode(sequence(0, {height} - 1))", f"pmod(xxhash64({CANDIDATE}), {width})"),
+    ]

@@ -73,6 +73,9 @@ def contenders_in_cells(
         visitors, visited = cells_in_reach(vectors[block], centres, homes, floors[block], reach)
         kept, waiting = [], 0
         for rows, numbers, cosines in products(np.append(block, block[visitors]), np.append(homes, visited)):
+            # Most visits find nothing, which their highest cosine shows sooner than comparing every pair does.
+            finding = np.flatnonzero(cosines.max(axis=1) >= floors[rows])
+            rows, cosines = rows[finding], cosines[finding]
             row, column = np.divmod(np.flatnonzero(cosines >= floors[rows, None]), len(numbers))
             kept.append((rows[row], numbers[column], cosines[row, column]))
             if (waiting := waiting + len(row)) > _PAIRS_WAITING:
